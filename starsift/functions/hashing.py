@@ -29,6 +29,11 @@ def record_checksum(columns: Iterable[str]) -> Column:
     return F.sha2(F.to_json(record, {"ignoreNullFields": "false"}), 256)
 
 
+def condensed(text: Column) -> Column:
+    """A stand-in of at most 64 bytes that is equal where texts are equal: the text, or its hash if it is long."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
 def schema_hash(schema: StructType) -> str:
     """A fingerprint of column names and types, which changes when a source changes shape."""
     return hashlib.sha256(schema.simpleString().encode()).hexdigest()

@@ -1,8 +1,8 @@
 """Reading numbers strictly and rounding figures exactly.
 
 Published figures are rounded half up on their exact value. Dividing doubles first would let a
-figure that lies on a half fall to either side, depending on the order in which tasks finish.
-The arguments are column names or SQL expressions.
+figure that lies on a half fall to either side, depending on the order in which tasks finish, so all
+of this is whole-number arithmetic. The arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -24,18 +24,23 @@ def parse_whole_number(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER_TEXT}' THEN try_cast({text} AS bigint) END")
 
 
+def whole_units(value: str, decimals: int) -> str:
+    """SQL for a double with at most that many decimals as a whole number: 0.15 with 4 decimals is 1500."""
+    return f"bigint(rint({value} * 1e{decimals}))"
+
+
 def ratio(amount: str, count: str, digits: int) -> Column:
-    """A whole or decimal amount over a count, rounded half away from zero; null if the count is 0."""
-    unit = 10**digits
-    units = f"(abs({amount}) * {2 * unit}BD + ({count})) div nullif(2 * ({count}), 0)"
-    return F.expr(f"if(({amount}) < 0, -1, 1) * ({units}) / {unit}D")
+    """One whole number over another, rounded half away from zero; null if that is 0."""
+    units = f"(abs({amount}) * {2 * 10**digits}L + ({count})) div nullif(2 * ({count}), 0)"
+    return F.expr(f"if(({amount}) < 0, -1, 1) * ({units}) / 1e{digits}")
 
 
 def percent(part: str, whole: str, digits: int = 2) -> Column:
     """One count as a percentage of another; null if that is 0."""
-    return ratio(f"100L * ({part})", whole, digits)
+    return ratio(f"100BD * ({part})", whole, digits)
 
 
-def exact_mean(values: str, digits: int, held_as: str = "decimal(24, 14)") -> Column:
-    """An aggregate: the rounded mean of doubles that are summed as decimals of the type ``held_as``."""
-    return ratio(f"sum(cast({values} AS {held_as}))", f"count({values})", digits)
+def exact_mean(values: str, decimals: int, digits: int, weight: str = "1") -> Column:
+    """An aggregate: the mean of doubles that have at most ``decimals`` decimals, rounded to ``digits``."""
+    total = f"sum(cast({whole_units(values, decimals)} * {weight} AS decimal(18)))"
+    return ratio(total, f"sum(nvl2({values}, {weight}, 0)) * {10**decimals}BD", digits)

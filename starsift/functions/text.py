@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LOOSE_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def has_content(text: Column | str) -> Column:
     """False for a null, an empty text or one of white space only."""
@@ -17,8 +22,13 @@ def folded(text: Column | str) -> Column:
 
 
 def squeezed(text: Column | str) -> Column:
-    """The text without outer spaces and with one space for each run of white space."""
-    return F.regexp_replace(F.trim(text), r"\s+", " ")
+    """The text without outer spaces and with one space for each run of white space.
+
+    Most texts are tidy already, and plain searches tell so several times faster than the pattern would.
+    """
+    trimmed = F.trim(text)
+    is_loose = reduce(or_, (F.contains(text, F.lit(spacing)) for spacing in _LOOSE_SPACING))
+    return F.when(is_loose, F.regexp_replace(trimmed, r"\s+", " ")).otherwise(trimmed)
 
 
 def normalized(text: Column | str) -> Column:
@@ -52,3 +62,8 @@ def masked(name: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A name as an SQL identifier, so that dots and other signs in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as an SQL string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,16 @@
-"""Choosing one row among those that share a key, the same one whatever the order of the input."""
+"""Choosing among and counting rows that share a key, with the same outcome whatever the order of the input."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.errors import reconcile
+from starsift.functions.hashing import condensed
+from starsift.functions.text import quoted
 from starsift.operators.skew import HotKeys, Key
 
 
@@ -32,7 +36,8 @@ def mark_first(rows: DataFrame, key: Key, order: Column, name: str, hot: HotKeys
         if key not in part_hot:
             return part.repartition(*key).withColumn("_order", order).withColumn(name, is_first(*key))
         return (
-            part_hot.salted(part, key)
+            replace(part_hot, spread_by=", ".join(map(quoted, part.columns)))
+            .salted(part, key)
             .withColumn("_order", order)
             .withColumn(name, is_first(*key, "_salt"))
             .withColumn("_salt", F.expr(f"if({name}, -1, _salt)"))
@@ -43,6 +48,26 @@ def mark_first(rows: DataFrame, key: Key, order: Column, name: str, hot: HotKeys
     return hot.split(rows, key, mark).drop("_order")
 
 
+def distinct_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, with its number of ``_copies``.
+
+    Long texts cross the shuffle as hashes, except in the ``keep`` columns. Nulls stay null.
+    """
+    columns = [
+        condensed(F.col(quoted(name))).alias(name) if sql_type == "string" and name not in keep else quoted(name)
+        for name, sql_type in rows.dtypes
+    ]
+    return rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur more than once, with their ``count``."""
     return rows.groupBy(key).count().where("count > 1")
+
+
+def require_one_row_per_key(what: str, rows: DataFrame, key: str, expected: int | None = None) -> int:
+    """Stop unless the key is filled and unique and, if given, the expected number of rows is there."""
+    found, keys = rows.selectExpr("count(*)", f"count(DISTINCT {key})").first()
+    reconcile(f"distinct {key} values in {what}", keys, found)
+    reconcile(f"rows of {what}", found, found if expected is None else expected)
+    return found

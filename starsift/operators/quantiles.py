@@ -1,20 +1,92 @@
-"""Exact medians and quantiles by a distributed sort.
+"""Exact medians and quantiles without gathering a column in one task.
 
-Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here equal values
-are merged, the rest is ranked in sorted ranges, and only the values at the wanted ranks are fetched.
+Spark's exact ``percentile`` holds all distinct values of a group in one buffer. Here equal values
+are merged and dealt into narrow buckets that keep their order. The bucket sizes tell in which bucket
+a wanted rank lies, and only those buckets are sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.ranking import with_total_before
+from starsift.operators.skew import join_null_safe
 
+# Buckets are 0.1% wide on a logarithmic scale, which starts at a millionth. Nulls form a last bucket.
+_BUCKET = "coalesce(floor(signum(value) * log1p(abs(value) * 1e6) * 1000), 1000000)"
 
-def as_series(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Several numeric columns in long form: ``series`` names the column and ``value`` holds a value of it."""
-    pairs = [F.struct(F.lit(name).alias("series"), value.cast("double").alias("value")) for name, value in columns.items()]
-    return rows.select(F.inline(F.array(*pairs)))
+
+def as_series(rows: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
+    """Numeric columns in long form: ``series`` names a column and ``value`` holds one of its values."""
+    pairs = [f"'{name}', double({name})" for name in columns]
+    return rows.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
+
+
+def value_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """How often (``count``) each ``value`` occurs in each group."""
+    return rows.groupBy(*group, "value").count()
+
+
+def values_at_ranks(counts: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """One row per group of :func:`value_counts`, with a column for the value at each named rank.
+
+    Ranks count the non-null values in ascending order from 0. Each is an SQL expression over ``known``
+    and ``missing``, the group's numbers of values and of nulls, which are returned too. A rank that is
+    null or out of range gives null.
+    """
+    names = ", ".join(group)
+    bucketed = counts.selectExpr("*", f"{_BUCKET} AS bucket")
+    wanted_buckets = (
+        bucketed.groupBy(*group, "bucket")
+        .agg(F.expr("sum(nvl2(value, count, 0)) AS size"), F.expr("sum(nvl2(value, 0, count)) AS nulls"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER (PARTITION BY {names} ORDER BY bucket) - size AS start",
+            f"sum(size) OVER (PARTITION BY {names}) AS known",
+            f"sum(nulls) OVER (PARTITION BY {names}) AS missing",
+        )
+        .where(" OR ".join(["nulls > 0", *(f"({rank}) BETWEEN start AND start + size - 1" for rank in ranks.values())]))
+    )
+    return (
+        join_null_safe(bucketed, wanted_buckets, (*group, "bucket"), "inner")
+        .selectExpr("*", f"start + sum(count) OVER (PARTITION BY {names}, bucket ORDER BY value) AS next_rank")
+        .groupBy(*group, "known", "missing")
+        .agg(
+            *(
+                F.expr(f"max(value) FILTER (WHERE ({rank}) BETWEEN next_rank - count AND next_rank - 1) AS {name}")
+                for name, rank in ranks.items()
+            )
+        )
+    )
+
+
+def medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of :func:`value_counts`, the ``lower_median`` and the ``median`` (mean of the middle two)."""
+    middle = values_at_ranks(counts, group, {"lower_median": "(known - 1) div 2", "upper_median": "known div 2"})
+    return middle.selectExpr(*group, "lower_median", "(lower_median + upper_median) / 2 AS median")
+
+
+def quartiles_after_filling(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the ``median`` and the interpolated quartiles ``q1`` and ``q3`` once nulls are set to it.
+
+    Filling puts a block of medians into the middle of the order. A rank below the block is unchanged, one
+    above it moves by the block's size, and one within it is the median. So one pass over the rows will do.
+    """
+
+    def among_known(rank: str) -> str:
+        return f"CASE WHEN {rank} < known div 2 THEN {rank} WHEN {rank} - missing >= known div 2 THEN {rank} - missing END"
+
+    ranks = {"lower_median": "(known - 1) div 2", "upper_median": "known div 2"}
+    quartiles = []
+    for name, share in (("q1", "0.25D"), ("q3", "0.75D")):
+        position = f"{share} * (known + missing - 1)"
+        ranks |= {f"below_{name}": among_known(f"floor({position})"), f"above_{name}": among_known(f"ceil({position})")}
+        below, above = f"nvl(below_{name}, median)", f"nvl(above_{name}, median)"
+        quartiles.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
+    return (
+        values_at_ranks(counts, group, ranks)
+        .selectExpr("*", "nvl((lower_median + upper_median) / 2, 0) AS median")
+        .selectExpr(*group, "median", *quartiles)
+    )

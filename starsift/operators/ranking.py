@@ -1,9 +1,8 @@
-"""Top lists and running totals that never sort a whole table in one task."""
+"""Top lists and ranks that never sort a whole table in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,31 +12,37 @@ from starsift.sources.scratch import checkpoint
 Order = Sequence[Column | str]
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def top(rows: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
     """A short list of the first rows, numbered from 1. Each task hands on only its own first rows."""
     return rows.orderBy(*order).limit(size).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_total_before(rows: DataFrame, order: Order, weight: Column, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add the summed weight of all earlier rows, separately for each (non-null) ``within`` group.
+def first_rows(rows: DataFrame, order: Order, size: int) -> DataFrame:
+    """The first rows in an order, for sizes at which :func:`top` would overload its last task.
 
-    The rows are cut into sorted ranges. Each range adds up its own rows and starts from the total of
-    the ranges before it. The cut is checkpointed because Spark draws its bounds from a sample.
+    The rows are cut into sorted ranges, and only the ranges that start early enough are numbered.
+    Content and then the input partition break ties, so that a mass of equal rows spreads over ranges
+    too. The cut is checkpointed because Spark draws its bounds from a sample.
     """
-    ranged = checkpoint(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
-    group = [*within, "_range"]
-    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy(group).agg(F.sum(F.sum(weight)).over(earlier_ranges).alias("_start"))
-    before = F.zeroifnull("_start") + F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0))
-    return ranged.join(starts, group).withColumn(name, before).drop("_range", "_start")
+    order = [*order, "_content", "_origin"]
+    tagged = rows.withColumns({"_content": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()})
+    ranged = checkpoint(tagged.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    starts = ranged.groupBy("_range").agg(F.expr("sum(count(*)) OVER (ORDER BY _range) - count(*) AS _start"))
+    # Every range that is kept holds one of the first rows, so at most `size` pairs of numbers are broadcast.
+    early = ranged.join(F.broadcast(starts.where(f"_start < {size}")), "_range")
+    position = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return early.withColumn("_position", position).where(f"_position <= {size}").select(rows.columns)
 
 
-def first_rows(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """The first rows in an order, for sizes at which :func:`top` would overload its last task."""
-    return with_total_before(rows, order, F.lit(1), "_before").where(F.col("_before") < size).drop("_before")
+def score_ranks(rows: DataFrame, score: str, weight: str = "1") -> DataFrame:
+    """One row per value of a rounded score: ``rows_below``, ``average_rank`` (from 1) and ``all_rows``.
+
+    Equal scores are merged before they are ranked, so the work of ranking depends on the score's
+    number of decimals, not on the number of rows.
+    """
+    return (
+        rows.groupBy(score)
+        .agg(F.expr(f"sum({weight}) AS tied"))
+        .selectExpr("*", f"sum(tied) OVER (ORDER BY {score}) - tied AS rows_below", "sum(tied) OVER () AS all_rows")
+        .selectExpr(score, "rows_below", "rows_below + (tied + 1) / 2 AS average_rank", "all_rows")
+    )

@@ -113,9 +113,10 @@ NO_HOT_KEYS = HotKeys()
 
 def lookup(rows: DataFrame, table: DataFrame, key: Key, hot: HotKeys, match_nulls: bool = False) -> DataFrame:
     """Left-join a table that has one row per key, in the rows' types. Spark broadcasts it if it is small."""
-    if key not in hot:
-        return _left_join(rows, table, key, match_nulls)
-    return _left_join(hot.salted(rows, key), hot.replicated(table, key), (*key, "_salt"), match_nulls).drop("_salt")
+    if key in hot:
+        rows, table, key = hot.salted(rows, key), hot.replicated(table, key), (*key, "_salt")
+    joined = join_null_safe(rows, table, key, "left") if match_nulls else rows.join(table, list(key), "left")
+    return joined.drop("_salt")
 
 
 def with_group_size(rows: DataFrame, key: Key, name: str, hot: HotKeys, source: DataFrame | None = None) -> DataFrame:
@@ -124,17 +125,16 @@ def with_group_size(rows: DataFrame, key: Key, name: str, hot: HotKeys, source:
     Hot groups are counted by a partial aggregation, over ``source`` if the same keys are cheaper to read there.
     """
     if key not in hot:
-        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*key)))
+        return rows.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(key)}) AS {name}")
     # One row per hot value, so at most MAX_HOT_KEYS rows are broadcast.
     hot_sizes = hot.heavy(rows if source is None else source, key).groupBy(*key).agg(F.count("*").alias(name))
-    sized = _left_join(hot.salted(rows, key), F.broadcast(hot_sizes), key, match_nulls=True)
+    sized = join_null_safe(hot.salted(rows, key), F.broadcast(hot_sizes), key, "left")
     light_size = F.count("*").over(Window.partitionBy(*key, "_salt"))
     return sized.withColumn(name, F.coalesce(name, light_size)).drop("_salt")
 
 
-def _left_join(rows: DataFrame, table: DataFrame, key: Key, match_nulls: bool) -> DataFrame:
-    if not match_nulls:
-        return rows.join(table, list(key), "left")
+def join_null_safe(rows: DataFrame, table: DataFrame, key: Key, how: str) -> DataFrame:
+    """An equi-join in which null matches null. The key columns are those of ``rows``."""
     theirs = {name: f"_their_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"{ours} <=> {other}" for ours, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

@@ -6,6 +6,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+STAMP_COLUMNS = ("execution_id", "processed_at", "layer")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -23,6 +28,11 @@ class Run:
         """The id of one step of this run. A retried step keeps its id, so it replaces its own output."""
         return f"{self.run_id}.{step}"
 
+    def stamp(self, rows: DataFrame, step: str, layer: str) -> DataFrame:
+        """The rows with the :data:`STAMP_COLUMNS`, which say who made them and when."""
+        values = (self.execution_id(step), self.started_at, layer)
+        return rows.withColumns({name: F.lit(value) for name, value in zip(STAMP_COLUMNS, values)})
+
 
 # Queries over a folder of tables report under this fixed run, so that their results can be repeated.
 CURRENT_RUN = Run("run-current", datetime(2024, 10, 15, tzinfo=UTC))

@@ -1,13 +1,14 @@
 """Stored tables in four layers: ``<root>/<layer>/<table>/<folder of Parquet files>``.
 
-Every write goes to a new folder, is checked, and only then becomes part of the table. A job that
-fails half-way therefore leaves the table as it was, and a table can be rewritten from itself.
-Nothing is ever deleted here: :meth:`Lakehouse.superseded_folders` lists what may be expired.
+Jobs write, audit and publish: rows go to a new folder, are checked there, and only then become part
+of the table. A job that fails half-way leaves the table as it was, and a table can be rewritten from
+itself. Nothing is ever deleted here: :meth:`Lakehouse.superseded_folders` lists what may be expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,15 @@ from pyspark.sql.types import StructField, StructType
 
 from starsift.errors import MissingInput, SchemaMismatch
 from starsift.operators.upsert import upserted
+from starsift.session import for_each
 from starsift.sources.files import Folder, Pointer
-from starsift.sources.frames import local_frame
+from starsift.sources.frames import local_frame, table_path
 from starsift.sources.schemas import Columns, ddl, require_types
 from starsift.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "gov")
 
-Check = Callable[[DataFrame], object]
-"""Looks at rows that were written but not yet published, and raises to keep them from being published."""
+_WHOLE = "*"
 
 
 class Table:
@@ -45,51 +46,73 @@ class Table:
     def columns(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in self.schema()}
 
-    def parts(self) -> list[str]:
-        return list(self._state()["parts"])
+    def parts(self) -> dict[str, str]:
+        """The folder of each part; none if the table doesn't exist."""
+        state = self._pointer.get()
+        return {part: self._locate(folder) for part, folder in state["parts"].items()} if state else {}
 
     def progress_folder(self) -> str:
         """Where a stream into this table keeps its progress. Dropping or replacing the table forgets it."""
-        return f"{self.path}/{self._state()['progress']}"
+        return self._locate(self._state()["progress"])
 
     def read(self, part: str | None = None) -> DataFrame:
         """All rows, or those of one part without touching the files of the others."""
         state = self._state()
-        folders = [folder for name, folder in state["parts"].items() if part in (None, name)]
-        return self._read(StructType.fromJson(state["schema"]), folders)
+        schema = StructType.fromJson(state["schema"])
+        folders = [self._locate(folder) for name, folder in state["parts"].items() if part in (None, name)]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
-    def create(self, columns: Columns) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self._pointer.set(_new_state(StructType.fromDDL(ddl(columns))))
+    def ensure(self, columns: Columns) -> None:
+        """Create the table without rows or, if it exists, add those of the columns that it lacks."""
+        schema = StructType.fromDDL(ddl(columns))
+        if self.exists():
+            stored = self.columns()
+            self.widen([field for field in schema if field.name not in stored])
+        else:
+            self._start_over(schema, {})
+
+    def attach(self, path: str) -> None:
+        """Make Parquet files that lie elsewhere the whole table. They are neither copied nor ever changed."""
+        self._start_over(self.spark.read.parquet(path).schema, {_WHOLE: path})
 
-    def add_columns(self, fields: Sequence[StructField]) -> None:
-        """Widen the table. No file is rewritten: stored rows read as null in the new columns."""
+    def widen(self, fields: Sequence[StructField]) -> None:
+        """Add columns, or renew the metadata of known ones. Stored rows read as null in a new column."""
         if fields:
-            self._pointer.set(self._state() | {"schema": StructType([*self.schema(), *fields]).jsonValue()})
+            merged = {field.name: field for field in (*self.schema(), *fields)}
+            self._pointer.set(self._state() | {"schema": StructType(list(merged.values())).jsonValue()})
+
+    def draft(self, rows: DataFrame, part: str | None = None) -> Draft:
+        """Write rows that are to become the whole table or one part of it. Readers don't see them yet."""
+        if part is not None and self.exists():
+            self._require_same_columns(rows)
+        folder = f"rows-{uuid4().hex}"
+        rows.write.parquet(self._locate(folder))
+        return Draft(self, part, folder, self.spark.read.schema(rows.schema).parquet(self._locate(folder)))
+
+    def publish(self, draft: Draft) -> None:
+        if draft.part is not None and self.exists():
+            state = self._state()
+            self._pointer.set(state | {"parts": state["parts"] | {draft.part: draft.folder}})
+        else:
+            self._start_over(draft.rows.schema, {draft.part or _WHOLE: draft.folder})
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, with their schema, and return them as stored."""
-        return self._publish(_new_state(rows.schema), "all", rows, check)
+        return self.draft(rows).publish()
 
-    def append(self, rows: DataFrame, part: str, check: Check | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, part: str) -> DataFrame:
         """Add rows as a part, creating the table on first use, and return them as stored.
 
         Writing a part again takes the place of its earlier rows, so a retried job stores nothing twice.
         """
-        state = self._pointer.get()
-        if state:
-            self._require_same_columns(rows)
-        return self._publish(state or _new_state(rows.schema), part, rows, check)
+        return self.draft(rows, part).publish()
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], keep: Iterable[str] = (), check: Check | None = None
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Iterable[str] = ()) -> DataFrame:
         """Update the rows whose keys match, except in the ``keep`` columns, and insert the others."""
         if not self.exists():
-            return self.replace(rows, check)
+            return self.replace(rows)
         self._require_same_columns(rows)
-        return self.replace(upserted(self.read(), rows, keys, keep), check)
+        return self.replace(upserted(self.read(), rows, keys, keep))
 
     def drop(self) -> None:
         """Make the table and its stream progress absent. Dropping an absent table does nothing."""
@@ -97,39 +120,40 @@ class Table:
             self._pointer.set(None)
 
     def superseded_folders(self) -> list[str]:
-        state = self._pointer.get()
-        used = {state["progress"], *state["parts"].values()} if state else set()
-        ours = [name for name in self._folder.names() if name.startswith(("rows-", "progress-"))]
-        return [f"{self.path}/{name}" for name in ours if name not in used]
+        used = {self.progress_folder(), *self.parts().values()} if self.exists() else set()
+        ours = [self._locate(name) for name in self._folder.names() if name.startswith(("rows-", "progress-"))]
+        return [folder for folder in ours if folder not in used]
 
     def _state(self) -> dict:
         if (state := self._pointer.get()) is None:
             raise MissingInput(f"the table {self.name} doesn't exist at {self.path}")
         return state
 
+    def _start_over(self, schema: StructType, parts: dict[str, str]) -> None:
+        self._pointer.set({"schema": schema.jsonValue(), "parts": parts, "progress": f"progress-{uuid4().hex}"})
+
+    def _locate(self, folder: str) -> str:
+        return folder if "/" in folder else f"{self.path}/{folder}"
+
     def _require_same_columns(self, rows: DataFrame) -> None:
         stored = self.columns()
         require_types(f"new rows of {self.name}", rows, stored)
         if unknown := [name for name in rows.columns if name not in stored]:
             raise SchemaMismatch(f"{self.name} lacks the columns {', '.join(unknown)}")
 
-    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _publish(self, state: dict, part: str, rows: DataFrame, check: Check | None) -> DataFrame:
-        folder = f"rows-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        written = self._read(StructType.fromJson(state["schema"]), [folder])
-        if check:
-            check(written)
-        self._pointer.set(state | {"parts": state["parts"] | {part: folder}})
-        return written
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written and can be audited, but aren't part of their table yet."""
 
+    table: Table
+    part: str | None
+    folder: str
+    rows: DataFrame
 
-def _new_state(schema: StructType) -> dict:
-    return {"schema": schema.jsonValue(), "parts": {}, "progress": f"progress-{uuid4().hex}"}
+    def publish(self) -> DataFrame:
+        self.table.publish(self)
+        return self.rows
 
 
 class Lakehouse:
@@ -144,6 +168,11 @@ class Lakehouse:
         """An empty lakehouse in shared scratch space, gone when the Spark application ends."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    def attach(self, layer: str, data_dir: str, names: Iterable[str]) -> Lakehouse:
+        """Take over tables from a folder of Parquet tables without copying them."""
+        for_each(self.spark, names, lambda name: self.table(layer, name).attach(table_path(data_dir, name)))
+        return self
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
@@ -162,6 +191,10 @@ class Lakehouse:
     def namespace(self, layer: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{layer}")
 
+    def tables(self, layer: str) -> list[Table]:
+        """The tables that exist in a layer."""
+        return [table for name in self.namespace(layer).names() if (table := self.table(layer, name)).exists()]
+
     def read_all(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several required tables by name. Stops, naming all that are missing."""
         names = list(names)
@@ -170,10 +203,9 @@ class Lakehouse:
             raise MissingInput(f"missing {layer} tables: {', '.join(missing)}")
         return found
 
-    def read_existing(self, layer: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """Those of the named tables that exist; by default all tables of the layer."""
-        tables = [self.table(layer, name) for name in (self.namespace(layer).names() if names is None else names)]
-        return {table.name: table.read() for table in tables if table.exists()}
+    def read_existing(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of the named tables that exist."""
+        return {name: table.read() for name in names if (table := self.table(layer, name)).exists()}
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses. A retention job may expire them while no job is running."""
