@@ -10,7 +10,6 @@ from starsift.functions.times import utc_date, utc_hour
 from starsift.operators.skew import HotKeys, lookup, with_group_size
 from starsift.operators.trailing import with_trailing_counts
 from starsift.silver.reviews import BY_BUSINESS, BY_USER
-from starsift.sources.scratch import materialize
 
 BY_USER_MOMENT = ("user_id", "review_ts")
 BY_USER_BUSINESS = ("user_id", "business_id")
@@ -46,20 +45,12 @@ def keyed(reviews: DataFrame) -> DataFrame:
     )
 
 
-def find_hot_keys(reviews: DataFrame) -> HotKeys:
-    """Probe valid reviews for all keys on which the features shuffle."""
-    return HotKeys.find(reviews, FEATURE_KEYS, "review_id", keyed)
+def review_features(base: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    """All features of :func:`keyed` reviews. A missing profile, rating or text gives nulls, never a lost row.
 
-
-def review_features(reviews: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
-    """All features, one row per valid review. A missing profile, rating or text gives nulls, never a lost row.
-
-    Reviews are shuffled three times: by author, by wording and by business and day.
+    Reviews are shuffled three times: by author, by wording and by business and day. Business days and
+    hot groups are counted in passes of their own, so ``base`` should be stored.
     """
-    base = keyed(reviews)
-    if BY_USER in hot or BY_WORDING in hot:
-        # Hot groups are counted in passes of their own, which shouldn't read and hash the texts again.
-        base = materialize(base)
 
     def by_author(rows: DataFrame, rows_hot: HotKeys) -> DataFrame:
         counted = with_concentration(with_velocity(rows, rows_hot), rows_hot, source=rows)
@@ -98,15 +89,17 @@ def with_text_repeats(rows: DataFrame, hot: HotKeys, source: DataFrame | None =
 def business_days(rows: DataFrame) -> DataFrame:
     """Each business's reviews per day, against the mean and spread of its own days with reviews.
 
-    The window runs over days, not reviews, so even the busiest business is a small group.
+    The window runs over days, not reviews, so even the busiest business is a small group. It is ordered
+    only so that floating-point sums come out the same every time.
     """
+    all_days = "PARTITION BY business_id ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         rows.groupBy(*BY_BUSINESS_DAY)
         .agg(F.expr("count(*) AS business_reviews_day"))
         .selectExpr(
             "*",
-            "avg(business_reviews_day) OVER (PARTITION BY business_id) AS business_avg_daily_reviews",
-            "stddev_pop(business_reviews_day) OVER (PARTITION BY business_id) AS business_std_daily_reviews",
+            f"avg(business_reviews_day) OVER ({all_days}) AS business_avg_daily_reviews",
+            f"stddev_pop(business_reviews_day) OVER ({all_days}) AS business_std_daily_reviews",
         )
         .selectExpr(
             "*",
