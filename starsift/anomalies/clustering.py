@@ -22,6 +22,7 @@ from starsift.session import together
 from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import require_columns
+from starsift.sources.scratch import materialize
 
 SCORE_TABLE = "kmeans_anomaly_scores"
 REGISTRY_TABLE = "model_runs"
@@ -53,16 +54,18 @@ def run_clustering(lake: Lakehouse, features: DataFrame, run: Run) -> tuple[Data
     )
     training_rows = matrix.where("is_training").count()
     centres = fit_centres(matrix.where("is_training"), training_rows)
-    assigned = nearest_centres(matrix, centres)
+    assigned = materialize(nearest_centres(matrix, centres))
 
     def store() -> DataFrame:
-        draft = lake.silver(SCORE_TABLE).draft(_scored(assigned).withColumn("model_run_id", F.lit(model_run_id)))
+        scored = _scored(assigned, centres).withColumn("model_run_id", F.lit(model_run_id))
+        draft = lake.silver(SCORE_TABLE).draft(scored)
         require_one_row_per_key(SCORE_TABLE, draft.rows, "review_id", reviews)
         return draft.publish()
 
     scores, separation = together(spark, store, lambda: silhouette(assigned) if len(centres) > 1 else 0.0)
     settings = ("k-means", CLUSTERS, MAX_ITERATIONS, SEED, TRAINING_PERCENT, PERCENTILE, list(FEATURES))
-    entry = (model_run_id, run.started_at, *settings, reviews, training_rows, centres, separation, SCORE_TABLE, "SUCCESS")
+    outcome = (reviews, training_rows, centres, separation, SCORE_TABLE, "SUCCESS")
+    entry = (model_run_id, run.started_at, *settings, *outcome)
     return scores, lake.gov(REGISTRY_TABLE).append(local_frame(spark, [entry], _REGISTRY), model_run_id)
 
 
@@ -85,14 +88,15 @@ def fit_centres(training: DataFrame, rows: int) -> list[list[float]]:
 
 
 def nearest_centres(matrix: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """The rows with the ``cluster_id`` and coordinates of the nearest ``centre``, and their ``distance`` from it."""
-    squares = [" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(FEATURES, centre)) for centre in centres]
-    coordinates = [f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres]
-    return (
-        matrix.selectExpr("*", f"array({', '.join(squares)}) AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares))) - 1 AS cluster_id")
-        .selectExpr("*", f"array({', '.join(coordinates)})[cluster_id] AS centre", "sqrt(array_min(squares)) AS distance")
-        .drop("squares")
+    """The rows with the ``cluster_id`` of the nearest centre and their ``distance`` from it."""
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(FEATURES, centre))
+
+    return matrix.selectExpr("*", f"array({', '.join(map(squared_distance, centres))}) AS squares").selectExpr(
+        "* EXCEPT (squares)",
+        "int(array_position(squares, array_min(squares))) - 1 AS cluster_id",
+        "sqrt(array_min(squares)) AS distance",
     )
 
 
@@ -115,13 +119,14 @@ def cluster_profile(scores: DataFrame, model_run: DataFrame) -> DataFrame:
     return profile.selectExpr("* EXCEPT (silhouette)", "silhouette")
 
 
-def _scored(assigned: DataFrame) -> DataFrame:
+def _scored(assigned: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Flag the rows beyond their cluster's percentile. It is exact, so that scoring again flags the same reviews."""
     distances = value_counts(assigned.selectExpr("cluster_id", "distance AS value"), ["cluster_id"])
     thresholds = values_at_ranks(distances, ["cluster_id"], {"cluster_threshold": f"ceil({PERCENTILE} * known) - 1"})
+    coordinates = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres)
     # One row per cluster is broadcast.
     return with_flags(assigned.join(F.broadcast(thresholds), "cluster_id", "left")).selectExpr(
-        *("review_id", "is_training", "cluster_id", "centre"),
+        "review_id", "is_training", "cluster_id", f"array({coordinates})[cluster_id] AS centre",
         *(f"round({name}, {_DIGITS}) AS {name}" for name in ("distance", "cluster_threshold", "anomaly_score")),
         "is_anomaly",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.anomalies import robust
 from starsift.anomalies.forest import SCORE_DIGITS
+from starsift.enrichment.labels import LABELS
 from starsift.functions.numbers import percent, ratio, whole_units
 from starsift.operators.combine import stacked
 from starsift.operators.quantiles import as_series, medians, value_counts
@@ -17,6 +18,7 @@ from starsift.sources.scratch import checkpoint, materialize
 HISTOGRAM_BINS = 25
 TOP_ANOMALIES = 100
 
+_MEDIANS = ("median_all", "median_anomalous", "median_normal")
 # The labels of the dashboard's four quadrants, each with the column that counts it and its condition.
 _QUADRANTS = {
     "ambos": ("both_flag", "is_anomaly AND requires_investigation"),
@@ -66,21 +68,19 @@ def feature_profile(scores: DataFrame) -> DataFrame:
     """Per feature, its exact medians for all, anomalous and normal reviews, and how many anomalies it explains."""
     counts = (
         value_counts(as_series(scores, robust.FEATURES, "is_anomaly"), ["series", "is_anomaly"])
-        .selectExpr("*", "explode(array('all', if(is_anomaly, 'anomalous', 'normal'))) AS among")
+        .selectExpr("*", "explode(array('median_all', if(is_anomaly, 'median_anomalous', 'median_normal'))) AS among")
         .groupBy("series", "among", "value")
         .agg(F.expr("sum(count) AS count"))
     )
-    anomalies = scores.where("is_anomaly")
-    parts = [
-        local_frame(scores.sparkSession, [(name,) for name in robust.FEATURES], "series string"),
-        medians(counts, ["series", "among"]),
-        anomalies.selectExpr("explode(top_features) AS series").groupBy("series").count(),
-    ]
-    per_feature = stacked(parts).groupBy(F.col("series").alias("feature_name")).agg(
-        *(F.expr(f"max(median) FILTER (WHERE among = '{among}') AS median_{among}") for among in ("all", "anomalous", "normal")),
-        F.expr("nvl(sum(count), 0) AS times_in_top"),
+    per_feature = medians(counts, ["series", "among"]).groupBy("series").pivot("among", list(_MEDIANS)).max("median")
+    explains = scores.where("is_anomaly").selectExpr("explode(top_features) AS series").groupBy("series").count()
+    return (
+        local_frame(scores.sparkSession, [(name,) for name in robust.FEATURES], "series string")
+        .join(per_feature, "series", "left")
+        .join(explains, "series", "left")
+        .selectExpr("series AS feature_name", *_MEDIANS, "nvl(count, 0) AS times_in_top")
+        .selectExpr("*", f"sum(times_in_top) OVER () div {robust.TOP_FEATURES} AS anomalies")
     )
-    return per_feature.selectExpr("*", f"sum(times_in_top) OVER () div {robust.TOP_FEATURES} AS anomalies")
 
 
 def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -97,20 +97,21 @@ def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .selectExpr("*", f"int(least((score - low) * {bins} div (high - low) + 1, {bins})) AS bin_no")
     )
     all_bins = binned.limit(1).selectExpr("low", "high", f"explode(sequence(1, {bins})) AS bin_no")
-    return stacked([binned, all_bins]).groupBy("bin_no", "low", "high").agg(
+    histogram = stacked([binned, all_bins]).groupBy("bin_no", "low", "high").agg(
         ratio(f"low * {bins} + (high - low) * (bin_no - 1)", f"{bins * unit}", 4).alias("bin_start"),
         ratio(f"low * {bins} + (high - low) * bin_no", f"{bins * unit}", 4).alias("bin_end"),
         F.expr("nvl(sum(normal), 0) AS normal_reviews"),
         F.expr("nvl(sum(anomalous), 0) AS anomalous_reviews"),
-    ).drop("low", "high")
+    )
+    return histogram.drop("low", "high")
 
 
 def top_anomalies(scores: DataFrame, businesses: DataFrame, size: int = TOP_ANOMALIES) -> DataFrame:
     """The highest-scoring anomalies with their business, their oddest features and what the rules said."""
     head = top(scores.where("is_anomaly"), [F.desc("anomaly_score"), "review_id"], size, "anomaly_rank")
     return head.join(businesses.select("business_id", "business_name"), "business_id", "left").select(
-        *("anomaly_rank", "review_id", "business_name", "anomaly_score", "top_features"),
-        *("signal_rules", "weighted_risk_score", "agreement"),
+        "anomaly_rank", "review_id", "business_name", "anomaly_score", "top_features",
+        "signal_rules", "weighted_risk_score", "agreement",
     )
 
 
@@ -124,11 +125,12 @@ def candidates(risk: DataFrame, cluster_scores: DataFrame, labels: DataFrame, si
         .withColumn("comparison", F.expr(comparison))
     )
     sizes = compared.groupBy("comparison").agg(F.count("*").alias("comparison_reviews"))
-    best = top(compared.where("comparison = 'MODEL_ONLY'"), [F.desc("anomaly_score"), "review_id"], size, "candidate_rank")
+    unsignalled = compared.where("comparison = 'MODEL_ONLY'")
+    best = top(unsignalled, [F.desc("anomaly_score"), "review_id"], size, "candidate_rank")
     # Four sizes and `size` ranks are broadcast.
     return (
         compared.join(F.broadcast(sizes), "comparison")
         .join(F.broadcast(best.select("review_id", "candidate_rank")), "review_id", "left")
-        .join(labels.select("review_id", "sentiment", "topic", "is_inconsistent"), "review_id", "left")
-        .select(*compared.columns, "comparison_reviews", "candidate_rank", "sentiment", "topic", "is_inconsistent")
+        .join(labels.select("review_id", *LABELS), "review_id", "left")
+        .select(*compared.columns, "comparison_reviews", "candidate_rank", *LABELS)
     )

@@ -16,7 +16,9 @@ _ACCURACY = 20_000
 def with_flags(rows: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the ``distance`` in units of the ``cluster_threshold``, and ``is_anomaly``."""
     return rows.selectExpr(
-        "*", "nvl(try_divide(distance, cluster_threshold), 0) AS anomaly_score", "distance > cluster_threshold AS is_anomaly"
+        "*",
+        "nvl(try_divide(distance, cluster_threshold), 0) AS anomaly_score",
+        "distance > cluster_threshold AS is_anomaly",
     )
 
 
@@ -32,4 +34,5 @@ def centroid_outliers(rows: DataFrame, key: str, group: str, vector: str, dimens
     measured = materialize(lookup(usable, centres, (group,), hot).selectExpr(key, group, f"{distance} AS distance"))
 
     threshold = F.percentile_approx("distance", PERCENTILE, _ACCURACY).alias("cluster_threshold")
-    return with_flags(lookup(measured, measured.groupBy(group).agg(threshold), (group,), hot).select(*measured.columns, "cluster_threshold"))
+    limited = lookup(measured, measured.groupBy(group).agg(threshold), (group,), hot)
+    return with_flags(limited.select(key, group, "distance", "cluster_threshold"))

@@ -44,7 +44,8 @@ def forest_scores(features: DataFrame, keep: Sequence[str] = (), settings: Setti
     features or of :func:`robust.explained`.
     """
     prepared, reviews = together(features.sparkSession, lambda: robust.explained(features), features.count)
-    score = _scorer(_grow_forest(prepared, reviews, settings), min(reviews, settings.sample_size)) if reviews > 1 else F.lit(0.5)
+    # A lone review is neither typical nor odd.
+    score = _fit(prepared, reviews, settings) if reviews > 1 else F.lit(0.5)
     scored = materialize(prepared.select("review_id", F.round(score, SCORE_DIGITS).alias("anomaly_score"), *keep))
     ranks = score_ranks(scored, "anomaly_score").selectExpr(
         "anomaly_score",
@@ -65,7 +66,9 @@ def _samples(prepared: DataFrame, reviews: int, settings: Settings) -> DataFrame
     size = min(reviews, settings.sample_size)
     needed = min(reviews, settings.trees * size)
     drawn = prepared.selectExpr(
-        "review_id", f"xxhash64({settings.seed}, review_id) / pow(2, 64) + 0.5 AS draw", "prepared::array<float> AS point"
+        "review_id",
+        f"xxhash64({settings.seed}, review_id) / pow(2, 64) + 0.5 AS draw",
+        "cast(prepared AS array<float>) AS point",
     )
     pool = top(drawn.where(f"draw <= {(1.1 * needed + 1000) / reviews!r}D"), ["draw", "review_id"], needed, "position")
     slots = f"explode(sequence(position - 1, {settings.trees * size - 1}, {needed}))"
@@ -88,8 +91,10 @@ def _grow_forest(prepared: DataFrame, reviews: int, settings: Settings) -> dict[
     return {name: np.stack(grown[name].to_numpy()) for name in ("features", "cuts", "lengths")}
 
 
-def _scorer(forest: dict[str, np.ndarray], sample_size: int) -> Column:
-    typical_length = trees.expected_depth(sample_size)
+def _fit(prepared: DataFrame, reviews: int, settings: Settings) -> Column:
+    """Grow a forest, and return the expression that scores ``prepared`` values with it."""
+    forest = _grow_forest(prepared, reviews, settings)
+    typical_length = trees.expected_depth(min(reviews, settings.sample_size))
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:

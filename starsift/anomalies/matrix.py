@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from starsift.operators.quantiles import as_series, medians, value_counts
 
 FEATURES = (
-    *("rating_deviation", "account_age_days", "user_reviews_30m", "user_reviews_1h", "user_reviews_24h"),
-    *("user_review_count", "user_business_concentration", "text_repeat_count", "business_spike_ratio"),
+    "rating_deviation", "account_age_days", "user_reviews_30m", "user_reviews_1h", "user_reviews_24h",
+    "user_review_count", "user_business_concentration", "text_repeat_count", "business_spike_ratio",
 )
 TRAINING_PERCENT = 80
 
@@ -19,7 +19,8 @@ def feature_matrix(features: DataFrame, training_percent: int = TRAINING_PERCENT
     A hash of the id decides the split, so a review never changes sides. All statistics come from
     training rows. They take two passes, so ``features`` should be stored.
     """
-    split = features.selectExpr("review_id", f"pmod(xxhash64(review_id), 100) < {training_percent} AS is_training", *FEATURES)
+    is_training = f"pmod(xxhash64(review_id), 100) < {training_percent}"
+    split = features.selectExpr("review_id", f"{is_training} AS is_training", *FEATURES)
     counts = value_counts(as_series(split.where("is_training"), FEATURES), ["series"])
     median = {row.series: row.lower_median for row in medians(counts, ["series"]).collect()}
     filled = split.selectExpr(

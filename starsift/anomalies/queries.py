@@ -50,9 +50,9 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each review's isolation-forest score, and whether the rules agree with its flag."""
     data = Derived(spark, data_dir)
     risk, businesses = materialize(data.risk.select(*publish.INPUTS)), data.businesses("business_name")
-    return publish.publish_forest(Lakehouse.temporary(spark), risk, businesses, data.run, JsonExport.temporary(spark)).select(
-        "review_id", "anomaly_score", "anomaly_percentile", "is_anomaly", "requires_investigation", "agreement", "top_features"
-    )
+    stored = publish.publish_forest(Lakehouse.temporary(spark), risk, businesses, data.run, JsonExport.temporary(spark))
+    scores = ("review_id", "anomaly_score", "anomaly_percentile", "is_anomaly")
+    return stored.select(*scores, "requires_investigation", "agreement", "top_features")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def explained(features: DataFrame) -> DataFrame:
         for index, (median, width) in enumerate(spreads.values())
     ]
     # Distances are compared at six decimals, so that precedence and not noise decides between equal ones.
-    entries = [f"(-floor(distances[{index}] * 1e6 + 0.5), {index}, '{name}' AS name)" for index, name in enumerate(FEATURES)]
+    entries = [f"(-floor(distances[{at}] * 1e6 + 0.5), {at}, '{name}' AS name)" for at, name in enumerate(FEATURES)]
     return (
         features.selectExpr("*", f"array({', '.join(prepared)}) AS prepared")
         .selectExpr("*", f"array({', '.join(distances)}) AS distances")

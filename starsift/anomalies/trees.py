@@ -30,7 +30,8 @@ def grow(points: np.ndarray, depth_limit: int, seed: list[int]) -> dict[str, np.
             lengths[(node << (depth_limit - depth)) - leaves] = depth + expected_depth(len(members))
             continue
         feature = features[node] = varying[random.integers(len(varying))]
-        cuts[node] = min(np.float32(random.uniform(low[feature], high[feature])), np.nextafter(high[feature], low[feature]))
+        highest_cut = np.nextafter(high[feature], low[feature])
+        cuts[node] = min(np.float32(random.uniform(low[feature], high[feature])), highest_cut)
         goes_right = members[:, feature] > cuts[node]
         pending += [(2 * node, depth + 1, members[~goes_right]), (2 * node + 1, depth + 1, members[goes_right])]
     return {"features": features, "cuts": cuts, "lengths": lengths}

@@ -37,6 +37,7 @@ def city_records(
     reviews, tips, checkins = (raw[part.table].join(ids, "business_id", "left_semi") for part in (REVIEW, TIP, CHECKIN))
     if reviews.count() > max_reviews:
         reviews = first_rows(reviews, ["ingested_at", "review_id", "user_id", "business_id"], max_reviews)
+    reviews = materialize(reviews)
     authors = (
         reviews.where("user_id IS NOT NULL")
         .select("user_id", F.expr(f"sha2(concat('{SEED}', user_id), 256) AS draw"))

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.bronze import checks, extract
-from starsift.sources.files import Folder
-from starsift.sources.frames import read_tables, table_path
+from starsift.sources.frames import read_existing_tables, read_tables
 from starsift.sources.landing import Landing
 from starsift.sources.schemas import RAW_TABLES
 
 
 def bronze_layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw table has rows and consistent lineage, and so whether silver may be built."""
-    present = [name for name in RAW_TABLES if Folder(spark, table_path(data_dir, name)).exists()]
-    return checks.layer_report(spark, read_tables(spark, data_dir, present))
+    return checks.layer_report(spark, read_existing_tables(spark, data_dir, RAW_TABLES))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each product must contain, stated a second time in plain SQL for DuckDB.
 
 The ``sql`` folder of each package has one file per product. The files say it as simply as they can,
-with no regard for scale, and the tests compare the Spark results with them.
+with no regard for scale, and the tests compare the Spark results with them. To stay exact, they round
+in whole numbers: ``(2 * a + b) // (2 * b)`` is ``a / b`` rounded half up.
 """
 
 from __future__ import annotations

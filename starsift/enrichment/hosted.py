@@ -45,7 +45,7 @@ class HostedModel:
                     time.sleep(first_pause * 2**attempt)
             return ask(prompt)
 
-        def judge(text: str) -> dict:
+        def labels_of(text: str) -> dict:
             reply = answer(PROMPT + json.dumps(text, ensure_ascii=False))
             try:
                 return json.loads(reply[reply.index("{") : reply.rindex("}") + 1])
@@ -54,7 +54,7 @@ class HostedModel:
 
         def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                verdicts = [{} if text is None else judge(text) for text in batch["review_text"].to_pylist()]
+                verdicts = [{} if text is None else labels_of(text) for text in batch["review_text"].to_pylist()]
                 for name, allowed in CHOICES.items():
                     labels = [str(verdict.get(name)).lower() for verdict in verdicts]
                     valid = [label if label in allowed else None for label in labels]

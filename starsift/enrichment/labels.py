@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.text import literal
 
+LABELS = ("sentiment", "topic", "is_inconsistent")
 SENTIMENTS = ("positive", "negative", "neutral", "mixed")
 
 POSITIVE_WORDS = ("good", "great", "excellent", "lovely", "delicious", "friendly")
@@ -25,6 +26,8 @@ TOPIC_WORDS = {
 }
 OTHER_TOPIC = "otro"
 
+_NOT_LETTERS = r"\P{L}+"
+
 
 class Labeller(Protocol):
     name: str
@@ -43,23 +46,33 @@ class WordLists:
     name: str = "word_lists"
 
     def label(self, reviews: DataFrame) -> DataFrame:
-        vocabulary = {*self.positive, *self.negative, *(word for words in self.topics.values() for word in words)}
-        is_positive, is_negative = (f"exists(hits, word -> word IN {_listed(words)})" for words in (self.positive, self.negative))
+        vocabulary = sorted({*self.positive, *self.negative}.union(*self.topics.values()))
+        hits = f"filter(split(lower(review_text), r'{_NOT_LETTERS}'), word -> word IN {_listed(vocabulary)})"
         # The fallback comes first with no mentions, so it wins only if no topic has any.
-        mentions = ["0", *(f"size(filter(hits, word -> word IN {_listed(words)}))" for words in self.topics.values())]
-        topic = f"element_at(array{_listed([OTHER_TOPIC, *self.topics])}, int(array_position(mentions, array_max(mentions))))"
+        topics = _listed([OTHER_TOPIC, *self.topics])
+        mentions = ", ".join(["0", *map(_occurrences, self.topics.values())])
         return (
-            reviews.selectExpr("*", rf"filter(split(lower(review_text), r'\P{{L}}+'), word -> word IN {_listed(sorted(vocabulary))}) AS hits")
-            .selectExpr("*", f"array({', '.join(mentions)}) AS mentions")
+            reviews.selectExpr("*", f"{hits} AS _hits")
+            .selectExpr(
+                "*",
+                f"{_occurrences(self.positive)} > 0 AS _praises",
+                f"{_occurrences(self.negative)} > 0 AS _blames",
+                f"array({mentions}) AS _mentions",
+            )
             .selectExpr(
-                "* EXCEPT (hits, mentions)",
-                f"""CASE {is_positive} WHEN true THEN if({is_negative}, 'mixed', 'positive')
-                                       WHEN false THEN if({is_negative}, 'negative', 'neutral') END AS sentiment""",
-                f"nvl2(hits, {topic}, NULL) AS topic",
+                "* EXCEPT (_hits, _praises, _blames, _mentions)",
+                """CASE WHEN _hits IS NULL THEN NULL
+                        WHEN _praises THEN if(_blames, 'mixed', 'positive')
+                        ELSE if(_blames, 'negative', 'neutral') END AS sentiment""",
+                f"nvl2(_hits, array{topics}[array_position(_mentions, array_max(_mentions)) - 1], NULL) AS topic",
             )
         )
 
 
+def _occurrences(words: Iterable[str]) -> str:
+    return f"size(filter(_hits, word -> word IN {_listed(words)}))"
+
+
 def _listed(words: Iterable[str]) -> str:
     """An SQL list. An empty one holds a space, which no word equals."""
     return f"({', '.join(map(literal, words)) or literal(' ')})"

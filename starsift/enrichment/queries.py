@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.enrichment import sample
-from starsift.enrichment.labels import Labeller, WordLists, with_labels
+from starsift.enrichment.labels import LABELS, Labeller, WordLists, with_labels
 from starsift.plans.derived import Derived
 from starsift.sources.lakehouse import Lakehouse
 
@@ -13,15 +13,14 @@ from starsift.sources.lakehouse import Lakehouse
 def review_text_labels(spark: SparkSession, data_dir: str, word_lists: WordLists = WordLists()) -> DataFrame:
     """Every valid review's sentiment and topic by word lists, and whether its rating contradicts its text."""
     labels = with_labels(Derived(spark, data_dir).reviews, word_lists)
-    return labels.select("review_id", "stars", "sentiment", "topic", "is_inconsistent")
+    return labels.select("review_id", "stars", *LABELS)
 
 
 def text_enrichment_sample(spark: SparkSession, data_dir: str, labeller: Labeller = WordLists()) -> DataFrame:
     """Store and return the labels of a fixed sample: 250 reviews with a signal and 250 without."""
     data = Derived(spark, data_dir)
-    return sample.enrich(Lakehouse.temporary(spark), data.risk, data.reviews, labeller, data.run).select(
-        "review_id", "sample_group", "stars", "signal_count", "investigation_priority", "sentiment", "topic", "is_inconsistent"
-    )
+    enriched = sample.enrich(Lakehouse.temporary(spark), data.risk, data.reviews, labeller, data.run)
+    return enriched.select("review_id", "sample_group", "stars", "signal_count", "investigation_priority", *LABELS)
 
 
 def enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:

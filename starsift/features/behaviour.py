@@ -48,17 +48,17 @@ def keyed(reviews: DataFrame) -> DataFrame:
 def review_features(base: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
     """All features of :func:`keyed` reviews. A missing profile, rating or text gives nulls, never a lost row.
 
-    Reviews are shuffled three times: by author, by wording and by business and day. Business days and
+    Reviews are shuffled three times: by wording, by author and by business and day. Business days and
     hot groups are counted in passes of their own, so ``base`` should be stored.
     """
 
     def by_author(rows: DataFrame, rows_hot: HotKeys) -> DataFrame:
-        counted = with_concentration(with_velocity(rows, rows_hot), rows_hot, source=rows)
+        counted = with_concentration(with_velocity(rows, rows_hot, base), rows_hot, base)
         return lookup(counted, _sign_ups(users), BY_USER, rows_hot)
 
-    worded = with_text_repeats(hot.split(base, BY_USER, by_author), hot, source=base)
+    authored = hot.split(with_text_repeats(base, hot), BY_USER, by_author)
     days = business_days(base).join(_ratings(businesses), "business_id", "left")
-    return _derive_basics(lookup(worded, days, BY_BUSINESS_DAY, hot)).selectExpr(*COLUMNS)
+    return _derive_basics(lookup(authored, days, BY_BUSINESS_DAY, hot)).selectExpr(*COLUMNS)
 
 
 def with_basics(rows: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
@@ -67,9 +67,9 @@ def with_basics(rows: DataFrame, users: DataFrame, businesses: DataFrame, hot: H
     return _derive_basics(lookup(rated, _sign_ups(users), BY_USER, hot))
 
 
-def with_velocity(rows: DataFrame, hot: HotKeys) -> DataFrame:
+def with_velocity(rows: DataFrame, hot: HotKeys, source: DataFrame | None = None) -> DataFrame:
     """Add the author's reviews in the half hour, hour and day up to each. Null authors count as one."""
-    return with_trailing_counts(rows, "user_id", "review_ts", VELOCITY_SPANS, hot)
+    return with_trailing_counts(rows, "user_id", "review_ts", VELOCITY_SPANS, hot, source)
 
 
 def with_concentration(rows: DataFrame, hot: HotKeys, source: DataFrame | None = None) -> DataFrame:
@@ -80,9 +80,9 @@ def with_concentration(rows: DataFrame, hot: HotKeys, source: DataFrame | None =
     return rows.withColumn("user_business_concentration", F.expr("user_business_review_count / user_review_count"))
 
 
-def with_text_repeats(rows: DataFrame, hot: HotKeys, source: DataFrame | None = None) -> DataFrame:
+def with_text_repeats(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Add how many reviews share the wording; 0 for a review without text."""
-    counted = with_group_size(rows, BY_WORDING, "text_repeat_count", hot, source)
+    counted = with_group_size(rows, BY_WORDING, "text_repeat_count", hot)
     return counted.withColumn("text_repeat_count", F.expr("if(normalized_text_hash IS NULL, 0, text_repeat_count)"))
 
 

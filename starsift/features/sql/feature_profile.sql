@@ -1,3 +1,4 @@
-SELECT count(*) AS reviews, max(user_reviews_30m) AS max_user_reviews_30m, max(user_reviews_24h) AS max_user_reviews_24h,
+SELECT count(*) AS reviews,
+    max(user_reviews_30m) AS max_user_reviews_30m, max(user_reviews_24h) AS max_user_reviews_24h,
     max(text_repeat_count) AS max_text_repeat_count, max(business_spike_ratio) AS max_business_spike_ratio
 FROM review_features

@@ -20,8 +20,8 @@ PRIORITY_COUNTS = ("priority_p1", "priority_p2", "priority_p3")
 MEAN_SCORE, MAX_SCORE = "avg_weighted_risk_score", "max_weighted_risk_score"
 RATES = ("signal_rate_pct", "investigation_rate_pct")
 RISK_INPUTS = (
-    *("business_id", "review_date", "signal_count", "weighted_risk_score"),
-    *("requires_investigation", "investigation_priority", "has_incomplete_evaluation"),
+    "business_id", "review_date", "signal_count", "weighted_risk_score",
+    "requires_investigation", "investigation_priority", "has_incomplete_evaluation",
 )
 
 _MEASURES = {
@@ -44,7 +44,8 @@ def figures(risk: DataFrame, grain: Sequence[Column | str], measures: Sequence[s
     def measure(name: str) -> Column:
         return exact_mean("weighted_risk_score", SCORE_DIGITS, 4) if name == MEAN_SCORE else F.expr(_MEASURES[name])
 
-    return with_rates(risk.groupBy(*grain).agg(*(measure(name).alias(name) for name in (*VOLUMES, *measures))), rate_digits)
+    aggregates = [measure(name).alias(name) for name in (*VOLUMES, *measures)]
+    return with_rates(risk.groupBy(*grain).agg(*aggregates), rate_digits)
 
 
 def with_rates(volumes: DataFrame, digits: int = 2) -> DataFrame:
@@ -77,7 +78,7 @@ def by_state(business_figures: DataFrame) -> DataFrame:
 
 
 def by_rule(evaluations: DataFrame, rule_versions: DataFrame) -> DataFrame:
-    """How often each rule version fires: among the reviews it can judge (signal rate) and among all (activation)."""
+    """How often each rule version fires: among the evaluable reviews (signal rate) and among all (activation)."""
     counted = evaluations.groupBy("rule_id", "rule_version_id").agg(
         F.expr("count(*) AS reviews_evaluated"),
         F.expr("count_if(evaluation_result = 'SIGNAL') AS signals"),
@@ -85,8 +86,8 @@ def by_rule(evaluations: DataFrame, rule_versions: DataFrame) -> DataFrame:
         F.expr("count_if(evaluation_result = 'NOT_EVALUABLE') AS not_evaluable"),
     )
     return counted.join(rule_versions.drop("rule_id"), "rule_version_id", "left").select(
-        *("rule_id", "rule_version_id", "rule_name", "version_label", "threshold", "weight"),
-        *("reviews_evaluated", "signals", "no_signals", "not_evaluable"),
+        "rule_id", "rule_version_id", "rule_name", "version_label", "threshold", "weight",
+        "reviews_evaluated", "signals", "no_signals", "not_evaluable",
         percent("signals", "signals + no_signals", 4).alias("signal_rate_pct"),
         percent("signals", "reviews_evaluated", 4).alias("activation_rate_pct"),
         percent("signals + no_signals", "reviews_evaluated").alias("evaluation_coverage_pct"),

@@ -92,7 +92,11 @@ PRODUCTS = {
             ("risk_consolidation", "silver_business"),
         ),
         Product(
-            "kpi_daily", "kpi", "one row per day with reviews", "Signals and investigations per day.", ("risk_consolidation",)
+            "kpi_daily",
+            "kpi",
+            "one row per day with reviews",
+            "Signals and investigations per day.",
+            ("risk_consolidation",),
         ),
         Product(
             "kpi_rule",

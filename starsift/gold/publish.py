@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,106 +11,97 @@ from starsift.errors import MissingInput, reconcile
 from starsift.gold import kpis, star
 from starsift.gold.products import PRODUCTS
 from starsift.operators.combine import row_counts
+from starsift.operators.duplicates import require_one_row_per_key
+from starsift.operators.skew import HotKeys
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import Run
 from starsift.session import for_each, together
 from starsift.signals.catalog import CATALOG_TABLES
 from starsift.signals.evaluation import EVALUATION_TABLE
 from starsift.signals.ledger import Ledger
+from starsift.silver.reviews import BY_BUSINESS
 from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Draft, Lakehouse
 
 MANIFEST_TABLE = "product_manifest"
+SILVER_INPUTS = ("silver_review", "silver_business", "silver_user")
 
 _MANIFEST = """product string, product_type string, classification string, human_review_required boolean, grain string,
     row_count bigint, evaluation_run_id string, description string, sources array<string>, owners map<string, string>"""
 
 
-class _RunProducts:
-    """The rows of each product for one run. Scores and priorities are taken as stored, never worked out again."""
-
-    def __init__(self, lake: Lakehouse, run_id: str):
-        self._lake = lake
-        self.run_id = run_id
-        self.risk = lake.silver(RISK_TABLE).read(part=run_id)
-        self.evaluations = lake.silver(EVALUATION_TABLE).read(part=run_id)
-
-    @cached_property
-    def _silver(self) -> dict[str, DataFrame]:
-        return self._lake.read_all("silver", ["silver_review", "silver_business", "silver_user"])
-
-    def dim_business(self) -> DataFrame:
-        return star.dim_business(self._silver["silver_business"])
-
-    def dim_user(self) -> DataFrame:
-        return star.dim_user(self._silver["silver_review"], self._silver["silver_user"])
-
-    def dim_rule(self) -> DataFrame:
-        return star.dim_rule(*self._lake.read_all("gov", CATALOG_TABLES).values())
-
-    def dim_evaluation_run(self) -> DataFrame:
-        return star.dim_evaluation_run(Ledger(self._lake).runs(), F.col("evaluation_run_id") == self.run_id)
-
-    def fact_review_evaluation(self) -> DataFrame:
-        context = self.risk.select("review_id", *star.FACT_CONTEXT)
-        return star.fact_review_evaluation(self.evaluations.join(context, "review_id", "left"))
-
-    def gold_review_risk(self) -> DataFrame:
-        return star.review_risk(self.risk, self._silver["silver_review"], self._silver["silver_business"])
-
-    def investigation_queue(self) -> DataFrame:
-        return star.investigation_queue(self.gold_review_risk())
-
-    def kpi_overview(self) -> DataFrame:
-        return kpis.overview(self.risk, self.run_id)
-
-    def kpi_business(self) -> DataFrame:
-        return kpis.by_business(self.risk, self._silver["silver_business"])
-
-    def kpi_daily(self) -> DataFrame:
-        return kpis.by_day(self.risk)
-
-    def kpi_rule(self) -> DataFrame:
-        return kpis.by_rule(self.evaluations, self.dim_rule())
-
-
 def publish_gold(lake: Lakehouse, run: Run, names: Collection[str] = PRODUCTS) -> dict[str, int]:
     """Replace the named products, by default all, and their manifest rows. Returns the rows per product.
 
     The current run is the latest successful one that has risk rows. All products are written and
     reconciled with their sources before the first of them is replaced.
     """
-    current, expected = _current_run(lake)
+    run_id = _current_run(lake)
+    risk, evaluations = lake.silver(RISK_TABLE).read(part=run_id), lake.silver(EVALUATION_TABLE).read(part=run_id)
+    recipes = _recipes(lake, run_id, risk, evaluations)
 
     def write(name: str) -> Draft:
-        return lake.gold(name).draft(run.stamp(getattr(current, name)(), "gold", "gold"))
+        return lake.gold(name).draft(recipes[name]())
 
-    drafts = for_each(lake.spark, names, write)
+    expected, drafts = together(
+        lake.spark,
+        lambda: _expected_rows(risk, evaluations),
+        lambda: for_each(lake.spark, [name for name in recipes if name in names], write),
+    )
     rows = row_counts({name: draft.rows for name, draft in drafts.items()})
     for name in expected.keys() & rows.keys():
         reconcile(f"rows of {name}", rows[name], expected[name])
     for draft in drafts.values():
         draft.publish()
-    lake.gov(MANIFEST_TABLE).upsert(_manifest(lake, current.run_id, rows), ["product"])
+    lake.gov(MANIFEST_TABLE).upsert(run.stamp(_manifest(lake, run_id, rows), "gold", "gold"), ["product"])
     return rows
 
 
-def _current_run(lake: Lakehouse) -> tuple[_RunProducts, dict[str, int]]:
-    """The run to publish and the rows that its products must have."""
-    candidates = set(lake.silver(RISK_TABLE).parts())
+def _current_run(lake: Lakehouse) -> str:
+    risk = lake.silver(RISK_TABLE)
+    candidates = set(risk.parts())
     while candidates:
-        current = _RunProducts(lake, Ledger(lake).latest_successful(candidates)[0])
-        risk = current.risk.selectExpr("count(*)", "count(DISTINCT review_id)", "count_if(requires_investigation)")
-        evaluated = current.evaluations.selectExpr("count(*)", "count(DISTINCT review_id)")
-        (rows, assessed, queued), (evaluations, reviews) = together(lake.spark, risk.first, evaluated.first)
-        if rows:
-            reconcile("risk rows per evaluated review", rows, reviews)
-            reconcile("distinct reviews among the risk rows", assessed, reviews)
-            return current, {"fact_review_evaluation": evaluations, "gold_review_risk": rows, "investigation_queue": queued}
-        candidates.remove(current.run_id)
+        run_id, _ = Ledger(lake).latest_successful(candidates)
+        if not risk.read(part=run_id).isEmpty():
+            return run_id
+        candidates.remove(run_id)
     raise MissingInput("no run has risk rows")
 
 
+def _recipes(
+    lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each product, the largest first. Scores and priorities are taken as stored."""
+    reviews, businesses, users = lake.read_all("silver", SILVER_INPUTS).values()
+    rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
+    review_risk = star.review_risk(risk, reviews, businesses, HotKeys.find(risk, [BY_BUSINESS], "review_id"))
+    in_context = evaluations.join(risk.select("review_id", *star.FACT_CONTEXT), "review_id", "left")
+    is_current = F.col("evaluation_run_id") == run_id
+    return {
+        "fact_review_evaluation": lambda: star.fact_review_evaluation(in_context),
+        "gold_review_risk": lambda: review_risk,
+        "investigation_queue": lambda: star.investigation_queue(review_risk),
+        "dim_user": lambda: star.dim_user(reviews, users),
+        "kpi_rule": lambda: kpis.by_rule(evaluations, rule_versions),
+        "kpi_business": lambda: kpis.by_business(risk, businesses),
+        "kpi_daily": lambda: kpis.by_day(risk),
+        "kpi_overview": lambda: kpis.overview(risk, run_id),
+        "dim_business": lambda: star.dim_business(businesses),
+        "dim_rule": lambda: rule_versions,
+        "dim_evaluation_run": lambda: star.dim_evaluation_run(Ledger(lake).runs(), is_current),
+    }
+
+
+def _expected_rows(risk: DataFrame, evaluations: DataFrame) -> dict[str, int]:
+    """The rows that products must have. Stops unless there is exactly one risk row per evaluated review."""
+    evaluated, reviews = evaluations.selectExpr("count(*)", "count(DISTINCT review_id)").first()
+    return {
+        "fact_review_evaluation": evaluated,
+        "gold_review_risk": require_one_row_per_key("the run's risk rows", risk, "review_id", reviews),
+        "investigation_queue": risk.where("requires_investigation").count(),
+    }
+
+
 def _manifest(lake: Lakehouse, run_id: str, rows: dict[str, int]) -> DataFrame:
     entries = [
         (name, product.product_type, product.classification, product.human_review_required, product.grain, rows[name])

@@ -9,7 +9,6 @@ from starsift.gold.publish import MANIFEST_TABLE
 from starsift.plans import trial
 from starsift.plans.derived import Derived
 from starsift.run import CURRENT_RUN
-from starsift.signals.evaluation import evaluate
 from starsift.signals.ledger import is_latest_successful
 from starsift.silver import entities
 from starsift.sources.frames import read_table
@@ -57,8 +56,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_review_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's result for each review, with keys to the user, business, rule and run dimensions."""
-    data = Derived(spark, data_dir)
-    return star.fact_review_evaluation(evaluate(*data.features_and_rules, data.run, keep=star.FACT_CONTEXT))
+    return star.fact_review_evaluation(Derived(spark, data_dir).evaluations)
 
 
 def gold_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def gold_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews that need a person's attention, with the evidence behind each."""
-    return star.investigation_queue(Derived(spark, data_dir).review_risk)
+    return Derived(spark, data_dir).queue
 
 
 def checkins_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +83,17 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, investigations and scores for every reviewed business."""
-    data = Derived(spark, data_dir)
-    return kpis.by_business(data.risk, data.businesses(*star.BUSINESS_LABELS))
+    return Derived(spark, data_dir).business_figures
 
 
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, investigations and the mean score for each day on which reviews were posted."""
-    return kpis.by_day(Derived(spark, data_dir).risk)
+    return Derived(spark, data_dir).daily_figures
 
 
 def kpi_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each active rule version fires, and on how many reviews it can be judged."""
-    data = Derived(spark, data_dir)
-    return kpis.by_rule(evaluate(*data.features_and_rules, data.run), data.rule_versions)
+    return Derived(spark, data_dir).rule_figures
 
 
 def kpi_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import surrogate_key
 from starsift.functions.times import utc_date
+from starsift.operators.skew import HotKeys, lookup
+from starsift.silver.reviews import BY_BUSINESS
 from starsift.sources.schemas import CONTROL_TABLES
 
 BUSINESS_LABELS = ("business_name", "city", "state_code")
 BUSINESS_FACTS = ("stars", "review_count", "is_open", "categories")
 FACT_CONTEXT = ("user_id", "business_id", "stars", "review_date")
 QUEUE_EVIDENCE = (
-    *("rating_deviation", "account_age_days", "user_reviews_30m"),
-    *("user_business_concentration", "text_repeat_count", "business_spike_ratio"),
+    "rating_deviation", "account_age_days", "user_reviews_30m",
+    "user_business_concentration", "text_repeat_count", "business_spike_ratio",
 )
 REVIEW_RISK_COLUMNS = (
-    *("review_id", "evaluation_run_id", "user_id", "user_sk", "business_id", "business_sk", *BUSINESS_LABELS),
-    *("review_date", "stars", "review_text", "signal_count", "signal_rules_csv", "not_evaluable_rules_csv"),
-    *("weighted_risk_score", "signal_level", "requires_investigation", "investigation_priority"),
-    *("risk_classification", "has_incomplete_evaluation"),
+    "review_id", "evaluation_run_id", "user_id", "user_sk", "business_id", "business_sk", *BUSINESS_LABELS,
+    "review_date", "stars", "review_text", "signal_count", "signal_rules_csv", "not_evaluable_rules_csv",
+    "weighted_risk_score", "signal_level", "requires_investigation", "investigation_priority",
+    "risk_classification", "has_incomplete_evaluation",
 )
 
 _NATURAL_KEYS = {
@@ -48,7 +50,7 @@ def dim_user(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """Every author of a valid review, so that no fact lacks its user, with profile data where there is some."""
     authors = reviews.where("user_id IS NOT NULL").select("user_id").distinct()
     return authors.join(users.withColumnRenamed("review_count", "review_count_source"), "user_id", "left").select(
-        *("user_id", _key("user_sk"), "user_name", "member_since", "review_count_source", "fans", "average_stars"),
+        "user_id", _key("user_sk"), "user_name", "member_since", "review_count_source", "fans", "average_stars",
         F.expr("member_since IS NOT NULL AS user_profile_available"),
     )
 
@@ -56,8 +58,8 @@ def dim_user(reviews: DataFrame, users: DataFrame) -> DataFrame:
 def dim_rule(rules: DataFrame, versions: DataFrame) -> DataFrame:
     """Every version of every rule, retired ones too, since earlier runs point to them."""
     return versions.join(rules, "rule_id").select(
-        *("rule_version_id", _key("rule_sk"), "rule_id", "rule_name", "rule_type", "rule_owner", "active_flag"),
-        *("version_label", "parameters_json", "threshold", "weight", "version_status", "valid_from"),
+        "rule_version_id", _key("rule_sk"), "rule_id", "rule_name", "rule_type", "rule_owner", "active_flag",
+        "version_label", "parameters_json", "threshold", "weight", "version_status", "valid_from",
     )
 
 
@@ -82,8 +84,8 @@ def dim_date(reviews: DataFrame) -> DataFrame:
 def fact_review_evaluation(evaluations: DataFrame) -> DataFrame:
     """One fact per evaluation, from rows that carry their review's :data:`FACT_CONTEXT`."""
     return evaluations.select(
-        *("evaluation_id", "review_id", "rule_id", *map(_key, _NATURAL_KEYS)),
-        *("evaluation_result", "risk_score", "stars", "review_date", F.lit(1).alias("evaluation_count")),
+        "evaluation_id", "review_id", "rule_id", *map(_key, _NATURAL_KEYS),
+        "evaluation_result", "risk_score", "stars", "review_date", F.lit(1).alias("evaluation_count"),
     )
 
 
@@ -97,14 +99,13 @@ def checkins_daily(checkin_events: DataFrame, businesses: DataFrame) -> DataFram
     )
 
 
-def review_risk(risk: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Risk rows with the review's text and business: :data:`REVIEW_RISK_COLUMNS`, then what other products need.
+def review_risk(risk: DataFrame, reviews: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    """Risk rows with the review's business and text: :data:`REVIEW_RISK_COLUMNS`, then what other products need.
 
-    The business comes last, straight after a shuffle by review, where adaptive execution can split a hot one.
+    The text is joined last, so it crosses one shuffle only. Probe ``hot`` for the business.
     """
-    described = risk.join(reviews.select("review_id", "review_text"), "review_id", "left").join(
-        businesses.select("business_id", *BUSINESS_LABELS), "business_id", "left"
-    )
+    placed = lookup(risk, businesses.select("business_id", *BUSINESS_LABELS), BY_BUSINESS, hot)
+    described = placed.join(reviews.select("review_id", "review_text").hint("merge"), "review_id", "left")
     lists = [F.expr(f"array_join({name}, ', ') AS {name}_csv") for name in ("signal_rules", "not_evaluable_rules")]
     return described.select("*", _key("user_sk"), _key("business_sk"), *lists).selectExpr(
         *REVIEW_RISK_COLUMNS, "signal_rules", *QUEUE_EVIDENCE, "feature_execution_id", "risk_model_version"
@@ -114,7 +115,7 @@ def review_risk(risk: DataFrame, reviews: DataFrame, businesses: DataFrame) -> D
 def investigation_queue(review_risk: DataFrame) -> DataFrame:
     """All reviews that need a person's attention, with the features that raised their signals."""
     return review_risk.where("requires_investigation").selectExpr(
-        *("review_id", "user_id", "business_id", "business_name", "city", "review_date", "stars", "review_text"),
-        *("signal_count", "signal_rules_csv", "weighted_risk_score", "investigation_priority", *QUEUE_EVIDENCE),
+        "review_id", "user_id", "business_id", "business_name", "city", "review_date", "stars", "review_text",
+        "signal_count", "signal_rules_csv", "weighted_risk_score", "investigation_priority", *QUEUE_EVIDENCE,
         "'PENDING_REVIEW' AS investigation_status",
     )

@@ -28,7 +28,8 @@ def set_up(lake: Lakehouse, landing: Landing) -> Actions:
         table = lake.gov(name)
         before = table.columns() if table.exists() else {}
         table.ensure(declared)
-        actions[name] = {column: "KEPT" if column in before else "ADDED" if before else "CREATED" for column in declared}
+        if_new = "ADDED" if before else "CREATED"
+        actions[name] = {column: "KEPT" if column in before else if_new for column in declared}
         faults += differences(name, table.columns(), declared)
     if faults:
         raise SchemaMismatch("; ".join(faults))

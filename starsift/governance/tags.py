@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 REGISTRY_TABLE = "tags"
 TAG_KEY = ("layer", "table_name", "column_name", "tag_name")
 WHOLE_TABLE = "*"
+CLASS_TAG = "classification"
 
 
 class Ownership(NamedTuple):
@@ -81,7 +82,7 @@ def apply_ownership(lake: Lakehouse, matrix: Sequence[Ownership] = BRONZE_OWNERS
         .join(before.withColumnRenamed("tag_value", "value_before"), list(TAG_KEY), "left")
         .join(after.withColumnRenamed("tag_value", "value_after"), list(TAG_KEY), "left")
         .selectExpr(
-            *("table_name", "tag_name", "expected_value", "value_before", "value_after"),
+            "table_name", "tag_name", "expected_value", "value_before", "value_after",
             *(f"value_{moment} <=> expected_value AS passed_{moment}" for moment in ("before", "after")),
         )
     )
@@ -93,7 +94,8 @@ def apply_classification(lake: Lakehouse, layer: str, tables: Mapping[str, DataF
     """Tag each column with the first word of its sensitivity note, and return the number of skipped entries."""
     columns = physical_columns(lake.spark, {layer: tables})
     classes = latest_value(dictionary, "sensitivity", "lower(substring_index(trim(sensitivity), ' ', 1))")
-    set_tags(lake, columns.join(classes, "physical_name").selectExpr("*", "'classification' AS tag_name", "value AS tag_value"))
+    classified = columns.join(classes, "physical_name")
+    set_tags(lake, classified.selectExpr("*", f"'{CLASS_TAG}' AS tag_name", "value AS tag_value"))
     entries = dictionary.join(columns, "physical_name", "left")
     skipped = entries.where(F.col("column_name").isNull() | ~has_content("sensitivity")).count()
     log.info("%d dictionary entries name no %s column or no sensitivity and were skipped", skipped, layer)
@@ -104,11 +106,11 @@ def classification_report(
     lake: Lakehouse, layer: str, required: Mapping[tuple[str, str], str] = REQUIRED_CLASSES
 ) -> DataFrame:
     """Each column of a layer that has or needs a class, with both, and whether all requirements are met."""
-    observed = lake.gov(REGISTRY_TABLE).read().where((F.col("layer") == layer) & (F.col("tag_name") == "classification"))
+    observed = lake.gov(REGISTRY_TABLE).read().where((F.col("layer") == layer) & (F.col("tag_name") == CLASS_TAG))
     demands = [(*column, required_class) for column, required_class in required.items()]
     demanded = local_frame(lake.spark, demands, "table_name string, column_name string, required_class string")
     passed = "required_class IS NULL OR required_class <=> tag_value"
     return observed.join(demanded, ["table_name", "column_name"], "full").selectExpr(
-        *("table_name", "column_name", "tag_value AS observed_class", "required_class"),
-        *(f"{passed} AS passed", f"every({passed}) OVER () AS gate_open"),
+        "table_name", "column_name", "tag_value AS observed_class", "required_class",
+        f"{passed} AS passed", f"every({passed}) OVER () AS gate_open",
     )

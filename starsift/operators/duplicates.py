@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 from starsift.errors import reconcile
 from starsift.functions.hashing import condensed
 from starsift.functions.text import quoted
-from starsift.operators.skew import HotKeys, Key
+from starsift.operators.skew import HotKeys, Key, join_null_safe, shuffle_partitions
+
+_COPIES_PER_CHUNK = 10_000
 
 
 def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -26,26 +27,33 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
 def mark_first(rows: DataFrame, key: Key, order: Column, name: str, hot: HotKeys) -> DataFrame:
     """Keep all rows and add a flag that is true for exactly one per key: the lowest by ``order``.
 
-    Each slice of a hot key names its own first row, and only these meet to decide the first of all.
+    ``order`` must differ between rows that differ. It may be costly, so it is worked out for repeated keys only.
     """
 
-    def is_first(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy("_order")) == 1
-
-    def mark(part: DataFrame, part_hot: HotKeys) -> DataFrame:
-        if key not in part_hot:
-            return part.repartition(*key).withColumn("_order", order).withColumn(name, is_first(*key))
-        return (
-            replace(part_hot, spread_by=", ".join(map(quoted, part.columns)))
-            .salted(part, key)
-            .withColumn("_order", order)
-            .withColumn(name, is_first(*key, "_salt"))
-            .withColumn("_salt", F.expr(f"if({name}, -1, _salt)"))
-            .withColumn(name, F.col(name) & is_first(*key, "_salt"))
-            .drop("_salt")
-        )
-
-    return hot.split(rows, key, mark).drop("_order")
+    def in_a_window(part: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*key)
+        ordered = part.withColumn("_order", F.when(F.count("*").over(group) > 1, order))
+        return ordered.withColumn(name, F.row_number().over(group.orderBy("_order")) == 1).drop("_order")
+
+    def by_aggregation(part: DataFrame) -> DataFrame:
+        """Identical copies are merged before the shuffle, and only each task's lowest order meets the others."""
+        variants = part.groupBy(part.columns).agg(F.count("*").alias("_copies")).withColumn("_order", order)
+        lowest = variants.groupBy(*key).agg(F.min("_order").alias("_lowest"))
+        # One row per hot value, so at most MAX_HOT_KEYS rows are broadcast.
+        compared = join_null_safe(variants, F.broadcast(lowest), key, "left")
+        copies = _one_row_per_copy(compared.selectExpr("* EXCEPT (_order, _lowest)", "_order = _lowest AS _wins"))
+        return copies.select(*part.columns, F.expr(f"_wins AND _copy_no = 1 AS {name}"))
+
+    return hot.split(rows, key, lambda part, part_hot: by_aggregation(part) if key in part_hot else in_a_window(part))
+
+
+def _one_row_per_copy(merged: DataFrame) -> DataFrame:
+    """Each row ``_copies`` times, with a ``_copy_no``. Many copies are made in chunks, by many tasks."""
+    chunks = merged.selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _from")
+    # The number of partitions is spelled out because Spark would merge them, going by their tiny size.
+    spread = chunks.repartition(shuffle_partitions(merged.sparkSession), F.xxhash64(*chunks.columns))
+    last = f"least(_from + {_COPIES_PER_CHUNK - 1}, _copies)"
+    return spread.selectExpr("*", f"explode(sequence(_from, {last})) AS _copy_no")
 
 
 def distinct_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

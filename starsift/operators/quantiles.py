@@ -17,6 +17,9 @@ from starsift.operators.skew import join_null_safe
 # Buckets are 0.1% wide on a logarithmic scale, which starts at a millionth. Nulls form a last bucket.
 _BUCKET = "coalesce(floor(signum(value) * log1p(abs(value) * 1e6) * 1000), 1000000)"
 
+_MIDDLE = {"lower_median": "(known - 1) div 2", "upper_median": "known div 2"}
+_MEDIAN = "(lower_median + upper_median) / 2"
+
 
 def as_series(rows: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
     """Numeric columns in long form: ``series`` names a column and ``value`` holds one of its values."""
@@ -64,29 +67,26 @@ def values_at_ranks(counts: DataFrame, group: Sequence[str], ranks: Mapping[str,
 
 def medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of :func:`value_counts`, the ``lower_median`` and the ``median`` (mean of the middle two)."""
-    middle = values_at_ranks(counts, group, {"lower_median": "(known - 1) div 2", "upper_median": "known div 2"})
-    return middle.selectExpr(*group, "lower_median", "(lower_median + upper_median) / 2 AS median")
+    return values_at_ranks(counts, group, _MIDDLE).selectExpr(*group, "lower_median", f"{_MEDIAN} AS median")
 
 
 def quartiles_after_filling(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group, the ``median`` and the interpolated quartiles ``q1`` and ``q3`` once nulls are set to it.
+    """Per group, the ``median`` (0 without values) and the quartiles ``q1`` and ``q3`` once nulls are set to it.
 
     Filling puts a block of medians into the middle of the order. A rank below the block is unchanged, one
     above it moves by the block's size, and one within it is the median. So one pass over the rows will do.
     """
 
     def among_known(rank: str) -> str:
-        return f"CASE WHEN {rank} < known div 2 THEN {rank} WHEN {rank} - missing >= known div 2 THEN {rank} - missing END"
+        return f"""CASE WHEN {rank} < known div 2 THEN {rank}
+                        WHEN {rank} >= known div 2 + missing THEN {rank} - missing END"""
 
-    ranks = {"lower_median": "(known - 1) div 2", "upper_median": "known div 2"}
-    quartiles = []
+    ranks, quartiles = dict(_MIDDLE), []
     for name, share in (("q1", "0.25D"), ("q3", "0.75D")):
         position = f"{share} * (known + missing - 1)"
-        ranks |= {f"below_{name}": among_known(f"floor({position})"), f"above_{name}": among_known(f"ceil({position})")}
+        ranks[f"below_{name}"] = among_known(f"floor({position})")
+        ranks[f"above_{name}"] = among_known(f"ceil({position})")
         below, above = f"nvl(below_{name}, median)", f"nvl(above_{name}, median)"
         quartiles.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
-    return (
-        values_at_ranks(counts, group, ranks)
-        .selectExpr("*", "nvl((lower_median + upper_median) / 2, 0) AS median")
-        .selectExpr(*group, "median", *quartiles)
-    )
+    found = values_at_ranks(counts, group, ranks).selectExpr("*", f"nvl({_MEDIAN}, 0) AS median")
+    return found.selectExpr(*group, "median", *quartiles)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.frames import local_frame
@@ -24,18 +24,26 @@ DEFAULT_MIN_ROWS = 25_000
 MAX_HOT_KEYS = 100_000
 
 _PROBED_ROWS_PER_HOT_KEY = 250
-_SLICES_PER_PARTITION = 16
+_ROWS_PER_TASK = 500_000
+_SLICES_PER_TASK = 16
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """For each probed key, the hashes of its hot values and the number of slices that each is cut into.
 
-    ``spread_by`` names a column, such as a row id, that tells the rows of a hot group apart.
+    ``spread_by`` is SQL, such as a row id, that tells the rows of a hot group apart. It must not depend on
+    the order of rows, so that a task that runs again after the loss of an executor salts them the same way.
+    ``all_hot`` names a key for which the rows at hand are known to have hot values only.
     """
 
     slices: Mapping[Key, DataFrame] = field(default_factory=dict)
     spread_by: str = ""
+    all_hot: Key | None = None
 
     @classmethod
     def find(
@@ -47,34 +55,37 @@ class HotKeys:
     ) -> HotKeys:
         """Probe all keys in one pass. ``derive`` adds computed key columns, to the probed rows only.
 
-        A value is hot if it fills half a shuffle partition and has ``spark.starsift.hotKey.minRows`` rows.
+        A value is hot if it fills half a task and has at least ``spark.starsift.hotKey.minRows`` rows.
         """
         spark, keys = rows.sparkSession, list(dict.fromkeys(keys))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        partitions, min_rows = shuffle_partitions(spark), int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / min_rows)
-        hashes = ", ".join(f"xxhash64({', '.join(key)})" for key in keys)
         # The constant at position 0 forms the largest group, whose size is the number of probed rows.
         groups = (
             derive(rows.sample(fraction, seed=0))
-            .selectExpr(f"posexplode(array(0L, {hashes})) AS (position, value)")
+            .selectExpr(f"posexplode(array(0L, {', '.join(map(_hash, keys))})) AS (position, value)")
             .groupBy("position", "value")
             .count()
             .where(f"count >= {min_rows * fraction}")
             .orderBy(F.desc("count"), "position")
             .take(min(MAX_HOT_KEYS, 2 * partitions * len(keys)) + 1)
         )
+        probed = groups[0]["count"] if groups else 0
+        # Adaptive execution merges small partitions, so there may be far fewer tasks than partitions.
+        tasks = min(partitions, max(spark.sparkContext.defaultParallelism, probed / fraction / _ROWS_PER_TASK))
         hot: dict[Key, list[tuple[int, int]]] = {}
         for position, value, size in groups[1:]:
-            filled_partitions = partitions * size / groups[0]["count"]
-            if filled_partitions >= 0.5:
-                slices = math.ceil(filled_partitions * _SLICES_PER_PARTITION)
-                hot.setdefault(keys[position - 1], []).append((value, slices))
+            if (filled_tasks := tasks * size / probed) >= 0.5:
+                hot.setdefault(keys[position - 1], []).append((value, math.ceil(filled_tasks * _SLICES_PER_TASK)))
         return cls({key: local_frame(spark, hot[key], "_hash bigint, _slices int") for key in hot}, spread_by)
 
     def __contains__(self, key: Key) -> bool:
         return key in self.slices
 
+    def for_copies(self) -> HotKeys:
+        """The same keys for rows that may be identical. These are spread by the partition they come from too."""
+        return replace(self, spread_by=f"{self.spread_by}, spark_partition_id()")
+
     def heavy(self, rows: DataFrame, key: Key) -> DataFrame:
         """The rows with a hot value."""
         return self._match(rows, key, "left_semi")
@@ -84,36 +95,41 @@ class HotKeys:
         return self._match(rows, key, "left_anti")
 
     def salted(self, rows: DataFrame, key: Key) -> DataFrame:
-        """The rows with a ``_salt``: the number of a slice for hot values, else 0.
-
-        The input partition enters the salt, so that even identical copies spread. The order of rows
-        doesn't, so a task that runs again after the loss of an executor salts them the same way.
-        """
-        salt = f"coalesce(pmod(hash(spark_partition_id(), xxhash64({self.spread_by})), _slices), 0)"
-        return self._match(rows, key, "left").withColumn("_salt", F.expr(salt)).drop("_hash", "_slices")
+        """The rows with a ``_salt``: the number of a slice for hot values, else 0."""
+        return self._with_salt(rows, key, f"nvl(int(pmod(xxhash64({self.spread_by}), _slices)), 0)")
 
     def replicated(self, rows: DataFrame, key: Key) -> DataFrame:
         """The rows once for each ``_salt`` that :meth:`salted` can give to their key."""
-        salts = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
-        return self._match(rows, key, "left").withColumn("_salt", salts).drop("_hash", "_slices")
+        return self._with_salt(rows, key, "explode(sequence(0, nvl(_slices, 1) - 1))")
 
     def split(self, rows: DataFrame, key: Key, step: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
         """Run a per-key step apart on light and heavy rows, so that the light ones share a single shuffle."""
         if key not in self:
             return step(rows, NO_HOT_KEYS)
-        return step(self.light(rows, key), NO_HOT_KEYS).unionByName(step(self.heavy(rows, key), self))
+        heavy = step(self.heavy(rows, key), replace(self, all_hot=key))
+        return step(self.light(rows, key), NO_HOT_KEYS).unionByName(heavy)
+
+    def _with_salt(self, rows: DataFrame, key: Key, salt: str) -> DataFrame:
+        return self._match(rows, key, "left").selectExpr("* EXCEPT (_hash, _slices)", f"{salt} AS _salt")
 
     def _match(self, rows: DataFrame, key: Key, how: str) -> DataFrame:
         # At most MAX_HOT_KEYS rows of twelve bytes are broadcast.
-        return rows.join(F.broadcast(self.slices[key]), F.expr(f"xxhash64({', '.join(key)}) = _hash"), how)
+        return rows.join(F.broadcast(self.slices[key]), F.expr(f"{_hash(key)} = _hash"), how)
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+def _hash(key: Key) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Key, hot: HotKeys, match_nulls: bool = False) -> DataFrame:
     """Left-join a table that has one row per key, in the rows' types. Spark broadcasts it if it is small."""
-    if key in hot:
+    if key == hot.all_hot:
+        # One row per hot value, so at most MAX_HOT_KEYS rows are broadcast.
+        table = F.broadcast(hot.heavy(table, key))
+    elif key in hot:
         rows, table, key = hot.salted(rows, key), hot.replicated(table, key), (*key, "_salt")
     joined = join_null_safe(rows, table, key, "left") if match_nulls else rows.join(table, list(key), "left")
     return joined.drop("_salt")
@@ -126,11 +142,13 @@ def with_group_size(rows: DataFrame, key: Key, name: str, hot: HotKeys, source:
     """
     if key not in hot:
         return rows.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(key)}) AS {name}")
-    # One row per hot value, so at most MAX_HOT_KEYS rows are broadcast.
     hot_sizes = hot.heavy(rows if source is None else source, key).groupBy(*key).agg(F.count("*").alias(name))
-    sized = join_null_safe(hot.salted(rows, key), F.broadcast(hot_sizes), key, "left")
-    light_size = F.count("*").over(Window.partitionBy(*key, "_salt"))
-    return sized.withColumn(name, F.coalesce(name, light_size)).drop("_salt")
+    # One row per hot value, so at most MAX_HOT_KEYS rows are broadcast.
+    sized = join_null_safe(rows, F.broadcast(hot_sizes), key, "left")
+    if key == hot.all_hot:
+        return sized
+    size = f"nvl({name}, count(*) OVER (PARTITION BY {', '.join(key)}, _salt))"
+    return hot.salted(sized, key).selectExpr(f"* EXCEPT ({name}, _salt)", f"{size} AS {name}")
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, key: Key, how: str) -> DataFrame:

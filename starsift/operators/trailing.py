@@ -12,16 +12,20 @@ from starsift.operators.skew import HotKeys, lookup
 _SPANS_PER_PERIOD = 4
 
 
-def with_trailing_counts(rows: DataFrame, key: str, time: str, spans: Mapping[str, int], hot: HotKeys) -> DataFrame:
+def with_trailing_counts(
+    rows: DataFrame, key: str, time: str, spans: Mapping[str, int], hot: HotKeys, source: DataFrame | None = None
+) -> DataFrame:
     """Add a column per named span: the key's rows from that many seconds earlier up to the row's own second.
 
     Both ends count, rows of the same second share their counts, and null is a key like any other.
-    Probe ``hot`` for ``(key,)`` and ``(key, time)``.
+    Probe ``hot`` for ``(key,)`` and ``(key, time)``. Hot keys are counted over ``source``, if given.
     """
     if (key,) not in hot:
         counted = rows.withColumn("_second", F.unix_seconds(time)).withColumns(_trailing("count(*)", key, spans))
         return counted.drop("_second")
-    return lookup(rows, _counts_by_moment(rows, key, time, spans), (key, time), hot, match_nulls=True)
+    source = rows if source is None else source
+    counts = _counts_by_moment(hot.heavy(source, (key,)) if hot.all_hot == (key,) else source, key, time, spans)
+    return lookup(rows, counts, (key, time), hot, match_nulls=True)
 
 
 def _counts_by_moment(rows: DataFrame, key: str, time: str, spans: Mapping[str, int]) -> DataFrame:

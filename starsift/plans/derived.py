@@ -9,33 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.features import behaviour
 from starsift.features.build import stamped
-from starsift.gold import star
+from starsift.gold import kpis, star
 from starsift.operators.skew import HotKeys, Key
 from starsift.risk.scoring import assess_features
 from starsift.run import CURRENT_RUN, Run
 from starsift.session import together
+from starsift.signals.evaluation import evaluate
 from starsift.signals.rules import Rule, active_rules
-from starsift.silver import entities, reviews
+from starsift.silver import entities
+from starsift.silver.reviews import SCREENING_KEYS, parsed, screen, typed, valid
 from starsift.sources.frames import read_table
 from starsift.sources.scratch import materialize
 
 
 class Derived:
-    """The chain from raw reviews to risk as one plan, built from the same steps as the stored layers.
+    """The chain from raw reviews to gold products, built from the same steps as the stored layers.
 
-    Nothing is read until it is asked for, and Spark prunes what the final result doesn't use.
+    Nothing is read until it is asked for, and Spark prunes what the final result doesn't use. A caller
+    that wants several products sets ``store_features``, so that the features are computed only once.
+    ``given`` tables take the place of the folder's tables of the same name.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run: Run = CURRENT_RUN, **given: DataFrame):
-        """``given`` tables take the place of the folder's tables of the same name."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run: Run = CURRENT_RUN,
+        store_features: bool = False,
+        **given: DataFrame,
+    ):
         self.spark = spark
-        self.data_dir = data_dir
         self.run = run
+        self._data_dir = data_dir
+        self._store_features = store_features
         self._tables = given
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = read_table(self.spark, self._data_dir, name)
         return self._tables[name]
 
     def businesses(self, *columns: str) -> DataFrame:
@@ -49,16 +60,14 @@ class Derived:
     @cached_property
     def hot(self) -> HotKeys:
         """The hot values of all keys on the way to the features, from one probe of the delivered reviews."""
-        keys = (*reviews.SCREENING_KEYS, *behaviour.FEATURE_KEYS)
-        return HotKeys.find(
-            self.table("raw_reviews"), keys, "review_id", lambda raw: behaviour.keyed(reviews.typed(reviews.parsed(raw)))
-        )
+        raw, keys = self.table("raw_reviews"), (*SCREENING_KEYS, *behaviour.FEATURE_KEYS)
+        return HotKeys.find(raw, keys, "review_id", lambda probed: behaviour.keyed(typed(parsed(probed))))
 
     @cached_property
     def reviews(self) -> DataFrame:
         """The valid reviews, without the warnings that only the silver table itself carries."""
         hot, businesses = together(self.spark, lambda: self.hot, lambda: self.table("raw_businesses"))
-        return reviews.valid(reviews.screen(self.table("raw_reviews"), businesses, hot))
+        return valid(screen(self.table("raw_reviews"), businesses, hot))
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -72,7 +81,10 @@ class Derived:
     @cached_property
     def features(self) -> DataFrame:
         base, users = together(self.spark, lambda: materialize(self.keyed), lambda: self.users("member_since"))
-        return stamped(behaviour.review_features(base, users, self.businesses("stars"), self.hot), self.run)
+        features = behaviour.review_features(base, users, self.businesses("stars"), self.hot)
+        # The hash has done its work, and it is a third of each row.
+        features = features.drop("normalized_text_hash")
+        return stamped(materialize(features) if self._store_features else features, self.run)
 
     @cached_property
     def rules(self) -> list[Rule]:
@@ -83,21 +95,34 @@ class Derived:
         features, rules = together(self.spark, lambda: self.features, lambda: self.rules)
         return features, rules
 
-    def with_stored_features(self) -> Derived:
-        """Compute the features now, for a caller that is going to derive several products from them."""
-        features, rules = self.features_and_rules
-        self.features = materialize(features.drop("normalized_text_hash"))
-        self.features_and_rules = self.features, rules
-        return self
+    @cached_property
+    def evaluations(self) -> DataFrame:
+        return evaluate(*self.features_and_rules, self.run, keep=star.FACT_CONTEXT)
 
     @cached_property
     def risk(self) -> DataFrame:
         return assess_features(*self.features_and_rules, self.run.run_id)
 
     @cached_property
-    def rule_versions(self) -> DataFrame:
-        return star.dim_rule(self.table("signal_rules"), self.table("signal_rule_versions"))
+    def review_risk(self) -> DataFrame:
+        return star.review_risk(self.risk, self.reviews, self.businesses(*star.BUSINESS_LABELS), self.hot)
 
     @cached_property
-    def review_risk(self) -> DataFrame:
-        return star.review_risk(self.risk, self.reviews, self.businesses(*star.BUSINESS_LABELS))
+    def queue(self) -> DataFrame:
+        return star.investigation_queue(self.review_risk)
+
+    @cached_property
+    def daily_figures(self) -> DataFrame:
+        return kpis.by_day(self.risk)
+
+    @cached_property
+    def business_figures(self) -> DataFrame:
+        return kpis.by_business(self.risk, self.businesses(*star.BUSINESS_LABELS))
+
+    @cached_property
+    def rule_figures(self) -> DataFrame:
+        return kpis.by_rule(self.evaluations, self.rule_versions)
+
+    @cached_property
+    def rule_versions(self) -> DataFrame:
+        return star.dim_rule(self.table("signal_rules"), self.table("signal_rule_versions"))

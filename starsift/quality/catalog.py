@@ -39,7 +39,8 @@ _FAULTS = {
 def with_faults(rules: DataFrame) -> DataFrame:
     """The rules with the list of their ``faults`` and ``is_valid``. Predicates are not run for this."""
     faults = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _FAULTS.items())
-    return rules.selectExpr("*", f"array_compact(array({faults})) AS faults").selectExpr("*", "size(faults) = 0 AS is_valid")
+    audited = rules.selectExpr("*", f"array_compact(array({faults})) AS faults")
+    return audited.selectExpr("*", "size(faults) = 0 AS is_valid")
 
 
 def of_layers(rules: DataFrame, *layers: str) -> DataFrame:

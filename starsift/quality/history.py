@@ -15,7 +15,7 @@ from starsift.sources.scratch import checkpoint
 DQ_STATE = "CASE WHEN NOT passed THEN 'FAIL' WHEN error_rows > 0 THEN 'WARNING' ELSE 'PASS' END"
 
 # A result without figures is that of a rule that couldn't be run, which counts as critical whatever the rule says.
-_IS_CRITICAL_FAILURE = f"NOT passed AND (lower(criticality) = '{CRITICAL}' OR total_rows IS NULL)"
+IS_CRITICAL_FAILURE = f"NOT passed AND (lower(criticality) = '{CRITICAL}' OR total_rows IS NULL)"
 _COMPLIANCE_DECIMALS = 10
 
 
@@ -33,24 +33,27 @@ def executions(results: DataFrame) -> DataFrame:
         F.expr("max(executed_at) AS executed_at"),
         F.expr("count(*) AS results"),
         F.expr("count_if(NOT passed) AS failures"),
-        F.expr(f"count_if({_IS_CRITICAL_FAILURE}) AS critical_failures"),
+        F.expr(f"count_if({IS_CRITICAL_FAILURE}) AS critical_failures"),
     )
 
 
 def gate_status(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per execution, whether it ran exactly the catalog's rules for its layer, with no critical failure."""
+    """Per execution, whether it ran exactly the catalog's rules for its layer, with no critical failure.
+
+    Repeats are merged first, so an execution's list of rule ids is no longer than the catalog was then.
+    """
     logged = _logged(results)
-    per_execution = (
-        logged.groupBy("layer", "execution_id", "rule_id")
-        .agg(F.expr("max(executed_at) AS at"), F.expr("count(*) AS n"), F.expr(f"count_if({_IS_CRITICAL_FAILURE}) AS bad"))
-        .groupBy("layer", "execution_id")
-        .agg(
-            F.expr("max(at) AS executed_at"),
-            F.expr("count(*) AS executed_rules"),
-            F.expr("count_if(n > 1) AS repeated_rules"),
-            F.expr("sum(bad) AS critical_failures"),
-            F.expr("collect_list(rule_id) AS executed"),
-        )
+    per_rule = logged.groupBy("layer", "execution_id", "rule_id").agg(
+        F.expr("max(executed_at) AS executed_at"),
+        F.expr("count(*) AS times_run"),
+        F.expr(f"count_if({IS_CRITICAL_FAILURE}) AS critical_failures"),
+    )
+    per_execution = per_rule.groupBy("layer", "execution_id").agg(
+        F.expr("max(executed_at) AS executed_at"),
+        F.expr("count(*) AS executed_rules"),
+        F.expr("count_if(times_run > 1) AS repeated_rules"),
+        F.expr("sum(critical_failures) AS critical_failures"),
+        F.expr("collect_list(rule_id) AS executed"),
     )
     catalogs = rules.groupBy(folded("layer").alias("layer")).agg(F.expr("collect_set(rule_id) AS expected"))
     layers = _latest_executions(logged).withColumnRenamed("execution_id", "latest_id").join(catalogs, "layer", "left")
@@ -62,8 +65,8 @@ def gate_status(results: DataFrame, rules: DataFrame) -> DataFrame:
             "sort_array(array_except(executed, nvl(expected, array()))) AS unexpected_rules",
         )
         .selectExpr(
-            *("layer", "execution_id", "executed_at", "executed_rules", "repeated_rules"),
-            *("missing_rules", "unexpected_rules", "critical_failures"),
+            "layer", "execution_id", "executed_at", "executed_rules", "repeated_rules",
+            "missing_rules", "unexpected_rules", "critical_failures",
             "size(missing_rules) = 0 AND size(unexpected_rules) = 0 AND critical_failures = 0 AS gate_open",
             "execution_id = latest_id AS is_latest",
         )
@@ -93,7 +96,7 @@ def scorecard(results: DataFrame) -> DataFrame:
             F.expr("count_if(NOT passed) AS failures"),
             exact_mean("compliance_pct", _COMPLIANCE_DECIMALS, 2).alias("avg_compliance_pct"),
         )
-        .select(*execution, "is_total", "dq_dimension", "results", "passes", "warnings", "failures", "avg_compliance_pct")
+        .selectExpr(*execution, "is_total", "* EXCEPT (layer, execution_id, is_total)")
     )
 
 
@@ -102,11 +105,11 @@ def open_findings(results: DataFrame, rules: DataFrame) -> DataFrame:
     logged = _logged(results)
     findings = logged.where("NOT passed OR error_rows > 0").join(_latest_executions(logged), ["layer", "execution_id"])
     return findings.join(rules.select("rule_id", "description"), "rule_id", "left").selectExpr(
-        *("layer", "execution_id", "rule_id", "target_table", "description"),
+        "layer", "execution_id", "rule_id", "target_table", "description",
         "lower(criticality) AS criticality",
         f"{DQ_STATE} AS dq_state",
-        f"CASE WHEN {_IS_CRITICAL_FAILURE} THEN 1 WHEN NOT passed THEN 2 ELSE 3 END AS urgency",
-        *("error_rows", "compliance_pct", "threshold_pct"),
+        f"CASE WHEN {IS_CRITICAL_FAILURE} THEN 1 WHEN NOT passed THEN 2 ELSE 3 END AS urgency",
+        "error_rows", "compliance_pct", "threshold_pct",
     )
 
 
@@ -126,7 +129,7 @@ def rule_record(results: DataFrame) -> DataFrame:
         )
         .withColumn("failure_pct", percent("failures", "results"))
         .selectExpr(
-            *("layer", "rule_id", "results", "failures", "failure_pct", "worst_compliance_pct"),
+            "layer", "rule_id", "results", "failures", "failure_pct", "worst_compliance_pct",
             *(f"latest.{name} AS latest_{name}" for name in ("execution_id", "compliance_pct", "threshold_pct")),
         )
     )
@@ -147,7 +150,7 @@ def certification(runs: DataFrame, results: DataFrame) -> DataFrame:
     last = events.select(F.struct(*(F.max(layer).alias(layer) for layer in LAYERS))).scalar()
     return (
         runs.join(latest_at(runs, events, "started_at", LAYERS), "started_at")
-        .withColumns({"last": last})
+        .withColumn("last", last)
         .selectExpr(
             "evaluation_run_id",
             "execution_status",
@@ -157,15 +160,17 @@ def certification(runs: DataFrame, results: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "nvl(silver_used.critical_failures, 0) AS critical_failures",
-            "nvl(bronze_used.failures, 0) + nvl(silver_used.failures - silver_used.critical_failures, 0) AS other_failures",
+            "nvl(bronze_used.failures, 0) + nvl(silver_used.failures, 0) AS failures",
         )
         .selectExpr(
             "evaluation_run_id",
             *(f"{layer}_used.execution_id AS {layer}_execution_id" for layer in LAYERS),
-            *("is_linked", "critical_failures", "other_failures"),
+            "is_linked",
+            "critical_failures",
+            "failures - critical_failures AS other_failures",
             """CASE WHEN execution_status != 'SUCCESS' OR (is_linked AND critical_failures > 0) THEN 'NO_CERTIFICADA'
                     WHEN NOT is_linked THEN 'NO_VERIFICABLE'
-                    WHEN other_failures > 0 THEN 'CON_OBSERVACIONES'
+                    WHEN failures > 0 THEN 'CON_OBSERVACIONES'
                     ELSE 'CERTIFICADA' END AS verdict""",
         )
     )

@@ -22,9 +22,10 @@ _SEVERITY = "CASE WHEN null_pct >= 50 THEN 'CRÍTICO' WHEN null_pct >= 10 THEN '
 def null_profile(tables: Mapping[str, DataFrame], worst: int = WORST_COLUMNS) -> DataFrame:
     """The nulls in every column, from one scan per table, with the emptiest columns ranked."""
     rank = "row_number() OVER (ORDER BY null_pct DESC, table_name, column_name)"
-    return _completeness({name: _nulls_per_column(rows, rows.columns, "1") for name, rows in tables.items()}).selectExpr(
-        *("table_name", "column_name", f"endswith(column_name, '{KEY_SUFFIX}') AS is_key"),
-        *("null_rows", "null_pct", "complete_pct", f"{_SEVERITY} AS null_severity"),
+    nulls = {name: _nulls_per_column(rows, rows.columns, "1") for name, rows in tables.items()}
+    return _completeness(nulls).selectExpr(
+        "table_name", "column_name", f"endswith(column_name, '{KEY_SUFFIX}') AS is_key",
+        "null_rows", "null_pct", "complete_pct", f"{_SEVERITY} AS null_severity",
         f"if(null_pct > 0 AND {rank} <= {worst}, {rank}, NULL) AS worst_rank",
     )
 

@@ -12,8 +12,8 @@ from starsift.risk.scoring import LEVELS, PRIORITIES, SCORE_DIGITS
 
 SAMPLE_SIZE = 100
 SAMPLE_INPUTS = (
-    *("review_id", "user_reviews_30m", "signal_rules", "signal_count", "weighted_risk_score"),
-    *("requires_investigation", "investigation_priority"),
+    "review_id", "user_reviews_30m", "signal_rules", "signal_count", "weighted_risk_score",
+    "requires_investigation", "investigation_priority",
 )
 
 

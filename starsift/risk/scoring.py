@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.features import behaviour
-from starsift.functions.numbers import percent, ratio, whole_units
+from starsift.functions.numbers import ratio, whole_units
 from starsift.functions.text import literal
 from starsift.signals.evaluation import WEIGHT_DIGITS, RuleVersion, per_review
 from starsift.signals.rules import Rule
@@ -18,19 +18,20 @@ SCORE_DIGITS = 4
 
 # The least score of each signal level.
 LEVELS = {"HIGH": 0.60, "MEDIUM": 0.35, "LOW": 0.15}
+NEEDS_INVESTIGATION = "signal_count >= 2 OR weighted_risk_score >= 0.35D"
 # What earns each priority. P1 and P2 go to the investigation queue.
 PRIORITIES = {
     "P1": "signal_count >= 3 OR weighted_risk_score >= 0.60D",
-    "P2": "signal_count >= 2 OR weighted_risk_score >= 0.35D",
+    "P2": NEEDS_INVESTIGATION,
     "P3": "signal_count >= 1",
 }
 
 ASSESSMENT = (
-    *("review_id", "evaluation_run_id", "user_id", "business_id"),
-    *("rule_count", "signal_count", "no_signal_count", "not_evaluable_count"),
-    *("signal_rules", "signal_rule_versions", "not_evaluable_rules"),
-    *("weighted_risk_score", "evaluation_coverage_pct", "has_incomplete_evaluation"),
-    *("signal_level", "requires_investigation", "investigation_priority", "risk_classification"),
+    "review_id", "evaluation_run_id", "user_id", "business_id",
+    "rule_count", "signal_count", "no_signal_count", "not_evaluable_count",
+    "signal_rules", "signal_rule_versions", "not_evaluable_rules",
+    "weighted_risk_score", "evaluation_coverage_pct", "has_incomplete_evaluation",
+    "signal_level", "requires_investigation", "investigation_priority", "risk_classification",
 )
 EVIDENCE = tuple(name for name in behaviour.COLUMNS if name not in (*ASSESSMENT, "normalized_text_hash"))
 """The features that stay with each assessment, so that it can be explained after they were rebuilt."""
@@ -40,67 +41,65 @@ PROVENANCE = ("distinct_rules", "feature_execution_id", "risk_model_version")
 
 def assess_features(features: DataFrame, rules: Sequence[Rule], run_id: str) -> DataFrame:
     """Each review's assessment straight from its features: no row per rule is made and nothing is shuffled."""
-    verdicts = features.withColumns({f"verdict_{index}": rule.verdict() for index, rule in enumerate(rules)})
-    scores = [
-        f"if(verdict_{index}, {whole_units(f'{rule.weight!r}D', WEIGHT_DIGITS)}, 0)" for index, rule in enumerate(rules)
-    ]
-    summed = verdicts.selectExpr(
-        "*", f"{' + '.join(scores)} AS score_units", f"{len(rules)}L AS rule_count", f"{len(rules)} AS distinct_rules"
+
+    def total(test: str, values: Iterable[str]) -> str:
+        return " + ".join(f"if(verdict_{index} {test}, {value}, 0)" for index, value in enumerate(values))
+
+    bits = [f"{1 << index}L" for index in range(len(rules))]
+    weights = [whole_units(f"{rule.weight!r}D", WEIGHT_DIGITS) for rule in rules]
+    folded = features.withColumns({f"verdict_{index}": rule.verdict() for index, rule in enumerate(rules)}).selectExpr(
+        "*",
+        f"{len(rules)}L AS rule_count",
+        f"{len(rules)} AS distinct_rules",
+        f"{total('IS TRUE', bits)} AS signal_bits",
+        f"{total('IS NULL', bits)} AS unknown_bits",
+        f"{total('IS TRUE', weights)} AS score_units",
     )
-    return _assess(summed, rules, run_id)
+    return _assess(folded, rules, run_id)
 
 
 def assess_evaluations(
     evaluations: DataFrame, versions: Sequence[RuleVersion], features: DataFrame, run_id: str
 ) -> DataFrame:
     """Each review's assessment from the stored evaluations of one run, which used the given rule versions."""
-    verdicts = [
-        f"if(getbit(unknown_bits, {index}) = 1, NULL, getbit(signal_bits, {index}) = 1) AS verdict_{index}"
-        for index in range(len(versions))
-    ]
-    folded = per_review(evaluations, versions).join(features, "review_id", "left")
-    return _assess(folded.selectExpr("*", *verdicts), versions, run_id)
-
-
-def _assess(verdicts: DataFrame, versions: Sequence[RuleVersion | Rule], run_id: str) -> DataFrame:
-    """Summarise and classify rows that have ``score_units`` and one column ``verdict_<n>`` per rule version."""
-
-    def listed(ids: Sequence[str], test: str) -> str:
-        ascending = sorted(enumerate(ids), key=lambda entry: entry[1])
-        pieces = [f"if(verdict_{index} {test}, array({literal(name)}), array())" for index, name in ascending]
-        return f"concat({', '.join(['array()::array<string>', *pieces])})"
-
-    def counted(test: str) -> str:
-        return " + ".join(["0", *(f"int(verdict_{index} {test})" for index in range(len(versions)))])
-
-    rule_ids = [version.rule_id for version in versions]
+    # Both sides have a row per review, so neither is worth broadcasting.
+    folded = per_review(evaluations, versions).join(features.hint("merge"), "review_id", "left")
+    return _assess(folded, versions, run_id)
+
+
+def _assess(folded: DataFrame, versions: Sequence[RuleVersion | Rule], run_id: str) -> DataFrame:
+    """Summarise and classify rows in the form of :func:`per_review` that also have their features."""
+
+    def ids_at(bits: str, kind: str) -> Column:
+        ids = ", ".join(literal(getattr(version, kind)) for version in versions)
+        return F.expr(f"sort_array(filter(array({ids})::array<string>, (id, bit) -> getbit({bits}, bit) = 1))")
+
+    summary = {
+        "evaluation_run_id": F.lit(run_id),
+        "signal_count": F.bit_count("signal_bits"),
+        "no_signal_count": F.expr("distinct_rules - bit_count(signal_bits | unknown_bits)"),
+        "not_evaluable_count": F.bit_count("unknown_bits"),
+        "signal_rules": ids_at("signal_bits", "rule_id"),
+        "signal_rule_versions": ids_at("signal_bits", "rule_version_id"),
+        "not_evaluable_rules": ids_at("unknown_bits", "rule_id"),
+        "weighted_risk_score": ratio("score_units", f"{10**WEIGHT_DIGITS}L", SCORE_DIGITS),
+        "evaluation_coverage_pct": ratio("100 * (rule_count - bit_count(unknown_bits))", "rule_count", 2),
+        "has_incomplete_evaluation": F.expr("unknown_bits != 0"),
+        "risk_model_version": F.lit(MODEL_VERSION),
+    }
+    return classified(folded.withColumns(summary)).selectExpr(*ASSESSMENT, *EVIDENCE, *PROVENANCE)
+
+
+def classified(scored: DataFrame) -> DataFrame:
+    """Add the level, priority and class that ``signal_count`` and ``weighted_risk_score`` call for."""
     level = " ".join(f"WHEN weighted_risk_score >= {least}D THEN '{name}'" for name, least in LEVELS.items())
     priority = " ".join(f"WHEN {test} THEN '{name}'" for name, test in PRIORITIES.items())
-    return (
-        verdicts.selectExpr(
-            "*",
-            f"{counted('IS TRUE')} AS signal_count",
-            f"{counted('IS FALSE')} AS no_signal_count",
-            f"{counted('IS NULL')} AS not_evaluable_count",
-            f"{listed(rule_ids, 'IS TRUE')} AS signal_rules",
-            f"{listed([version.rule_version_id for version in versions], 'IS TRUE')} AS signal_rule_versions",
-            f"{listed(rule_ids, 'IS NULL')} AS not_evaluable_rules",
-        )
-        .withColumn("weighted_risk_score", ratio("score_units", f"{10**WEIGHT_DIGITS}L", SCORE_DIGITS))
-        .withColumns(
-            {
-                "evaluation_run_id": F.lit(run_id),
-                "evaluation_coverage_pct": percent("rule_count - not_evaluable_count", "rule_count"),
-                "has_incomplete_evaluation": F.expr("not_evaluable_count > 0"),
-                "signal_level": F.expr(f"CASE {level} ELSE 'NONE' END"),
-                "requires_investigation": F.expr(PRIORITIES["P2"]),
-                "investigation_priority": F.expr(f"CASE {priority} ELSE 'NONE' END"),
-                "risk_classification": F.expr(
-                    f"""CASE WHEN {PRIORITIES["P2"]} THEN 'POTENTIALLY_SUSPICIOUS'
-                             WHEN signal_count > 0 THEN 'SIGNAL_DETECTED' ELSE 'NO_RELEVANT_SIGNAL' END"""
-                ),
-                "risk_model_version": F.lit(MODEL_VERSION),
-            }
-        )
-        .selectExpr(*ASSESSMENT, *EVIDENCE, *PROVENANCE)
+    return scored.selectExpr(
+        "*",
+        f"CASE {level} ELSE 'NONE' END AS signal_level",
+        f"{NEEDS_INVESTIGATION} AS requires_investigation",
+        f"CASE {priority} ELSE 'NONE' END AS investigation_priority",
+        f"""CASE WHEN {NEEDS_INVESTIGATION} THEN 'POTENTIALLY_SUSPICIOUS'
+                 WHEN signal_count > 0 THEN 'SIGNAL_DETECTED'
+                 ELSE 'NO_RELEVANT_SIGNAL' END AS risk_classification""",
     )

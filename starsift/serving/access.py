@@ -25,20 +25,22 @@ def _gravest_first() -> list[Column | str]:
 def public_queue(queue: DataFrame, size: int = PUBLIC_QUEUE_SIZE, secret: str = "") -> DataFrame:
     """The head of the queue with aliases for its authors and only the opening of each text."""
     return top(queue, _gravest_first(), size, "queue_rank").select(
-        *("review_id", "queue_rank", pseudonym("user_id", secret).alias("user_hash")),
-        *("business_name", "city", "review_date", "stars"),
+        "review_id", "queue_rank", pseudonym("user_id", secret).alias("user_hash"),
+        "business_name", "city", "review_date", "stars",
         F.substring("review_text", 1, PREVIEW_LENGTH).alias("text_preview"),
-        *("signal_count", "signal_rules_csv", "weighted_risk_score", "investigation_priority"),
+        "signal_count", "signal_rules_csv", "weighted_risk_score", "investigation_priority",
     )
 
 
-def search_queue(queue: DataFrame, text: str = "", priority: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+def search_queue(
+    queue: DataFrame, text: str = "", priority: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The first page of the reviews whose business, fired rules or id contain the text, in any case."""
     matches = queue.where(F.greatest(*(F.contains(F.lower(name), folded(F.lit(text))) for name in SEARCHED_COLUMNS)))
     if priority is not None:
         matches = matches.where(F.col("investigation_priority") == priority)
     return top(matches, _gravest_first(), page_size, "result_rank").select(
-        *("review_id", "result_rank", "business_name", "signal_rules_csv", "signal_count", "weighted_risk_score"),
+        "review_id", "result_rank", "business_name", "signal_rules_csv", "signal_count", "weighted_risk_score",
         matches.selectExpr("count(*)").scalar().alias("total_matches"),
     )
 

@@ -18,24 +18,26 @@ def component_versions(
 ) -> DataFrame:
     """The run, risk model, rule versions and quality executions behind a run's figures, each with its row count."""
     run_id = F.lit(run.run_id).alias("component_id")
-    own = {
-        "evaluation_run": rule_figures.select(
-            run_id, F.lit(job_version).alias("version_label"), F.expr("nvl(sum(reviews_evaluated), 0) AS row_count")
-        ),
-        "risk_model": risk.groupBy("risk_model_version").count().select(
-            run_id,
-            F.expr(f"nvl(max(risk_model_version), '{MODEL_VERSION}') AS version_label"),
-            F.expr("nvl(sum(count), 0) AS row_count"),
-        ),
-        "rule": rule_figures.selectExpr("rule_version_id AS component_id", "version_label", "reviews_evaluated AS row_count"),
-    }
-    # An execution from before the run's start beats any later one.
+    evaluation = rule_figures.select(
+        run_id, F.lit(job_version).alias("version_label"), F.expr("nvl(sum(reviews_evaluated), 0) AS row_count")
+    )
+    model = risk.groupBy("risk_model_version").count().select(
+        run_id,
+        F.expr(f"nvl(max(risk_model_version), '{MODEL_VERSION}') AS version_label"),
+        F.expr("nvl(sum(count), 0) AS row_count"),
+    )
+    rule = rule_figures.selectExpr("rule_version_id AS component_id", "version_label", "reviews_evaluated AS row_count")
+    own = labelled("component", {"evaluation_run": evaluation, "risk_model": model, "rule": rule})
+    return stacked([own, _quality_executions(run, dq_results)])
+
+
+def _quality_executions(run: Run, dq_results: DataFrame) -> DataFrame:
+    """Per layer, the last execution up to the run's start or, if there is none, the last of all."""
     in_force = F.max(F.struct(F.col("executed_at") <= run.started_at, "executed_at", "execution_id", "results"))
-    quality = (
+    return (
         history.executions(dq_results)
         .where(F.col("layer").isin(*LAYERS))
-        .groupBy("layer")
+        .groupBy(F.expr("concat('dq_', layer) AS component"))
         .agg(in_force.alias("used"))
-        .selectExpr("concat('dq_', layer) AS component", "used.execution_id AS component_id", "used.results AS row_count")
+        .selectExpr("component", "used.execution_id AS component_id", "used.results AS row_count")
     )
-    return stacked([labelled("component", own), quality])

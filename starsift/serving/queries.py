@@ -13,7 +13,6 @@ from starsift.plans.derived import Derived
 from starsift.serving import access, provenance, rankings, trends
 from starsift.serving.dashboard import CONTROL_INPUTS, export_dashboard
 from starsift.session import for_each
-from starsift.signals.evaluation import evaluate
 from starsift.sources.json_export import JsonExport
 from starsift.sources.scratch import checkpoint, materialize
 
@@ -76,7 +75,7 @@ def public_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.public_queue(investigation_queue(spark, data_dir))
 
 
-def queue_search(spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str | None]] = SEARCHES) -> DataFrame:
+def queue_search(spark: SparkSession, data_dir: str, searches: Sequence[tuple] = SEARCHES) -> DataFrame:
     """The first page and the number of matches of each search over the whole investigation queue."""
     queue = checkpoint(investigation_queue(spark, data_dir).select(*access.SEARCH_INPUTS))
     return labelled("search_no", {no: access.search_queue(queue, *search) for no, search in enumerate(searches, 1)})
@@ -91,22 +90,21 @@ def masked_users(spark: SparkSession, data_dir: str, groups: Sequence[str] = VIE
 def component_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run, rule versions, risk model and quality executions behind the published figures."""
     data = Derived(spark, data_dir)
-    rule_figures = kpis.by_rule(evaluate(*data.features_and_rules, data.run), data.rule_versions)
-    counts = checkpoint(rule_figures.select("rule_version_id", "version_label", "reviews_evaluated"))
+    counts = checkpoint(data.rule_figures.select("rule_version_id", "version_label", "reviews_evaluated"))
     return provenance.component_versions(data.run, counts, data.risk, data.table("dq_results"))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard's data sets as JSON, and list the records and keys that each file set holds."""
-    data = Derived(spark, data_dir).with_stored_features()
+    data, target = Derived(spark, data_dir, store_features=True), JsonExport.temporary(spark)
     gold = {
-        "investigation_queue": lambda: star.investigation_queue(data.review_risk),
-        "kpi_overview": lambda: kpis.overview(data.risk, data.run.run_id),
-        "kpi_daily": lambda: kpis.by_day(data.risk),
-        "kpi_business": lambda: kpis.by_business(data.risk, data.businesses(*star.BUSINESS_LABELS)),
-        "kpi_rule": lambda: kpis.by_rule(evaluate(*data.features_and_rules, data.run), data.rule_versions),
+        "investigation_queue": data.queue,
+        "kpi_overview": kpis.overview(data.risk, data.run.run_id),
+        "kpi_daily": data.daily_figures,
+        "kpi_business": data.business_figures,
+        "kpi_rule": data.rule_figures,
     }
-    tables = {"gold_review_risk": data.risk} | {name: data.table(name) for name in CONTROL_INPUTS}
-    target = JsonExport.temporary(spark)
-    export_dashboard(target, tables | for_each(spark, gold, lambda name: checkpoint(gold[name]())), data.run)
+    stored = for_each(spark, gold, lambda name: checkpoint(gold[name]))
+    control = {name: data.table(name) for name in CONTROL_INPUTS}
+    export_dashboard(target, stored | control | {"gold_review_risk": data.risk}, data.run)
     return target.inventory()

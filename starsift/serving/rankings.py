@@ -18,7 +18,9 @@ MIN_REVIEWS_FOR_RATE = 50
 RANKING_METRICS = ("reviews_for_investigation", *RATES, MEAN_SCORE)
 
 
-def top_businesses(figures: DataFrame, size: int = TOP_BUSINESSES, min_reviews: int = MIN_REVIEWS_FOR_RATE) -> DataFrame:
+def top_businesses(
+    figures: DataFrame, size: int = TOP_BUSINESSES, min_reviews: int = MIN_REVIEWS_FOR_RATE
+) -> DataFrame:
     """The businesses that lead by investigations or, given enough reviews, by signal rate, with both ranks."""
     by_investigations = [F.desc("reviews_for_investigation"), F.desc(MEAN_SCORE), "business_id"]
     by_rate = [F.desc("signal_rate_pct"), F.desc("reviews_with_signal"), "business_id"]
@@ -27,7 +29,8 @@ def top_businesses(figures: DataFrame, size: int = TOP_BUSINESSES, min_reviews:
         top(figures, by_investigations, size, "investigation_rank"),
         top(figures.where(f"reviews_evaluated >= {min_reviews}"), by_rate, size, "rate_rank"),
     ]
-    merged = stacked(lists).groupBy("business_id", "business_name", *shown).agg(*(F.max(rank).alias(rank) for rank in ranks))
+    both_ranks = [F.max(rank).alias(rank) for rank in ranks]
+    merged = stacked(lists).groupBy("business_id", "business_name", *shown).agg(*both_ranks)
     return merged.select("business_id", "business_name", *ranks, *shown)
 
 
@@ -70,7 +73,7 @@ def rule_cooccurrence(risk: DataFrame) -> DataFrame:
         .agg(F.expr("sum(reviews) AS reviews"))
         .selectExpr("*", *(f"{own_total} OVER (PARTITION BY rule_{side}) AS total_{side}" for side in "ab"))
         .select(
-            *("rule_a", "rule_b", "reviews"),
+            "rule_a", "rule_b", "reviews",
             percent("reviews", "total_a").alias("pct_of_a"),
             percent("reviews", "total_b").alias("pct_of_b"),
             ratio("reviews", "total_a + total_b - reviews", 4).alias("jaccard"),

@@ -55,8 +55,8 @@ def business_year_trend(risk: DataFrame, chosen: DataFrame, daily: DataFrame) ->
         .join(business_years(risk).join(chosen, "business_id", "left_semi"), ["business_id", "review_year"], "left")
         .join(platform, "review_year", "left")
         .selectExpr(
-            *("business_id", "review_year", *(f"nvl({name}, 0) AS {name}" for name in VOLUMES)),
-            *("signal_rate_pct", "platform_rate_pct"),
+            "business_id", "review_year", *(f"nvl({name}, 0) AS {name}" for name in VOLUMES),
+            "signal_rate_pct", "platform_rate_pct",
             "count(signal_rate_pct) OVER (PARTITION BY business_id ORDER BY review_year) > 0 AS has_started",
         )
     )

@@ -13,5 +13,7 @@ FROM (
         WHEN 'R005' THEN [user_business_concentration >= main_limit, user_business_review_count >= second_limit]
         WHEN 'R006' THEN [business_spike_ratio >= main_limit, business_reviews_day >= second_limit]
     END AS tests
-    FROM (SELECT *, unnest((SELECT list(rule) FROM active_signal_rules AS rule), recursive := true) FROM review_features)
+    FROM (
+        SELECT *, unnest((SELECT list(rule) FROM active_signal_rules AS rule), recursive := true) FROM review_features
+    )
 )

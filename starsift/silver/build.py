@@ -45,7 +45,8 @@ class Built(NamedTuple):
 def conform(raw: Mapping[str, DataFrame], run: Run, names: Collection[str] = SOURCE_OF) -> dict[str, DataFrame]:
     """The named silver tables, stamped with the run. Stops if an input is missing or lacks columns or lineage."""
     needs_reviews = not set(names).isdisjoint(REVIEW_TABLES)
-    _require_inputs(raw, {SOURCE_OF[name] for name in names} | ({"raw_businesses", "raw_users"} if needs_reviews else set()))
+    looked_up = {"raw_businesses", "raw_users"} if needs_reviews else set()
+    _require_inputs(raw, {SOURCE_OF[name] for name in names} | looked_up)
     tables = {name: _CONFORM[name](raw[SOURCE_OF[name]]) for name in names if name in _CONFORM}
     if needs_reviews:
         hot = reviews.find_hot_keys(raw["raw_reviews"])
@@ -64,7 +65,8 @@ def build_silver(
     """
     tables = conform(raw, run, names)
     drafts = for_each(lake.spark, names, lambda name: lake.silver(name).draft(tables[name]))
-    rows = row_counts({name: drafts[name].rows for name in names} | {SOURCE_OF[name]: raw[SOURCE_OF[name]] for name in names})
+    sources = {SOURCE_OF[name]: raw[SOURCE_OF[name]] for name in names}
+    rows = row_counts(sources | {name: draft.rows for name, draft in drafts.items()})
     if set(REVIEW_TABLES) <= set(names):
         reconcile("valid and quarantined reviews", sum(rows[name] for name in REVIEW_TABLES), rows["raw_reviews"])
     for draft in drafts.values():

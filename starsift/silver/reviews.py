@@ -53,7 +53,7 @@ def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
     """
     delivered = raw.select(*REVIEW.columns, "source_file")
     ranked = mark_first(delivered, BY_REVIEW, F.struct(checksum(), "source_file"), "is_first_copy", hot)
-    matched = lookup(ranked, _known_ids(businesses, "business_id", "business_known"), BY_BUSINESS, hot)
+    matched = lookup(ranked, _known_ids(businesses, "business_id", "business_known"), BY_BUSINESS, hot.for_copies())
     return parsed(matched).withColumn("quarantine_reason", F.expr(_FIRST_FAULT)).drop("is_first_copy", "business_known")
 
 
@@ -81,15 +81,14 @@ def conformed(screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     ``user_in_sample`` is false for authors without a profile. ``possible_logical_duplicate`` is true if
     the author sent this business the same text more than once; quarantined rows count for that too.
     """
-    counted = with_group_size(_with_content_hash(screened), BY_CONTENT, "logical_duplicate_count", hot)
-    return valid(
-        lookup(counted, _known_ids(users, "user_id", "user_known"), BY_USER, hot),
-        *(parse_whole_number(vote).alias(vote) for vote in ("useful", "funny", "cool")),
-        F.expr("user_known IS NOT NULL AS user_in_sample"),
-        "logical_review_hash",
-        "logical_duplicate_count",
-        F.expr("logical_duplicate_count > 1 AS possible_logical_duplicate"),
-        "source_file",
+    counted = with_group_size(_with_content_hash(screened), BY_CONTENT, "logical_duplicate_count", hot.for_copies())
+    votes = [parse_whole_number(vote).alias(vote) for vote in ("useful", "funny", "cool")]
+    content = ("logical_review_hash", "logical_duplicate_count")
+    reviews = valid(counted, *votes, *content, "source_file")
+    return lookup(reviews, _known_ids(users, "user_id", "user_known"), BY_USER, hot).selectExpr(
+        "review_id", "user_id", "business_id", "stars", "review_text", "review_ts", "useful", "funny", "cool",
+        "user_known IS NOT NULL AS user_in_sample",
+        *content, "logical_duplicate_count > 1 AS possible_logical_duplicate", "source_file",
     )
 
 

@@ -27,10 +27,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():

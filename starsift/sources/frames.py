@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift.errors import BadCatalog
 from starsift.session import for_each
+from starsift.sources.files import Folder
 
 MAX_CATALOG_ROWS = 10_000
 
@@ -29,6 +30,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return for_each(spark, names, lambda name: read_table(spark, data_dir, name))
 
 
+def read_existing_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that the folder has."""
+    return read_tables(spark, data_dir, [name for name in names if Folder(spark, table_path(data_dir, name)).exists()])
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few control rows as a DataFrame. Going through Arrow tells the optimizer how small it is."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -34,7 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large result once, as Parquet, so that each later pass reads only the columns it needs."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    # Most of these bytes are ids and hashes, on which dictionaries cost time and save nothing.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
