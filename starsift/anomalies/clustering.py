@@ -52,8 +52,7 @@ def run_clustering(lake: Lakehouse, features: DataFrame, run: Run) -> tuple[Data
     matrix, reviews = together(
         spark, lambda: feature_matrix(features), lambda: require_one_row_per_key("features", features, "review_id")
     )
-    training_rows = matrix.where("is_training").count()
-    centres = fit_centres(matrix.where("is_training"), training_rows)
+    centres, training_rows = fit_centres(matrix.where("is_training"))
     assigned = materialize(nearest_centres(matrix, centres))
 
     def store() -> DataFrame:
@@ -69,14 +68,20 @@ def run_clustering(lake: Lakehouse, features: DataFrame, run: Run) -> tuple[Data
     return scores, lake.gov(REGISTRY_TABLE).append(local_frame(spark, [entry], _REGISTRY), model_run_id)
 
 
-def fit_centres(training: DataFrame, rows: int) -> list[list[float]]:
-    """The centres of the training rows' clusters; fewer than :data:`CLUSTERS` only for fewer distinct points.
+def fit_centres(training: DataFrame) -> tuple[list[list[float]], int]:
+    """The centres of the training rows' clusters, and the number of those rows.
 
-    Spark draws its first centres by position. The rows are therefore laid out by id, so that the same
-    reviews give the same model however they are stored.
+    There are fewer than :data:`CLUSTERS` centres only for fewer distinct points. Spark draws its first
+    centres by position, so the rows are laid out by id: the same reviews give the same model however
+    they are stored.
     """
+    at_origin = " AND ".join(f"{name} = 0" for name in FEATURES)
+    rows, are_all_equal = training.selectExpr("count(*)", f"every({at_origin})").first()
     if not rows:
         raise MissingInput("there are no training rows to fit clusters to")
+    if are_all_equal:
+        # Spark's k-means fails on a single distinct point.
+        return [[0.0] * len(FEATURES)], rows
     partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
     points = _vectors(training.repartition(partitions, "review_id").sortWithinPartitions("review_id"))
     # A few far outliers can use up the draws of a short initialisation, and a longer one then finds the rest.
@@ -84,7 +89,7 @@ def fit_centres(training: DataFrame, rows: int) -> list[list[float]]:
         model = KMeans(k=CLUSTERS, maxIter=MAX_ITERATIONS, seed=SEED, tol=TOLERANCE, initSteps=steps).fit(points)
         if len(centres := model.clusterCenters()) == CLUSTERS:
             break
-    return [centre.tolist() for centre in centres]
+    return [centre.tolist() for centre in centres], rows
 
 
 def nearest_centres(matrix: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

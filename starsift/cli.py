@@ -9,6 +9,7 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ from starsift.sources.landing import Landing
 
 log = logging.getLogger("starsift")
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 SECRET_VARIABLE = "STARSIFT_ALIAS_SECRET"
 SHOWN_ROWS = 60
 
@@ -152,12 +155,18 @@ class Commands:
         return local_frame(self._spark, [(value,) for value in values], f"{column} string")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""
-    names = [module.name for module in pkgutil.walk_packages(starsift.__path__, "starsift.")]
+    queries = {}
+    for module in pkgutil.walk_packages(starsift.__path__, "starsift."):
+        if module.name.endswith(".queries"):
+            queries |= public_functions(import_module(module.name))
+    return queries
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in map(import_module, (name for name in names if name.endswith(".queries")))
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

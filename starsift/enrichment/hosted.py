@@ -62,4 +62,4 @@ class HostedModel:
                 yield batch
 
         schema = StructType(list(reviews.schema)).add("sentiment", "string").add("topic", "string")
-        return reviews.repartition(self.concurrent_requests, "review_id").mapInArrow(label_batches, schema)
+        return reviews.repartition(self.concurrent_requests).mapInArrow(label_batches, schema)
