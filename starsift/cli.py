@@ -6,8 +6,8 @@ import inspect
 import logging
 import os
 import pkgutil
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 from types import ModuleType
 
@@ -20,12 +20,10 @@ from starsift.plans import operations
 from starsift.plans.end_to_end import STAGES, run_all
 from starsift.plans.refresh import refresh
 from starsift.plans.reset import reset
-from starsift.quality import catalog as quality_catalog
 from starsift.run import Run
 from starsift.session import start_session
-from starsift.signals import catalog as signal_catalog
 from starsift.signals.ledger import FAILED, Ledger
-from starsift.sources.frames import local_frame, read_existing_tables
+from starsift.sources.frames import local_frame
 from starsift.sources.json_export import JsonExport
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.landing import Landing
@@ -37,122 +35,132 @@ Query = Callable[[SparkSession, str], DataFrame]
 SECRET_VARIABLE = "STARSIFT_ALIAS_SECRET"
 SHOWN_ROWS = 60
 
+# A command has the options that its function has parameters for.
 _OPTIONS = {
-    "--landing": {"required": True, "help": "folder into which deliveries land"},
-    "--lake": {"required": True, "help": "folder of the lakehouse"},
-    "--tables": {"required": True, "help": "folder of Parquet tables, each named <table>.parquet"},
-    "--out": {"required": True, "help": "folder for the JSON export"},
-    "--run-id": {"help": "name of the run; that of an unfinished run continues it (default: a fresh one)"},
-    "--stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to carry out"},
-    "--save": {"help": "new folder in which to store the whole result as Parquet"},
-    "name": {"help": "name of the query, such as investigation_queue"},
+    "landing": {"required": True, "help": "folder into which deliveries land"},
+    "lake": {"required": True, "help": "folder of the lakehouse"},
+    "tables": {"required": True, "help": "folder of Parquet tables, each named <table>.parquet"},
+    "out": {"required": True, "help": "folder for JSON exports"},
+    "database": {"required": True, "help": "database in Spark's catalog"},
+    "name": {"required": True, "help": "name of the query, such as investigation_queue"},
+    "run_id": {"help": "name of the run; that of an unfinished run continues it (default: a fresh one)"},
+    "stop_after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to carry out"},
+    "save": {"help": "new folder in which to store the whole result as Parquet, instead of showing its head"},
 }
+_FOLDER_TYPES = {"landing": Landing, "lake": Lakehouse}
 
 
-class Commands:
-    """Each public method is a command. It returns the rows to show."""
-
-    OPTIONS = {
-        "install": ("--landing", "--lake"),
-        "release": ("--tables", "--lake"),
-        "check_landing": ("--landing",),
-        "run": ("--landing", "--lake", "--run-id", "--stop-after"),
-        "refresh": ("--landing", "--lake", "--run-id"),
-        "export": ("--lake", "--out"),
-        "cluster": ("--lake",),
-        "isolate": ("--lake", "--out"),
-        "label": ("--lake",),
-        "govern": ("--lake",),
-        "reset": ("--lake",),
-        "superseded": ("--lake",),
-        "query": ("name", "--tables"),
-    }
+def _install(landing: Landing, lake: Lakehouse) -> DataFrame:
+    """Create or upgrade a lakehouse, and fill empty rule catalogs with the starter rules."""
+    return operations.install(landing, lake, Run.start())
+
+
+def _release(tables: str, lake: Lakehouse) -> DataFrame:
+    """Publish the quality rules, signal catalog and data dictionary that a folder of tables holds."""
+    return _listing(lake, "published_table", operations.release(lake, tables))
+
+
+def _check_landing(landing: Landing) -> DataFrame:
+    """Show the deliveries, records and fields that have landed for each entity."""
+    return landing_report(landing)
+
+
+def _run(landing: Landing, lake: Lakehouse, run_id: str | None, stop_after: str) -> DataFrame:
+    """Take the landed files through all stages to accepted gold products."""
+    stage_log = run_all(landing, lake, _named_run(lake, run_id), stop_after)
+    if failure := stage_log.where(f"stage_status = '{FAILED}'").first():
+        raise GateClosed(f"run {failure.run_id} failed in stage {failure.stage}: {failure.error}")
+    return stage_log.drop("error").orderBy("stage_no")
+
+
+def _refresh(landing: Landing, lake: Lakehouse, run_id: str | None) -> DataFrame:
+    """Take in newly landed reviews, update all later layers and show each before and after."""
+    return refresh(landing, lake, _named_run(lake, run_id))
+
+
+def _audit(lake: Lakehouse) -> DataFrame:
+    """Run all acceptance and traceability checks on the published run."""
+    return operations.audit(lake)
+
+
+def _marts(lake: Lakehouse) -> DataFrame:
+    """Publish the calendar, the daily check-ins and the monthly business figures."""
+    return _listing(lake, "published_table", operations.publish_marts(lake))
+
+
+def _export(lake: Lakehouse, out: str) -> DataFrame:
+    """Export the dashboard's data sets as JSON. STARSIFT_ALIAS_SECRET, if set, salts the authors' aliases."""
+    return operations.export(lake, JsonExport(lake.spark, f"{out}/dashboard"), os.environ.get(SECRET_VARIABLE, ""))
+
+
+def _cluster(lake: Lakehouse) -> DataFrame:
+    """Score the published reviews with k-means and describe the clusters."""
+    return operations.cluster(lake, Run.start()).drop("centre")
+
+
+def _isolate(lake: Lakehouse, out: str) -> DataFrame:
+    """Score the published reviews with an isolation forest, export the oddest and compare with the rules."""
+    return operations.isolate(lake, Run.start(), JsonExport(lake.spark, f"{out}/anomalies"))
+
+
+def _label(lake: Lakehouse) -> DataFrame:
+    """Label a fixed sample of the published reviews with sentiment and topic."""
+    return operations.label(lake, Run.start())
+
+
+def _govern(lake: Lakehouse) -> DataFrame:
+    """Apply ownership and classification tags, and show whether the required classes are in place."""
+    return operations.govern(lake)
+
+
+def _register(lake: Lakehouse, database: str) -> DataFrame:
+    """Make the current gold tables known to Spark's catalog, with comments from the data dictionary."""
+    return operations.register(lake, database)
+
+
+def _reset(lake: Lakehouse) -> DataFrame:
+    """Drop all derived tables and run logs. Landed files, catalogs, dictionary and tags stay."""
+    return _listing(lake, "dropped_table", reset(lake))
+
+
+def _superseded(lake: Lakehouse) -> DataFrame:
+    """List the folders that no table uses any more, for a retention job to expire."""
+    return _listing(lake, "folder", lake.superseded_folders())
+
+
+def _query(name: str, tables: str) -> DataFrame:
+    """Answer a named query straight from a folder of source tables."""
+    if name not in (queries := named_queries()):
+        raise MissingInput(f"there is no query {name}; there are: {', '.join(sorted(queries))}")
+    return queries[name](SparkSession.active(), tables)
+
+
+COMMANDS = {
+    "install": _install,
+    "release": _release,
+    "check-landing": _check_landing,
+    "run": _run,
+    "refresh": _refresh,
+    "audit": _audit,
+    "marts": _marts,
+    "export": _export,
+    "cluster": _cluster,
+    "isolate": _isolate,
+    "label": _label,
+    "govern": _govern,
+    "register": _register,
+    "reset": _reset,
+    "superseded": _superseded,
+    "query": _query,
+}
+
+
+def _named_run(lake: Lakehouse, run_id: str | None) -> Run:
+    return (run_id and Ledger(lake).find(run_id)) or Run.start(run_id)
+
 
-    def __init__(self, spark: SparkSession, arguments: Namespace):
-        self._spark, self._arguments = spark, arguments
-
-    def install(self) -> DataFrame:
-        """Create or upgrade a lakehouse, and fill empty rule catalogs with the starter rules."""
-        return operations.install(self._landing(), self._lake(), Run.start())
-
-    def release(self) -> DataFrame:
-        """Publish the quality rules, signal catalog and data dictionary that a folder of tables holds."""
-        lake, names = self._lake(), ["dq_rules", *signal_catalog.CATALOG_TABLES, "data_dictionary"]
-        if not (given := read_existing_tables(self._spark, self._arguments.tables, names)):
-            raise MissingInput(f"{self._arguments.tables} has none of the tables {', '.join(names)}")
-        if "dq_rules" in given:
-            quality_catalog.publish_release(lake.gov("dq_rules"), given["dq_rules"])
-        if not given.keys().isdisjoint(signal_catalog.CATALOG_TABLES):
-            changes = [given.get(name, lake.gov(name).read().limit(0)) for name in signal_catalog.CATALOG_TABLES]
-            signal_catalog.publish_release(lake, *changes)
-        if "data_dictionary" in given:
-            lake.gov("data_dictionary").replace(given["data_dictionary"])
-        return self._listing("published_table", list(given))
-
-    def check_landing(self) -> DataFrame:
-        """Show the deliveries, records and fields that have landed for each entity."""
-        return landing_report(self._landing())
-
-    def run(self) -> DataFrame:
-        """Take the landed files through all stages to accepted gold products."""
-        stage_log = run_all(self._landing(), self._lake(), self._named_run(), self._arguments.stop_after)
-        if failure := stage_log.where(f"stage_status = '{FAILED}'").first():
-            raise GateClosed(f"run {failure.run_id} failed in stage {failure.stage}: {failure.error}")
-        return stage_log.drop("error").orderBy("stage_no")
-
-    def refresh(self) -> DataFrame:
-        """Take in newly landed reviews, update all later layers and show each before and after."""
-        return refresh(self._landing(), self._lake(), self._named_run())
-
-    def export(self) -> DataFrame:
-        """Export the dashboard's data sets as JSON. STARSIFT_ALIAS_SECRET, if set, salts the authors' aliases."""
-        return operations.export(self._lake(), self._export(), os.environ.get(SECRET_VARIABLE, ""))
-
-    def cluster(self) -> DataFrame:
-        """Score the published reviews with k-means and describe the clusters."""
-        return operations.cluster(self._lake(), Run.start()).drop("centre")
-
-    def isolate(self) -> DataFrame:
-        """Score the published reviews with an isolation forest, export the oddest and compare with the rules."""
-        return operations.isolate(self._lake(), Run.start(), self._export("anomalies"))
-
-    def label(self) -> DataFrame:
-        """Label a fixed sample of the published reviews with sentiment and topic."""
-        return operations.label(self._lake(), Run.start())
-
-    def govern(self) -> DataFrame:
-        """Apply ownership and classification tags, and show whether the required classes are in place."""
-        return operations.govern(self._lake())
-
-    def reset(self) -> DataFrame:
-        """Drop all derived tables and run logs. Landed files, catalogs, dictionary and tags stay."""
-        return self._listing("dropped_table", reset(self._lake()))
-
-    def superseded(self) -> DataFrame:
-        """List the folders that no table uses any more, for a retention job to expire."""
-        return self._listing("folder", self._lake().superseded_folders())
-
-    def query(self) -> DataFrame:
-        """Answer a named query straight from a folder of source tables."""
-        if (query := named_queries().get(self._arguments.name)) is None:
-            raise MissingInput(f"there is no such query; there are: {', '.join(sorted(named_queries()))}")
-        return query(self._spark, self._arguments.tables)
-
-    def _landing(self) -> Landing:
-        return Landing(self._spark, self._arguments.landing)
-
-    def _lake(self) -> Lakehouse:
-        return Lakehouse(self._spark, self._arguments.lake)
-
-    def _export(self, name: str = "dashboard") -> JsonExport:
-        return JsonExport(self._spark, f"{self._arguments.out}/{name}")
-
-    def _named_run(self) -> Run:
-        run_id = self._arguments.run_id
-        return (run_id and Ledger(self._lake()).find(run_id)) or Run.start(run_id)
-
-    def _listing(self, column: str, values: Sequence[str]) -> DataFrame:
-        return local_frame(self._spark, [(value,) for value in values], f"{column} string")
+def _listing(lake: Lakehouse, column: str, values: Iterable[str]) -> DataFrame:
+    return local_frame(lake.spark, [(value,) for value in values], f"{column} string")
 
 
 def named_queries() -> dict[str, Query]:
@@ -174,27 +182,28 @@ def public_functions(module: ModuleType) -> dict[str, Query]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description=starsift.__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, options in Commands.OPTIONS.items():
-        method = getattr(Commands, name)
-        command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
-        command.set_defaults(method=method)
-        for option in (*options, "--save"):
-            command.add_argument(option, **_OPTIONS[option])
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for option in (*inspect.signature(function).parameters, "save"):
+            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+    options = vars(_parser().parse_args(argv))
+    command, save = COMMANDS[options.pop("command")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = start_session()
+    options |= {name: kind(spark, options[name]) for name, kind in _FOLDER_TYPES.items() if name in options}
     try:
-        result = arguments.method(Commands(start_session(), arguments))
+        result = command(**options)
     except JobError as error:
         log.error("%s", error)
         return 1
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    if save:
+        result.write.parquet(save)
     else:
         result.show(SHOWN_ROWS, truncate=False)
     return 0

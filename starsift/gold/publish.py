@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from starsift.errors import MissingInput, reconcile
 from starsift.gold import kpis, star
 from starsift.gold.products import PRODUCTS
-from starsift.operators.combine import row_counts
-from starsift.operators.duplicates import require_one_row_per_key
+from starsift.operators.combine import row_counts, stacked
 from starsift.operators.skew import HotKeys
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import Run
@@ -94,12 +93,17 @@ def _recipes(
 
 def _expected_rows(risk: DataFrame, evaluations: DataFrame) -> dict[str, int]:
     """The rows that products must have. Stops unless there is exactly one risk row per evaluated review."""
-    evaluated, reviews = evaluations.selectExpr("count(*)", "count(DISTINCT review_id)").first()
-    return {
-        "fact_review_evaluation": evaluated,
-        "gold_review_risk": require_one_row_per_key("the run's risk rows", risk, "review_id", reviews),
-        "investigation_queue": risk.where("requires_investigation").count(),
-    }
+    both = stacked([risk.select("review_id", "requires_investigation"), evaluations.select("review_id", "rule_id")])
+    per_review = both.groupBy("review_id").agg(
+        F.expr("count(rule_id) AS evaluations"),
+        F.expr("count_if(rule_id IS NULL) AS risk_rows"),
+        F.expr("count_if(requires_investigation) AS queued"),
+    )
+    unmatched, facts, reviews, queued = per_review.selectExpr(
+        "count_if(risk_rows != 1 OR evaluations = 0)", "sum(evaluations)", "count(*)", "sum(queued)"
+    ).first()
+    reconcile("reviews that lack evaluations or exactly one risk row", unmatched, 0)
+    return {"fact_review_evaluation": facts, "gold_review_risk": reviews, "investigation_queue": queued}
 
 
 def _manifest(lake: Lakehouse, run_id: str, rows: dict[str, int]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.gold import acceptance, kpis, star
+from starsift.gold import acceptance, kpis, star, traceability
 from starsift.gold.publish import MANIFEST_TABLE
 from starsift.plans import trial
 from starsift.plans.derived import Derived
@@ -27,6 +27,12 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return acceptance.report(spark, acceptance.check_run(lake, CURRENT_RUN.run_id))
 
 
+def run_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a whole run, and check that each layer holds that run's rows only, once each, from one feature build."""
+    lake = trial.published(spark, data_dir, CURRENT_RUN)
+    return acceptance.report(spark, traceability.check_lineage(lake, CURRENT_RUN.run_id))
+
+
 def dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business, reviewed or not, under a stable surrogate key."""
     return star.dim_business(Derived(spark, data_dir).businesses(*star.BUSINESS_LABELS, *star.BUSINESS_FACTS))

@@ -9,19 +9,23 @@ from starsift.anomalies.clustering import cluster_profile, run_clustering
 from starsift.anomalies.publish import publish_forest
 from starsift.enrichment.labels import Labeller, WordLists
 from starsift.enrichment.sample import enrich, inconsistency_report
-from starsift.errors import GateClosed
+from starsift.errors import GateClosed, MissingInput
+from starsift.gold import acceptance, kpis, star
 from starsift.gold.products import DOMAIN, PRODUCTS
-from starsift.governance import tags
+from starsift.gold.traceability import check_lineage
+from starsift.governance import comments, tags
 from starsift.governance.setup import set_up, setup_report
 from starsift.quality import catalog as quality_catalog
 from starsift.quality.starter import starter_rules
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import Run
 from starsift.serving.dashboard import CONTROL_INPUTS, GOLD_INPUTS, export_dashboard
+from starsift.session import for_each
 from starsift.signals import catalog as signal_catalog
 from starsift.signals.ledger import Ledger
 from starsift.signals.starter import starter_catalog
 from starsift.silver.build import SOURCE_OF
+from starsift.sources.frames import read_existing_tables
 from starsift.sources.json_export import JsonExport
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.landing import Landing
@@ -38,6 +42,48 @@ def install(landing: Landing, lake: Lakehouse, run: Run) -> DataFrame:
     return setup_report(lake, actions)
 
 
+def release(lake: Lakehouse, data_dir: str) -> list[str]:
+    """Publish whichever catalog tables a folder holds, and name them. Only the dictionary is replaced whole."""
+    names = ["dq_rules", *signal_catalog.CATALOG_TABLES, "data_dictionary"]
+    if not (given := read_existing_tables(lake.spark, data_dir, names)):
+        raise MissingInput(f"{data_dir} has none of the tables {', '.join(names)}")
+    if "dq_rules" in given:
+        quality_catalog.publish_release(lake.gov("dq_rules"), given["dq_rules"])
+    if not given.keys().isdisjoint(signal_catalog.CATALOG_TABLES):
+        changes = [given.get(name, lake.gov(name).read().limit(0)) for name in signal_catalog.CATALOG_TABLES]
+        signal_catalog.publish_release(lake, *changes)
+    if "data_dictionary" in given:
+        lake.gov("data_dictionary").replace(given["data_dictionary"])
+    return list(given)
+
+
+def audit(lake: Lakehouse) -> DataFrame:
+    """Run all acceptance and traceability checks on the run that gold shows. Stops, naming those that fail."""
+    run_id = _shown_run_id(lake)
+    checks = acceptance.check_run(lake, run_id) + check_lineage(lake, run_id)
+    acceptance.require_accepted(checks)
+    return acceptance.report(lake.spark, checks)
+
+
+def publish_marts(lake: Lakehouse) -> list[str]:
+    """Replace the gold tables that describe the platform and don't depend on any rule, and return their names."""
+    inputs = lake.read_all("silver", ["silver_review", "silver_business", "silver_checkin_event"])
+    reviews, businesses, checkin_events = inputs.values()
+    marts = {
+        "dim_date": star.dim_date(reviews),
+        "checkins_daily": star.checkins_daily(checkin_events, businesses),
+        "kpi_business_month": kpis.by_business_month(reviews, businesses),
+    }
+    return list(for_each(lake.spark, marts, lambda name: lake.gold(name).replace(marts[name])))
+
+
+def register(lake: Lakehouse, database: str) -> DataFrame:
+    """Point a database of Spark's catalog at the current gold tables, and list their columns and comments."""
+    paths = {table.name: folder for table in lake.tables("gold") for folder in table.parts().values()}
+    comments.register_documented(database, "gold", paths, lake.gov("data_dictionary").read())
+    return comments.column_inventory(lake.spark, database, "gold")
+
+
 def export(lake: Lakehouse, target: JsonExport, secret: str = "") -> DataFrame:
     """Export the dashboard's data sets of the run that gold shows, and list what was written."""
     tables = lake.read_all("gold", GOLD_INPUTS) | lake.read_all("gov", CONTROL_INPUTS)

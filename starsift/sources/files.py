@@ -34,6 +34,11 @@ class Folder:
         entries = self._fs.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the entries' names that match a glob pattern."""
+        matches = self._fs.globStatus(self._to_path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new subfolder that is removed again when the Spark application ends."""
         child = f"{self.path}/{prefix}-{uuid4().hex}"
@@ -81,8 +86,8 @@ class Pointer:
         self._folder.add_json(self._name(self._latest() + 1), content)
 
     def _latest(self) -> int:
-        notes = [name for name in self._folder.names() if name.startswith(self._PREFIX)]
-        return int(notes[-1].removeprefix(self._PREFIX).removesuffix(".json")) if notes else 0
+        note = self._folder.last_name(f"{self._PREFIX}*.json")
+        return int(note.removeprefix(self._PREFIX).removesuffix(".json")) if note else 0
 
     def _name(self, number: int) -> str:
         return f"{self._PREFIX}{number:010d}.json"

@@ -52,6 +52,12 @@ class JsonExport:
         """The folder of each product of the current snapshot; None for one without output."""
         return {name: folder and f"{self.root}/{folder}" for name, folder in (self._pointer.get() or {}).items()}
 
+    def superseded_folders(self) -> list[str]:
+        """The earlier snapshots. Nothing here deletes them: a retention job may, once their readers are done."""
+        current = {folder.partition("/")[0] for folder in (self._pointer.get() or {}).values() if folder}
+        snapshots = [name for name in Folder(self.spark, self.root).names() if name.startswith("snapshot-")]
+        return [f"{self.root}/{name}" for name in snapshots if name not in current]
+
     def inventory(self) -> DataFrame:
         """Per product, whether it was written and the records and keys that its files hold."""
         folders = self.folders()

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from starsift.cli import main
 from starsift.definitions import Definitions
-from starsift.errors import CountMismatch, GateClosed, MissingInput, SchemaMismatch
+from starsift.errors import CountMismatch, MissingInput, SchemaMismatch
 from starsift.gold import acceptance
 from starsift.gold.products import PRODUCTS
 from starsift.gold.publish import MANIFEST_TABLE, publish_gold
+from starsift.gold.traceability import check_lineage
+from starsift.governance.comments import temporary_database
 from starsift.plans import operations
 from starsift.plans.end_to_end import LOG_TABLE, STAGES
 from starsift.risk.consolidate import RISK_TABLE
@@ -114,6 +116,9 @@ def test_a_refresh_takes_in_new_reviews_and_keeps_the_earlier_run(spark, site, l
     assert set(values(site.lake.gold("gold_review_risk").read(), "evaluation_run_id")) == {"second"}
     runs = site.lake.gold("dim_evaluation_run").read()
     assert values(runs, "evaluation_run_id", "is_current_gold_run") == [("first", False), ("second", True)]
+    assert site.call("audit") == 0
+    outdated = {check.name for check in check_lineage(site.lake, "first") if not check.passed}
+    assert outdated == {"features_of_build", "gold_risk_of_run", "facts_of_run", "overview_of_run", "products_of_run"}
 
 
 def test_acceptance_measures_what_is_stored(site):
@@ -123,8 +128,7 @@ def test_acceptance_measures_what_is_stored(site):
     checks = acceptance.check_run(site.lake, "first")
     failed = {check.name for check in checks if not check.passed}
     assert failed == {"queue_rows", "queue_mismatches", "overview_investigations", "empty_products"}
-    with pytest.raises(GateClosed):
-        acceptance.require_accepted(checks)
+    assert site.call("audit") == 1
     queue.drop()
     with pytest.raises(MissingInput):
         acceptance.check_run(site.lake, "first")
@@ -164,6 +168,7 @@ def test_the_export_survives_without_optional_products_only(spark, site, tmp_pat
         ("isolate", "gold", "isolation_forest_scores"),
         ("label", "gold", "text_enrichment_sample"),
         ("govern", "gov", "tags"),
+        ("marts", "gold", "checkins_daily"),
     ],
 )
 def test_the_jobs_after_a_run_store_their_tables(site, tmp_path, command, layer, table):
@@ -171,7 +176,16 @@ def test_the_jobs_after_a_run_store_their_tables(site, tmp_path, command, layer,
     assert not site.lake.table(layer, table).read().isEmpty()
 
 
+def test_registered_tables_follow_each_publication(spark, site):
+    daily = site.lake.gold("kpi_daily")
+    with temporary_database(spark) as database:
+        for days in (5, 3):
+            daily.replace(daily.read().limit(days))
+            assert site.call("register", "--database", database) == 0
+            assert spark.table(f"{database}.kpi_daily").count() == days
+
+
 def test_a_query_can_be_asked_by_name(spark, sample_dir, capsys):
-    assert main(["query", "active_signal_rules", "--tables", sample_dir]) == 0
+    assert main(["query", "--name", "active_signal_rules", "--tables", sample_dir]) == 0
     assert "R006" in capsys.readouterr().out
-    assert main(["query", "no_such_query", "--tables", sample_dir]) == 1
+    assert main(["query", "--name", "no_such_query", "--tables", sample_dir]) == 1

@@ -102,3 +102,5 @@ def test_a_new_export_has_nothing_of_the_earlier_one(spark, tmp_path):
     assert values(export.inventory(), "product", "is_written", "records", "field_names") == [
         ("emptied", False, 0, []), ("failed", False, 0, []), ("kept", True, 2, ["id"]),
     ]
+    (earlier,) = export.superseded_folders()
+    assert Path(earlier, "stale").exists()
