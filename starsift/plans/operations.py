@@ -87,7 +87,8 @@ def register(lake: Lakehouse, database: str) -> DataFrame:
 def export(lake: Lakehouse, target: JsonExport, secret: str = "") -> DataFrame:
     """Export the dashboard's data sets of the run that gold shows, and list what was written."""
     tables = lake.read_all("gold", GOLD_INPUTS) | lake.read_all("gov", CONTROL_INPUTS)
-    export_dashboard(target, tables, Ledger(lake).find(_shown_run_id(lake)), secret)
+    shown = lake.gold("dim_evaluation_run").read().where("is_current_gold_run").first()
+    export_dashboard(target, tables, Ledger(lake).find(shown.evaluation_run_id), shown.job_version, secret)
     return target.inventory()
 
 

@@ -15,6 +15,7 @@ from starsift.run import Run
 from starsift.serving import access, rankings, trends
 from starsift.serving.provenance import component_versions
 from starsift.session import for_each
+from starsift.signals.ledger import JOB_VERSION
 from starsift.sources.json_export import JsonExport
 from starsift.sources.schemas import CONTROL_TABLES, require_columns
 
@@ -35,14 +36,17 @@ OPTIONAL_PRODUCTS = frozenset({"business_year_trend", "rule_cooccurrence", "rule
 PRIVATE_COLUMNS = frozenset({"user_id", "user_name", "review_text"})
 
 
-def export_dashboard(target: JsonExport, tables: Mapping[str, DataFrame], run: Run, secret: str = "") -> None:
+def export_dashboard(
+    target: JsonExport, tables: Mapping[str, DataFrame], run: Run, job_version: str = JOB_VERSION, secret: str = ""
+) -> None:
     """Replace the export with the data sets of the run that the gold tables show. ``secret`` salts the aliases."""
     for name, columns in (GOLD_INPUTS | CONTROL_INPUTS).items():
         if name not in tables:
             raise MissingInput(f"the export needs the table {name}")
         require_columns(name, tables[name], columns)
 
-    risk, daily, top = tables["gold_review_risk"], tables["kpi_daily"], rankings.top_businesses(tables["kpi_business"])
+    risk, daily, dq_results = tables["gold_review_risk"], tables["kpi_daily"], tables["dq_results"]
+    top = rankings.top_businesses(tables["kpi_business"])
     recipes: dict[str, Callable[[], DataFrame]] = {
         "business_year_trend": lambda: trends.business_year_trend(risk, top, daily),
         "kpi_overview": lambda: tables["kpi_overview"],
@@ -53,8 +57,8 @@ def export_dashboard(target: JsonExport, tables: Mapping[str, DataFrame], run: R
         "rule_cooccurrence": lambda: rankings.rule_cooccurrence(risk),
         "rule_combinations": lambda: rankings.rule_combinations(risk),
         "public_queue": lambda: access.public_queue(tables["investigation_queue"], secret=secret),
-        "dq_open_findings": lambda: open_findings(tables["dq_results"], tables["dq_rules"]),
-        "component_versions": lambda: component_versions(run, tables["kpi_rule"], risk, tables["dq_results"]),
+        "dq_open_findings": lambda: open_findings(dq_results, tables["dq_rules"]),
+        "component_versions": lambda: component_versions(run, tables["kpi_rule"], risk, dq_results, job_version),
     }
     target.replace(for_each(target.spark, recipes, lambda name: _build(name, recipes[name])))
 
