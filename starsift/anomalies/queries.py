@@ -87,7 +87,7 @@ def anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     (scores, _), labels = together(
         spark,
         lambda: clustering.run_clustering(lake, risk, data.run),
-        lambda: sample.enrich(lake, risk, data.reviews, WordLists(), data.run),
+        lambda: sample.enrich(lake, risk, data.texts, WordLists(), data.run),
     )
     return comparison.candidates(risk, scores, labels)
 

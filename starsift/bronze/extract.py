@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from starsift.functions.text import folded
 from starsift.operators.combine import labelled, row_counts
 from starsift.operators.ranking import first_rows
+from starsift.operators.skew import HotKeys, lookup
 from starsift.session import for_each
 from starsift.sources.landing import Landing
-from starsift.sources.schemas import BUSINESS, CHECKIN, ENTITIES, REVIEW, TIP, USER, Entity
+from starsift.sources.schemas import BUSINESS, ENTITIES, USER, Entity
 from starsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,8 @@ MAX_REVIEWS = 400_000
 MAX_AUTHORS = 150_000
 SEED = 42
 
+BY_BUSINESS = ("business_id",)
+
 
 def city_records(
     raw: Mapping[str, DataFrame], city: str, max_reviews: int = MAX_REVIEWS, max_authors: int = MAX_AUTHORS
@@ -32,21 +35,21 @@ def city_records(
     the profiles, so the extract is the same every time.
     """
     businesses = raw[BUSINESS.table].where(folded("city") == folded(F.lit(city)))
-    # Stored ids have a known size: Spark broadcasts them if they are few, and else splits skewed partitions.
-    ids = materialize(businesses.select("business_id").distinct())
-    reviews, tips, checkins = (raw[part.table].join(ids, "business_id", "left_semi") for part in (REVIEW, TIP, CHECKIN))
+    ids = materialize(businesses.selectExpr("business_id", "true AS in_city").distinct())
+
+    def of_city(entity: str) -> DataFrame:
+        rows = raw[ENTITIES[entity].table]
+        hot = HotKeys.find(rows, [BY_BUSINESS], ", ".join(ENTITIES[entity].columns)).for_copies()
+        return lookup(rows, ids, BY_BUSINESS, hot).where("in_city").drop("in_city")
+
+    kept = {"business": businesses} | for_each(ids.sparkSession, ["review", "tip", "checkin"], of_city)
+    reviews = materialize(kept["review"])
     if reviews.count() > max_reviews:
-        reviews = first_rows(reviews, ["ingested_at", "review_id", "user_id", "business_id"], max_reviews)
-    reviews = materialize(reviews)
-    authors = (
-        reviews.where("user_id IS NOT NULL")
-        .select("user_id", F.expr(f"sha2(concat('{SEED}', user_id), 256) AS draw"))
-        .distinct()
-        .orderBy("draw")
-        .limit(max_authors)
-    )
-    users = raw[USER.table].join(authors, "user_id", "left_semi")
-    return {"business": businesses, "review": reviews, "tip": tips, "checkin": checkins, "user": users}
+        reviews = materialize(first_rows(reviews, ["ingested_at", "review_id", "user_id", "business_id"], max_reviews))
+    authors = reviews.where("user_id IS NOT NULL").select("user_id").distinct()
+    chosen = authors.orderBy(F.expr(f"sha2(concat('{SEED}', user_id), 256)")).limit(max_authors)
+    # At most max_authors ids are broadcast.
+    return kept | {"review": reviews, "user": raw[USER.table].join(F.broadcast(chosen), "user_id", "left_semi")}
 
 
 def write_extract(records: Mapping[str, DataFrame], target: Landing) -> dict[str, int]:

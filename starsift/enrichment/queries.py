@@ -19,7 +19,7 @@ def review_text_labels(spark: SparkSession, data_dir: str, word_lists: WordLists
 def text_enrichment_sample(spark: SparkSession, data_dir: str, labeller: Labeller = WordLists()) -> DataFrame:
     """Store and return the labels of a fixed sample: 250 reviews with a signal and 250 without."""
     data = Derived(spark, data_dir)
-    enriched = sample.enrich(Lakehouse.temporary(spark), data.risk, data.reviews, labeller, data.run)
+    enriched = sample.enrich(Lakehouse.temporary(spark), data.risk, data.texts, labeller, data.run)
     return enriched.select("review_id", "sample_group", "stars", "signal_count", "investigation_priority", *LABELS)
 
 

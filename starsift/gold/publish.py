@@ -74,10 +74,12 @@ def _recipes(
     reviews, businesses, users = lake.read_all("silver", SILVER_INPUTS).values()
     rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
     review_risk = star.review_risk(risk, reviews, businesses, HotKeys.find(risk, [BY_BUSINESS], "review_id"))
-    in_context = evaluations.join(risk.select("review_id", *star.FACT_CONTEXT), "review_id", "left")
+    # The join needs this shuffle anyway. Hashing after it keeps the long keys out of it.
+    context = star.with_review_keys(risk.repartition("review_id")).select("review_id", *star.FACT_CONTEXT)
+    in_context = evaluations.join(context, "review_id", "left")
     is_current = F.col("evaluation_run_id") == run_id
     return {
-        "fact_review_evaluation": lambda: star.fact_review_evaluation(in_context),
+        "fact_review_evaluation": lambda: star.fact_review_evaluation(in_context, run_id),
         "gold_review_risk": lambda: review_risk,
         "investigation_queue": lambda: star.investigation_queue(review_risk),
         "dim_user": lambda: star.dim_user(reviews, users),

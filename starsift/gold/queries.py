@@ -62,7 +62,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_review_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's result for each review, with keys to the user, business, rule and run dimensions."""
-    return star.fact_review_evaluation(Derived(spark, data_dir).evaluations)
+    data = Derived(spark, data_dir)
+    return star.fact_review_evaluation(data.evaluations, data.run.run_id)
 
 
 def gold_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from starsift.session import together
 from starsift.signals.evaluation import evaluate
 from starsift.signals.rules import Rule, active_rules
 from starsift.silver import entities
-from starsift.silver.reviews import SCREENING_KEYS, parsed, screen, typed, valid
+from starsift.silver.reviews import SCREENING_KEYS, of_known_businesses, parsed, sound, typed
 from starsift.sources.frames import read_table
 from starsift.sources.scratch import materialize
 
@@ -63,15 +63,20 @@ class Derived:
         raw, keys = self.table("raw_reviews"), (*SCREENING_KEYS, *behaviour.FEATURE_KEYS)
         return HotKeys.find(raw, keys, "review_id", lambda probed: behaviour.keyed(typed(parsed(probed))))
 
+    @cached_property
+    def texts(self) -> DataFrame:
+        """Where to look up a valid review's text: all sound reviews, still partitioned by their id."""
+        return sound(self.table("raw_reviews"), self.hot)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """The valid reviews, without the warnings that only the silver table itself carries."""
-        hot, businesses = together(self.spark, lambda: self.hot, lambda: self.table("raw_businesses"))
-        return valid(screen(self.table("raw_reviews"), businesses, hot))
+        return of_known_businesses(self.texts, self.table("raw_businesses"), self.hot)
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return behaviour.keyed(self.reviews)
+        """The valid reviews, reduced to what the features group by."""
+        return of_known_businesses(behaviour.keyed(self.texts), self.table("raw_businesses"), self.hot)
 
     def per_key(self, columns: Sequence[str], key: Key, step: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
         """One family of features on its own. Hot keys take several passes, for which the input is stored."""
@@ -97,7 +102,8 @@ class Derived:
 
     @cached_property
     def evaluations(self) -> DataFrame:
-        return evaluate(*self.features_and_rules, self.run, keep=star.FACT_CONTEXT)
+        features, rules = self.features_and_rules
+        return evaluate(star.with_review_keys(features), rules, self.run, keep=star.FACT_CONTEXT)
 
     @cached_property
     def risk(self) -> DataFrame:
@@ -105,7 +111,7 @@ class Derived:
 
     @cached_property
     def review_risk(self) -> DataFrame:
-        return star.review_risk(self.risk, self.reviews, self.businesses(*star.BUSINESS_LABELS), self.hot)
+        return star.review_risk(self.risk, self.texts, self.businesses(*star.BUSINESS_LABELS), self.hot)
 
     @cached_property
     def queue(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,16 @@ BY_CONTENT = ("logical_review_hash",)
 
 SCREENING_KEYS = (BY_REVIEW, BY_BUSINESS)
 
-_FIRST_FAULT = """CASE
-    WHEN review_id IS NULL THEN 'REVIEW_ID_NULL'
-    WHEN business_id IS NULL THEN 'BUSINESS_ID_NULL'
-    WHEN business_known IS NULL THEN 'BUSINESS_NOT_FOUND'
-    WHEN rating IS NULL THEN 'STARS_NULL_OR_INVALID'
-    WHEN rating < 1 OR rating > 5 THEN 'STARS_OUT_OF_RANGE'
-    WHEN review_ts IS NULL THEN 'INVALID_REVIEW_DATE'
-    WHEN NOT is_first_copy THEN 'DUPLICATE_REVIEW_ID'
-END"""
+# The reasons for quarantine in their order of precedence.
+_FAULTS = {
+    "REVIEW_ID_NULL": "review_id IS NULL",
+    "BUSINESS_ID_NULL": "business_id IS NULL",
+    "BUSINESS_NOT_FOUND": "business_known IS NULL",
+    "STARS_NULL_OR_INVALID": "rating IS NULL",
+    "STARS_OUT_OF_RANGE": "rating NOT BETWEEN 1 AND 5",
+    "INVALID_REVIEW_DATE": "review_ts IS NULL",
+    "DUPLICATE_REVIEW_ID": "NOT is_first_copy",
+}
 
 
 def find_hot_keys(raw: DataFrame) -> HotKeys:
@@ -43,18 +46,30 @@ def checksum() -> Column:
 
 def parsed(raw: DataFrame) -> DataFrame:
     """Delivered reviews with ``rating`` and ``review_ts``, each null if its text is unreadable."""
-    return raw.withColumns({"rating": parse_number("stars"), "review_ts": parse_time("posted_at")})
+    values = F.struct(parse_number("stars").alias("rating"), parse_time("posted_at").alias("review_ts"))
+    # Spark would copy plain columns into every later filter and parse each text again. A generator's output stays put.
+    return raw.select("*", F.inline(F.array(values)))
 
 
 def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
-    """All delivered reviews, :func:`parsed`, with a ``quarantine_reason`` that is null for the valid ones.
+    """All delivered reviews, :func:`parsed`, with a ``quarantine_reason`` that is null for the valid ones."""
+    matched = _with_business_known(_ranked(raw, hot), businesses, hot.for_copies())
+    reason = f"{_first_fault(_FAULTS)} AS quarantine_reason"
+    return parsed(matched).selectExpr("* EXCEPT (is_first_copy, business_known)", reason)
+
 
-    Copies of an id are ranked by content, not by arrival, so the same one wins however they were loaded.
+def sound(raw: DataFrame, hot: HotKeys) -> DataFrame:
+    """The reviews that are valid if their business is known, :func:`typed`. Their review ids are unique.
+
+    This and :func:`of_known_businesses` are screening in two halves, for callers that don't need the
+    rejected rows. Between the halves they can shed the text, which then stays out of the second shuffle.
     """
-    delivered = raw.select(*REVIEW.columns, "source_file")
-    ranked = mark_first(delivered, BY_REVIEW, F.struct(checksum(), "source_file"), "is_first_copy", hot)
-    matched = lookup(ranked, _known_ids(businesses, "business_id", "business_known"), BY_BUSINESS, hot.for_copies())
-    return parsed(matched).withColumn("quarantine_reason", F.expr(_FIRST_FAULT)).drop("is_first_copy", "business_known")
+    own_faults = [reason for reason in _FAULTS if reason != "BUSINESS_NOT_FOUND"]
+    return typed(parsed(_ranked(raw, hot)).where(f"{_first_fault(own_faults)} IS NULL"))
+
+
+def of_known_businesses(reviews: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    return _with_business_known(reviews, businesses, hot).where("business_known").selectExpr(*reviews.columns)
 
 
 def quarantined(screened: DataFrame) -> DataFrame:
@@ -70,11 +85,6 @@ def typed(reviews: DataFrame, *more: Column | str) -> DataFrame:
     return reviews.select("review_id", "user_id", "business_id", stars, text, "review_ts", *more)
 
 
-def valid(screened: DataFrame, *more: Column | str) -> DataFrame:
-    """The accepted rows, :func:`typed`. Their review ids are unique."""
-    return typed(screened.where("quarantine_reason IS NULL"), *more)
-
-
 def conformed(screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     """The valid reviews with their votes and two warnings that drop nothing.
 
@@ -84,7 +94,7 @@ def conformed(screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     counted = with_group_size(_with_content_hash(screened), BY_CONTENT, "logical_duplicate_count", hot.for_copies())
     votes = [parse_whole_number(vote).alias(vote) for vote in ("useful", "funny", "cool")]
     content = ("logical_review_hash", "logical_duplicate_count")
-    reviews = valid(counted, *votes, *content, "source_file")
+    reviews = typed(counted.where("quarantine_reason IS NULL"), *votes, *content, "source_file")
     return lookup(reviews, _known_ids(users, "user_id", "user_known"), BY_USER, hot).selectExpr(
         "review_id", "user_id", "business_id", "stars", "review_text", "review_ts", "useful", "funny", "cool",
         "user_known IS NOT NULL AS user_in_sample",
@@ -92,6 +102,21 @@ def conformed(screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
+def _ranked(raw: DataFrame, hot: HotKeys) -> DataFrame:
+    """Copies of an id are ranked by content, not by arrival, so the same one wins however they were loaded."""
+    delivered = raw.selectExpr(*REVIEW.columns, "source_file")
+    return mark_first(delivered, BY_REVIEW, F.struct(checksum(), "source_file"), "is_first_copy", hot)
+
+
+def _first_fault(reasons: Iterable[str]) -> str:
+    cases = " ".join(f"WHEN {_FAULTS[reason]} THEN '{reason}'" for reason in reasons)
+    return f"CASE {cases} END"
+
+
+def _with_business_known(reviews: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    return lookup(reviews, _known_ids(businesses, "business_id", "business_known"), BY_BUSINESS, hot)
+
+
 def _with_content_hash(raw: DataFrame) -> DataFrame:
     return raw.withColumn("logical_review_hash", composite_key("user_id", "business_id", folded("review_text")))
 
