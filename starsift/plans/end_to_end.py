@@ -93,7 +93,7 @@ def _attempt(stage: str, job: Callable[[], int]) -> Outcome:
         rows = job()
     except Exception as error:
         log.exception("stage %s failed", stage)
-        return Outcome(FAILED, None, time.monotonic() - began, f"{type(error).__name__}: {error}")
-    outcome = Outcome(SUCCESS, rows, time.monotonic() - began)
+        return Outcome(FAILED, None, round(time.monotonic() - began, 3), f"{type(error).__name__}: {error}")
+    outcome = Outcome(SUCCESS, rows, round(time.monotonic() - began, 3))
     log.info("stage %s made %d rows in %.1f seconds", stage, rows, outcome.seconds)
     return outcome

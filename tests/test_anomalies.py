@@ -1,4 +1,4 @@
-"""The models against brute force in NumPy and against planted outliers."""
+"""The models on the handmade tables, against brute force in NumPy and against planted outliers."""
 
 from collections import Counter
 
@@ -10,6 +10,8 @@ import xxhash
 from starsift.anomalies import clustering, comparison, matrix, publish, queries, robust, trees
 from starsift.anomalies.distance import centroid_outliers
 from starsift.anomalies.forest import Settings, forest_scores
+from starsift.enrichment.labels import LABELS
+from starsift.enrichment.queries import text_enrichment_sample
 from starsift.errors import CountMismatch
 from starsift.plans.derived import Derived
 from starsift.sources.frames import local_frame
@@ -24,8 +26,8 @@ def by_review(rows):
 
 
 @pytest.fixture(scope="module")
-def risk(spark, sample_dir):
-    return materialize(Derived(spark, sample_dir).risk)
+def risk(spark, handmade_dir):
+    return materialize(Derived(spark, handmade_dir).risk)
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +71,8 @@ def spread_out_centres(points, random):
     return centres
 
 
-def test_the_matrix_is_scaled_with_training_statistics(risk, scaled):
-    found = by_review(matrix.feature_matrix(risk))
+def test_the_matrix_is_scaled_with_training_statistics(spark, handmade_dir, scaled):
+    found = by_review(queries.ml_feature_matrix(spark, handmade_dir))
     np.testing.assert_allclose(found[list(matrix.FEATURES)], scaled[0], atol=1e-9)
     np.testing.assert_array_equal(found.is_training, scaled[1])
 
@@ -90,8 +92,9 @@ def test_the_clusters_are_converged_and_about_as_good_as_the_best_of_ten_fits(cl
     assert lloyd(training, centres, 1) > 0.99 * cost
 
 
-def test_reviews_are_flagged_beyond_the_percentile_of_their_nearest_cluster(clustered, scaled):
-    scores, centres = by_review(clustered[0]), np.array(clustered[1].first().centres)
+def test_reviews_are_flagged_beyond_the_percentile_of_their_nearest_cluster(spark, handmade_dir, clustered, scaled):
+    scores = by_review(queries.kmeans_anomaly_scores(spark, handmade_dir))
+    centres = np.array(clustered[1].first().centres)
     squares = squared_distances(scaled[0], centres)
     distance = pd.Series(np.sqrt(squares.min(axis=1)), scores.index)
     threshold = distance.groupby(scores.cluster_id).transform(np.quantile, 0.995, method="inverted_cdf")
@@ -102,8 +105,8 @@ def test_reviews_are_flagged_beyond_the_percentile_of_their_nearest_cluster(clus
     np.testing.assert_array_equal(scores.is_anomaly, distance > threshold)
 
 
-def test_the_profile_sums_up_the_scores(clustered):
-    profile = pd.DataFrame(records(clustering.cluster_profile(*clustered))).set_index("cluster_id").sort_index()
+def test_the_profile_sums_up_the_scores(spark, handmade_dir, clustered):
+    profile = pd.DataFrame(records(queries.kmeans_model_fit(spark, handmade_dir))).set_index("cluster_id").sort_index()
     expected = by_review(clustered[0]).groupby("cluster_id").agg(
         reviews=("is_training", "size"),
         training_reviews=("is_training", "sum"),
@@ -142,18 +145,28 @@ def test_equal_reviews_form_one_cluster_and_every_fit_is_registered(spark, lake)
     assert values(registry, "model_run_id", "source_rows") == [("first.kmeans", 9), ("second.kmeans", 9)]
 
 
-def test_candidates_rank_the_anomalies_that_no_rule_marked(spark, risk, clustered):
-    some_id = risk.first().review_id
-    schema = "review_id string, sentiment string, topic string, is_inconsistent boolean"
-    labels = local_frame(spark, [(some_id, "mixed", "otro", False)], schema)
-    found = by_review(comparison.candidates(risk, clustered[0], labels, size=5))
-    names = {(True, True): "BOTH", (True, False): "MODEL_ONLY", (False, True): "RULES_ONLY", (False, False): "NEITHER"}
-    expected = [names[pair] for pair in zip(by_review(clustered[0]).is_anomaly, by_review(risk).signal_count > 0)]
-    assert list(found.comparison) == expected
-    assert list(found.comparison_reviews) == list(found.comparison.map(Counter(expected)))
-    best = found[found.comparison == "MODEL_ONLY"].sort_values("anomaly_score", ascending=False, kind="stable")
-    assert list(found.candidate_rank.dropna().sort_values().index) == list(best.index[:5])
-    assert found.sentiment.dropna().to_dict() == {some_id: "mixed"}
+def test_candidates_show_each_review_with_its_score_and_labels(spark, handmade_dir, clustered):
+    found, scores = queries.anomaly_candidates(spark, handmade_dir), clustered[0]
+    assert_same_rows(*(rows.select("review_id", "anomaly_score", "is_anomaly") for rows in (found, scores)))
+    labelled = (found.where("is_inconsistent IS NOT NULL"), text_enrichment_sample(spark, handmade_dir))
+    assert_same_rows(*(rows.select("review_id", "signal_count", *LABELS) for rows in labelled))
+
+
+def test_candidates_rank_the_best_anomalies_that_no_rule_marked(spark):
+    expected = [
+        ("a", 0, 2.0, "MODEL_ONLY", 3, 2),
+        ("b", 0, 2.0, "MODEL_ONLY", 3, None),
+        ("c", 0, 3.0, "MODEL_ONLY", 3, 1),
+        ("d", 1, 9.0, "BOTH", 1, None),
+        ("e", 2, 0.5, "RULES_ONLY", 1, None),
+        ("f", 0, 1.0, "NEITHER", 1, None),
+    ]
+    schema = "review_id string, signal_count int, anomaly_score double"
+    given = local_frame(spark, [row[:3] for row in expected], schema)
+    blanks = [f"'' AS {name}" for name in ("investigation_priority", *LABELS)]
+    rows = given.selectExpr("*", "anomaly_score > 1 AS is_anomaly", *blanks)
+    found = comparison.candidates(rows, rows, rows.limit(0), size=2)
+    assert values(found, *given.columns, "comparison", "comparison_reviews", "candidate_rank") == expected
 
 
 def test_vectors_are_measured_from_their_own_group_and_unsound_ones_left_out(spark, as_if_large):
@@ -210,8 +223,8 @@ def test_a_planted_outlier_scores_highest_when_trees_see_only_a_few_of_the_revie
     assert scores["planted"] == scores.max() > scores.quantile(0.99)
 
 
-def test_the_agreement_summary(forest):
-    found, summary = by_review(forest), comparison.agreement_summary(forest).first()
+def test_the_agreement_summary(spark, handmade_dir, forest):
+    found, summary = by_review(forest), queries.anomaly_rule_agreement(spark, handmade_dir).first()
     quadrants = Counter(found.agreement)
     assert summary[:3] == (len(found), found.requires_investigation.sum(), found.is_anomaly.sum())
     assert summary[3:7] == tuple(quadrants[name] for name in ("ambos", "solo_reglas", "solo_ml", "ninguno"))
@@ -223,7 +236,7 @@ def test_the_agreement_summary(forest):
     assert summary.spearman == pytest.approx(spearman, abs=6e-5)
 
 
-def test_the_feature_profile(forest):
+def test_the_feature_profile(spark, handmade_dir, forest):
     found = by_review(forest)
     odd, normal = found[found.is_anomaly], found[~found.is_anomaly]
     expected = [
@@ -237,7 +250,17 @@ def test_the_feature_profile(forest):
         }
         for name in robust.FEATURES
     ]
-    assert_same_rows(comparison.feature_profile(forest), expected)
+    assert_same_rows(queries.anomaly_feature_profile(spark, handmade_dir), expected)
+
+
+def test_the_histogram(spark, handmade_dir, forest):
+    found = by_review(forest)
+    units = (found.anomaly_score * 1e5).round()
+    edges = np.histogram_bin_edges(units, 25)
+    counts = [np.histogram(units[found.is_anomaly == flag], edges)[0] for flag in (False, True)]
+    expected = np.column_stack([np.arange(1, 26), edges[:-1] / 1e5, edges[1:] / 1e5, *counts])
+    histogram = queries.anomaly_score_histogram(spark, handmade_dir)
+    np.testing.assert_allclose(values(histogram, *histogram.columns), expected, atol=6e-5)
 
 
 @pytest.mark.parametrize(
@@ -260,9 +283,9 @@ def test_a_forest_on_equal_or_no_reviews_flags_none(spark, review_ids):
     assert values(scores, "anomaly_score", "is_anomaly") == [(0.5, False)] * len(review_ids)
 
 
-def test_separate_queries_see_the_same_forest(spark, sample_dir, forest):
-    published = queries.isolation_forest_scores(spark, sample_dir)
+def test_separate_queries_see_the_same_forest(spark, handmade_dir, forest):
+    published = queries.isolation_forest_scores(spark, handmade_dir)
     assert_same_rows(published, forest.select(published.columns))
     oddest = by_review(forest.where("is_anomaly")).sort_values("anomaly_score", ascending=False, kind="stable")
-    ranked = values(queries.top_anomalies(spark, sample_dir), "anomaly_rank", "review_id")
+    ranked = values(queries.top_anomalies(spark, handmade_dir), "anomaly_rank", "review_id")
     assert ranked == list(enumerate(oddest.index[:100], 1))

@@ -12,6 +12,7 @@ from starsift.errors import CountMismatch, MissingInput, SchemaMismatch
 from starsift.gold import acceptance
 from starsift.gold.products import PRODUCTS
 from starsift.gold.publish import MANIFEST_TABLE, publish_gold
+from starsift.gold.queries import run_traceability
 from starsift.gold.traceability import check_lineage
 from starsift.governance.comments import temporary_database
 from starsift.plans import operations
@@ -134,6 +135,13 @@ def test_acceptance_measures_what_is_stored(site):
         acceptance.check_run(site.lake, "first")
 
 
+def test_a_trial_run_on_odd_rows_is_traceable(spark, handmade_dir):
+    reviews = len(sql_records(connect(handmade_dir), Definitions().sql("silver_review")))
+    checks = by_key(run_traceability(spark, handmade_dir), "check_name")
+    assert all(check["run_accepted"] for check in checks.values())
+    assert (checks["risk_of_build"]["actual"], checks["fact_grain"]["actual"]) == (reviews, 6 * reviews)
+
+
 def test_gold_stays_as_it_is_if_a_risk_row_is_missing(site):
     risk, published = site.lake.silver(RISK_TABLE), [site.lake.gold(name).parts() for name in PRODUCTS]
     risk.append(risk.read().orderBy("review_id").offset(1), "first")

@@ -56,10 +56,11 @@ def test_the_sample_has_the_lowest_hashes_of_each_group_and_the_report_adds_up(s
         for group, has_signal in [("WITH_TS_SIGNAL", True), ("WITHOUT_TS_SIGNAL", False)]
         for row in [row for row in risk if bool(row["signal_count"]) == has_signal][:250]
     ]
-    enriched = queries.text_enrichment_sample(spark, handmade_dir)
-    assert_same_rows(enriched, expected)
+    assert_same_rows(queries.text_enrichment_sample(spark, handmade_dir), expected)
 
-    for row in sample.inconsistency_report(enriched).collect():
+    report = queries.enrichment_report(spark, handmade_dir).collect()
+    assert sum(row.reviews for row in report) == 2 * len(expected)
+    for row in report:
         grain = ["sample_group"] if row.is_total else ["sample_group", "stars", "sentiment"]
         members = [review for review in expected if all(review[name] == row[name] for name in grain)]
         inconsistent = sum(review["is_inconsistent"] for review in members)
