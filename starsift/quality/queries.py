@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.quality import catalog, history, profiling
 from starsift.quality.checks import CHECKED_TABLES, run_checks
 from starsift.run import CURRENT_RUN
-from starsift.session import for_each
-from starsift.silver.build import conform
+from starsift.silver.build import build_silver
 from starsift.sources.frames import read_table, read_tables
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import RAW_TABLES
@@ -24,8 +23,7 @@ def dq_bronze_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, run and log the catalog's silver rules on it, and say of each whether it blocks."""
     lake, given = Lakehouse.temporary(spark), read_tables(spark, data_dir, [*RAW_TABLES, "dq_rules"])
-    conformed = conform(given, CURRENT_RUN, CHECKED_TABLES["silver"])
-    silver = for_each(spark, conformed, lambda name: lake.silver(name).replace(conformed[name]))
+    silver = lake.read_all("silver", build_silver(lake, given, CURRENT_RUN, CHECKED_TABLES["silver"]))
     return run_checks(lake.gov("dq_results"), given["dq_rules"], "silver", silver, CURRENT_RUN)
 
 

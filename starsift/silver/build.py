@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from starsift.errors import MissingInput, reconcile
 from starsift.operators.combine import row_counts
 from starsift.run import STAMP_COLUMNS, Run
-from starsift.session import for_each
+from starsift.session import for_each, together
 from starsift.silver import entities, reviews
-from starsift.sources.lakehouse import Lakehouse
+from starsift.sources.lakehouse import Draft, Lakehouse
 from starsift.sources.schemas import ENTITIES, LINEAGE, require_columns
+from starsift.sources.scratch import materialize
 
 SOURCE_OF = {
     "silver_business": "raw_businesses",
@@ -42,32 +43,28 @@ class Built(NamedTuple):
     row_count: int
 
 
-def conform(raw: Mapping[str, DataFrame], run: Run, names: Collection[str] = SOURCE_OF) -> dict[str, DataFrame]:
-    """The named silver tables, stamped with the run. Stops if an input is missing or lacks columns or lineage."""
-    needs_reviews = not set(names).isdisjoint(REVIEW_TABLES)
-    looked_up = {"raw_businesses", "raw_users"} if needs_reviews else set()
-    _require_inputs(raw, {SOURCE_OF[name] for name in names} | looked_up)
-    tables = {name: _CONFORM[name](raw[SOURCE_OF[name]]) for name in names if name in _CONFORM}
-    if needs_reviews:
-        hot = reviews.find_hot_keys(raw["raw_reviews"])
-        screened = reviews.screen(raw["raw_reviews"], raw["raw_businesses"], hot)
-        tables["silver_review"] = reviews.conformed(screened, raw["raw_users"], hot)
-        tables["silver_review_quarantine"] = reviews.quarantined(screened)
-    return {name: run.stamp(tables[name], "silver", "silver") for name in names}
-
-
 def build_silver(
     lake: Lakehouse, raw: Mapping[str, DataFrame], run: Run, names: Collection[str] = SOURCE_OF
 ) -> dict[str, Built]:
-    """Replace the named silver tables, by default all, and report their sizes.
+    """Replace the named silver tables, by default all, with rows stamped by the run, and report their sizes.
 
     Nothing is replaced unless every delivered review is in either the valid or the quarantine table.
     """
-    tables = conform(raw, run, names)
-    drafts = for_each(lake.spark, names, lambda name: lake.silver(name).draft(tables[name]))
+    _require_inputs(raw, names)
+
+    def write(tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        stamped = {name: run.stamp(rows, "silver", "silver") for name, rows in tables.items()}
+        return for_each(lake.spark, stamped, lambda name: lake.silver(name).draft(stamped[name]))
+
+    of_reviews, of_others = together(
+        lake.spark,
+        lambda: write(_review_tables(raw, [name for name in names if name in REVIEW_TABLES])),
+        lambda: write({name: _CONFORM[name](raw[SOURCE_OF[name]]) for name in names if name in _CONFORM}),
+    )
+    drafts = of_reviews | of_others
     sources = {SOURCE_OF[name]: raw[SOURCE_OF[name]] for name in names}
     rows = row_counts(sources | {name: draft.rows for name, draft in drafts.items()})
-    if set(REVIEW_TABLES) <= set(names):
+    if len(of_reviews) == len(REVIEW_TABLES):
         reconcile("valid and quarantined reviews", sum(rows[name] for name in REVIEW_TABLES), rows["raw_reviews"])
     for draft in drafts.values():
         draft.publish()
@@ -76,7 +73,23 @@ def build_silver(
     return {name: Built(name, SOURCE_OF[name], rows[SOURCE_OF[name]], rows[name]) for name in names}
 
 
-def _require_inputs(raw: Mapping[str, DataFrame], needed: set[str]) -> None:
+def _review_tables(raw: Mapping[str, DataFrame], names: Collection[str]) -> dict[str, DataFrame]:
+    """The named ones of the two review tables. For both, the reviews are screened once and kept."""
+    if not names:
+        return {}
+    hot = reviews.find_hot_keys(raw["raw_reviews"])
+    screened = reviews.screen(raw["raw_reviews"], raw["raw_businesses"], hot)
+    if len(names) > 1:
+        screened = materialize(screened)
+    tables = (reviews.conformed(screened, raw["raw_users"], hot), reviews.quarantined(screened))
+    return {name: rows for name, rows in zip(REVIEW_TABLES, tables) if name in names}
+
+
+def _require_inputs(raw: Mapping[str, DataFrame], names: Collection[str]) -> None:
+    """Stop if a bronze table that the named tables need is missing, or lacks source or lineage columns."""
+    needed = {SOURCE_OF[name] for name in names}
+    if "raw_reviews" in needed:
+        needed |= {"raw_businesses", "raw_users"}
     if missing := sorted(needed - set(raw)):
         raise MissingInput(f"missing bronze tables: {', '.join(missing)}")
     for entity in ENTITIES.values():

@@ -15,6 +15,9 @@ from starsift.sources.files import Folder
 
 MAX_CATALOG_ROWS = 10_000
 
+# Much of what is stored is hashes in hex, which the fastest level of Zstandard halves and Snappy doesn't shrink.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -18,7 +18,7 @@ from starsift.errors import MissingInput, SchemaMismatch
 from starsift.operators.upsert import upserted
 from starsift.session import for_each
 from starsift.sources.files import Folder, Pointer
-from starsift.sources.frames import local_frame, table_path
+from starsift.sources.frames import PARQUET_OPTIONS, local_frame, table_path
 from starsift.sources.schemas import Columns, ddl, require_types
 from starsift.sources.scratch import scratch_folder
 
@@ -86,7 +86,7 @@ class Table:
         if part is not None and self.exists():
             self._require_same_columns(rows)
         folder = f"rows-{uuid4().hex}"
-        rows.write.parquet(self._locate(folder))
+        rows.write.options(**PARQUET_OPTIONS).parquet(self._locate(folder))
         return Draft(self, part, folder, self.spark.read.schema(rows.schema).parquet(self._locate(folder)))
 
     def publish(self, draft: Draft) -> None:

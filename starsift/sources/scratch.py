@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import MissingInput
 from starsift.sources.files import Folder
+from starsift.sources.frames import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     # Most of these bytes are ids and hashes, on which dictionaries cost time and save nothing.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -79,6 +79,12 @@ def test_only_exactly_one_json_object_has_fields(spark):
     assert_gives(spark, json_text.json_fields("text"), dict.fromkeys(broken) | sound)
 
 
+def test_a_huge_line_full_of_escapes_is_read_whole(spark):
+    line = json.dumps({"text": 'a"\\\n: -1' * 200_000, "stars": -1.5})
+    fields = json_text.numbers_as_written(F.col("text"), json_text.json_fields("text"))
+    assert dict(applied(spark, fields, [line])[line]) == json.loads(line) | {"stars": "-1.5"}
+
+
 def test_numbers_keep_their_spelling(spark):
     line = '{"a": 4.50, "b":1E3,"c":"x\\": 1.10","d":{"e":2},"f":-0,"g":5.0,"h":true,"i":null}'
     fields = json_text.numbers_as_written(F.col("text"), json_text.json_fields("text"))
