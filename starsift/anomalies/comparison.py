@@ -86,7 +86,8 @@ def feature_profile(scores: DataFrame) -> DataFrame:
 def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Normal and anomalous reviews in equal bins over the range of scores. The last bin includes its end.
 
-    Scores are binned as whole numbers, so that one on an edge can't slip to the wrong side.
+    Scores are binned as whole numbers, so that one on an edge can't slip to the wrong side. Equal
+    scores are merged first, which leaves at most 100,001 rows to find the range in.
     """
     unit = 10**SCORE_DIGITS
     margin = f"if(min(score) OVER () = max(score) OVER (), {unit // 2}, 0)"

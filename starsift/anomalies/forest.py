@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.anomalies import robust, trees
-from starsift.operators.ranking import score_ranks, top
+from starsift.operators.ranking import score_ranks
 from starsift.session import together
 from starsift.sources.scratch import materialize
 
@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(trees)
 MODEL_VERSION = "isolation-forest-1"
 SCORE_DIGITS = 5
 
+_SPARE_CANDIDATES = 40
 _TREE = "tree bigint, features array<bigint>, cuts array<float>, lengths array<double>"
 
 
@@ -57,37 +58,35 @@ def forest_scores(features: DataFrame, keep: Sequence[str] = (), settings: Setti
     return ranked.select("review_id", *ranks.columns, *keep)
 
 
-def _samples(prepared: DataFrame, reviews: int, settings: Settings) -> DataFrame:
-    """Each ``tree`` with the ``point`` of every review in its sample, which has no review twice.
+def _candidates(prepared: DataFrame, reviews: int, settings: Settings) -> DataFrame:
+    """For each ``tree``, about twice the reviews that it needs: their ``point`` and their ``offset`` in its order.
 
-    A seeded hash shuffles the reviews, and the trees take consecutive stretches of that order, starting
-    over if it runs out. So however many reviews there are, no more than the trees need are ever sorted.
+    A seeded hash puts the reviews on a circle. The trees start at even distances, and each takes the
+    reviews that follow its start. Nothing is sorted as a whole, and no review comes twice in a tree.
     """
-    size = min(reviews, settings.sample_size)
-    needed = min(reviews, settings.trees * size)
-    drawn = prepared.selectExpr(
-        "review_id",
-        f"xxhash64({settings.seed}, review_id) / pow(2, 64) + 0.5 AS draw",
-        "cast(prepared AS array<float>) AS point",
+    arc = min(1.0, (2 * settings.sample_size + _SPARE_CANDIDATES) / reviews) * settings.trees
+    place = f"(xxhash64({settings.seed}, review_id) / pow(2, 64) + 0.5) * {settings.trees}"
+    return (
+        prepared.selectExpr(f"{place} AS place", "cast(prepared AS array<float>) AS point")
+        .where(f"floor(place - {arc!r}D) < floor(place)")
+        .selectExpr("*", f"explode(sequence(floor(place - {arc!r}D) + 1, floor(place))) AS start")
+        .selectExpr(f"pmod(start, {settings.trees}) AS tree", "place - start AS offset", "point")
     )
-    pool = top(drawn.where(f"draw <= {(1.1 * needed + 1000) / reviews!r}D"), ["draw", "review_id"], needed, "position")
-    slots = f"explode(sequence(position - 1, {settings.trees * size - 1}, {needed}))"
-    return pool.selectExpr("point", f"{slots} AS slot").selectExpr(f"slot div {size} AS tree", "point")
 
 
 def _grow_forest(prepared: DataFrame, reviews: int, settings: Settings) -> dict[str, np.ndarray]:
     """The arrays of all trees, stacked. Their size depends on the settings alone."""
-    depth_limit, seed = settings.depth_limit, settings.seed
+    sample_size, depth_limit, seed = settings.sample_size, settings.depth_limit, settings.seed
 
-    def grow(sample: pa.Table) -> pa.Table:
-        number = sample["tree"][0].as_py()
+    def grow(candidates: pa.Table) -> pa.Table:
+        number, sample = candidates["tree"][0].as_py(), candidates.sort_by("offset").slice(0, sample_size)
         points = sample["point"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
         tree = trees.grow(points, depth_limit, [seed, number])
         return pa.table({"tree": [number]} | {name: [values] for name, values in tree.items()})
 
     tasks = min(settings.trees, prepared.sparkSession.sparkContext.defaultParallelism)
-    samples = _samples(prepared, reviews, settings).repartition(tasks, "tree")
-    grown = samples.groupBy("tree").applyInArrow(grow, _TREE).toArrow().sort_by("tree")
+    by_tree = _candidates(prepared, reviews, settings).repartition(tasks, "tree").groupBy("tree")
+    grown = by_tree.applyInArrow(grow, _TREE).toArrow().sort_by("tree")
     return {name: np.stack(grown[name].to_numpy()) for name in ("features", "cuts", "lengths")}
 
 

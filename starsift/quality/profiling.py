@@ -21,6 +21,7 @@ _SEVERITY = "CASE WHEN null_pct >= 50 THEN 'CRÍTICO' WHEN null_pct >= 10 THEN '
 
 def null_profile(tables: Mapping[str, DataFrame], worst: int = WORST_COLUMNS) -> DataFrame:
     """The nulls in every column, from one scan per table, with the emptiest columns ranked."""
+    # The window sees one row per column.
     rank = "row_number() OVER (ORDER BY null_pct DESC, table_name, column_name)"
     nulls = {name: _nulls_per_column(rows, rows.columns, "1") for name, rows in tables.items()}
     return _completeness(nulls).selectExpr(

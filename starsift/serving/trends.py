@@ -20,6 +20,7 @@ def monthly(daily: DataFrame) -> DataFrame:
     months = daily.groupBy(F.expr("left(string(review_date), 7) AS review_month")).agg(
         *kpis.sums(counts), exact_mean(MEAN_SCORE, 4, 4, weight="reviews_evaluated").alias(MEAN_SCORE)
     )
+    # The window sees one row per month.
     return kpis.with_rates(months).selectExpr(
         "review_month", *counts, *RATES, MEAN_SCORE, "row_number() OVER (ORDER BY review_month DESC) AS recency_rank"
     )

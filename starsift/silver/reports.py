@@ -9,7 +9,10 @@ from starsift.operators.combine import side_by_side
 
 
 def reasons(screened: DataFrame) -> DataFrame:
-    """The reviews per quarantine reason, also as a share of all that were delivered."""
+    """The reviews per quarantine reason, also as a share of all that were delivered.
+
+    The valid reviews form a group too, so a handful of counts add up to the total in the same pass.
+    """
     return (
         screened.groupBy("quarantine_reason")
         .count()
