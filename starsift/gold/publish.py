@@ -22,6 +22,8 @@ from starsift.silver.reviews import BY_BUSINESS
 from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Draft, Lakehouse
 
+Recipes = dict[str, Callable[[], DataFrame]]
+
 MANIFEST_TABLE = "product_manifest"
 SILVER_INPUTS = ("silver_review", "silver_business", "silver_user")
 
@@ -37,15 +39,10 @@ def publish_gold(lake: Lakehouse, run: Run, names: Collection[str] = PRODUCTS) -
     """
     run_id = _current_run(lake)
     risk, evaluations = lake.silver(RISK_TABLE).read(part=run_id), lake.silver(EVALUATION_TABLE).read(part=run_id)
-    recipes = _recipes(lake, run_id, risk, evaluations)
-
-    def write(name: str) -> Draft:
-        return lake.gold(name).draft(recipes[name]())
-
     expected, drafts = together(
         lake.spark,
         lambda: _expected_rows(risk, evaluations),
-        lambda: for_each(lake.spark, [name for name in recipes if name in names], write),
+        lambda: _write(lake, _recipes(lake, run_id, risk, evaluations), names),
     )
     rows = row_counts({name: draft.rows for name, draft in drafts.items()})
     for name in expected.keys() & rows.keys():
@@ -56,6 +53,17 @@ def publish_gold(lake: Lakehouse, run: Run, names: Collection[str] = PRODUCTS) -
     return rows
 
 
+def _write(lake: Lakehouse, recipes: Recipes, names: Collection[str]) -> dict[str, Draft]:
+    """Draft the named products side by side. The queue is cut from the drafted review risk, if there is one."""
+    queue, review_risk = "investigation_queue", "gold_review_risk"
+    cuts_queue = queue in names and review_risk in names
+    independent = [name for name in recipes if name in names and not (name == queue and cuts_queue)]
+    drafts = for_each(lake.spark, independent, lambda name: lake.gold(name).draft(recipes[name]()))
+    if cuts_queue:
+        drafts[queue] = lake.gold(queue).draft(star.investigation_queue(drafts[review_risk].rows))
+    return drafts
+
+
 def _current_run(lake: Lakehouse) -> str:
     risk = lake.silver(RISK_TABLE)
     candidates = set(risk.parts())
@@ -67,19 +75,14 @@ def _current_run(lake: Lakehouse) -> str:
     raise MissingInput("no run has risk rows")
 
 
-def _recipes(
-    lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFrame
-) -> dict[str, Callable[[], DataFrame]]:
+def _recipes(lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFrame) -> Recipes:
     """How to make each product, the largest first. Scores and priorities are taken as stored."""
     reviews, businesses, users = lake.read_all("silver", SILVER_INPUTS).values()
     rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
     review_risk = star.review_risk(risk, reviews, businesses, HotKeys.find(risk, [BY_BUSINESS], "review_id"))
-    # The join needs this shuffle anyway. Hashing after it keeps the long keys out of it.
-    context = star.with_review_keys(risk.repartition("review_id")).select("review_id", *star.FACT_CONTEXT)
-    in_context = evaluations.join(context, "review_id", "left")
     is_current = F.col("evaluation_run_id") == run_id
     return {
-        "fact_review_evaluation": lambda: star.fact_review_evaluation(in_context, run_id),
+        "fact_review_evaluation": lambda: star.fact_review_evaluation(evaluations, run_id),
         "gold_review_risk": lambda: review_risk,
         "investigation_queue": lambda: star.investigation_queue(review_risk),
         "dim_user": lambda: star.dim_user(reviews, users),

@@ -16,7 +16,6 @@ from starsift.sources.schemas import CONTROL_TABLES
 
 BUSINESS_LABELS = ("business_name", "city", "state_code")
 BUSINESS_FACTS = ("stars", "review_count", "is_open", "categories")
-FACT_CONTEXT = ("user_sk", "business_sk", "stars", "review_date")
 QUEUE_EVIDENCE = (
     "rating_deviation", "account_age_days", "user_reviews_30m",
     "user_business_concentration", "text_repeat_count", "business_spike_ratio",
@@ -81,15 +80,10 @@ def dim_date(reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_review_keys(reviews: DataFrame) -> DataFrame:
-    """Add the author's and the business's key. They are hashed once per review, not once per fact."""
-    return reviews.select("*", _key("user_sk"), _key("business_sk"))
-
-
 def fact_review_evaluation(evaluations: DataFrame, run_id: str) -> DataFrame:
-    """One fact per evaluation of a run, from rows that carry their review's :data:`FACT_CONTEXT`."""
+    """One fact per evaluation of a run. The largest gold table is made without a shuffle."""
     return evaluations.select(
-        "evaluation_id", "review_id", "rule_id", "user_sk", "business_sk", _key("rule_sk"),
+        "evaluation_id", "review_id", "rule_id", _key("user_sk"), _key("business_sk"), _key("rule_sk"),
         surrogate_key(F.lit(run_id)).alias("evaluation_run_sk"),
         "evaluation_result", "risk_score", "stars", "review_date",
         F.lit(1).alias("evaluation_count"),
@@ -114,7 +108,7 @@ def review_risk(risk: DataFrame, reviews: DataFrame, businesses: DataFrame, hot:
     placed = lookup(risk, businesses.select("business_id", *BUSINESS_LABELS), BY_BUSINESS, hot)
     described = placed.join(reviews.select("review_id", "review_text").hint("merge"), "review_id", "left")
     lists = [F.expr(f"array_join({name}, ', ') AS {name}_csv") for name in ("signal_rules", "not_evaluable_rules")]
-    return with_review_keys(described).select("*", *lists).selectExpr(
+    return described.select("*", _key("user_sk"), _key("business_sk"), *lists).selectExpr(
         *REVIEW_RISK_COLUMNS, "signal_rules", *QUEUE_EVIDENCE, "feature_execution_id", "risk_model_version"
     )
 

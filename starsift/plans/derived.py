@@ -85,8 +85,13 @@ class Derived:
 
     @cached_property
     def features(self) -> DataFrame:
-        base, users = together(self.spark, lambda: materialize(self.keyed), lambda: self.users("member_since"))
-        features = behaviour.review_features(base, users, self.businesses("stars"), self.hot)
+        base, users, businesses = together(
+            self.spark,
+            lambda: materialize(self.keyed),
+            lambda: self.users("member_since"),
+            lambda: self.businesses("stars"),
+        )
+        features = behaviour.review_features(base, users, businesses, self.hot)
         # The hash has done its work, and it is a third of each row.
         features = features.drop("normalized_text_hash")
         return stamped(materialize(features) if self._store_features else features, self.run)
@@ -102,8 +107,7 @@ class Derived:
 
     @cached_property
     def evaluations(self) -> DataFrame:
-        features, rules = self.features_and_rules
-        return evaluate(star.with_review_keys(features), rules, self.run, keep=star.FACT_CONTEXT)
+        return evaluate(*self.features_and_rules, self.run)
 
     @cached_property
     def risk(self) -> DataFrame:

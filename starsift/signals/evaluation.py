@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import BadCatalog, CountMismatch, reconcile
+from starsift.features.behaviour import IDENTITY
 from starsift.functions.hashing import composite_key
 from starsift.functions.numbers import whole_units
 from starsift.functions.text import literal
@@ -16,6 +17,7 @@ from starsift.quality.history import require_open_gate
 from starsift.run import Run
 from starsift.signals.ledger import Ledger
 from starsift.signals.rules import Rule
+from starsift.sources.frames import catalog_rows
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import require_columns
 
@@ -25,7 +27,14 @@ EVALUATION_COLUMNS = {
     "evaluation_result": "string",
     "risk_score": "double",
     "reason": "string",
+}
+# Each stored row also has its time and a few facts of its review, so that the fact table needs no join.
+CONTEXT_COLUMNS = {
     "evaluated_at": "timestamp",
+    "user_id": "string",
+    "business_id": "string",
+    "stars": "double",
+    "review_date": "date",
 }
 
 # Weights are added up as whole numbers with this many decimals, so that their sum is exact.
@@ -43,8 +52,8 @@ def result_of(verdict: str) -> Column:
     return F.expr(f"CASE {verdict} WHEN true THEN 'SIGNAL' WHEN false THEN 'NO_SIGNAL' ELSE 'NOT_EVALUABLE' END")
 
 
-def evaluate(features: DataFrame, rules: Sequence[Rule], run: Run, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per review and rule with the :data:`EVALUATION_COLUMNS`, from one scan and without a shuffle."""
+def evaluate(features: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
+    """One row per review and rule, from one scan and without a shuffle."""
 
     def per_rule(value: Callable[[Rule], object]) -> Column:
         cases = F.when(F.expr("position = 0"), value(rules[0]))
@@ -68,10 +77,16 @@ def evaluate(features: DataFrame, rules: Sequence[Rule], run: Run, keep: Sequenc
                 "evaluated_at": F.lit(run.started_at),
             }
         )
-        .selectExpr(*EVALUATION_COLUMNS, *keep)
+        .selectExpr(*EVALUATION_COLUMNS, *CONTEXT_COLUMNS)
     )
 
 
+def rows_per_version(evaluations: DataFrame) -> dict[RuleVersion, int]:
+    """The rule versions that one run's evaluations name, each with its number of rows."""
+    counted = catalog_rows("rule versions", evaluations.groupBy(*RuleVersion._fields).count())
+    return {RuleVersion(rule_id, version_id): rows for rule_id, version_id, rows in counted}
+
+
 def per_review(evaluations: DataFrame, versions: Sequence[RuleVersion | Rule]) -> DataFrame:
     """One run's evaluations folded into one narrow row per review.
 
@@ -81,7 +96,8 @@ def per_review(evaluations: DataFrame, versions: Sequence[RuleVersion | Rule]) -
     """
     if len(versions) > MAX_RULES_PER_RUN:
         raise BadCatalog(f"a run can have at most {MAX_RULES_PER_RUN} rule versions, not {len(versions)}")
-    bits = ", ".join(f"{literal(version.rule_version_id)}, {1 << index}L" for index, version in enumerate(versions))
+    bit_of = {version.rule_version_id: 1 << index for index, version in enumerate(versions)}
+    bits = ", ".join(f"{literal(version_id)}, {bit}L" for version_id, bit in bit_of.items() if version_id is not None)
     return (
         evaluations.selectExpr("*", f"(map({bits})::map<string, bigint>)[rule_version_id] AS bit")
         .groupBy("review_id")
@@ -110,7 +126,7 @@ def evaluate_run(
     if lake.gov("dq_rules").exists():
         require_open_gate(lake.gov("dq_results").read(), lake.gov("dq_rules").read(), "silver")
     needed = [feature for rule in rules for feature in rule.features]
-    require_columns("features", features, ("review_id", "feature_execution_id", *needed))
+    require_columns("features", features, (*IDENTITY, "review_date", "feature_execution_id", *needed))
     reviews, build = _single_build(features)
 
     with Ledger(lake).recording(run, build):

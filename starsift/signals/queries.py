@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.plans import trial
 from starsift.plans.derived import Derived
 from starsift.signals import catalog, drafts
-from starsift.signals.evaluation import EVALUATION_TABLE
+from starsift.signals.evaluation import EVALUATION_COLUMNS, EVALUATION_TABLE
 from starsift.sources.frames import local_frame, read_tables
 
 
@@ -26,7 +26,7 @@ def signal_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and store an evaluation, and return it: each active rule's result and reason for each valid review."""
-    return trial.evaluated(Derived(spark, data_dir)).silver(EVALUATION_TABLE).read().drop("evaluated_at")
+    return trial.evaluated(Derived(spark, data_dir)).silver(EVALUATION_TABLE).read().selectExpr(*EVALUATION_COLUMNS)
 
 
 def draft_rule_cross_business_text(spark: SparkSession, data_dir: str) -> DataFrame:
