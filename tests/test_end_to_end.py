@@ -15,12 +15,15 @@ from starsift.gold.publish import MANIFEST_TABLE, publish_gold
 from starsift.gold.queries import run_traceability
 from starsift.gold.traceability import check_lineage
 from starsift.governance.comments import temporary_database
-from starsift.plans import operations
+from starsift.operators.combine import stacked
+from starsift.plans import operations, stages
 from starsift.plans.end_to_end import LOG_TABLE, STAGES
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import CURRENT_RUN
+from starsift.signals.catalog import CATALOG_TABLES
 from starsift.signals.evaluation import EVALUATION_TABLE
 from starsift.signals.ledger import Ledger
+from starsift.signals.rules import active_rules
 from starsift.sources.frames import read_table
 from starsift.sources.json_export import JsonExport
 from starsift.sources.lakehouse import Lakehouse
@@ -103,6 +106,22 @@ def test_a_closed_gate_skips_the_rest_and_a_reset_rebuilds_the_same_tables(spark
     assert site.stage_log() == built and values(Ledger(site.lake).runs(), "execution_status") == ["SUCCESS"]
 
 
+def test_a_run_that_failed_after_its_evaluation_continues_without_evaluating_again(site, monkeypatch):
+    def crash(lake, run):
+        raise RuntimeError("crashed")
+
+    monkeypatch.setattr(stages, "bronze", lambda landing, lake, run: 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(stages, "gold", crash)
+        assert site.call("run", "--run-id", "second") == 1
+    assert Ledger(site.lake).latest_successful()[0] == "first"
+
+    evaluations = site.lake.silver(EVALUATION_TABLE).parts()
+    assert site.call("run", "--run-id", "second") == 0
+    assert site.lake.silver(EVALUATION_TABLE).parts() == evaluations
+    assert values(site.lake.gold("kpi_overview").read(), "evaluation_run_id") == ["second"]
+
+
 def test_a_refresh_takes_in_new_reviews_and_keeps_the_earlier_run(spark, site, landing, tmp_path):
     business_id = site.lake.gold("dim_business").read().first().business_id
     new = f'{{"review_id":"new","user_id":"new","business_id":"{business_id}","stars":3,"posted_at":"2020-01-01"}}'
@@ -135,6 +154,28 @@ def test_acceptance_measures_what_is_stored(site):
         acceptance.check_run(site.lake, "first")
 
 
+def test_acceptance_finds_repeated_evaluations_and_unknown_versions(site):
+    table = site.lake.silver(EVALUATION_TABLE)
+    one = table.read().orderBy("evaluation_id").limit(1)
+    strangers = [one.withColumn("rule_version_id", F.lit(name).cast("string")) for name in ("R001-v9", None)]
+    table.append(stacked([table.read(), one, *strangers]), "first")
+    failed = {check.name: check for check in acceptance.check_run(site.lake, "first") if not check.passed}
+    excess = {name: check.actual - check.expected for name, check in failed.items()}
+    assert excess == {"evaluation_rows": 3, "evaluation_grain": -2, "unknown_versions": 2, "fact_rows": -3}
+
+
+def test_a_release_of_versions_alone_leaves_the_rules_as_they_are(site, tmp_path, capsys):
+    version = site.lake.gov("signal_rule_versions").read().where("rule_id = 'R002'")
+    lenient = version.withColumn("parameters_json", F.lit('{"rating_difference": 4}'))
+    lenient.write.parquet(str(tmp_path / "release" / "signal_rule_versions.parquet"))
+    assert site.call("release", "--tables", tmp_path / "nothing") == 1
+    assert site.call("release", "--tables", tmp_path / "release") == 0
+    rules = active_rules(*site.lake.read_all("gov", CATALOG_TABLES).values())
+    assert [rule.main_limit for rule in rules] == [8, 4, 3, 5, 0.8, 3]
+    assert site.call("superseded") == 0
+    assert "signal_rule_versions/rows-" in capsys.readouterr().out
+
+
 def test_a_trial_run_on_odd_rows_is_traceable(spark, handmade_dir):
     reviews = len(sql_records(connect(handmade_dir), Definitions().sql("silver_review")))
     checks = by_key(run_traceability(spark, handmade_dir), "check_name")
