@@ -31,6 +31,8 @@ _TREE = "tree bigint, features array<bigint>, cuts array<float>, lengths array<d
 
 @dataclass(frozen=True)
 class Settings:
+    """The size of the forest, and the percentile of scores above which a review is an anomaly."""
+
     trees: int = 300
     sample_size: int = 256
     depth_limit: int = 8

@@ -30,6 +30,8 @@ _NOT_LETTERS = r"\P{L}+"
 
 
 class Labeller(Protocol):
+    """Anything that can label texts. Its name is stored with the labels."""
+
     name: str
 
     def label(self, reviews: DataFrame) -> DataFrame:

@@ -59,21 +59,25 @@ def sums(names: Sequence[str]) -> list[Column]:
 
 
 def overview(risk: DataFrame, run_id: str) -> DataFrame:
+    """The whole run in one row. Its rates are small, so they get four decimals."""
     measures = (*PRIORITY_COUNTS, "reviews_incomplete_evaluation", MEAN_SCORE, MAX_SCORE)
     return figures(risk, [], measures, rate_digits=4).select(F.lit(run_id).alias("evaluation_run_id"), "*")
 
 
 def by_business(risk: DataFrame, businesses: DataFrame) -> DataFrame:
+    """One row per reviewed business. Businesses that share a name stay apart."""
     measures = (*PRIORITY_COUNTS, MEAN_SCORE, MAX_SCORE)
     named = figures(risk, ["business_id"], measures).join(businesses, "business_id", "left")
     return named.selectExpr("business_id", *BUSINESS_LABELS, *VOLUMES, *measures, *RATES)
 
 
 def by_day(risk: DataFrame) -> DataFrame:
+    """One row per UTC day on which reviews were posted."""
     return figures(risk, ["review_date"], (*PRIORITY_COUNTS, MEAN_SCORE))
 
 
 def by_state(business_figures: DataFrame) -> DataFrame:
+    """The rows of :func:`by_business` rolled up to states. Businesses without a state form one row."""
     return with_rates(business_figures.groupBy("state_code").agg(*sums(VOLUMES)))
 
 

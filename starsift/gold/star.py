@@ -63,6 +63,7 @@ def dim_rule(rules: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def dim_evaluation_run(runs: DataFrame, is_current: Column) -> DataFrame:
+    """Every run of any status, with a flag on the one that gold shows."""
     run_id, *details = CONTROL_TABLES["evaluation_runs"]
     return runs.select(run_id, _key("evaluation_run_sk"), *details, is_current.alias("is_current_gold_run"))
 

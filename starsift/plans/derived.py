@@ -102,6 +102,7 @@ class Derived:
 
     @cached_property
     def features_and_rules(self) -> tuple[DataFrame, list[Rule]]:
+        """Both at once, so that reading the catalog overlaps with screening the reviews."""
         features, rules = together(self.spark, lambda: self.features, lambda: self.rules)
         return features, rules
 

@@ -138,15 +138,34 @@ def rule_record(results: DataFrame) -> DataFrame:
 def certification(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per run, the bronze and silver executions in force at its start, and what they say about its results.
 
-    A run older than all executions of a layer is shown with that layer's last one, but can't be verified.
     The verdicts mean not certified, not verifiable, certified with remarks and certified.
     """
-    summary = "struct(executed_at, execution_id, failures, critical_failures)"
-    events = checkpoint(
-        executions(results).selectExpr(
-            "executed_at AS started_at", *(f"if(layer = '{layer}', {summary}, NULL) AS {layer}" for layer in LAYERS)
-        )
+    counted = _with_executions_in_force(runs, results).selectExpr(
+        "*",
+        "nvl(silver.critical_failures, 0) AS critical_failures",
+        "nvl(bronze.failures, 0) + nvl(silver.failures, 0) AS failures",
     )
+    return counted.selectExpr(
+        "evaluation_run_id",
+        *(f"{layer}.execution_id AS {layer}_execution_id" for layer in LAYERS),
+        "is_linked",
+        "critical_failures",
+        "failures - critical_failures AS other_failures",
+        """CASE WHEN execution_status != 'SUCCESS' OR (is_linked AND critical_failures > 0) THEN 'NO_CERTIFICADA'
+                WHEN NOT is_linked THEN 'NO_VERIFICABLE'
+                WHEN failures > 0 THEN 'CON_OBSERVACIONES'
+                ELSE 'CERTIFICADA' END AS verdict""",
+    )
+
+
+def _with_executions_in_force(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Each run with a struct per layer that sums up the last execution before its start.
+
+    A run older than all executions of a layer gets that layer's last one instead, and ``is_linked`` is false.
+    """
+    summary = "struct(executed_at, execution_id, failures, critical_failures)"
+    per_layer = [f"if(layer = '{layer}', {summary}, NULL) AS {layer}" for layer in LAYERS]
+    events = checkpoint(executions(results).selectExpr("executed_at AS started_at", *per_layer))
     last = events.select(F.struct(*(F.max(layer).alias(layer) for layer in LAYERS))).scalar()
     return (
         runs.join(latest_at(runs, events, "started_at", LAYERS), "started_at")
@@ -155,22 +174,6 @@ def certification(runs: DataFrame, results: DataFrame) -> DataFrame:
             "evaluation_run_id",
             "execution_status",
             "silver IS NOT NULL AND (bronze IS NOT NULL OR last.bronze IS NULL) AS is_linked",
-            *(f"coalesce({layer}, last.{layer}) AS {layer}_used" for layer in LAYERS),
-        )
-        .selectExpr(
-            "*",
-            "nvl(silver_used.critical_failures, 0) AS critical_failures",
-            "nvl(bronze_used.failures, 0) + nvl(silver_used.failures, 0) AS failures",
-        )
-        .selectExpr(
-            "evaluation_run_id",
-            *(f"{layer}_used.execution_id AS {layer}_execution_id" for layer in LAYERS),
-            "is_linked",
-            "critical_failures",
-            "failures - critical_failures AS other_failures",
-            """CASE WHEN execution_status != 'SUCCESS' OR (is_linked AND critical_failures > 0) THEN 'NO_CERTIFICADA'
-                    WHEN NOT is_linked THEN 'NO_VERIFICABLE'
-                    WHEN failures > 0 THEN 'CON_OBSERVACIONES'
-                    ELSE 'CERTIFICADA' END AS verdict""",
+            *(f"coalesce({layer}, last.{layer}) AS {layer}" for layer in LAYERS),
         )
     )

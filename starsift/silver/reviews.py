@@ -69,6 +69,7 @@ def sound(raw: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def of_known_businesses(reviews: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The :func:`sound` reviews whose business was delivered, which are the valid ones."""
     return _with_business_known(reviews, businesses, hot).where("business_known").selectExpr(*reviews.columns)
 
 

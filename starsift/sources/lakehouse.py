@@ -90,6 +90,7 @@ class Table:
         return Draft(self, part, folder, self.spark.read.schema(rows.schema).parquet(self._locate(folder)))
 
     def publish(self, draft: Draft) -> None:
+        """Make a draft the whole table, or put it in as its part, in one step."""
         if draft.part is not None and self.exists():
             state = self._state()
             self._pointer.set(state | {"parts": state["parts"] | {draft.part: draft.folder}})
