@@ -119,6 +119,16 @@ def test_new_fields_widen_the_table_whatever_they_are_called(landing, lake, file
     assert all(path.endswith(".json.gz") for path in values(table.read(), "source_file"))
 
 
+def test_the_lines_of_a_large_file_are_stored_by_several_tasks(landing, lake, monkeypatch):
+    monkeypatch.setattr("starsift.sources.landing.LARGE_FILE_BYTES", 10)
+    for entity in ("review", "tip"):
+        land(landing, entity, 1, *['{"user_id":"u"}'] * 100)
+    drain_reviews(landing, lake.bronze("raw_reviews"), FIRST_RUN)
+    ingest_batch(landing, lake, FIRST_RUN, ["tip"])
+    for stored in lake.read_all("bronze", ["raw_reviews", "raw_tips"]).values():
+        assert values(stored, "user_id", "delivery_no") == [("u", 1)] * 100 and len(stored.inputFiles()) > 1
+
+
 def test_a_stream_that_finds_no_review_fails(landing, lake):
     with pytest.raises(MissingInput):
         drain_reviews(landing, lake.bronze("raw_reviews"), FIRST_RUN)
