@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 import logging
 import os
-import pkgutil
 from argparse import ArgumentParser
 from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
@@ -34,6 +33,19 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 SECRET_VARIABLE = "STARSIFT_ALIAS_SECRET"
 SHOWN_ROWS = 60
+QUERY_PACKAGES = (
+    "bronze",
+    "silver",
+    "features",
+    "quality",
+    "signals",
+    "risk",
+    "gold",
+    "serving",
+    "anomalies",
+    "enrichment",
+    "governance",
+)
 
 # A command has the options that its function has parameters for.
 _OPTIONS = {
@@ -164,11 +176,10 @@ def _listing(lake: Lakehouse, column: str, values: Iterable[str]) -> DataFrame:
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of each package's ``queries`` module."""
+    """The public functions of each review package's ``queries`` module."""
     queries = {}
-    for module in pkgutil.walk_packages(starsift.__path__, "starsift."):
-        if module.name.endswith(".queries"):
-            queries |= public_functions(import_module(module.name))
+    for package in QUERY_PACKAGES:
+        queries |= public_functions(import_module(f"starsift.{package}.queries"))
     return queries
 
 
