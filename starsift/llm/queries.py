@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import packing, pieces, quality_rules
+from starsift.llm import packing, pieces, quality_model, quality_rules, warc
+from starsift.llm.archive import Archive
+from starsift.llm.byte_network import ByteNetwork
 from starsift.llm.columns import bytes_of, text_of
+from starsift.llm.neighbours import NeighbourGraph
+from starsift.llm.repeats import remove_repeats
 from starsift.llm.sharding import shuffle_into_shards
+from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.words import vocabulary_path
+from starsift.llm.workspace import NewFolder, Workspace
 from starsift.sources.frames import read_table
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -17,6 +25,11 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 END_ID = 1
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUALITY_THRESHOLD = 0.7
+# The pages carry no time of capture.
+CAPTURED_AT = datetime(2024, 10, 15, tzinfo=UTC)
 SHARDS = 24
 
 
@@ -38,12 +51,76 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
+    """The pieces of :func:`packed_pieces` for any documents, with their ``ids``."""
     limits = packing.Limits(tokens=CONTEXT_TOKENS, loss_tokens=CONTEXT_TOKENS)
     placed = packing.pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_ID, limits)
     checksum, doc_tokens = F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens")
     return placed.select("doc_id", "start", "length", checksum, doc_tokens, "sequence_id", "offset", "ids")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings found to have the largest inner product with each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return NeighbourGraph.build(embeddings, NEIGHBOURS).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur elsewhere too, and a digest of what remains."""
+    docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", F.length(bytes_of("text")).cast("long"))
+    return remove_repeats(docs, keep=["doc_id", "n_bytes"]).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. The labels of a quarter of the documents are held out."""
+    scored = quality_model.score(read_table(spark, data_dir, "documents"), quality_network(spark, data_dir), keep=["doc_id"])
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The network behind :func:`quality_scores`, fitted on the labels that are not held out."""
+    return quality_model.fit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as read back from WARC files that were restored from a content-addressed archive.
+
+    Of pages with equal payloads, that with the least id is a response, and the others are revisits of it.
+    """
+    store, files = NewFolder(spark, "archive"), NewFolder(spark, "warc")
+    archive = Archive.create(warc.response_records(read_table(spark, data_dir, "pages"), CAPTURED_AT), store.path, "page_id")
+    warc.write_warc(archive.deduplicated_records(), f"{files.path}/crawl")
+    store.remove()
+
+    header = F.col("header")
+    records = Workspace(spark, "records").store(
+        warc.read_warc(spark, f"{files.path}/crawl").select(
+            warc.field(header, warc.PAGE_FIELD).cast("long").alias("page_id"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            warc.sha1_base32(F.col("payload")).alias("payload_digest"),
+            warc.field(header, "WARC-Type").alias("record_type"),
+            F.coalesce(warc.field(header, "WARC-Refers-To"), warc.field(header, "WARC-Record-ID")).alias("response"),
+        )
+    )
+    files.remove()
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "response")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    return responses.unionByName(revisits.join(originals, "response"), allowMissingColumns=True).drop("response")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over 4-word shingles, and the least id that links of at most 4 bits lead to."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to the very text."""
     model = vocabulary_path(PIECE_MODEL)
@@ -69,3 +146,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
