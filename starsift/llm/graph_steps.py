@@ -55,7 +55,7 @@ def merge_proposals(size: int, lists: pa.Table, proposals: pa.Table) -> pa.Table
 
     best = _best(owners, pa.array(others).dictionary_encode().indices.to_numpy(), scores, size, ties=others)
     bounds = np.searchsorted(owners[best], np.arange(len(lists) + 1))
-    merged = {"links": others[best], "scores": scores[best], "fresh": best < len(links)}
+    merged = {"links": others[best], "scores": scores[best], "fresh": best >= len(links)}
     return pa.table({name: as_lists(merged[name], bounds) if name in merged else lists[name] for name in lists.column_names})
 
 
