@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starsift.llm.arrays import as_binary, as_lists, flat_bytes, flat_lists, ranks_within, run_starts
 
@@ -17,10 +18,9 @@ def local_join(quota: int, degree: int, circles: pa.Table, members: pa.Table) ->
 
     Two members that are both old have met before. A circle proposes at most about ``quota`` nodes to a member.
     """
-    members = members.sort_by("node")
     nodes, vectors, floors = members["node"].to_numpy(), _matrix(members["vector"]), members["floor"].to_numpy()
     (listed, offsets), fresh = flat_lists(circles["members"]), flat_lists(circles["fresh"])[0]
-    rows, sizes = np.searchsorted(nodes, listed), np.diff(offsets)
+    rows, sizes = _positions(listed, nodes), np.diff(offsets)
     by_size, found = np.argsort(sizes, kind="stable"), []
     for first in range(0, len(sizes), _CIRCLES_PER_STEP):
         chosen = by_size[first : first + _CIRCLES_PER_STEP]
@@ -46,40 +46,43 @@ def local_join(quota: int, degree: int, circles: pa.Table, members: pa.Table) ->
 
 def merge_proposals(size: int, lists: pa.Table, proposals: pa.Table) -> pa.Table:
     """Keep the ``size`` best of each owner's links and proposals, best first. Those that got in now are ``fresh``."""
-    lists = lists.sort_by("node")
     (links, offsets), (offered, offer_offsets) = flat_lists(lists["links"]), flat_bytes(proposals["links"])
-    receivers = np.searchsorted(lists["node"].to_numpy(), proposals["node"].to_numpy())
+    receivers = _positions(proposals["node"].to_numpy(), lists["node"].to_numpy())
     owners = np.repeat(np.append(np.arange(len(lists)), receivers), np.append(np.diff(offsets), np.diff(offer_offsets) // 8))
     others = np.append(links, offered.view(np.int64))
     scores = np.append(flat_lists(lists["scores"])[0], flat_bytes(proposals["scores"])[0].view(np.float64))
 
-    best = _best(owners, pa.array(others).dictionary_encode().indices.to_numpy(), scores, size, ties=others)
+    best = _best(owners, pa.array(others).dictionary_encode().indices.to_numpy(), scores, size)
     bounds = np.searchsorted(owners[best], np.arange(len(lists) + 1))
     merged = {"links": others[best], "scores": scores[best], "fresh": best >= len(links)}
     return pa.table({name: as_lists(merged[name], bounds) if name in merged else lists[name] for name in lists.column_names})
 
 
-def address_requests(blocks: int, reached: pa.RecordBatch) -> pa.RecordBatch:
-    """Turn the nodes that each query has ``reached`` into one request per block, less those it holds already."""
-    (nodes, node_offsets), (held, held_offsets) = flat_lists(reached["reached"]), flat_lists(reached["links"])
+def address_requests(blocks: int, beams: pa.Table, reached: pa.Table) -> pa.Table:
+    """Turn the links that each query has reached into one request per block, less those that it holds already."""
+    reached = reached.sort_by("node")
+    firsts = run_starts(reached["node"].to_numpy())
+    beams = beams.take(_positions(reached["node"].to_numpy()[firsts], beams["node"].to_numpy()))
+    (nodes, node_offsets), (held, held_offsets) = flat_lists(reached["links"]), flat_lists(beams["links"])
     wanted = []
-    for (first, last), (first_held, last_held) in zip(pairwise(node_offsets), pairwise(held_offsets)):
-        ordered = np.sort(nodes[first:last])
-        new = np.setdiff1d(ordered[run_starts(ordered)], held[first_held:last_held], assume_unique=True)
+    for own, own_held in zip(pairwise(node_offsets[[*firsts, -1]]), pairwise(held_offsets)):
+        ordered = np.sort(nodes[slice(*own)])
+        new = np.setdiff1d(ordered[run_starts(ordered)], held[slice(*own_held)], assume_unique=True)
         wanted.append(new[np.argsort(new % blocks)])
-    askers, nodes = np.repeat(np.arange(len(wanted)), list(map(len, wanted))), np.concatenate(wanted)
+    askers = np.repeat(np.arange(len(wanted)), np.fromiter(map(len, wanted), int))
+    nodes = np.concatenate([nodes[:0], *wanted])
     starts = run_starts(askers, nodes % blocks)
-    requests = reached.select(["node", "vector", "floor"]).take(askers[starts])
-    return requests.append_column("target", pa.array(nodes[starts])).append_column("wanted", as_binary(nodes, np.append(starts, len(nodes))))
+    requests = beams.select(["node", "vector", "floor"]).take(askers[starts]).append_column("target", [nodes[starts]])
+    return requests.append_column("wanted", as_binary(nodes, np.append(starts, len(nodes))))
 
 
 def answer_requests(size: int, requests: pa.Table, members: pa.Table) -> pa.Table:
     """Score the wanted nodes of a block, and propose to each query up to ``size`` that beat its floor."""
-    members = members.sort_by("node")
     nodes, vectors = members["node"].to_numpy(), _matrix(members["vector"])
     wanted, offsets = flat_bytes(requests["wanted"])
     wanted, offsets = wanted.view(np.int64), offsets // 8
-    rows, scores, floors = np.searchsorted(nodes, wanted), np.empty(len(wanted)), requests["floor"].to_numpy().copy()
+    rows, scores = _positions(wanted, nodes), np.empty(len(wanted))
+    floors = np.nextafter(requests["floor"].to_numpy(), np.inf)
     for index, (query, (first, last)) in enumerate(zip(_matrix(requests["vector"]), pairwise(offsets))):
         scores[first:last] = vectors.take(rows[first:last], axis=0) @ query
         if last - first > size:
@@ -89,18 +92,23 @@ def answer_requests(size: int, requests: pa.Table, members: pa.Table) -> pa.Tabl
     return _proposals(askers, wanted[good], scores[good])
 
 
+def _positions(wanted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return pc.index_in(wanted, pa.array(nodes)).to_numpy()
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     values = flat_lists(vectors)[0].astype(np.float64)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def _best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, size: int, ties: np.ndarray | None = None) -> np.ndarray:
+def _best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     """The positions of each owner's best distinct others, by owner and falling score. Both are small numbers."""
-    distinct = np.unique(owners.astype(np.int64) << 32 | others, return_index=True)[1]
-    if ties is not None:
-        distinct = distinct[np.argsort(ties[distinct])]
-    order = distinct[np.lexsort((-scores[distinct], owners[distinct]))]
-    return order[ranks_within(np.bincount(owners[order])) < size]
+    pairs = owners.astype(np.int64) << 32 | others
+    by_pair = np.argsort(pairs)
+    distinct = np.minimum.reduceat(by_pair, run_starts(pairs[by_pair]))
+    by_score = distinct[np.argsort(-scores[distinct])]
+    by_owner = np.sort(owners[by_score].astype(np.int64) << 32 | np.arange(len(by_score)))
+    return by_score[by_owner[ranks_within(np.bincount(by_owner >> 32)) < size] & 0xFFFFFFFF]
 
 
 def _proposals(owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:

@@ -21,17 +21,17 @@ from pyspark.sql.types import StructType
 
 from starsift.llm import graph_steps
 from starsift.llm.columns import named
-from starsift.llm.tasks import map_batches, prepare_workers
+from starsift.llm.tasks import prepare_workers
 from starsift.llm.workspace import Workspace
 
 DEGREE = 32
 MAX_ROUNDS = 12
 # Building stops once a round replaces less than this share of the links.
-SETTLED_SHARE = 0.1
-BEAM = 96
+SETTLED_SHARE = 0.25
+BEAM = 256
 
 _BLOCK_NODES = 8192
-_BLOCK_QUERIES = 512
+_BLOCK_QUERIES = 128
 _BLOCK_COMPONENTS = 1 << 19
 _FAR_LINKS = 2
 _PROPOSALS = "node bigint, links binary, scores binary"
@@ -80,17 +80,17 @@ class NeighbourGraph:
         asking = space.store(_points(_usable(queries, key, vector), self.dimension))
         count = asking.count()
         query_blocks = _blocks(asking, count, _BLOCK_QUERIES)
-        node_blocks = max(_node_blocks(self.nodes, self.size, self.dimension), query_blocks)
+        node_blocks = _node_blocks(self.nodes, self.size, self.dimension)
         vectors = self.nodes.select("node", "vector")
 
         beams, frontier = space.store(_without_links(asking)), self._entry_points(asking)
         while count and self.size:
-            linked = frontier.join(self.links.withColumnRenamed("node", "via"), "via")
-            reached = linked.groupBy("node").agg(F.flatten(F.collect_list("links")).alias("reached"))
-            reached = beams.select("node", "vector", _floor(beam), "links").join(reached, "node")
-            schema = StructType([*reached.schema[:3], *StructType.fromDDL("target bigint, wanted binary")])
-            address = partial(map, partial(graph_steps.address_requests, node_blocks))
-            requests = map_batches(_dealt(reached, "node", query_blocks), address, schema)
+            reached = frontier.join(self.links.withColumnRenamed("node", "via"), "via").select("node", "links")
+            held = beams.where(F.array_contains("fresh", True) | (F.size("links") == 0))
+            held = held.select("node", "vector", _floor(beam), "links")
+            schema = StructType([*held.schema[:3], *StructType.fromDDL("target bigint, wanted binary")])
+            address = partial(graph_steps.address_requests, node_blocks)
+            requests = _meet(_dealt(held, "node", query_blocks), _dealt(reached, "node", query_blocks), address, schema)
             answer = partial(graph_steps.answer_requests, beam)
             proposals = _meet(_dealt(requests, "target", node_blocks), _dealt(vectors, "node", node_blocks), answer, _PROPOSALS)
             earlier, beams = beams, space.store(_merged(beams, proposals, query_blocks, beam))
@@ -181,7 +181,7 @@ def _without_links(rows: DataFrame) -> DataFrame:
 
 
 def _floor(size: int) -> Column:
-    """The score that a newcomer must reach to get into a list of this size."""
+    """The score that a newcomer must beat to get into a list of this size."""
     return F.coalesce(F.get("scores", size - 1), F.lit(float("-inf"))).alias("floor")
 
 
