@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.errors import GateClosed
 from starsift.functions.json_text import json_fields
 from starsift.functions.text import has_content
-from starsift.operators.combine import labelled
+from starsift.operators.combine import labelled, stacked
 from starsift.operators.duplicates import distinct_rows
 from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Lakehouse
@@ -32,7 +32,7 @@ def landing_report(landing: Landing) -> DataFrame:
     """
     _log_files(landing)
     shapes = (
-        landing.lines(ENTITIES)
+        stacked(landing.spread(name, landing.lines([name])) for name in ENTITIES)
         .groupBy("entity", "delivery_no", F.map_keys(json_fields("line")).alias("keys"))
         .agg(F.count_if(has_content("line")).alias("lines"))
         .selectExpr("entity", "delivery_no", "lines", "posexplode_outer(keys) AS (position, key)")

@@ -1,5 +1,6 @@
 """Batch and stream ingestion. The landed lines, broken ones included, are made up for the tests."""
 
+import json
 import os
 from pathlib import Path
 
@@ -119,6 +120,33 @@ def test_new_fields_widen_the_table_whatever_they_are_called(landing, lake, file
     assert all(path.endswith(".json.gz") for path in values(table.read(), "source_file"))
 
 
+def test_a_line_with_thousands_of_keys_blocks_nothing_and_loses_nothing(landing, lake):
+    table, surplus = lake.bronze("raw_reviews"), {f"k{number}": str(number) for number in range(10_001)}
+    wide = json.dumps({"review_id": "wide"} | surplus)[:-1] + ',"k0":"again"}'
+    land(landing, "review", 1, '{"review_id":"before"}', wide, '{"review_id":"after","app":"ios"}')
+    drain_reviews(landing, table, FIRST_RUN)
+    land(landing, "review", 2, '{"review_id":"later","k7":"x"}')
+    drain_reviews(landing, table, SECOND_RUN)
+
+    stored = by_key(table.read(), "review_id")
+    assert stored.keys() == {"before", "wide", "after", "later"} and len(table.columns()) < 30
+    assert dict(stored["wide"]["surplus_fields"]) == surplus and stored["after"]["surplus_fields"] is None
+    assert (stored["after"]["app"], stored["later"]["k7"]) == ("ios", "x")
+    history = field_history(table).where("field_name IN ('k7', 'k8')")
+    assert values(history, *history.columns) == [("k7", 1, 2, 4), ("k8", 1, 1, 4)]
+
+
+def test_once_the_table_is_full_new_keys_are_kept_as_surplus(landing, lake, monkeypatch):
+    monkeypatch.setattr("starsift.streaming.reviews.MAX_FIELD_COLUMNS", 2)
+    table = lake.bronze("raw_reviews")
+    for number, lines in enumerate([['{"a":1}'], ['{"b":2,"c":3}', '{"c":4}']], 1):
+        land(landing, "review", number, *lines)
+        drain_reviews(landing, table, FIRST_RUN, known_fields=())
+    rows = table.read().selectExpr("a", "c", "surplus_fields['b'] AS b")
+    assert "b" not in table.columns()
+    assert values(rows, "a", "b", "c") == [(None, None, "4"), (None, "2", "3"), ("1", None, None)]
+
+
 def test_the_lines_of_a_large_file_are_stored_by_several_tasks(landing, lake, monkeypatch):
     monkeypatch.setattr("starsift.sources.landing.LARGE_FILE_BYTES", 10)
     for entity in ("review", "tip"):
