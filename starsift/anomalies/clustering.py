@@ -30,8 +30,6 @@ REGISTRY_TABLE = "model_runs"
 CLUSTERS = 8
 MAX_ITERATIONS = 30
 SEED = 42
-# Fitting ends early once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
 
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
@@ -86,7 +84,7 @@ def fit_centres(training: DataFrame) -> tuple[list[list[float]], int]:
     points = _vectors(training.repartition(partitions, "review_id").sortWithinPartitions("review_id"))
     # A few far outliers can use up the draws of a short initialisation, and a longer one then finds the rest.
     for steps in (3, 3 * CLUSTERS):
-        model = KMeans(k=CLUSTERS, maxIter=MAX_ITERATIONS, seed=SEED, tol=TOLERANCE, initSteps=steps).fit(points)
+        model = KMeans(k=CLUSTERS, maxIter=MAX_ITERATIONS, seed=SEED, initSteps=steps).fit(points)
         if len(centres := model.clusterCenters()) == CLUSTERS:
             break
     return [centre.tolist() for centre in centres], rows

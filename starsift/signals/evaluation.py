@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import BadCatalog, CountMismatch, reconcile
+from starsift.errors import CountMismatch, reconcile
 from starsift.features.behaviour import IDENTITY
 from starsift.functions.hashing import composite_key
 from starsift.functions.numbers import whole_units
@@ -16,7 +16,7 @@ from starsift.functions.text import literal
 from starsift.quality.history import require_open_gate
 from starsift.run import Run
 from starsift.signals.ledger import Ledger
-from starsift.signals.rules import Rule
+from starsift.signals.rules import Rule, require_few_enough
 from starsift.sources.frames import catalog_rows
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import require_columns
@@ -39,7 +39,6 @@ CONTEXT_COLUMNS = {
 
 # Weights are added up as whole numbers with this many decimals, so that their sum is exact.
 WEIGHT_DIGITS = 12
-MAX_RULES_PER_RUN = 63
 
 
 class RuleVersion(NamedTuple):
@@ -94,8 +93,7 @@ def per_review(evaluations: DataFrame, versions: Sequence[RuleVersion | Rule]) -
     are merged before the shuffle at no cost, and a review's rows lie next to each other in the files.
     ``distinct_rules`` counts the different listed versions among the review's ``rule_count`` rows.
     """
-    if len(versions) > MAX_RULES_PER_RUN:
-        raise BadCatalog(f"a run can have at most {MAX_RULES_PER_RUN} rule versions, not {len(versions)}")
+    require_few_enough(len(versions))
     bit_of = {version.rule_version_id: 1 << index for index, version in enumerate(versions)}
     bits = ", ".join(f"{literal(version_id)}, {bit}L" for version_id, bit in bit_of.items() if version_id is not None)
     return (

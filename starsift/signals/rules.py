@@ -20,6 +20,8 @@ from starsift.sources.frames import catalog_rows
 
 IS_ACTIVE_VERSION = "upper(version_status) = 'ACTIVE'"
 WEIGHT_TOLERANCE = Decimal("0.0001")
+# A review's verdicts are the bits of one signed 64-bit number.
+MAX_RULES_PER_RUN = 63
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,7 @@ def active_rules(rules: DataFrame, versions: DataFrame) -> list[Rule]:
     candidates = defaultdict(list)
     for version in catalog_rows("active rule versions", in_force.select(*columns)):
         candidates[version.rule_id].append(version)
+    require_few_enough(len(candidates))
     resolved = [_resolve(rule_id, found) for rule_id, found in sorted(candidates.items())]
     total = sum(Decimal(repr(rule.weight)) for rule in resolved)
     if not math.isfinite(total) or abs(total - 1) > WEIGHT_TOLERANCE:
@@ -100,6 +103,12 @@ def active_rules(rules: DataFrame, versions: DataFrame) -> list[Rule]:
     return resolved
 
 
+def require_few_enough(versions: int) -> None:
+    """Stop if a run would have more rule versions than its verdicts have bits."""
+    if versions > MAX_RULES_PER_RUN:
+        raise BadCatalog(f"a run can have at most {MAX_RULES_PER_RUN} rule versions, not {versions}")
+
+
 def _resolve(rule_id: str, versions: list[Row]) -> Rule:
     if rule_id not in LIMITS:
         raise BadCatalog(f"{rule_id} is active, but there is no logic for it")
