@@ -12,7 +12,8 @@ from starsift.sources.lakehouse import Lakehouse
 
 def review_text_labels(spark: SparkSession, data_dir: str, word_lists: WordLists = WordLists()) -> DataFrame:
     """Every valid review's sentiment and topic by word lists, and whether its rating contradicts its text."""
-    labels = with_labels(Derived(spark, data_dir).reviews, word_lists)
+    data = Derived(spark, data_dir)
+    labels = with_labels(data.reviews.join(data.texts, "review_id"), word_lists)
     return labels.select("review_id", "stars", *LABELS)
 
 

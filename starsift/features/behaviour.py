@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import normalized
@@ -35,14 +35,15 @@ SPIKES = (
 COLUMNS = (*IDENTITY, *BASICS, *VELOCITY_SPANS, *CONCENTRATION, *WORDING, *SPIKES)
 
 
+def wording() -> tuple[Column, Column]:
+    """All that the features need of ``review_text``. The hash stands in for the text in every shuffle."""
+    text = normalized("review_text")
+    return F.sha2(F.nullif(text, F.lit("")), 256).alias("normalized_text_hash"), F.length(text).alias("text_length")
+
+
 def keyed(reviews: DataFrame) -> DataFrame:
-    """Valid reviews reduced to what the features group by. A hash stands in for the text in all shuffles."""
-    return reviews.withColumn("wording", normalized("review_text")).select(
-        *IDENTITY,
-        utc_date("review_ts").alias("review_date"),
-        F.expr("CASE WHEN wording != '' THEN sha2(wording, 256) END AS normalized_text_hash"),
-        F.expr("length(wording) AS text_length"),
-    )
+    """Valid reviews that have their :func:`wording`, reduced to what the features group by."""
+    return reviews.select(*IDENTITY, utc_date("review_ts").alias("review_date"), "normalized_text_hash", "text_length")
 
 
 def review_features(base: DataFrame, users: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:

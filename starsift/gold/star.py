@@ -26,6 +26,7 @@ REVIEW_RISK_COLUMNS = (
     "weighted_risk_score", "signal_level", "requires_investigation", "investigation_priority",
     "risk_classification", "has_incomplete_evaluation",
 )
+BUILD_COLUMNS = ("risk_model_version", "feature_execution_id", "risk_consolidation_id")
 
 _NATURAL_KEYS = {
     "user_sk": "user_id",
@@ -107,10 +108,11 @@ def review_risk(risk: DataFrame, reviews: DataFrame, businesses: DataFrame, hot:
     The text is joined last, so it crosses one shuffle only. Probe ``hot`` for the business.
     """
     placed = lookup(risk, businesses.select("business_id", *BUSINESS_LABELS), BY_BUSINESS, hot)
-    described = placed.join(reviews.select("review_id", "review_text").hint("merge"), "review_id", "left")
+    described = placed.join(reviews.select("review_id", "review_text"), "review_id", "left")
     lists = [F.expr(f"array_join({name}, ', ') AS {name}_csv") for name in ("signal_rules", "not_evaluable_rules")]
+    builds = [name for name in BUILD_COLUMNS if name in risk.columns]
     return described.select("*", _key("user_sk"), _key("business_sk"), *lists).selectExpr(
-        *REVIEW_RISK_COLUMNS, "signal_rules", *QUEUE_EVIDENCE, "feature_execution_id", "risk_model_version"
+        *REVIEW_RISK_COLUMNS, "signal_rules", *QUEUE_EVIDENCE, *builds
     )
 
 

@@ -27,13 +27,11 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
 def mark_first(rows: DataFrame, key: Key, order: Column, name: str, hot: HotKeys) -> DataFrame:
     """Keep all rows and add a flag that is true for exactly one per key: the lowest by ``order``.
 
-    ``order`` must differ between rows that differ. It may be costly, so it is worked out for repeated keys only.
+    ``order`` must differ between rows that differ.
     """
 
     def in_a_window(part: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*key)
-        ordered = part.withColumn("_order", F.when(F.count("*").over(group) > 1, order))
-        return ordered.withColumn(name, F.row_number().over(group.orderBy("_order")) == 1).drop("_order")
+        return part.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(order)) == 1)
 
     def by_aggregation(part: DataFrame) -> DataFrame:
         """Identical copies are merged before the shuffle, and only each task's lowest order meets the others."""

@@ -17,7 +17,7 @@ from starsift.session import together
 from starsift.signals.evaluation import evaluate
 from starsift.signals.rules import Rule, active_rules
 from starsift.silver import entities
-from starsift.silver.reviews import SCREENING_KEYS, of_known_businesses, parsed, sound, typed
+from starsift.silver.reviews import SCREENING_KEYS, copies_of, parsed, texts, valid
 from starsift.sources.frames import read_table
 from starsift.sources.scratch import materialize
 
@@ -60,23 +60,28 @@ class Derived:
     @cached_property
     def hot(self) -> HotKeys:
         """The hot values of all keys on the way to the features, from one probe of the delivered reviews."""
-        raw, keys = self.table("raw_reviews"), (*SCREENING_KEYS, *behaviour.FEATURE_KEYS)
-        return HotKeys.find(raw, keys, "review_id", lambda probed: behaviour.keyed(typed(parsed(probed))))
+
+        def derive(probed: DataFrame) -> DataFrame:
+            return behaviour.keyed(parsed(probed).select("*", *behaviour.wording()))
+
+        return HotKeys.find(self.table("raw_reviews"), (*SCREENING_KEYS, *behaviour.FEATURE_KEYS), "review_id", derive)
 
     @cached_property
     def texts(self) -> DataFrame:
-        """Where to look up a valid review's text: all sound reviews, still partitioned by their id."""
-        return sound(self.table("raw_reviews"), self.hot)
+        """Where to look up the texts of all valid reviews. They are never worth broadcasting."""
+        return texts(self.table("raw_reviews")).hint("merge")
 
     @cached_property
     def reviews(self) -> DataFrame:
-        """The valid reviews, without the warnings that only the silver table itself carries."""
-        return of_known_businesses(self.texts, self.table("raw_businesses"), self.hot)
+        """Who rated which business how and when, for each valid review."""
+        raw = self.table("raw_reviews")
+        return valid(raw, self.table("raw_businesses"), HotKeys.find(raw, SCREENING_KEYS, "review_id"))
 
     @cached_property
     def keyed(self) -> DataFrame:
         """The valid reviews, reduced to what the features group by."""
-        return of_known_businesses(behaviour.keyed(self.texts), self.table("raw_businesses"), self.hot)
+        raw, businesses = self.table("raw_reviews"), self.table("raw_businesses")
+        return behaviour.keyed(valid(raw, businesses, self.hot, *behaviour.wording()))
 
     def per_key(self, columns: Sequence[str], key: Key, step: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
         """One family of features on its own. Hot keys take several passes, for which the input is stored."""
@@ -120,7 +125,10 @@ class Derived:
 
     @cached_property
     def queue(self) -> DataFrame:
-        return star.investigation_queue(self.review_risk)
+        """The queue is a small part of all reviews, so only its own texts are ranked and joined."""
+        due = materialize(self.risk.where("requires_investigation"))
+        own_texts, businesses = texts(copies_of(self.table("raw_reviews"), due)), self.businesses(*star.BUSINESS_LABELS)
+        return star.investigation_queue(star.review_risk(due, own_texts, businesses, self.hot))
 
     @cached_property
     def daily_figures(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -77,12 +78,16 @@ def _review_tables(raw: Mapping[str, DataFrame], names: Collection[str]) -> dict
     """The named ones of the two review tables. For both, the reviews are screened once and kept."""
     if not names:
         return {}
-    hot = reviews.find_hot_keys(raw["raw_reviews"])
-    screened = reviews.screen(raw["raw_reviews"], raw["raw_businesses"], hot)
+    delivered, businesses = raw["raw_reviews"], raw["raw_businesses"]
+    hot = reviews.find_hot_keys(delivered)
+    screened = reviews.screen_for_silver(delivered, businesses, hot)
     if len(names) > 1:
         screened = materialize(screened)
-    tables = (reviews.conformed(screened, raw["raw_users"], hot), reviews.quarantined(screened))
-    return {name: rows for name, rows in zip(REVIEW_TABLES, tables) if name in names}
+    recipes = (
+        partial(reviews.conformed, delivered, screened, raw["raw_users"], hot),
+        partial(reviews.quarantined, delivered, screened, businesses, hot),
+    )
+    return {name: recipe() for name, recipe in zip(REVIEW_TABLES, recipes) if name in names}
 
 
 def _require_inputs(raw: Mapping[str, DataFrame], names: Collection[str]) -> None:

@@ -43,17 +43,18 @@ def silver_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid reviews, typed, with warnings about unknown authors and likely duplicates."""
     raw, businesses, users = read_tables(spark, data_dir, ["raw_reviews", "raw_businesses", "raw_users"]).values()
     hot = reviews.find_hot_keys(raw)
-    return reviews.conformed(reviews.screen(raw, businesses, hot), users, hot)
+    return reviews.conformed(raw, reviews.screen_for_silver(raw, businesses, hot), users, hot)
 
 
 def silver_review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable and re-sent reviews as delivered, each with the first reason that applies."""
-    return reviews.quarantined(_screened(spark, data_dir))
+    raw, businesses, hot = _screening_inputs(spark, data_dir)
+    return reviews.quarantined(raw, reviews.screen(raw, businesses, hot), businesses, hot)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered reviews were set aside for each reason."""
-    return reports.reasons(_screened(spark, data_dir))
+    return reports.reasons(reviews.screen(*_screening_inputs(spark, data_dir)))
 
 
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,6 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, built.values(), columns)
 
 
-def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screening_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, HotKeys]:
     raw, businesses = read_tables(spark, data_dir, ["raw_reviews", "raw_businesses"]).values()
-    return reviews.screen(raw, businesses, HotKeys.find(raw, reviews.SCREENING_KEYS, "review_id"))
+    return raw, businesses, HotKeys.find(raw, reviews.SCREENING_KEYS, "review_id")

@@ -1,4 +1,8 @@
-"""Screening delivered reviews: every row ends up either valid or in quarantine, with a reason."""
+"""Screening delivered reviews: every row ends up either valid or in quarantine, with a reason.
+
+Texts are most of the bytes, and no decision needs more of them than a hash. So rows are reduced at the scan, all
+ranking and counting is done on these narrow rows, and a result that shows texts fetches them once at the end.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,9 @@ from starsift.functions.numbers import parse_number, parse_whole_number
 from starsift.functions.text import folded
 from starsift.functions.times import parse_time
 from starsift.operators.duplicates import mark_first
-from starsift.operators.skew import HotKeys, lookup, with_group_size
+from starsift.operators.skew import HotKeys, join_null_safe, lookup, with_group_size
 from starsift.sources.schemas import REVIEW
+from starsift.sources.scratch import materialize
 
 BY_REVIEW = ("review_id",)
 BY_BUSINESS = ("business_id",)
@@ -22,6 +27,8 @@ BY_CONTENT = ("logical_review_hash",)
 
 SCREENING_KEYS = (BY_REVIEW, BY_BUSINESS)
 
+_VOTES = ("useful", "funny", "cool")
+
 # The reasons for quarantine in their order of precedence.
 _FAULTS = {
     "REVIEW_ID_NULL": "review_id IS NULL",
@@ -36,7 +43,8 @@ _FAULTS = {
 
 def find_hot_keys(raw: DataFrame) -> HotKeys:
     """Probe delivered reviews for all keys on which screening and conforming shuffle."""
-    return HotKeys.find(raw, [*SCREENING_KEYS, BY_USER, BY_CONTENT], "review_id", _with_content_hash)
+    keys = [*SCREENING_KEYS, BY_USER, BY_CONTENT]
+    return HotKeys.find(raw, keys, "review_id", lambda probed: probed.select("*", _content_hash()))
 
 
 def checksum() -> Column:
@@ -51,62 +59,80 @@ def parsed(raw: DataFrame) -> DataFrame:
     return raw.select("*", F.inline(F.array(values)))
 
 
-def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
-    """All delivered reviews, :func:`parsed`, with a ``quarantine_reason`` that is null for the valid ones."""
-    matched = _with_business_known(_ranked(raw, hot), businesses, hot.for_copies())
-    reason = f"{_first_fault(_FAULTS)} AS quarantine_reason"
-    return parsed(matched).selectExpr("* EXCEPT (is_first_copy, business_known)", reason)
+def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys, *carry: Column | str) -> DataFrame:
+    """A narrow row for each delivered review, with a ``quarantine_reason`` that is null for the valid ones.
 
+    It has the three ids, ``rating``, ``review_ts``, ``source_file`` and whatever ``carry`` takes from the raw row.
+    """
+    matched = _with_business_known(_ranked(raw, hot, *carry), businesses, hot.for_copies())
+    return matched.selectExpr("* EXCEPT (is_first_copy, business_known)", f"{_first_fault(_FAULTS)} AS quarantine_reason")
 
-def sound(raw: DataFrame, hot: HotKeys) -> DataFrame:
-    """The reviews that are valid if their business is known, :func:`typed`. Their review ids are unique.
 
-    This and :func:`of_known_businesses` are screening in two halves, for callers that don't need the
-    rejected rows. Between the halves they can shed the text, which then stays out of the second shuffle.
-    """
+def screen_for_silver(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The result of :func:`screen` with all that :func:`conformed` needs."""
+    return screen(raw, businesses, hot, _content_hash(), *(parse_whole_number(vote).alias(vote) for vote in _VOTES))
+
+
+def valid(raw: DataFrame, businesses: DataFrame, hot: HotKeys, *carry: Column | str) -> DataFrame:
+    """The rows to which :func:`screen` gives no reason, with their rating as ``stars``. Their ids are unique."""
     own_faults = [reason for reason in _FAULTS if reason != "BUSINESS_NOT_FOUND"]
-    return typed(parsed(_ranked(raw, hot)).where(f"{_first_fault(own_faults)} IS NULL"))
+    sound = _ranked(raw, hot, *carry).where(f"{_first_fault(own_faults)} IS NULL").drop("is_first_copy", "source_file")
+    known = _with_business_known(sound, businesses, hot).where("business_known")
+    return known.select(sound.columns).withColumnRenamed("rating", "stars")
 
 
-def of_known_businesses(reviews: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
-    """The :func:`sound` reviews whose business was delivered, which are the valid ones."""
-    return _with_business_known(reviews, businesses, hot).where("business_known").selectExpr(*reviews.columns)
+def texts(raw: DataFrame) -> DataFrame:
+    """Each review id with the trimmed text of its first copy. Copies are merged before the one shuffle."""
+    first = F.min(F.struct(_rank(), F.trim("review_text").alias("review_text")))
+    return raw.groupBy("review_id").agg(first["review_text"].alias("review_text"))
 
 
-def quarantined(screened: DataFrame) -> DataFrame:
-    """The rejected rows with their values as delivered and the first reason that applies."""
-    return screened.where("quarantine_reason IS NOT NULL").select(
-        "review_id", "user_id", "business_id", "stars", "review_text", "posted_at", "source_file", "quarantine_reason"
-    )
+def copies_of(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The delivered rows with the review ids, null included, of some ``wanted`` rows.
+
+    The ids are stored first. So Spark knows their size, and if they are few it filters at the scan.
+    """
+    return join_null_safe(raw, materialize(wanted.select("review_id").distinct()), BY_REVIEW, "left_semi")
 
 
-def typed(reviews: DataFrame, *more: Column | str) -> DataFrame:
-    """Who said what about which business and when, from :func:`parsed` rows."""
-    stars, text = F.col("rating").alias("stars"), F.trim("review_text").alias("review_text")
-    return reviews.select("review_id", "user_id", "business_id", stars, text, "review_ts", *more)
+def quarantined(raw: DataFrame, screened: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rejected rows with their values as delivered and the first reason that applies.
+
+    Only the reviews of which some copy was rejected are screened again, this time with their texts.
+    """
+    is_rejected = "quarantine_reason IS NOT NULL"
+    suspects = screen(copies_of(raw, screened.where(is_rejected)), businesses, hot, "stars", "review_text", "posted_at")
+    return suspects.where(is_rejected).select(
+        "review_id", "user_id", "business_id", "stars", "review_text", "posted_at", "source_file", "quarantine_reason"
+    )
 
 
-def conformed(screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
+def conformed(raw: DataFrame, screened: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     """The valid reviews with their votes and two warnings that drop nothing.
 
     ``user_in_sample`` is false for authors without a profile. ``possible_logical_duplicate`` is true if
     the author sent this business the same text more than once; quarantined rows count for that too.
     """
-    counted = with_group_size(_with_content_hash(screened), BY_CONTENT, "logical_duplicate_count", hot.for_copies())
-    votes = [parse_whole_number(vote).alias(vote) for vote in ("useful", "funny", "cool")]
+    counted = with_group_size(screened, BY_CONTENT, "logical_duplicate_count", hot.for_copies())
+    flagged = lookup(counted.where("quarantine_reason IS NULL"), _known_ids(users, "user_id", "user_known"), BY_USER, hot)
     content = ("logical_review_hash", "logical_duplicate_count")
-    reviews = typed(counted.where("quarantine_reason IS NULL"), *votes, *content, "source_file")
-    return lookup(reviews, _known_ids(users, "user_id", "user_known"), BY_USER, hot).selectExpr(
-        "review_id", "user_id", "business_id", "stars", "review_text", "review_ts", "useful", "funny", "cool",
+    return flagged.join(texts(raw).hint("merge"), "review_id").selectExpr(
+        "review_id", "user_id", "business_id", "rating AS stars", "review_text", "review_ts", *_VOTES,
         "user_known IS NOT NULL AS user_in_sample",
         *content, "logical_duplicate_count > 1 AS possible_logical_duplicate", "source_file",
     )
 
 
-def _ranked(raw: DataFrame, hot: HotKeys) -> DataFrame:
+def _ranked(raw: DataFrame, hot: HotKeys, *carry: Column | str) -> DataFrame:
+    ids = ("review_id", "user_id", "business_id")
+    delivered = parsed(raw.select(*REVIEW.columns, "source_file"))
+    narrow = delivered.select(*ids, "rating", "review_ts", "source_file", _rank(), *carry)
+    return mark_first(narrow, BY_REVIEW, F.struct("rank", "source_file"), "is_first_copy", hot).drop("rank")
+
+
+def _rank() -> Column:
     """Copies of an id are ranked by content, not by arrival, so the same one wins however they were loaded."""
-    delivered = raw.selectExpr(*REVIEW.columns, "source_file")
-    return mark_first(delivered, BY_REVIEW, F.struct(checksum(), "source_file"), "is_first_copy", hot)
+    return F.unhex(checksum()).alias("rank")
 
 
 def _first_fault(reasons: Iterable[str]) -> str:
@@ -118,8 +144,8 @@ def _with_business_known(reviews: DataFrame, businesses: DataFrame, hot: HotKeys
     return lookup(reviews, _known_ids(businesses, "business_id", "business_known"), BY_BUSINESS, hot)
 
 
-def _with_content_hash(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("logical_review_hash", composite_key("user_id", "business_id", folded("review_text")))
+def _content_hash() -> Column:
+    return composite_key("user_id", "business_id", folded("review_text")).alias("logical_review_hash")
 
 
 def _known_ids(table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -5,7 +5,7 @@ from starsift.features.build import FEATURE_TABLE, build_features
 from starsift.silver import entities
 from starsift.silver.build import REVIEW_TABLES, build_silver
 from starsift.silver.constraints import BUSINESS_COLUMNS, BUSINESS_CONSTRAINTS, write_if_allowed
-from starsift.silver.reviews import parsed, typed
+from starsift.silver.reviews import parsed
 from starsift.sources.schemas import BUSINESS, REVIEW, USER
 from tests.compare import records
 from tests.rows import FIRST_RUN, SECOND_RUN, raw, values
@@ -54,7 +54,7 @@ def test_a_refused_write_leaves_the_stored_table_unchanged(lake, bronze):
 
 @pytest.mark.parametrize(("review_ids", "error"), [([], MissingInput), (["r", "r"], CountMismatch)])
 def test_features_need_reviews_with_unique_ids(spark, lake, bronze, review_ids, error):
-    reviews = typed(parsed(raw(spark, REVIEW, [REVIEW_ROW | {"review_id": name} for name in review_ids])))
+    reviews = parsed(raw(spark, REVIEW, [REVIEW_ROW | {"review_id": name} for name in review_ids]))
     users, businesses = entities.users(bronze["raw_users"]), entities.businesses(bronze["raw_businesses"])
     with pytest.raises(error):
         build_features(lake, reviews, users, businesses, FIRST_RUN)
