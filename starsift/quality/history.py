@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import GateClosed
@@ -57,8 +57,9 @@ def gate_status(results: DataFrame, rules: DataFrame) -> DataFrame:
     )
     catalogs = rules.groupBy(folded("layer").alias("layer")).agg(F.expr("collect_set(rule_id) AS expected"))
     layers = _latest_executions(logged).withColumnRenamed("execution_id", "latest_id").join(catalogs, "layer", "left")
+    # One row per layer is broadcast. A shuffle by layer would put all executions into two tasks.
     return (
-        per_execution.join(layers, "layer")
+        per_execution.join(F.broadcast(layers), "layer")
         .selectExpr(
             "*",
             "sort_array(array_except(nvl(expected, array()), executed)) AS missing_rules",
@@ -82,6 +83,11 @@ def require_open_gate(results: DataFrame, rules: DataFrame, layer: str) -> None:
         raise GateClosed(f"the latest {layer} quality execution didn't pass: {latest[0].asDict()}")
 
 
+def mean_compliance() -> Column:
+    """An aggregate: the plain mean of some results' compliance."""
+    return exact_mean("compliance_pct", _COMPLIANCE_DECIMALS, 2).alias("avg_compliance_pct")
+
+
 def scorecard(results: DataFrame) -> DataFrame:
     """Passes, warnings, failures and mean compliance of each execution, per dimension and in total."""
     execution = ["layer", "execution_id"]
@@ -94,7 +100,7 @@ def scorecard(results: DataFrame) -> DataFrame:
             F.expr("count_if(passed AND error_rows <= 0) AS passes"),
             F.expr("count_if(passed AND error_rows > 0) AS warnings"),
             F.expr("count_if(NOT passed) AS failures"),
-            exact_mean("compliance_pct", _COMPLIANCE_DECIMALS, 2).alias("avg_compliance_pct"),
+            mean_compliance(),
         )
         .selectExpr(*execution, "is_total", "* EXCEPT (layer, execution_id, is_total)")
     )

@@ -9,6 +9,9 @@ from starsift.gold import queries as gold
 from starsift.operators.skew import NO_HOT_KEYS
 from starsift.plans.derived import Derived
 from starsift.quality import queries as quality
+from starsift.quality.lookups import without_negated_lookups
+from starsift.silver import queries as silver
+from starsift.sources.frames import local_frame
 from starsift.sources.scratch import materialize
 from tests.rows import settings
 
@@ -30,6 +33,53 @@ def shuffle_keys(plan):
     return sorted(re.sub(r"#\d+L?|, \d+$", "", keys) for keys in shuffles)
 
 
+def exchanges_with(column, plan):
+    inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+def test_screening_shuffles_no_text(spark, sample_dir, plan_of):
+    for rows in (gold.dim_date(spark, sample_dir), silver.quarantine_summary(spark, sample_dir), Derived(spark, sample_dir).keyed):
+        plan = plan_of(rows)
+        assert exchanges_with("review_id", plan) and not exchanges_with("review_text", plan)
+        assert not re.search("partial_min.*review_text", plan)
+
+
+def test_silver_reviews_get_their_texts_through_one_merged_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(silver.silver_review(spark, sample_dir))
+    assert len(re.findall("partial_min.*review_text", plan)) == 1 and not exchanges_with("review_text", plan)
+
+
+def test_the_queue_ranks_only_its_own_texts(spark, sample_dir, plan_of):
+    plan = plan_of(gold.investigation_queue(spark, sample_dir))
+    assert plan.count("raw_reviews.parquet") == 1 and "LeftSemi" in plan
+    assert "Window" not in plan and "Broadcast" not in plan
+
+
+def test_quality_executions_are_not_shuffled_by_layer(spark, sample_dir, plan_of):
+    assert not exchanges_with("executed_rules", plan_of(quality.dq_gate_status(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    "predicate",
+    [
+        "code NOT IN (SELECT code FROM {codes})",
+        "code not in (select code FROM {codes} WHERE code != ') NOT IN (SELECT')",
+        "code NOT IN (SELECT code FROM {codes} WHERE code = 'none')",
+        "code = 'b' OR lower(code) || '' NOT IN (SELECT code FROM {codes} WHERE code IS NOT NULL) -- or not",
+        "NOT (code IN (SELECT code FROM {codes})) OR NOT nvl(code, 'a') IN (SELECT max(code) FROM {codes})",
+        "CASE WHEN code > 'a' AND true THEN 'a' ELSE 'z' END NOT IN (SELECT min(code) FROM {codes})",
+    ],
+)
+def test_a_negated_lookup_keeps_its_meaning_without_a_broadcast(spark, plan_of, predicate):
+    things, codes = (local_frame(spark, zip(values), "code string") for values in (["a", "A", "b", "c", None], ["a", None]))
+    plain, rewritten = (
+        spark.sql(f"SELECT code FROM {{things}} WHERE {form}", things=things, codes=codes)
+        for form in (predicate, without_negated_lookups(predicate))
+    )
+    assert set(rewritten.collect()) == set(plain.collect()) and "Broadcast" not in plan_of(rewritten)
+
+
 def test_features_shuffle_each_review_three_times_and_never_its_text(spark, sample_dir, plan_of):
     data = Derived(spark, sample_dir)
     stored = map(materialize, (data.keyed, data.users("member_since"), data.businesses("stars")))
