@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import quoted
+
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Iterable[str] = ()) -> DataFrame:
     """The stored rows after the changes, in which each key must occur once.
@@ -21,4 +23,5 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], keep: I
         changes = changes.join(earlier, keys, "left").withColumns(
             {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in keep}
         )
-    return untouched.select(stored.columns).unionByName(changes.select(stored.columns))
+    columns = [quoted(name) for name in stored.columns]
+    return untouched.select(columns).unionByName(changes.select(columns))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -14,10 +15,14 @@ STAMP_COLUMNS = ("execution_id", "processed_at", "layer")
 
 @dataclass(frozen=True)
 class Run:
-    """A run id and its start. The start is also the processing time of every row the run stamps."""
+    """A run id and its start. The start is also the processing time of every row the run stamps.
+
+    ``step_ids`` gives steps ids of the caller's own, in place of those that follow from the run id.
+    """
 
     run_id: str
     started_at: datetime
+    step_ids: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def start(cls, run_id: str | None = None) -> Run:
@@ -26,7 +31,7 @@ class Run:
 
     def execution_id(self, step: str) -> str:
         """The id of one step of this run. A retried step keeps its id, so it replaces its own output."""
-        return f"{self.run_id}.{step}"
+        return self.step_ids.get(step, f"{self.run_id}.{step}")
 
     def stamp(self, rows: DataFrame, step: str, layer: str) -> DataFrame:
         """The rows with the :data:`STAMP_COLUMNS`, which say who made them and when."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.errors import MissingInput
 from starsift.run import Run
 from starsift.sources.frames import local_frame
-from starsift.sources.lakehouse import Lakehouse
+from starsift.sources.lakehouse import WHOLE, Lakehouse
 from starsift.sources.schemas import CONTROL_TABLES, ddl
 
 LEDGER_TABLE = "evaluation_runs"
@@ -23,7 +23,7 @@ RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
 
 class Ledger:
-    """One row per run with its last status."""
+    """One row per run with its last status. Each run is a part of the table, so a change writes only that row."""
 
     def __init__(self, lake: Lakehouse):
         self._table = lake.gov(LEDGER_TABLE)
@@ -36,10 +36,13 @@ class Ledger:
         finished_at = None if status == RUNNING else datetime.now(UTC)
         entry = (run.run_id, JOB_NAME, JOB_VERSION, dataset_version, run.started_at, finished_at, status)
         rows = local_frame(self._table.spark, [entry], ddl(CONTROL_TABLES[LEDGER_TABLE]))
-        if self._table.exists():
-            others = self.runs().where(F.col("evaluation_run_id") != run.run_id)
-            rows = others.unionByName(rows, allowMissingColumns=True)
-        self._table.replace(rows)
+        self._table.ensure(CONTROL_TABLES[LEDGER_TABLE])
+        parts, is_own = self._table.parts(), F.col("evaluation_run_id") == run.run_id
+        # A ledger that was taken over has its history in one part, which a run leaves when it is taken up again.
+        if WHOLE in parts and run.run_id not in parts and not self._table.read(WHOLE).where(is_own).isEmpty():
+            self._table.append(self._table.read(WHOLE).where(~is_own), WHOLE)
+        shape = local_frame(self._table.spark, [], self._table.schema())
+        self._table.append(shape.unionByName(rows, allowMissingColumns=True), run.run_id)
 
     @contextmanager
     def recording(self, run: Run, dataset_version: str | None) -> Iterator[None]:
@@ -59,11 +62,19 @@ class Ledger:
             raise MissingInput("there is no successful run" + ("" if among is None else f" among {sorted(among)}"))
         return latest.evaluation_run_id, latest.dataset_version
 
+    def entry(self, run_id: str) -> DataFrame:
+        """The row of one run; no row if it is unknown."""
+        return self.runs().where(F.col("evaluation_run_id") == run_id)
+
+    def status(self, run_id: str) -> str | None:
+        entry = self.entry(run_id).first()
+        return entry and entry.execution_status
+
     def find(self, run_id: str) -> Run | None:
         """The recorded run with this id, so that it can be continued under its original start time."""
         if not self._table.exists():
             return None
-        entry = self.runs().where(F.col("evaluation_run_id") == run_id).selectExpr("unix_micros(started_at)").first()
+        entry = self.entry(run_id).selectExpr("unix_micros(started_at)").first()
         return entry and Run(run_id, datetime.fromtimestamp(entry[0] / 1e6, UTC))
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.text import quoted
 from starsift.session import for_each
@@ -14,6 +18,8 @@ from starsift.sources.files import Folder, Pointer
 from starsift.sources.frames import local_frame
 from starsift.sources.scratch import checkpoint, scratch_folder
 
+log = logging.getLogger(__name__)
+
 _JSON_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreNullFields": "false",
@@ -36,18 +42,34 @@ class JsonExport:
         """An empty export folder in shared scratch space, gone when the Spark application ends."""
         return cls(spark, scratch_folder(spark, "export"))
 
-    def replace(self, products: Mapping[str, DataFrame | None]) -> None:
-        """Publish a new snapshot. A product that is None or has no rows gets no files in it."""
+    def replace(self, products: Mapping[str, DataFrame | None], optional: Collection[str] = ()) -> None:
+        """Publish a new snapshot. A product that is None or has no rows gets no files in it.
+
+        An ``optional`` product that fails while it is computed is left out too. Any other failure leaves the
+        earlier snapshot current.
+        """
         snapshot = f"snapshot-{uuid4().hex}"
 
         def write(name: str) -> str | None:
-            if products[name] is None or (rows := checkpoint(_finite(products[name]))).isEmpty():
+            try:
+                if products[name] is None or (rows := checkpoint(_finite(products[name]))).isEmpty():
+                    return None
+                rows.write.options(**_JSON_OPTIONS).json(f"{self.root}/{snapshot}/{name}")
+            except (PySparkException, Py4JJavaError) as error:
+                if name not in optional:
+                    raise
+                log.warning("%s is left out of the export: %s", name, error)
                 return None
-            rows.write.options(**_JSON_OPTIONS).json(f"{self.root}/{snapshot}/{name}")
             return f"{snapshot}/{name}"
 
         self._pointer.set(for_each(self.spark, products, write))
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The records of a product in the current snapshot; none if it has no output."""
+        folder = self.folders().get(name)
+        reader = self.spark.read.options(**_JSON_OPTIONS, mode="FAILFAST")
+        return reader.json(folder, schema) if folder else local_frame(self.spark, [], schema)
+
     def folders(self) -> dict[str, str | None]:
         """The folder of each product of the current snapshot; None for one without output."""
         return {name: folder and f"{self.root}/{folder}" for name, folder in (self._pointer.get() or {}).items()}

@@ -7,8 +7,9 @@ itself. Nothing is ever deleted here: :meth:`Lakehouse.superseded_folders` lists
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,24 @@ from starsift.sources.files import Folder, Pointer
 from starsift.sources.frames import PARQUET_OPTIONS, local_frame, table_path
 from starsift.sources.schemas import Columns, ddl, require_types
 from starsift.sources.scratch import scratch_folder
+from starsift.sources.views import Views
 
 LAYERS = ("bronze", "silver", "gold", "gov")
 
-_WHOLE = "*"
+# The name of the part that a table gets when it is written or attached as a whole.
+WHOLE = "*"
 
 
 class Table:
     """A Parquet table of named parts, such as one per run. One job writes to it at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[Table], None] = lambda table: None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self._folder = Folder(spark, path)
         self._pointer = Pointer(self._folder)
+        self._on_change = on_change
 
     def exists(self) -> bool:
         return self._pointer.get() is not None
@@ -51,6 +55,18 @@ class Table:
         state = self._pointer.get()
         return {part: self._locate(folder) for part, folder in state["parts"].items()} if state else {}
 
+    def run_id(self) -> str | None:
+        """The run that published the table as a whole, if it said so."""
+        return self._state().get("run_id")
+
+    def comment(self) -> str | None:
+        return self._state().get("comment")
+
+    def missing_columns(self) -> dict[str, list[str]]:
+        """For the folder of each part, the columns that were added after it was written."""
+        state = self._state()
+        return {self._locate(folder): state.get("missing", {}).get(folder, []) for folder in state["parts"].values()}
+
     def progress_folder(self) -> str:
         """Where a stream into this table keeps its progress. Dropping or replacing the table forgets it."""
         return self._locate(self._state()["progress"])
@@ -73,13 +89,16 @@ class Table:
 
     def attach(self, path: str) -> None:
         """Make Parquet files that lie elsewhere the whole table. They are neither copied nor ever changed."""
-        self._start_over(self.spark.read.parquet(path).schema, {_WHOLE: path})
+        self._start_over(self.spark.read.parquet(path).schema, {WHOLE: path})
 
     def widen(self, fields: Sequence[StructField]) -> None:
         """Add columns, or renew the metadata of known ones. Stored rows read as null in a new column."""
         if fields:
-            merged = {field.name: field for field in (*self.schema(), *fields)}
-            self._pointer.set(self._state() | {"schema": StructType(list(merged.values())).jsonValue()})
+            state, schema = self._state(), self.schema()
+            merged = StructType(list({field.name: field for field in (*schema, *fields)}.values()))
+            added, earlier = merged.names[len(schema) :], state.get("missing", {})
+            missing = {folder: earlier.get(folder, []) + added for folder in state["parts"].values()}
+            self._commit(state | {"schema": merged.jsonValue(), "missing": missing})
 
     def draft(self, rows: DataFrame, part: str | None = None) -> Draft:
         """Write rows that are to become the whole table or one part of it. Readers don't see them yet."""
@@ -89,13 +108,16 @@ class Table:
         rows.write.options(**PARQUET_OPTIONS).parquet(self._locate(folder))
         return Draft(self, part, folder, self.spark.read.schema(rows.schema).parquet(self._locate(folder)))
 
-    def publish(self, draft: Draft) -> None:
-        """Make a draft the whole table, or put it in as its part, in one step."""
+    def publish(self, draft: Draft, **notes: str) -> None:
+        """Make a draft the whole table, or put it in as its part, in one step.
+
+        A whole table may come with the notes ``run_id`` and ``comment``.
+        """
         if draft.part is not None and self.exists():
             state = self._state()
-            self._pointer.set(state | {"parts": state["parts"] | {draft.part: draft.folder}})
+            self._commit(state | {"parts": state["parts"] | {draft.part: draft.folder}})
         else:
-            self._start_over(draft.rows.schema, {draft.part or _WHOLE: draft.folder})
+            self._start_over(draft.rows.schema, {draft.part or WHOLE: draft.folder}, **notes)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, with their schema, and return them as stored."""
@@ -118,7 +140,7 @@ class Table:
     def drop(self) -> None:
         """Make the table and its stream progress absent. Dropping an absent table does nothing."""
         if self.exists():
-            self._pointer.set(None)
+            self._commit(None)
 
     def superseded_folders(self) -> list[str]:
         used = {self.progress_folder(), *self.parts().values()} if self.exists() else set()
@@ -130,8 +152,12 @@ class Table:
             raise MissingInput(f"the table {self.name} doesn't exist at {self.path}")
         return state
 
-    def _start_over(self, schema: StructType, parts: dict[str, str]) -> None:
-        self._pointer.set({"schema": schema.jsonValue(), "parts": parts, "progress": f"progress-{uuid4().hex}"})
+    def _start_over(self, schema: StructType, parts: dict[str, str], **notes: str) -> None:
+        self._commit({"schema": schema.jsonValue(), "parts": parts, "progress": f"progress-{uuid4().hex}", **notes})
+
+    def _commit(self, state: dict | None) -> None:
+        self._pointer.set(state)
+        self._on_change(self)
 
     def _locate(self, folder: str) -> str:
         return folder if "/" in folder else f"{self.path}/{folder}"
@@ -152,8 +178,8 @@ class Draft:
     folder: str
     rows: DataFrame
 
-    def publish(self) -> DataFrame:
-        self.table.publish(self)
+    def publish(self, **notes: str) -> DataFrame:
+        self.table.publish(self, **notes)
         return self.rows
 
 
@@ -163,6 +189,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.views = Views(spark, self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -175,7 +202,7 @@ class Lakehouse:
         return self
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", partial(self.views.follow, layer))
 
     def bronze(self, name: str) -> Table:
         return self.table("bronze", name)

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starsift.errors import BadCatalog, MissingInput, SchemaMismatch
+from starsift.governance.comments import temporarily_registered
+from starsift.signals.ledger import Ledger
 from starsift.sources.frames import MAX_CATALOG_ROWS, catalog_rows, local_frame
 from starsift.sources.json_export import JsonExport
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.rows import NOON, values
+from tests.rows import FIRST_RUN, NOON, SECOND_RUN, control, values
 
 
 def test_a_draft_is_invisible_until_it_is_published(spark, lake):
@@ -58,6 +60,41 @@ def test_attached_files_are_never_changed_or_called_superseded(spark, lake, tmp_
     assert spark.read.parquet(str(tmp_path / "numbers.parquet")).count() == 3
 
 
+def test_sql_users_see_every_change_without_doing_anything(spark, lake, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "numbers.parquet"))
+    lake.attach("gov", tmp_path, ["numbers"])
+    with temporarily_registered(lake) as prefix:
+        table, reader = Lakehouse(spark, lake.root).gov("numbers"), spark.newSession()
+
+        def seen():
+            return sorted(map(tuple, reader.table(f"{prefix}_gov.numbers").collect()))
+
+        for part, first in [("a", 7), ("a", 3), ("b", 4)]:
+            table.append(spark.range(first, first + 1), part)
+        assert seen() == [(0,), (1,), (3,), (4,)]
+        table.ensure({"a.b": "string"})
+        table.append(spark.range(5, 6).selectExpr("id", "'x' AS `a.b`"), "c")
+        assert seen() == [(0, None), (1, None), (3, None), (4, None), (5, "x")]
+        table.upsert(spark.range(5).selectExpr("id", "'x' AS `a.b`"), ["id"])
+        assert seen() == [(number, "x") for number in range(6)]
+        table.drop()
+        assert not reader.catalog.tableExists(f"{prefix}_gov.numbers")
+        table.ensure({"id": "int"})
+        assert seen() == []
+
+
+def test_a_status_change_writes_only_its_own_run(spark, lake):
+    earlier = [{"evaluation_run_id": name, "execution_status": "RUNNING"} for name in ("old", "second")]
+    table, ledger = lake.gov("evaluation_runs"), Ledger(lake)
+    history = table.replace(control(spark, "evaluation_runs", earlier)).inputFiles()
+    for status in ("RUNNING", "SUCCESS"):
+        ledger.record(FIRST_RUN, status)
+    assert set(history) < set(table.read().inputFiles()) and table.read("first").count() == 1
+    ledger.record(SECOND_RUN, "FAILED")
+    statuses = values(ledger.runs(), "evaluation_run_id", "execution_status")
+    assert statuses == [("first", "SUCCESS"), ("old", "RUNNING"), ("second", "FAILED")]
+
+
 def test_all_missing_tables_are_named(lake):
     with pytest.raises(MissingInput, match="one, two"):
         lake.read_all("gold", ["one", "two"])
@@ -104,3 +141,11 @@ def test_a_new_export_has_nothing_of_the_earlier_one(spark, tmp_path):
     ]
     (earlier,) = export.superseded_folders()
     assert Path(earlier, "stale").exists()
+
+
+def test_only_an_optional_product_may_fail_while_it_runs(spark, tmp_path):
+    export, broken = JsonExport(spark, tmp_path), spark.range(3).selectExpr("1 div (id - 2) AS id")
+    export.replace({"needed": spark.range(2), "extra": broken}, optional=["extra"])
+    with pytest.raises(PySparkException):
+        export.replace({"needed": broken}, optional=["extra"])
+    assert values(export.inventory(), "product", "records") == [("extra", 0), ("needed", 2)]
