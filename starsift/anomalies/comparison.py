@@ -107,10 +107,15 @@ def score_histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     return histogram.drop("low", "high")
 
 
+def leading_anomalies(scores: DataFrame, businesses: DataFrame, size: int = TOP_ANOMALIES) -> DataFrame:
+    """The rows of the highest-scoring anomalies, with their ``anomaly_rank`` and ``business_name``."""
+    head = top(scores.where("is_anomaly"), [F.desc("anomaly_score"), "review_id"], size, "anomaly_rank")
+    return head.join(businesses.select("business_id", "business_name"), "business_id", "left")
+
+
 def top_anomalies(scores: DataFrame, businesses: DataFrame, size: int = TOP_ANOMALIES) -> DataFrame:
     """The highest-scoring anomalies with their business, their oddest features and what the rules said."""
-    head = top(scores.where("is_anomaly"), [F.desc("anomaly_score"), "review_id"], size, "anomaly_rank")
-    return head.join(businesses.select("business_id", "business_name"), "business_id", "left").select(
+    return leading_anomalies(scores, businesses, size).select(
         "anomaly_rank", "review_id", "business_name", "anomaly_score", "top_features",
         "signal_rules", "weighted_risk_score", "agreement",
     )

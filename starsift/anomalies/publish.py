@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,21 @@ RULE_RESULTS = ("business_id", "signal_count", "signal_rules", "weighted_risk_sc
 INPUTS = ("review_id", *robust.FEATURES, *RULE_RESULTS)
 
 
-def compared_scores(risk: DataFrame) -> DataFrame:
+def compared_scores(risk: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Forest scores of stored risk rows beside their rule results, which ride along but never reach the model."""
-    require_columns("risk rows", risk, INPUTS)
-    return comparison.with_agreement(forest.forest_scores(risk, keep=(*RULE_RESULTS, "top_features")))
+    require_columns("risk rows", risk, (*INPUTS, *keep))
+    kept = tuple(dict.fromkeys((*RULE_RESULTS, "top_features", *keep)))
+    return comparison.with_agreement(forest.forest_scores(risk, keep=kept))
+
+
+def store_scores(lake: Lakehouse, risk: DataFrame, run: Run, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the gold table of :func:`compared_scores` with those of a new fit, and return them as stored."""
+    stamps = {"model_version": F.lit(forest.MODEL_VERSION), "scored_at": F.lit(run.started_at)}
+    return lake.gold(FOREST_TABLE).replace(compared_scores(risk, keep).withColumns(stamps))
 
 
 def publish_forest(lake: Lakehouse, risk: DataFrame, businesses: DataFrame, run: Run, export: JsonExport) -> DataFrame:
     """Replace the gold table of scores, export the top anomalies as JSON and return the stored scores."""
-    stamps = {"model_version": F.lit(forest.MODEL_VERSION), "scored_at": F.lit(run.started_at)}
-    stored = lake.gold(FOREST_TABLE).replace(compared_scores(risk).withColumns(stamps))
+    stored = store_scores(lake, risk, run)
     export.replace({"top_anomalies": comparison.top_anomalies(stored, businesses)})
     return stored

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.anomalies import clustering, comparison, distance, matrix, publish, robust
+from starsift.anomalies import clustering, comparison, distance, matrix, publish, robust, summary
 from starsift.anomalies.forest import forest_scores
 from starsift.enrichment import sample
 from starsift.enrichment.labels import WordLists
@@ -80,6 +80,14 @@ def anomaly_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.score_histogram(forest_scores(_features(spark, data_dir, robust.FEATURES)))
 
 
+def anomaly_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one forest's settings, agreement, feature profile, histogram and leading cases, and read them back."""
+    data, lake = Derived(spark, data_dir), Lakehouse.temporary(spark)
+    risk = materialize(data.risk.select(*dict.fromkeys((*publish.INPUTS, *summary.CASE_INPUTS))))
+    businesses, target = data.businesses("business_name"), JsonExport.temporary(spark)
+    return summary.summary_report(summary.export_summary(lake, risk, businesses, data.run, target))
+
+
 def anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's signals beside its cluster anomaly and text labels, with the best new candidates ranked."""
     data, lake = Derived(spark, data_dir), Lakehouse.temporary(spark)

@@ -53,7 +53,7 @@ _OPTIONS = {
     "lake": {"required": True, "help": "folder of the lakehouse"},
     "tables": {"required": True, "help": "folder of Parquet tables, each named <table>.parquet"},
     "out": {"required": True, "help": "folder for JSON exports"},
-    "database": {"required": True, "help": "database in Spark's catalog"},
+    "prefix": {"required": True, "help": "start of the database names in Spark's catalog, as in <prefix>_gold"},
     "name": {"required": True, "help": "name of the query, such as investigation_queue"},
     "run_id": {"help": "name of the run; that of an unfinished run continues it (default: a fresh one)"},
     "stop_after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to carry out"},
@@ -64,11 +64,14 @@ _FOLDER_TYPES = {"landing": Landing, "lake": Lakehouse}
 
 def _install(landing: Landing, lake: Lakehouse) -> DataFrame:
     """Create or upgrade a lakehouse, and fill empty rule catalogs with the starter rules."""
-    return operations.install(landing, lake, Run.start())
+    steps = operations.install(landing, lake, Run.start())
+    if failure := steps.where(f"step_status = '{FAILED}'").first():
+        raise GateClosed(f"the installation failed in step {failure.step}: {failure.error}")
+    return steps.drop("error")
 
 
 def _release(tables: str, lake: Lakehouse) -> DataFrame:
-    """Publish the quality rules, signal catalog and data dictionary that a folder of tables holds."""
+    """Publish the rule catalogs, dictionary, glossary and responsibility matrix that a folder of tables holds."""
     return _listing(lake, "published_table", operations.release(lake, tables))
 
 
@@ -95,6 +98,11 @@ def _audit(lake: Lakehouse) -> DataFrame:
     return operations.audit(lake)
 
 
+def _accept(lake: Lakehouse) -> DataFrame:
+    """Judge the published run on every stage, tags included. A rejected run can't be exported."""
+    return operations.accept(lake)
+
+
 def _marts(lake: Lakehouse) -> DataFrame:
     """Publish the calendar, the daily check-ins and the monthly business figures."""
     return _listing(lake, "published_table", operations.publish_marts(lake))
@@ -105,13 +113,18 @@ def _export(lake: Lakehouse, out: str) -> DataFrame:
     return operations.export(lake, JsonExport(lake.spark, f"{out}/dashboard"), os.environ.get(SECRET_VARIABLE, ""))
 
 
+def _certify(lake: Lakehouse, out: str) -> DataFrame:
+    """Export the published run's verdict, quality results and build ids as JSON."""
+    return operations.certify(lake, JsonExport(lake.spark, f"{out}/certification"))
+
+
 def _cluster(lake: Lakehouse) -> DataFrame:
     """Score the published reviews with k-means and describe the clusters."""
     return operations.cluster(lake, Run.start()).drop("centre")
 
 
 def _isolate(lake: Lakehouse, out: str) -> DataFrame:
-    """Score the published reviews with an isolation forest, export the oddest and compare with the rules."""
+    """Score the published reviews with an isolation forest, export its summary and compare with the rules."""
     return operations.isolate(lake, Run.start(), JsonExport(lake.spark, f"{out}/anomalies"))
 
 
@@ -125,9 +138,9 @@ def _govern(lake: Lakehouse) -> DataFrame:
     return operations.govern(lake)
 
 
-def _register(lake: Lakehouse, database: str) -> DataFrame:
-    """Make the current gold tables known to Spark's catalog, with comments from the data dictionary."""
-    return operations.register(lake, database)
+def _register(lake: Lakehouse, prefix: str) -> DataFrame:
+    """Show all four layers in Spark's catalog, with the dictionary's comments. Later jobs keep the names current."""
+    return operations.register(lake, prefix)
 
 
 def _reset(lake: Lakehouse) -> DataFrame:
@@ -154,8 +167,10 @@ COMMANDS = {
     "run": _run,
     "refresh": _refresh,
     "audit": _audit,
+    "accept": _accept,
     "marts": _marts,
     "export": _export,
+    "certify": _certify,
     "cluster": _cluster,
     "isolate": _isolate,
     "label": _label,

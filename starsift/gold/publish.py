@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import MissingInput, reconcile
+from starsift.errors import GateClosed, MissingInput, reconcile
 from starsift.gold import kpis, star
 from starsift.gold.products import PRODUCTS
 from starsift.operators.combine import row_counts, stacked
@@ -48,11 +48,21 @@ def publish_gold(lake: Lakehouse, run: Run, names: Collection[str] = PRODUCTS) -
     for name in expected.keys() & rows.keys():
         reconcile(f"rows of {name}", rows[name], expected[name])
     for draft in drafts.values():
-        draft.publish()
+        draft.publish(run_id=run_id)
     lake.gov(MANIFEST_TABLE).upsert(run.stamp(_manifest(lake, run_id, rows), "gold", "gold"), ["product"])
     return rows
 
 
+def shown_run_id(lake: Lakehouse) -> str:
+    """The run that gold shows. Stops if there is none, or if a publication broke off and left two runs mixed."""
+    runs = {table.run_id() for name in PRODUCTS if (table := lake.gold(name)).exists()} - {None}
+    if not runs:
+        raise MissingInput("no run is published")
+    if len(runs) > 1:
+        raise GateClosed(f"the gold products mix the runs {', '.join(sorted(runs))}; publish again")
+    return runs.pop()
+
+
 def _write(lake: Lakehouse, recipes: Recipes, names: Collection[str]) -> dict[str, Draft]:
     """Draft the named products side by side. The queue is cut from the drafted review risk, if there is one."""
     queue, review_risk = "investigation_queue", "gold_review_risk"
@@ -79,7 +89,8 @@ def _recipes(lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFra
     """How to make each product, the largest first. Scores and priorities are taken as stored."""
     reviews, businesses, users = lake.read_all("silver", SILVER_INPUTS).values()
     rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
-    review_risk = star.review_risk(risk, reviews, businesses, HotKeys.find(risk, [BY_BUSINESS], "review_id"))
+    traced, hot = risk.withColumnRenamed("execution_id", "risk_consolidation_id"), HotKeys.find(risk, [BY_BUSINESS], "review_id")
+    review_risk = star.review_risk(traced, reviews.hint("merge"), businesses, hot)
     is_current = F.col("evaluation_run_id") == run_id
     return {
         "fact_review_evaluation": lambda: star.fact_review_evaluation(evaluations, run_id),

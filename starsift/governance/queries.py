@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.governance import comments, dictionary, tags
+from starsift.gold import star
+from starsift.governance import classes, comments, dictionary, tags
+from starsift.plans.derived import Derived
+from starsift.session import together
+from starsift.silver.queries import silver_review
 from starsift.sources.frames import read_table, read_tables, table_path
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import CONTROL_TABLES, RAW_TABLES
 
+_ORIGINS = ("raw_reviews", "raw_businesses")
+
 
 def column_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw tables with the dictionary's descriptions as comments, and list what the catalog then holds."""
@@ -38,6 +44,20 @@ def classification_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.classification_report(lake, "bronze")
 
 
+def product_classification_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three tables that analysts open, classify their columns, and judge the gate after each pass."""
+    data, lake = Derived(spark, data_dir, store_features=True), Lakehouse.temporary(spark)
+    review_risk, bronze = data.review_risk.select(*star.REVIEW_RISK_COLUMNS), read_tables(spark, data_dir, _ORIGINS)
+    together(
+        spark,
+        lambda: lake.silver("silver_review").replace(silver_review(spark, data_dir)),
+        lambda: lake.gold("gold_review_risk").replace(review_risk),
+        lambda: lake.gold("investigation_queue").replace(data.queue),
+        lambda: tags.apply_classification(lake, "bronze", bronze, data.table("data_dictionary")),
+    )
+    return classes.classify_products(lake)
+
+
 def glossary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the dictionary's business terms are numerous, owned, unique, broad, related and complete enough."""
     return dictionary.glossary_checks(read_table(spark, data_dir, "data_dictionary"))

@@ -59,6 +59,12 @@ REQUIRED_CLASSES = {
 }
 
 
+def stored_tags(lake: Lakehouse) -> DataFrame:
+    """The registry as it is now; no rows before the first tag is set."""
+    registry = lake.gov(REGISTRY_TABLE)
+    return registry.read() if registry.exists() else ownership_tags(lake.spark, [])
+
+
 def set_tags(lake: Lakehouse, tags: DataFrame) -> DataFrame:
     """Upsert rows of :data:`TAG_KEY` and ``tag_value``, leaving all other tags alone, and return the registry."""
     return lake.gov(REGISTRY_TABLE).upsert(tags.select(*TAG_KEY, "tag_value"), TAG_KEY)
@@ -74,9 +80,8 @@ def apply_ownership(lake: Lakehouse, matrix: Sequence[Ownership] = BRONZE_OWNERS
     """Tag the governed tables. Returns each tag as read before and after, and whether all are right now."""
     if missing := [line.table_name for line in matrix if not lake.table(line.layer, line.table_name).exists()]:
         raise MissingInput(f"governed tables don't exist: {', '.join(missing)}")
-    registry, expected = lake.gov(REGISTRY_TABLE), ownership_tags(lake.spark, matrix)
-    registry.ensure(dict(expected.dtypes))
-    before, after = registry.read(), set_tags(lake, expected)
+    expected = ownership_tags(lake.spark, matrix)
+    before, after = stored_tags(lake), set_tags(lake, expected)
     report = (
         expected.withColumnRenamed("tag_value", "expected_value")
         .join(before.withColumnRenamed("tag_value", "value_before"), list(TAG_KEY), "left")

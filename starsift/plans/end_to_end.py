@@ -61,7 +61,7 @@ def run_all(landing: Landing, lake: Lakehouse, run: Run, stop_after: str = STAGE
         ledger.record(run, SUCCESS if "evaluation" in outcomes else RUNNING, run.execution_id("features"))
 
     for stage in pending:
-        outcomes[stage] = _attempt(stage, partial(_job(stage, landing), lake, run))
+        outcomes[stage] = attempt(stage, partial(_job(stage, landing), lake, run))
         failed = outcomes[stage].stage_status == FAILED
         if failed:
             outcomes = dict.fromkeys(STAGES, Outcome(SKIPPED)) | outcomes
@@ -87,7 +87,8 @@ def _job(stage: str, landing: Landing) -> Callable[[Lakehouse, Run], int]:
     }[stage]
 
 
-def _attempt(stage: str, job: Callable[[], int]) -> Outcome:
+def attempt(stage: str, job: Callable[[], int]) -> Outcome:
+    """Run a job that counts its rows, and say how it ended and how long it took. Its error is logged, not raised."""
     began = time.monotonic()
     try:
         rows = job()

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from starsift.anomalies import comparison
 from starsift.anomalies.clustering import cluster_profile, run_clustering
-from starsift.anomalies.publish import publish_forest
+from starsift.anomalies.summary import export_summary
 from starsift.enrichment.labels import Labeller, WordLists
 from starsift.enrichment.sample import enrich, inconsistency_report
 from starsift.errors import GateClosed, MissingInput
 from starsift.gold import acceptance, kpis, star
 from starsift.gold.products import DOMAIN, PRODUCTS
+from starsift.gold.publish import shown_run_id
+from starsift.gold.scorecard import check_all_stages, scorecard
 from starsift.gold.traceability import check_lineage
-from starsift.governance import comments, tags
-from starsift.governance.setup import set_up, setup_report
+from starsift.governance import classes, comments, master, tags
+from starsift.governance.setup import set_up
+from starsift.plans.end_to_end import SKIPPED, Outcome, attempt
 from starsift.quality import catalog as quality_catalog
 from starsift.quality.starter import starter_rules
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import Run
+from starsift.serving.certification import certification_report, export_certification
 from starsift.serving.dashboard import CONTROL_INPUTS, GOLD_INPUTS, export_dashboard
 from starsift.session import for_each
 from starsift.signals import catalog as signal_catalog
-from starsift.signals.ledger import Ledger
+from starsift.signals.ledger import FAILED, Ledger
 from starsift.signals.starter import starter_catalog
 from starsift.silver.build import SOURCE_OF
-from starsift.sources.frames import read_existing_tables
+from starsift.sources.frames import local_frame, read_existing_tables
 from starsift.sources.json_export import JsonExport
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.landing import Landing
@@ -33,18 +39,43 @@ from starsift.sources.schemas import RAW_TABLES
 
 
 def install(landing: Landing, lake: Lakehouse, run: Run) -> DataFrame:
-    """Set the lakehouse up and give each rule catalog that is still empty its first release."""
-    actions = set_up(lake, landing)
-    if lake.gov("dq_rules").read().isEmpty():
-        quality_catalog.publish_release(lake.gov("dq_rules"), starter_rules(lake.spark))
-    if lake.gov("signal_rules").read().isEmpty():
-        signal_catalog.publish_release(lake, *starter_catalog(lake.spark, run.started_at))
-    return setup_report(lake, actions)
+    """Set the lakehouse up and give each rule catalog that is still empty its first release.
+
+    Returns each step with its status, the tables or rules that it saw to, and its seconds. Steps after a failed
+    one are skipped, and installing again goes on from there.
+    """
+
+    def quality_rules(layer: str) -> int:
+        table, rules = lake.gov("dq_rules"), quality_catalog.of_layers(starter_rules(lake.spark), layer)
+        if not quality_catalog.of_layers(table.read(), layer).isEmpty():
+            return 0
+        quality_catalog.publish_release(table, rules)
+        return rules.count()
+
+    def signal_rules() -> int:
+        if not lake.gov("signal_rules").read().isEmpty():
+            return 0
+        rules, versions = starter_catalog(lake.spark, run.started_at)
+        signal_catalog.publish_release(lake, rules, versions)
+        return rules.count()
+
+    steps: dict[str, Callable[[], int]] = {
+        "control_tables": lambda: len(set_up(lake, landing)),
+        **{f"{layer}_rules": partial(quality_rules, layer) for layer in quality_catalog.LAYERS},
+        "signal_rules": signal_rules,
+    }
+    outcomes = dict.fromkeys(steps, Outcome(SKIPPED))
+    for name, step in steps.items():
+        outcomes[name] = attempt(name, step)
+        if outcomes[name].stage_status == FAILED:
+            break
+    rows = [(name, *outcome) for name, outcome in outcomes.items()]
+    return local_frame(lake.spark, rows, "step string, step_status string, items bigint, seconds double, error string")
 
 
 def release(lake: Lakehouse, data_dir: str) -> list[str]:
-    """Publish whichever catalog tables a folder holds, and name them. Only the dictionary is replaced whole."""
-    names = ["dq_rules", *signal_catalog.CATALOG_TABLES, "data_dictionary"]
+    """Publish whichever catalog tables a folder holds, and name them. Only rules are merged with earlier ones."""
+    names = ["dq_rules", *signal_catalog.CATALOG_TABLES, "data_dictionary", *master.MASTER_TABLES]
     if not (given := read_existing_tables(lake.spark, data_dir, names)):
         raise MissingInput(f"{data_dir} has none of the tables {', '.join(names)}")
     if "dq_rules" in given:
@@ -54,17 +85,27 @@ def release(lake: Lakehouse, data_dir: str) -> list[str]:
         signal_catalog.publish_release(lake, *changes)
     if "data_dictionary" in given:
         lake.gov("data_dictionary").replace(given["data_dictionary"])
+    for name in given.keys() & master.MASTER_TABLES.keys():
+        master.load(lake, name, given[name])
     return list(given)
 
 
 def audit(lake: Lakehouse) -> DataFrame:
     """Run all acceptance and traceability checks on the run that gold shows. Stops, naming those that fail."""
-    run_id = _shown_run_id(lake)
+    run_id = shown_run_id(lake)
     checks = acceptance.check_run(lake, run_id) + check_lineage(lake, run_id)
     acceptance.require_accepted(checks)
     return acceptance.report(lake.spark, checks)
 
 
+def accept(lake: Lakehouse) -> DataFrame:
+    """Judge the run that gold shows on all stages, tags included. A rejection is stored, stops the job and bars exports."""
+    run_id = shown_run_id(lake)
+    checks = check_all_stages(lake, run_id)
+    acceptance.decide(lake, run_id, checks)
+    return scorecard(lake.spark, checks)
+
+
 def publish_marts(lake: Lakehouse) -> list[str]:
     """Replace the gold tables that describe the platform and don't depend on any rule, and return their names."""
     inputs = lake.read_all("silver", ["silver_review", "silver_business", "silver_checkin_event"])
@@ -77,30 +118,34 @@ def publish_marts(lake: Lakehouse) -> list[str]:
     return list(for_each(lake.spark, marts, lambda name: lake.gold(name).replace(marts[name])))
 
 
-def register(lake: Lakehouse, database: str) -> DataFrame:
-    """Point a database of Spark's catalog at the current gold tables, and list their columns and comments."""
-    paths = {table.name: folder for table in lake.tables("gold") for folder in table.parts().values()}
-    comments.register_documented(database, "gold", paths, lake.gov("data_dictionary").read())
-    return comments.column_inventory(lake.spark, database, "gold")
+def register(lake: Lakehouse, prefix: str) -> DataFrame:
+    """Show all layers in Spark's catalog from now on, and list their columns and comments."""
+    comments.register_lakehouse(lake, prefix)
+    return comments.lakehouse_inventory(lake)
 
 
 def export(lake: Lakehouse, target: JsonExport, secret: str = "") -> DataFrame:
-    """Export the dashboard's data sets of the run that gold shows, and list what was written."""
+    """Export the dashboard's data sets, and list what was written. A failed, unaccepted or mixed run is refused."""
+    run_id, ledger = acceptance.servable_run_id(lake), Ledger(lake)
     tables = lake.read_all("gold", GOLD_INPUTS) | lake.read_all("gov", CONTROL_INPUTS)
-    shown = lake.gold("dim_evaluation_run").read().where("is_current_gold_run").first()
-    export_dashboard(target, tables, Ledger(lake).find(shown.evaluation_run_id), shown.job_version, secret)
+    export_dashboard(target, tables, ledger.find(run_id), ledger.entry(run_id).first().job_version, secret)
     return target.inventory()
 
 
+def certify(lake: Lakehouse, target: JsonExport) -> DataFrame:
+    """Export the certification of the run that gold shows, and return its quality by dimension with the verdict."""
+    return certification_report(export_certification(lake, target))
+
+
 def cluster(lake: Lakehouse, run: Run) -> DataFrame:
     """Fit, register and apply the k-means model on the reviews that gold shows, and describe its clusters."""
     return cluster_profile(*run_clustering(lake, _shown_risk(lake), run))
 
 
 def isolate(lake: Lakehouse, run: Run, target: JsonExport) -> DataFrame:
-    """Publish isolation-forest scores for the reviews that gold shows, and say how far the rules agree."""
-    scores = publish_forest(lake, _shown_risk(lake), lake.gold("dim_business").read(), run, target)
-    return comparison.agreement_summary(scores)
+    """Publish forest scores for the reviews that gold shows, export their summary and say how far the rules agree."""
+    risk = lake.silver(RISK_TABLE).read(part=acceptance.servable_run_id(lake))
+    return export_summary(lake, risk, lake.gold("dim_business").read(), run, target)["agreement"]
 
 
 def label(lake: Lakehouse, run: Run, labeller: Labeller = WordLists()) -> DataFrame:
@@ -110,7 +155,7 @@ def label(lake: Lakehouse, run: Run, labeller: Labeller = WordLists()) -> DataFr
 
 
 def govern(lake: Lakehouse) -> DataFrame:
-    """Tag all layers with their owners and bronze columns with their classes, and report on the required classes."""
+    """Tag all layers with their owners and classify their columns, and report on those that analysts see."""
     domains = {line.table_name: line.domain for line in tags.BRONZE_OWNERSHIP}
     silver = [
         tags.Ownership("silver", table.name, table.name, domains.get(SOURCE_OF.get(table.name), DOMAIN))
@@ -121,12 +166,8 @@ def govern(lake: Lakehouse) -> DataFrame:
     if not is_complete:
         raise GateClosed("the stored ownership tags differ from the matrix")
     tags.apply_classification(lake, "bronze", lake.read_all("bronze", RAW_TABLES), lake.gov("data_dictionary").read())
-    return tags.classification_report(lake, "bronze")
-
-
-def _shown_run_id(lake: Lakehouse) -> str:
-    return lake.gold("kpi_overview").read().first().evaluation_run_id
+    return classes.classify_products(lake)
 
 
 def _shown_risk(lake: Lakehouse) -> DataFrame:
-    return lake.silver(RISK_TABLE).read(part=_shown_run_id(lake))
+    return lake.silver(RISK_TABLE).read(part=shown_run_id(lake))

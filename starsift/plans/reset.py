@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.anomalies.clustering import REGISTRY_TABLE
+from starsift.gold.acceptance import VERDICT_TABLE
 from starsift.gold.publish import MANIFEST_TABLE
 from starsift.operators.combine import row_counts
 from starsift.plans.end_to_end import LOG_TABLE
@@ -15,13 +16,13 @@ from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Lakehouse
 
 DERIVED_LAYERS = ("bronze", "silver", "gold")
-RUN_LOGS = (LEDGER_TABLE, "dq_results", LOG_TABLE, MANIFEST_TABLE, REGISTRY_TABLE)
+RUN_LOGS = (LEDGER_TABLE, "dq_results", LOG_TABLE, MANIFEST_TABLE, VERDICT_TABLE, REGISTRY_TABLE)
 
 
 def reset(lake: Lakehouse) -> list[str]:
     """Drop the derived tables with their stream progress, and the logs about them. Returns what was dropped.
 
-    Landed files, rule catalogs, the dictionary and tags stay. So do all files: they become superseded.
+    Landed files, rule catalogs, master tables and tags stay. So do all files: they become superseded.
     """
     derived = [table for layer in DERIVED_LAYERS for table in lake.tables(layer)]
     tables = derived + [table for table in lake.tables("gov") if table.name in RUN_LOGS]

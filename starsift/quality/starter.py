@@ -6,11 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.bronze.records import BRONZE_COLUMNS, SOURCE_SYSTEM
 from starsift.sources.frames import local_frame
 from starsift.sources.schemas import CONTROL_TABLES, ddl
 
 HIGH, MEDIUM = "alta", "media"
 
+_LINEAGE_COLUMNS = [name for name in BRONZE_COLUMNS if name not in ("corrupt_record", "delivery_no")]
+
 
 class _Rule(NamedTuple):
     target_column: str
@@ -34,8 +37,8 @@ def _holds(column: str, dimension: str, predicate: str, criticality: str, thresh
     return _Rule(column, dimension, "CONDITION", f"Rows satisfy: {predicate}.", predicate, criticality, threshold)
 
 
-def _filled(column: str, criticality: str, threshold: float = 100.0) -> _Rule:
-    return _holds(column, "completitud", f"{column} IS NOT NULL", criticality, threshold)
+def _filled(column: str, criticality: str) -> _Rule:
+    return _holds(column, "completitud", f"{column} IS NOT NULL", criticality)
 
 
 def _not_negative(column: str) -> _Rule:
@@ -47,72 +50,81 @@ def _known(column: str, table: str, criticality: str, threshold: float = 100.0)
 
 
 def _traceable(entity: str) -> _Rule:
-    predicate = f"source_file IS NOT NULL AND ingested_at IS NOT NULL AND source_entity = '{entity}'"
-    return _holds("source_entity", "trazabilidad", predicate, HIGH)
+    fixed = {"source_system": SOURCE_SYSTEM, "source_entity": entity, "layer": "bronze"}
+    tests = (f"{name} = '{fixed[name]}'" if name in fixed else f"{name} IS NOT NULL" for name in _LINEAGE_COLUMNS)
+    return _holds("source_entity", "trazabilidad", " AND ".join(tests), HIGH)
 
 
 # Faults that silver repairs or quarantines are only reported in bronze. Profiles are an incomplete
 # extract, so authors without one are an accepted risk down to 90%.
+# Logs and releases refer to a rule by its id, so a new rule takes a new number and none is ever reused.
 _RULES = {
-    ("bronze", "BR"): {
-        "raw_businesses": [
-            _not_empty(HIGH),
-            _filled("business_id", MEDIUM),
-            _unique("business_id", MEDIUM),
-            _traceable("business"),
-        ],
-        "raw_users": [_not_empty(HIGH), _filled("user_id", MEDIUM), _unique("user_id", MEDIUM), _traceable("user")],
-        "raw_reviews": [
-            _not_empty(HIGH),
-            _filled("review_id", MEDIUM),
-            _unique("review_id", MEDIUM),
-            _filled("business_id", MEDIUM),
-            _filled("user_id", MEDIUM),
-            _holds("stars", "validez", "try_cast(stars AS DOUBLE) BETWEEN 1 AND 5", MEDIUM),
-            _traceable("review"),
-        ],
-        "raw_tips": [_not_empty(MEDIUM), _filled("business_id", MEDIUM), _traceable("tip")],
-        "raw_checkins": [
-            _not_empty(MEDIUM),
-            _filled("business_id", MEDIUM),
-            _filled("checkin_times", MEDIUM),
-            _traceable("checkin"),
-        ],
+    ("bronze", "raw_businesses"): {
+        "DQ-BR-001": _not_empty(HIGH),
+        "DQ-BR-002": _filled("business_id", MEDIUM),
+        "DQ-BR-003": _unique("business_id", MEDIUM),
+        "DQ-BR-004": _traceable("business"),
+    },
+    ("bronze", "raw_users"): {
+        "DQ-BR-005": _not_empty(HIGH),
+        "DQ-BR-006": _filled("user_id", MEDIUM),
+        "DQ-BR-007": _unique("user_id", MEDIUM),
+        "DQ-BR-008": _traceable("user"),
+    },
+    ("bronze", "raw_reviews"): {
+        "DQ-BR-009": _not_empty(HIGH),
+        "DQ-BR-010": _filled("review_id", MEDIUM),
+        "DQ-BR-011": _unique("review_id", MEDIUM),
+        "DQ-BR-012": _filled("business_id", MEDIUM),
+        "DQ-BR-013": _filled("user_id", MEDIUM),
+        "DQ-BR-014": _holds("stars", "validez", "try_cast(stars AS DOUBLE) BETWEEN 1 AND 5", MEDIUM),
+        "DQ-BR-015": _traceable("review"),
+    },
+    ("bronze", "raw_tips"): {
+        "DQ-BR-016": _not_empty(MEDIUM),
+        "DQ-BR-017": _filled("business_id", MEDIUM),
+        "DQ-BR-018": _traceable("tip"),
+    },
+    ("bronze", "raw_checkins"): {
+        "DQ-BR-019": _not_empty(MEDIUM),
+        "DQ-BR-020": _filled("business_id", MEDIUM),
+        "DQ-BR-021": _filled("checkin_times", MEDIUM),
+        "DQ-BR-022": _traceable("checkin"),
+    },
+    ("silver", "silver_review"): {
+        "DQ-SL-001": _holds("stars", "validez", "stars BETWEEN 1 AND 5", HIGH),
+        "DQ-SL-002": _unique("review_id", HIGH),
+        "DQ-SL-003": _known("business_id", "silver_business", HIGH),
+        "DQ-SL-004": _filled("review_id", HIGH),
+        "DQ-SL-005": _filled("business_id", HIGH),
+        "DQ-SL-006": _filled("user_id", MEDIUM),
+        "DQ-SL-007": _holds("review_text", "completitud", "trim(review_text) != ''", MEDIUM, 99.0),
+        "DQ-SL-008": _holds("review_ts", "validez", "review_ts IS NOT NULL", HIGH),
+        "DQ-SL-009": _not_negative("useful"),
+        "DQ-SL-010": _not_negative("funny"),
+        "DQ-SL-011": _not_negative("cool"),
+        "DQ-SL-012": _known("user_id", "silver_user", MEDIUM, 90.0),
+        "DQ-SL-013": _holds("review_ts", "actualidad", "review_ts <= processed_at", MEDIUM),
+    },
+    ("silver", "silver_business"): {
+        "DQ-SL-014": _filled("business_id", HIGH),
+        "DQ-SL-015": _unique("business_id", HIGH),
+        "DQ-SL-016": _holds("stars", "validez", "coalesce(stars, 0) BETWEEN 0 AND 5", MEDIUM),
+        "DQ-SL-017": _not_negative("review_count"),
+    },
+    ("silver", "silver_user"): {
+        "DQ-SL-018": _filled("user_id", HIGH),
+        "DQ-SL-019": _unique("user_id", HIGH),
     },
-    ("silver", "SL"): {
-        "silver_review": [
-            _holds("stars", "validez", "stars BETWEEN 1 AND 5", HIGH),
-            _unique("review_id", HIGH),
-            _known("business_id", "silver_business", HIGH),
-            _filled("review_id", HIGH),
-            _filled("business_id", HIGH),
-            _filled("user_id", HIGH, 99.0),
-            _holds("review_text", "completitud", "trim(review_text) != ''", MEDIUM, 99.0),
-            _holds("review_ts", "validez", "review_ts IS NOT NULL", HIGH),
-            *map(_not_negative, ("useful", "funny", "cool")),
-            _known("user_id", "silver_user", MEDIUM, 90.0),
-            _holds("review_ts", "actualidad", "review_ts <= processed_at", MEDIUM),
-        ],
-        "silver_business": [
-            _filled("business_id", HIGH),
-            _unique("business_id", HIGH),
-            _holds("stars", "validez", "coalesce(stars, 0) BETWEEN 0 AND 5", MEDIUM),
-            _not_negative("review_count"),
-        ],
-        "silver_user": [_filled("user_id", HIGH), _unique("user_id", HIGH)],
-        "silver_tip": [_known("business_id", "silver_business", MEDIUM)],
-        "silver_checkin_event": [
-            _known("business_id", "silver_business", MEDIUM),
-            _holds("checkin_ts", "validez", "checkin_ts IS NOT NULL", MEDIUM),
-        ],
+    ("silver", "silver_tip"): {"DQ-SL-020": _known("business_id", "silver_business", MEDIUM)},
+    ("silver", "silver_checkin_event"): {
+        "DQ-SL-021": _known("business_id", "silver_business", MEDIUM),
+        "DQ-SL-022": _holds("checkin_ts", "validez", "checkin_ts IS NOT NULL", MEDIUM),
     },
 }
 
 
 def starter_rules(spark: SparkSession) -> DataFrame:
-    """22 bronze and 22 silver rules, numbered within their layer."""
-    rows = []
-    for (layer, prefix), tables in _RULES.items():
-        rules = [(table, *rule) for table, table_rules in tables.items() for rule in table_rules]
-        rows += [(f"DQ-{prefix}-{number:03d}", layer, *rule) for number, rule in enumerate(rules, 1)]
+    """22 bronze and 22 silver rules."""
+    rows = [(rule_id, *table, *rule) for table, rules in _RULES.items() for rule_id, rule in rules.items()]
     return local_frame(spark, rows, ddl(CONTROL_TABLES["dq_rules"]))

@@ -31,7 +31,7 @@ GOLD_INPUTS = {
 }
 CONTROL_INPUTS = {"dq_results": tuple(CONTROL_TABLES["dq_results"]), "dq_rules": ("rule_id", "description")}
 
-# The dashboard works without these, so failing to build one of them only leaves it out.
+# The dashboard works without these, so one that fails, in planning or in running, is only left out.
 OPTIONAL_PRODUCTS = frozenset({"business_year_trend", "rule_cooccurrence", "rule_combinations"})
 PRIVATE_COLUMNS = frozenset({"user_id", "user_name", "review_text"})
 
@@ -60,7 +60,7 @@ def export_dashboard(
         "dq_open_findings": lambda: open_findings(dq_results, tables["dq_rules"]),
         "component_versions": lambda: component_versions(run, tables["kpi_rule"], risk, dq_results, job_version),
     }
-    target.replace(for_each(target.spark, recipes, lambda name: _build(name, recipes[name])))
+    target.replace(for_each(target.spark, recipes, lambda name: _build(name, recipes[name])), OPTIONAL_PRODUCTS)
 
 
 def _build(name: str, recipe: Callable[[], DataFrame]) -> DataFrame | None:

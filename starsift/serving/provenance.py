@@ -12,6 +12,8 @@ from starsift.risk.scoring import MODEL_VERSION
 from starsift.run import Run
 from starsift.signals.ledger import JOB_VERSION
 
+MIXED_MODELS = "the risk rows mix several versions of the model"
+
 
 def component_versions(
     run: Run, rule_figures: DataFrame, risk: DataFrame, dq_results: DataFrame, job_version: str = JOB_VERSION
@@ -21,9 +23,10 @@ def component_versions(
     evaluation = rule_figures.select(
         run_id, F.lit(job_version).alias("version_label"), F.expr("nvl(sum(reviews_evaluated), 0) AS row_count")
     )
+    version = f"if(count(*) > 1, raise_error('{MIXED_MODELS}'), nvl(max(risk_model_version), '{MODEL_VERSION}'))"
     model = risk.groupBy("risk_model_version").count().select(
         run_id,
-        F.expr(f"nvl(max(risk_model_version), '{MODEL_VERSION}') AS version_label"),
+        F.expr(f"{version} AS version_label"),
         F.expr("nvl(sum(count), 0) AS row_count"),
     )
     rule = rule_figures.selectExpr("rule_version_id AS component_id", "version_label", "reviews_evaluated AS row_count")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.gold import kpis, star
 from starsift.gold.queries import investigation_queue, kpi_business, kpi_daily
 from starsift.operators.combine import labelled
+from starsift.plans import trial
 from starsift.plans.derived import Derived
+from starsift.run import CURRENT_RUN
 from starsift.serving import access, provenance, rankings, trends
+from starsift.serving.certification import certification_report, export_certification
 from starsift.serving.dashboard import CONTROL_INPUTS, export_dashboard
 from starsift.session import for_each
 from starsift.sources.json_export import JsonExport
@@ -108,3 +112,13 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     control = {name: data.table(name) for name in CONTROL_INPUTS}
     export_dashboard(target, stored | control | {"gold_review_risk": data.risk}, data.run)
     return target.inventory()
+
+
+def certification_export(
+    spark: SparkSession, data_dir: str, feature_build: str = "features-current", consolidation: str = "risk-current"
+) -> DataFrame:
+    """Store a run, export its verdict, quality by dimension and build ids as JSON, and read them back."""
+    run = replace(CURRENT_RUN, step_ids={"features": feature_build, "risk": consolidation})
+    # The quality tables come last: a run that they don't back is to be reported here, not refused.
+    lake = trial.published(spark, data_dir, run).attach("gov", data_dir, CONTROL_INPUTS)
+    return certification_report(export_certification(lake, JsonExport.temporary(spark)))

@@ -289,3 +289,32 @@ def test_separate_queries_see_the_same_forest(spark, handmade_dir, forest):
     oddest = by_review(forest.where("is_anomaly")).sort_values("anomaly_score", ascending=False, kind="stable")
     ranked = values(queries.top_anomalies(spark, handmade_dir), "anomaly_rank", "review_id")
     assert ranked == list(enumerate(oddest.index[:100], 1))
+
+
+def test_the_summary_describes_one_fit(spark, handmade_dir, risk):
+    report = records(queries.anomaly_summary_export(spark, handmade_dir))
+    value = {
+        (row["section"], row["item"], row["field_name"]): row["text_value"] or row["number_value"] for row in report
+    }
+    assert len(value) == len(report) and not {"user_id", "review_text"} & {field for *_, field in value}
+    assert [value["model", "all", name] for name in ("trees", "contamination", "seed")] == [300, 0.01, 42]
+    normal, anomalous = (
+        sum(value["histogram", str(number), f"{kind}_reviews"] for number in range(1, 26)) for kind in ("normal", "anomalous")
+    )
+    assert normal + anomalous == value["agreement", "all", "reviews"] == risk.count()
+    assert anomalous == value["agreement", "all", "anomalies"] == value["profile", robust.FEATURES[0], "anomalies"] > 0
+
+    first = publish.compared_scores(risk, ["review_date"]).orderBy(["anomaly_score", "review_id"], ascending=[False, True]).first()
+    shown = [value["top", "1", name] for name in ("review_id", "anomaly_score", "top_features", "review_date")]
+    assert shown == [first.review_id, first.anomaly_score, ",".join(first.top_features), first.review_date.isoformat()]
+
+
+def test_centroid_distances_of_the_sample_embeddings(spark, sample_dir):
+    given = pd.read_parquet(f"{sample_dir}/embeddings.parquet").set_index("vec_id")
+    found = pd.DataFrame(records(queries.centroid_distance_outliers(spark, sample_dir))).set_index("vec_id")
+    assert sorted(found.index) == sorted(given.index)
+    for _, group in given.groupby("label"):
+        vectors, own = np.stack(group.embedding.tolist()).astype(float), found.loc[group.index]
+        distances = np.linalg.norm(vectors - vectors.mean(axis=0), axis=1)
+        assert own.distance.tolist() == pytest.approx(distances)
+        assert own.cluster_threshold.to_numpy() == pytest.approx(np.quantile(distances, 0.995, method="inverted_cdf"))

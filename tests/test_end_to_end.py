@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 
 from starsift.cli import main
 from starsift.definitions import Definitions
-from starsift.errors import CountMismatch, MissingInput, SchemaMismatch
+from starsift.errors import CountMismatch, GateClosed, MissingInput, SchemaMismatch
 from starsift.gold import acceptance
 from starsift.gold.products import PRODUCTS
 from starsift.gold.publish import MANIFEST_TABLE, publish_gold
 from starsift.gold.queries import run_traceability
 from starsift.gold.traceability import check_lineage
-from starsift.governance.comments import temporary_database
+from starsift.governance.tags import REGISTRY_TABLE
 from starsift.operators.combine import stacked
 from starsift.plans import operations, stages
 from starsift.plans.end_to_end import LOG_TABLE, STAGES
+from starsift.quality.starter import starter_rules
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import CURRENT_RUN
+from starsift.serving.certification import export_certification
 from starsift.signals.catalog import CATALOG_TABLES
 from starsift.signals.evaluation import EVALUATION_TABLE
 from starsift.signals.ledger import Ledger
 from starsift.signals.rules import active_rules
 from starsift.sources.frames import read_table
 from starsift.sources.json_export import JsonExport
-from starsift.sources.lakehouse import Lakehouse
+from starsift.sources.lakehouse import LAYERS, Lakehouse
 from starsift.sources.landing import Landing
 from starsift.sources.schemas import ENTITIES
 from tests.compare import assert_same_rows, by_key, connect, sql_records
@@ -136,7 +138,7 @@ def test_a_refresh_takes_in_new_reviews_and_keeps_the_earlier_run(spark, site, l
     assert set(values(site.lake.gold("gold_review_risk").read(), "evaluation_run_id")) == {"second"}
     runs = site.lake.gold("dim_evaluation_run").read()
     assert values(runs, "evaluation_run_id", "is_current_gold_run") == [("first", False), ("second", True)]
-    assert site.call("audit") == 0
+    assert site.call("audit") == 0 and acceptance.servable_run_id(site.lake) == "second"
     outdated = {check.name for check in check_lineage(site.lake, "first") if not check.passed}
     assert outdated == {"features_of_build", "gold_risk_of_run", "facts_of_run", "overview_of_run", "products_of_run"}
 
@@ -227,11 +229,72 @@ def test_the_jobs_after_a_run_store_their_tables(site, tmp_path, command, layer,
 
 def test_registered_tables_follow_each_publication(spark, site):
     daily = site.lake.gold("kpi_daily")
-    with temporary_database(spark) as database:
-        for days in (5, 3):
-            daily.replace(daily.read().limit(days))
-            assert site.call("register", "--database", database) == 0
-            assert spark.table(f"{database}.kpi_daily").count() == days
+    assert site.call("register", "--prefix", "site") == 0
+    assert all(spark.catalog.tableExists(f"site_{layer}.{table.name}") for layer in LAYERS for table in site.lake.tables(layer))
+    assert spark.table("site_gov.dq_results").count() == 44
+    for days in (5, 3):
+        daily.replace(daily.read().limit(days))
+        assert spark.table("site_gold.kpi_daily").count() == days
+
+
+@pytest.mark.parametrize("fault", ["status is FAILED", "wasn't accepted", "mix the runs"])
+def test_a_failed_unaccepted_or_mixed_run_is_not_exported(spark, site, tmp_path, fault):
+    ledger, daily = Ledger(site.lake), site.lake.gold("kpi_daily")
+    {
+        "status is FAILED": lambda: ledger.record(ledger.find("first"), "FAILED"),
+        "wasn't accepted": site.lake.gov(acceptance.VERDICT_TABLE).drop,
+        "mix the runs": lambda: daily.draft(daily.read()).publish(run_id="second"),
+    }[fault]()
+    with pytest.raises(GateClosed, match=fault):
+        operations.export(site.lake, JsonExport(spark, tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_column_without_its_class_rejects_the_run_until_it_is_tagged_again(site, caplog):
+    registry = site.lake.gov(REGISTRY_TABLE)
+    assert site.call("govern") == 0
+    tagged = registry.read()
+    registry.replace(tagged.where("table_name != 'investigation_queue' OR column_name != 'user_id'"))
+    assert site.call("accept") == 1 and "governance fails missing_column_classes: found 1" in caplog.text
+    with pytest.raises(GateClosed):
+        acceptance.servable_run_id(site.lake)
+    assert site.call("govern") == 0
+    assert_same_rows(registry.read(), tagged)
+    stages_seen = dict(values(operations.accept(site.lake).where("run_accepted"), "stage", "passed_checks"))
+    assert list(stages_seen.values()) == [5, 5, 5, 3, 2, 8, 2, 1, 1] and acceptance.servable_run_id(site.lake) == "first"
+
+
+def test_the_certification_names_its_checks_results_and_builds(spark, site, tmp_path):
+    ledger, target = Ledger(site.lake), JsonExport(spark, tmp_path / "out")
+    exported = export_certification(site.lake, target)
+    verdict = exported["verdict"].first()
+    assert (verdict.verdict, verdict.silver_execution_id) == ("CON_OBSERVACIONES", "first.dq_silver")
+    assert [check.passed for check in verdict.checks] == [True, True, False, False]
+    assert exported["quality_results"].where("description IS NOT NULL").count() == 44
+    reviews = site.lake.silver("silver_review").read().count()
+    assert list(map(tuple, exported["builds"].collect())) == [("1.0.0", "first.features", "first.risk", reviews)]
+    ledger.record(ledger.find("first"), "FAILED")
+    assert set(values(operations.certify(site.lake, target), "verdict")) == {"NO_CERTIFICADA"}
+    with pytest.raises(MissingInput, match="no run is published"):
+        export_certification(Lakehouse(spark, tmp_path / "empty"), target)
+
+
+def test_an_installation_stops_at_its_first_failed_step_and_goes_on_from_there(lake, landing, monkeypatch):
+    faulty = starter_rules(lake.spark).withColumn("threshold_pct", F.expr("if(layer = 'silver', 101D, threshold_pct)"))
+    with monkeypatch.context() as patch:
+        patch.setattr(operations, "starter_rules", lambda spark: faulty)
+        steps = operations.install(landing, lake, SECOND_RUN).collect()
+    assert [step.step_status for step in steps] == ["SUCCESS", "SUCCESS", "FAILED", "SKIPPED"]
+    assert [step["items"] for step in operations.install(landing, lake, SECOND_RUN).collect()] == [6, 0, 22, 6]
+    assert_same_rows(lake.gov("dq_rules").read(), starter_rules(lake.spark))
+
+
+def test_the_lineage_rule_looks_at_all_nine_columns(finished):
+    predicate = finished.lake.gov("dq_rules").read().where("rule_id = 'DQ-BR-018'").first().predicate_sql
+    tip = finished.lake.bronze("raw_tips").read().limit(1)
+    spoiled = [tip.withColumn(name, F.when(F.lit(False), F.col(name))) for name in tip.columns[-9:]]
+    spoiled += [tip.withColumn(name, F.lit("wrong")) for name in ("source_system", "source_entity", "layer")]
+    assert stacked([tip, *spoiled]).where(predicate).count() == 1
 
 
 def test_a_query_can_be_asked_by_name(spark, sample_dir, capsys):

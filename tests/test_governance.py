@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 
 from starsift.errors import MissingInput, SchemaMismatch
-from starsift.governance import comments, tags
+from starsift.governance import classes, comments, master, tags
 from starsift.governance.setup import set_up, setup_report
+from starsift.plans.reset import reset
 from starsift.sources.frames import local_frame
 from starsift.sources.schemas import CONTROL_TABLES, REVIEW
 from tests.rows import control, raw, values
@@ -66,3 +67,26 @@ def test_ownership_and_classification_share_the_registry_and_can_be_repeated(spa
     assert lake.gov(tags.REGISTRY_TABLE).read().count() == 7
     required = {("raw_reviews", "user_id"): "restricted"}
     assert values(tags.classification_report(lake, "bronze", required), "gate_open") == [True]
+
+
+def test_master_tables_are_replaced_commented_and_outlive_a_reset(spark, lake, caplog):
+    for term in ("Old", " Review "):
+        master.load(lake, master.GLOSSARY, local_frame(spark, [(term, "opinion")] * 2, "business_term string, synonyms string"))
+    master.load(lake, master.MATRIX, master.responsibilities(spark))
+    reset(lake)
+    assert "repeated_terms: observed 1, passed False" in caplog.text
+    assert values(master.entries(lake), "entry_name", "data_owner", "data_steward", "data_custodian")[:3] == [
+        *[(" Review ", None, None, None)] * 2, ("business", "product_business", "business_steward", "data_engineering"),
+    ]
+    with comments.temporarily_registered(lake) as prefix:
+        assert spark.catalog.getTable(f"{prefix}_gov.{master.MATRIX}").description
+        assert comments.lakehouse_inventory(lake).where("is_uncommented").isEmpty()
+    with pytest.raises(SchemaMismatch, match="stray"):
+        master.load(lake, master.MATRIX, spark.range(1).selectExpr("'tip' AS entity", "1 AS stray"))
+
+
+def test_no_column_is_classified_while_a_sensitive_one_is_missing(spark, lake):
+    lake.silver("silver_review").replace(raw(spark, REVIEW, []).drop("user_id"))
+    with pytest.raises(SchemaMismatch, match="user_id"):
+        classes.classify_products(lake)
+    assert tags.stored_tags(lake).isEmpty() and classes.unclassified_columns(lake) == 16
