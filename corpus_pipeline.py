@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still repeat, recount ``n_chars``, and drop the documents of which nothing is left."""
-    cut = remove_repeats(_text_and_rest(docs), key="rest", keep=["rest"], whole_characters=True)
+    cut = remove_repeats(_text_and_rest(docs), keep=["rest"], whole_characters=True)
     changed, text = F.size("removed_spans") > 0, F.col("kept_bytes").cast("string")
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length(text)).otherwise(F.col("rest.n_chars"))
@@ -69,8 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _text_and_rest(docs: DataFrame) -> DataFrame:
-    """Put the other columns in a struct, out of the way of those an operator adds. There ``text`` says if there is one."""
-    return docs.select("text", F.struct("*").withField("text", F.col("text").isNotNull()).alias("rest"))
+    """Put all columns in a struct, out of the way of those that operators add. Its ``text`` says if there is one."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.col("text").isNotNull()).alias("rest"))
 
 
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
