@@ -33,8 +33,8 @@ def export_summary(
 ) -> dict[str, DataFrame]:
     """Fit once on stored risk rows, publish the scores and replace the export. Returns each product as read back."""
     scores, settings = store_scores(lake, risk, run, (*robust.FEATURES, *CASE_INPUTS)), forest.Settings()
-    contamination = (100 - settings.anomaly_percentile) / 100
-    model = (forest.MODEL_VERSION, run.started_at, list(robust.FEATURES), settings.trees, contamination, settings.seed, CAUTION)
+    parameters = settings.trees, (100 - settings.anomaly_percentile) / 100, settings.seed
+    model = (forest.MODEL_VERSION, run.started_at, list(robust.FEATURES), *parameters, CAUTION)
     recipes: dict[str, Callable[[], DataFrame]] = {
         "model": lambda: local_frame(lake.spark, [model], _MODEL),
         "agreement": lambda: comparison.agreement_summary(scores),

@@ -89,7 +89,8 @@ def _recipes(lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFra
     """How to make each product, the largest first. Scores and priorities are taken as stored."""
     reviews, businesses, users = lake.read_all("silver", SILVER_INPUTS).values()
     rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
-    traced, hot = risk.withColumnRenamed("execution_id", "risk_consolidation_id"), HotKeys.find(risk, [BY_BUSINESS], "review_id")
+    traced = risk.withColumnRenamed("execution_id", "risk_consolidation_id")
+    hot = HotKeys.find(risk, [BY_BUSINESS], "review_id")
     review_risk = star.review_risk(traced, reviews.hint("merge"), businesses, hot)
     is_current = F.col("evaluation_run_id") == run_id
     return {

@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 def check_all_stages(lake: Lakehouse, run_id: str) -> list[Check]:
     """Run every check on the stored tables and tags, and log those that fail. Stops only if a table is missing."""
     of_run = (partial(check, lake, run_id) for check in (check_run, _check_feature_build))
-    groups = together(lake.spark, *of_run, *(partial(check, lake) for check in (_check_bronze, _check_quality, _check_tags)))
-    checks = [check for group in groups for check in group]
+    of_lake = (partial(check, lake) for check in (_check_bronze, _check_quality, _check_tags))
+    checks = [check for group in together(lake.spark, *of_run, *of_lake) for check in group]
     for check in checks:
         if not check.passed:
             log.warning("stage %s fails %s: found %s, expected %s (%s)", *check)
@@ -69,7 +69,8 @@ def _check_quality(lake: Lakehouse) -> list[Check]:
 def _check_feature_build(lake: Lakehouse, run_id: str) -> list[Check]:
     entry = Ledger(lake).entry(run_id).first()
     is_named = F.coalesce(F.col("feature_execution_id") == (entry and entry.dataset_version), F.lit(False))
-    return [Check("features", "rows_of_other_builds", lake.silver(FEATURE_TABLE).read().where(~is_named).count(), 0, WARNING)]
+    strangers = lake.silver(FEATURE_TABLE).read().where(~is_named).count()
+    return [Check("features", "rows_of_other_builds", strangers, 0, WARNING)]
 
 
 def _check_tags(lake: Lakehouse) -> list[Check]:

@@ -13,7 +13,9 @@ from starsift.sources.schemas import BUSINESS, REVIEW, require_columns
 
 COLUMN_KEY = ["layer", "table_name", "column_name"]
 
-_OF_SIGNALS = dict.fromkeys(("review_text", "signal_rules_csv", "weighted_risk_score", "investigation_priority"), "confidential")
+_OF_SIGNALS = dict.fromkeys(
+    ("review_text", "signal_rules_csv", "weighted_risk_score", "investigation_priority"), "confidential"
+)
 # The classes that columns must have, by layer and table.
 REQUIRED = {
     ("silver", "silver_review"): {
@@ -47,7 +49,9 @@ def classify_products(lake: Lakehouse) -> DataFrame:
     renamed = [(name, *origin) for name, origin in _ORIGINS.items()]
     origins = local_frame(lake.spark, renamed, "column_name string, origin_table string, origin_column string")
     traced = columns.join(origins, "column_name", "left").selectExpr(
-        *COLUMN_KEY, f"nvl(origin_table, '{REVIEW.table}') AS origin_table", "nvl(origin_column, column_name) AS origin_column"
+        *COLUMN_KEY,
+        f"nvl(origin_table, '{REVIEW.table}') AS origin_table",
+        "nvl(origin_column, column_name) AS origin_column",
     )
     bronze = _classes(lake).where("layer = 'bronze'").drop("layer").toDF("origin_table", "origin_column", "class")
     _set_classes(lake, traced.join(bronze, ["origin_table", "origin_column"]), "class")
@@ -78,7 +82,8 @@ def _product_columns(lake: Lakehouse) -> DataFrame:
 
 
 def _classes(lake: Lakehouse) -> DataFrame:
-    return stored_tags(lake).where(F.col("tag_name") == CLASS_TAG).select(*COLUMN_KEY, F.col("tag_value").alias("class"))
+    tags = stored_tags(lake).where(F.col("tag_name") == CLASS_TAG)
+    return tags.select(*COLUMN_KEY, F.col("tag_value").alias("class"))
 
 
 def _set_classes(lake: Lakehouse, columns: DataFrame, value: str) -> None:

@@ -99,7 +99,7 @@ def audit(lake: Lakehouse) -> DataFrame:
 
 
 def accept(lake: Lakehouse) -> DataFrame:
-    """Judge the run that gold shows on all stages, tags included. A rejection is stored, stops the job and bars exports."""
+    """Judge the run that gold shows on all stages, tags included. A rejection stops the job and bars exports."""
     run_id = shown_run_id(lake)
     checks = check_all_stages(lake, run_id)
     acceptance.decide(lake, run_id, checks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.errors import MissingInput
@@ -65,20 +65,24 @@ def quality_summary(results: DataFrame) -> DataFrame:
 
 def certification_report(exported: dict[str, DataFrame]) -> DataFrame:
     """The exported quality summary, with the verdict and the run's builds in every row."""
-    verdict = {name: exported["verdict"].select(name) for name in ("is_linked", "verdict", "coverage_pct")}
-    builds = {name: exported["builds"].select(name).distinct() for name in ("feature_execution_id", "risk_consolidation_id")}
-    return exported["quality_summary"].withColumns({name: value.scalar() for name, value in (verdict | builds).items()})
+    sources = dict.fromkeys(("is_linked", "verdict", "coverage_pct"), exported["verdict"])
+    sources |= dict.fromkeys(("feature_execution_id", "risk_consolidation_id"), exported["builds"])
+    shared = {name: rows.select(name).distinct().scalar() for name, rows in sources.items()}
+    return exported["quality_summary"].withColumns(shared)
 
 
 def _chosen_results(logged: DataFrame, certified: Row) -> DataFrame:
-    in_force = F.create_map(*(F.lit(part).cast("string") for layer in LAYERS for part in (layer, certified[f"{layer}_execution_id"])))
-    return logged.withColumn("layer", F.lower("layer")).where(F.col("execution_id") == in_force[F.col("layer")])
+    def of(layer: str) -> Column:
+        return (F.col("layer") == layer) & (F.col("execution_id") == certified[f"{layer}_execution_id"])
+
+    return logged.withColumn("layer", F.lower("layer")).where(of("bronze") | of("silver"))
 
 
 def _verdict(certified: Row, status: str, coverage: float | None) -> tuple:
+    gate_open = certified.is_linked and not certified.critical_failures
     checks = [
         ("run_status", status == SUCCESS, status, True),
-        ("silver_gate", certified.is_linked and not certified.critical_failures, str(certified.critical_failures), True),
+        ("silver_gate", gate_open, str(certified.critical_failures), True),
         ("other_failed_rules", not certified.other_failures, str(certified.other_failures), True),
         ("coverage", coverage == 100, None if coverage is None else str(coverage), False),
     ]

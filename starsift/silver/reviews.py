@@ -65,7 +65,8 @@ def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys, *carry: Column |
     It has the three ids, ``rating``, ``review_ts``, ``source_file`` and whatever ``carry`` takes from the raw row.
     """
     matched = _with_business_known(_ranked(raw, hot, *carry), businesses, hot.for_copies())
-    return matched.selectExpr("* EXCEPT (is_first_copy, business_known)", f"{_first_fault(_FAULTS)} AS quarantine_reason")
+    reason = f"{_first_fault(_FAULTS)} AS quarantine_reason"
+    return matched.selectExpr("* EXCEPT (is_first_copy, business_known)", reason)
 
 
 def screen_for_silver(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
@@ -114,7 +115,8 @@ def conformed(raw: DataFrame, screened: DataFrame, users: DataFrame, hot: HotKey
     the author sent this business the same text more than once; quarantined rows count for that too.
     """
     counted = with_group_size(screened, BY_CONTENT, "logical_duplicate_count", hot.for_copies())
-    flagged = lookup(counted.where("quarantine_reason IS NULL"), _known_ids(users, "user_id", "user_known"), BY_USER, hot)
+    known_users = _known_ids(users, "user_id", "user_known")
+    flagged = lookup(counted.where("quarantine_reason IS NULL"), known_users, BY_USER, hot)
     content = ("logical_review_hash", "logical_duplicate_count")
     return flagged.join(texts(raw).hint("merge"), "review_id").selectExpr(
         "review_id", "user_id", "business_id", "rating AS stars", "review_text", "review_ts", *_VOTES,

@@ -53,7 +53,9 @@ class Views:
         definition = self._definition(layer, table) if table.exists() else None
         for name in {table.name, _SECOND_NAMES.get((layer, table.name), table.name)}:
             view = f"{quoted(database)}.{quoted(name)}"
-            self._spark.sql(f"CREATE OR REPLACE VIEW {view} {definition}" if definition else f"DROP VIEW IF EXISTS {view}")
+            self._spark.sql(
+                f"CREATE OR REPLACE VIEW {view} {definition}" if definition else f"DROP VIEW IF EXISTS {view}"
+            )
 
     def _definition(self, layer: str, table: Table) -> str:
         schema, comments = table.schema(), self._setting.get()["comments"]
@@ -74,9 +76,7 @@ class Views:
             f"{selection(missing)} FROM parquet.{quoted(parent + '/{' + ','.join(names) + '}')}"
             for (parent, missing), names in scans.items()
         ]
-        columns = (
-            quoted(field.name) + commented(comments.get(f"{layer}.{table.name}.{field.name}", field.metadata.get("comment")))
-            for field in schema
-        )
+        own = {field.name: field.metadata.get("comment") for field in schema}
+        columns = (quoted(name) + commented(comments.get(f"{layer}.{table.name}.{name}", own[name])) for name in own)
         rows = " UNION ALL ".join(selects) or f"{selection(tuple(schema.names))} WHERE false"
         return f"({', '.join(columns)}){commented(table.comment())} AS {rows}"

@@ -299,12 +299,16 @@ def test_the_summary_describes_one_fit(spark, handmade_dir, risk):
     assert len(value) == len(report) and not {"user_id", "review_text"} & {field for *_, field in value}
     assert [value["model", "all", name] for name in ("trees", "contamination", "seed")] == [300, 0.01, 42]
     normal, anomalous = (
-        sum(value["histogram", str(number), f"{kind}_reviews"] for number in range(1, 26)) for kind in ("normal", "anomalous")
+        sum(
+            value["histogram", str(number), f"{kind}_reviews"] for number in range(1, 26)
+        ) for kind in ("normal", "anomalous")
     )
     assert normal + anomalous == value["agreement", "all", "reviews"] == risk.count()
     assert anomalous == value["agreement", "all", "anomalies"] == value["profile", robust.FEATURES[0], "anomalies"] > 0
 
-    first = publish.compared_scores(risk, ["review_date"]).orderBy(["anomaly_score", "review_id"], ascending=[False, True]).first()
+    first = publish.compared_scores(risk, ["review_date"]).orderBy(
+        ["anomaly_score", "review_id"], ascending=[False, True]
+    ).first()
     shown = [value["top", "1", name] for name in ("review_id", "anomaly_score", "top_features", "review_date")]
     assert shown == [first.review_id, first.anomaly_score, ",".join(first.top_features), first.review_date.isoformat()]
 

@@ -230,7 +230,9 @@ def test_the_jobs_after_a_run_store_their_tables(site, tmp_path, command, layer,
 def test_registered_tables_follow_each_publication(spark, site):
     daily = site.lake.gold("kpi_daily")
     assert site.call("register", "--prefix", "site") == 0
-    assert all(spark.catalog.tableExists(f"site_{layer}.{table.name}") for layer in LAYERS for table in site.lake.tables(layer))
+    assert all(
+        spark.catalog.tableExists(f"site_{layer}.{table.name}") for layer in LAYERS for table in site.lake.tables(layer)
+    )
     assert spark.table("site_gov.dq_results").count() == 44
     for days in (5, 3):
         daily.replace(daily.read().limit(days))
@@ -261,7 +263,9 @@ def test_a_column_without_its_class_rejects_the_run_until_it_is_tagged_again(sit
     assert site.call("govern") == 0
     assert_same_rows(registry.read(), tagged)
     stages_seen = dict(values(operations.accept(site.lake).where("run_accepted"), "stage", "passed_checks"))
-    assert list(stages_seen.values()) == [5, 5, 5, 3, 2, 8, 2, 1, 1] and acceptance.servable_run_id(site.lake) == "first"
+    assert list(stages_seen.values()) == [
+        5, 5, 5, 3, 2, 8, 2, 1, 1
+    ] and acceptance.servable_run_id(site.lake) == "first"
 
 
 def test_the_certification_names_its_checks_results_and_builds(spark, site, tmp_path):

@@ -71,7 +71,9 @@ def test_ownership_and_classification_share_the_registry_and_can_be_repeated(spa
 
 def test_master_tables_are_replaced_commented_and_outlive_a_reset(spark, lake, caplog):
     for term in ("Old", " Review "):
-        master.load(lake, master.GLOSSARY, local_frame(spark, [(term, "opinion")] * 2, "business_term string, synonyms string"))
+        master.load(
+            lake, master.GLOSSARY, local_frame(spark, [(term, "opinion")] * 2, "business_term string, synonyms string")
+        )
     master.load(lake, master.MATRIX, master.responsibilities(spark))
     reset(lake)
     assert "repeated_terms: observed 1, passed False" in caplog.text

@@ -39,7 +39,9 @@ def exchanges_with(column, plan):
 
 
 def test_screening_shuffles_no_text(spark, sample_dir, plan_of):
-    for rows in (gold.dim_date(spark, sample_dir), silver.quarantine_summary(spark, sample_dir), Derived(spark, sample_dir).keyed):
+    for rows in (
+        gold.dim_date(spark, sample_dir), silver.quarantine_summary(spark, sample_dir), Derived(spark, sample_dir).keyed
+    ):
         plan = plan_of(rows)
         assert exchanges_with("review_id", plan) and not exchanges_with("review_text", plan)
         assert not re.search("partial_min.*review_text", plan)
@@ -72,7 +74,9 @@ def test_quality_executions_are_not_shuffled_by_layer(spark, sample_dir, plan_of
     ],
 )
 def test_a_negated_lookup_keeps_its_meaning_without_a_broadcast(spark, plan_of, predicate):
-    things, codes = (local_frame(spark, zip(values), "code string") for values in (["a", "A", "b", "c", None], ["a", None]))
+    things, codes = (
+        local_frame(spark, zip(values), "code string") for values in (["a", "A", "b", "c", None], ["a", None])
+    )
     plain, rewritten = (
         spark.sql(f"SELECT code FROM {{things}} WHERE {form}", things=things, codes=codes)
         for form in (predicate, without_negated_lookups(predicate))

@@ -23,10 +23,17 @@ def rows_of(result):
 
 def risk(spark, *groups):
     """Risk rows from groups of business, day, number of reviews and the rules that each fired, at 0.2 a rule."""
-    reviews = [(business, date.fromisoformat(day), fired.split()) for business, day, size, fired in groups for _ in range(size)]
-    rows = [(f"r{no:03d}", *review, len(review[2]), round(0.2 * len(review[2]), 1), no % 3) for no, review in enumerate(reviews)]
+    reviews = [
+        (business, date.fromisoformat(day), fired.split()) for business, day, size, fired in groups for _ in range(size)
+    ]
+    rows = [
+        (f"r{no:03d}", *review, len(review[2]), round(0.2 * len(review[2]), 1), no % 3)
+        for no, review in enumerate(reviews)
+    ]
     columns = "review_id string, business_id string, review_date date, signal_rules array<string>"
-    return classified(local_frame(spark, rows, f"{columns}, signal_count int, weighted_risk_score double, user_reviews_30m int"))
+    return classified(
+        local_frame(spark, rows, f"{columns}, signal_count int, weighted_risk_score double, user_reviews_30m int")
+    )
 
 
 def at(hour):
@@ -36,7 +43,10 @@ def at(hour):
 def logged(spark, *results):
     """Quality results from execution, hour, layer, rule, criticality, errors among 100 rows, and whether it passed."""
     names = ("execution_id", "executed_at", "layer", "rule_id", "criticality", "error_rows", "passed")
-    rows = (dict(zip(names, result)) | {"executed_at": at(result[1]), "compliance_pct": 100.0 - result[5]} for result in results)
+    rows = (
+        dict(zip(names, result)) | {"executed_at": at(result[1]), "compliance_pct": 100.0 - result[5]}
+        for result in results
+    )
     return control(spark, "dq_results", ({"total_rows": 100, "threshold_pct": 95.0} | row for row in rows))
 
 
@@ -50,7 +60,9 @@ def test_the_four_verdicts_and_the_fallback(spark):
         ("s3", 6, "SILVER", "x", "Alta", 9, False),
     )
     starts = [(1, "SUCCESS"), (2, "SUCCESS"), (3, "FAILED"), (5, "SUCCESS"), (7, "SUCCESS")]
-    runs = [{"evaluation_run_id": str(hour), "started_at": at(hour), "execution_status": status} for hour, status in starts]
+    runs = [
+        {"evaluation_run_id": str(hour), "started_at": at(hour), "execution_status": status} for hour, status in starts
+    ]
     assert rows_of(history.certification(control(spark, "evaluation_runs", runs), results)) == [
         ("1", "b1", "s3", False, 1, 0, "NO_VERIFICABLE"),
         ("2", "b1", "s1", True, 0, 0, "CERTIFICADA"),
@@ -82,12 +94,22 @@ def test_open_findings_and_each_rules_record(spark):
 def test_year_change_skips_thin_years_and_counts_the_last_one_from_december(spark):
     earlier = [("a", "2019-05-01", 9, ""), ("a", "2019-05-01", 1, "R1"), ("a", "2020-05-01", 9, "R1")]
     earlier += [("a", "2022-05-01", 8, ""), ("a", "2022-05-01", 4, "R1"), ("a", "2023-01-01", 10, "R1")]
-    assert rows_of(trends.business_year_change(risk(spark, *earlier, ("b", "2023-11-30", 1, "")))) == [("a", 2022, 2019, 33.33, 10, 23.33)]
-    assert rows_of(trends.business_year_change(risk(spark, *earlier, ("b", "2023-12-01", 1, "")))) == [("a", 2023, 2022, 100, 33.33, 66.67)]
+    assert rows_of(
+        trends.business_year_change(risk(spark, *earlier, ("b", "2023-11-30", 1, "")))
+    ) == [("a", 2022, 2019, 33.33, 10, 23.33)]
+    assert rows_of(
+        trends.business_year_change(risk(spark, *earlier, ("b", "2023-12-01", 1, "")))
+    ) == [("a", 2023, 2022, 100, 33.33, 66.67)]
 
 
 def test_a_trend_has_every_year_of_the_platform(spark):
-    rows = risk(spark, ("b", "2019-01-01", 2, ""), ("a", "2020-01-01", 1, "R1 R2"), ("b", "2020-01-01", 2, ""), ("b", "2022-01-01", 1, "R1"))
+    rows = risk(
+        spark,
+        ("b", "2019-01-01", 2, ""),
+        ("a", "2020-01-01", 1, "R1 R2"),
+        ("b", "2020-01-01", 2, ""),
+        ("b", "2022-01-01", 1, "R1"),
+    )
     assert rows_of(trends.business_year_trend(rows, rows.where("business_id = 'a'"), kpis.by_day(rows))) == [
         ("a", 2019, 0, 0, 0, None, 0, False),
         ("a", 2020, 1, 1, 1, 100, 33.33, True),
@@ -97,8 +119,12 @@ def test_a_trend_has_every_year_of_the_platform(spark):
 
 
 def test_months_weigh_their_days_and_recent_days_have_no_gaps(spark):
-    daily = kpis.by_day(risk(spark, ("a", "2023-12-31", 1, "R1"), ("a", "2024-02-27", 31, ""), ("a", "2024-02-29", 1, "R1 R2 R3")))
-    assert rows_of(trends.monthly(daily)) == [("2023-12", 1, 1, 0, 0, 100, 0, 0.2, 2), ("2024-02", 32, 1, 1, 1, 3.13, 3.13, 0.0188, 1)]
+    daily = kpis.by_day(
+        risk(spark, ("a", "2023-12-31", 1, "R1"), ("a", "2024-02-27", 31, ""), ("a", "2024-02-29", 1, "R1 R2 R3"))
+    )
+    assert rows_of(trends.monthly(daily)) == [
+        ("2023-12", 1, 1, 0, 0, 100, 0, 0.2, 2), ("2024-02", 32, 1, 1, 1, 3.13, 3.13, 0.0188, 1)
+    ]
     assert values(trends.recent_days(daily, 3), "review_date", "reviews_evaluated", "signal_rate_pct") == [
         (date(2024, 2, 27), 31, 0), (date(2024, 2, 28), 0, None), (date(2024, 2, 29), 1, 100),
     ]
@@ -112,7 +138,9 @@ def test_ties_at_the_cut_off_go_to_the_lower_id_and_states_add_up(spark):
     assert values(rankings.top_businesses(figures, 2, 3), "business_id", "investigation_rank", "rate_rank") == [
         ("Z", 1, None), ("a", 2, None), ("c", None, 2), ("d", None, 1),
     ]
-    assert values(rankings.business_chart(figures, "signal_rate_pct", 4, 3), "metric_rank", "business_id") == list(enumerate("cdeZ", 1))
+    assert values(
+        rankings.business_chart(figures, "signal_rate_pct", 4, 3), "metric_rank", "business_id"
+    ) == list(enumerate("cdeZ", 1))
     assert rows_of(kpis.by_state(figures)) == [(None, 8, 8, 1, 100, 12.5), ("NV", 5, 5, 2, 100, 40)]
 
 
@@ -131,8 +159,9 @@ def test_rule_overlap_bands_and_samples(spark):
 
 def test_search_minds_accents_but_not_case_and_the_public_queue_hides_authors(spark):
     names = "array('Café Uno', 'CAFE DOS', NULL, 'Gran CAFÉ 100%')[int(right(review_id, 1))] AS business_name"
-    more = names, "'R001' AS signal_rules_csv", "'u' AS user_id", "'c' AS city", "1D AS stars", "repeat('🙂', 201) AS review_text"
-    queue = risk(spark, ("a", "2024-01-01", 3, "R1 R2"), ("a", "2024-01-01", 1, "R1 R2 R3")).selectExpr("*", *more)
+    more = names, "'R001' AS signal_rules_csv", "'u' AS user_id", "'c' AS city", "1D AS stars"
+    text = "repeat('🙂', 201) AS review_text"
+    queue = risk(spark, ("a", "2024-01-01", 3, "R1 R2"), ("a", "2024-01-01", 1, "R1 R2 R3")).selectExpr("*", *more, text)
 
     def found(*search):
         return values(access.search_queue(queue, *search), "result_rank", "review_id", "total_matches")
@@ -140,30 +169,46 @@ def test_search_minds_accents_but_not_case_and_the_public_queue_hides_authors(sp
     assert found(" CAFÉ ") == [(1, "r003", 2), (2, "r000", 2)] and found("café", "P2") == [(1, "r000", 1)]
     assert found("%") == [(1, "r003", 1)] and found("r001", None, 2) == [(1, "r003", 4), (2, "r000", 4)]
     alias = "u_" + hashlib.sha256(b"u").hexdigest()[:10]
-    assert values(access.public_queue(queue, 1), "review_id", "user_hash", "text_preview") == [("r003", alias, "🙂" * 200)]
+    assert values(
+        access.public_queue(queue, 1), "review_id", "user_hash", "text_preview"
+    ) == [("r003", alias, "🙂" * 200)]
 
 
 def test_calendar_and_monthly_ratings_go_by_utc_days(spark):
     leap, next_day = datetime(2024, 2, 28, 23, 59, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC)
-    rated = [("a", "u", 5.0, leap), ("a", "u", 4.0, leap), ("a", None, 4.0, leap), ("b", "v", 1.0, leap), ("a", "v", 2.0, next_day)]
+    rated = [
+        ("a", "u", 5.0, leap),
+        ("a", "u", 4.0, leap),
+        ("a", None, 4.0, leap),
+        ("b", "v", 1.0, leap),
+        ("a", "v", 2.0, next_day),
+    ]
     reviews = local_frame(spark, rated, "business_id string, user_id string, stars double, review_ts timestamp")
     assert rows_of(star.dim_date(reviews)) == [
-        (date(2024, 2, 28), 2024, 1, 2, 28, 4), (date(2024, 2, 29), 2024, 1, 2, 29, 5), (date(2024, 3, 1), 2024, 1, 3, 1, 6),
+        (
+            date(2024, 2, 28), 2024, 1, 2, 28, 4
+        ), (date(2024, 2, 29), 2024, 1, 2, 29, 5), (date(2024, 3, 1), 2024, 1, 3, 1, 6),
     ]
     months = kpis.by_business_month(reviews, raw(spark, BUSINESS, []))
-    assert values(months, "business_id", "reviews", "avg_stars", "distinct_users") == [("a", 1, 2, 1), ("a", 3, 4.33, 1), ("b", 1, 1, 1)]
+    assert values(
+        months, "business_id", "reviews", "avg_stars", "distinct_users"
+    ) == [("a", 1, 2, 1), ("a", 3, 4.33, 1), ("b", 1, 1, 1)]
     assert rows_of(kpis.rating_by_month(months)) == [(date(2024, 2, 1), 2, 4, 2.67), (date(2024, 3, 1), 1, 1, 2)]
 
 
 def test_tips_merge_only_exact_repeats_and_every_listed_visit_is_a_row(spark):
     tip = {"user_id": "u", "tip_text": "go", "posted_at": "2024-10-01T12:00:00"}
-    tips = entities.tips(raw(spark, TIP, [tip, tip | {"compliment_count": 2}, tip | {"tip_text": " go", "posted_at": "soon"}]))
+    tips = entities.tips(
+        raw(spark, TIP, [tip, tip | {"compliment_count": 2}, tip | {"tip_text": " go", "posted_at": "soon"}])
+    )
     assert values(tips, "tip_ts", "tip_text", "compliment_count", "tip_id") == [
         (None, "go", None, hashlib.sha256(b"u||||soon|| go").hexdigest()),
         (NOON.astimezone().replace(tzinfo=None), "go", 2, hashlib.sha256(b"u||||2024-10-01T12:00:00||go").hexdigest()),
     ]
     lists = {"a": "1970-01-02,  1970-01-02, 1970-02-30,", "b": "", "c": None}
-    visits = entities.checkin_events(raw(spark, CHECKIN, ({"business_id": name, "checkin_times": times} for name, times in lists.items())))
+    visits = entities.checkin_events(
+        raw(spark, CHECKIN, ({"business_id": name, "checkin_times": times} for name, times in lists.items()))
+    )
     assert rows_of(visits.selectExpr("business_id", "unix_seconds(checkin_ts) AS at")) == [
         ("a", None), ("a", None), ("a", 86_400), ("a", 86_400), ("b", None),
     ]
@@ -181,13 +226,19 @@ def test_profiles_count_nulls_and_repeats(spark):
 def test_repeated_keys_tell_repeats_from_conflicts(spark):
     reviews = [{"review_id": "r"}, {"review_id": "r", "source_file": "later"}, {"review_id": "R"}, {}, {}]
     users = [{"user_id": "u", "fans": fans} for fans in (1, 1, None)]
-    tables = {entity.table: raw(spark, entity, rows) for entity, rows in ((REVIEW, reviews), (USER, users), (BUSINESS, []))}
+    tables = {
+        entity.table: raw(spark, entity, rows) for entity, rows in ((REVIEW, reviews), (USER, users), (BUSINESS, []))
+    }
     assert rows_of(repeated_key_report(tables)) == [("raw_reviews", "r", 2, 1), ("raw_users", "u", 3, 2)]
 
 
 def test_the_draft_rule_needs_one_author_one_wording_and_two_businesses(spark):
-    rows = [("1", "u", "a", "x"), ("2", "u", "b", "x"), ("3", "v", "a", "x"), ("4", "v", "a", "x"), ("5", None, "b", "x")]
-    keyed = local_frame(spark, rows, "review_id string, user_id string, business_id string, normalized_text_hash string")
+    rows = [
+        ("1", "u", "a", "x"), ("2", "u", "b", "x"), ("3", "v", "a", "x"), ("4", "v", "a", "x"), ("5", None, "b", "x")
+    ]
+    keyed = local_frame(
+        spark, rows, "review_id string, user_id string, business_id string, normalized_text_hash string"
+    )
     assert rows_of(cross_business_text(keyed)) == [
         ("1", 2, 2, "SIGNAL"), ("2", 2, 2, "SIGNAL"), ("3", 2, 1, "NO_SIGNAL"), ("4", 2, 1, "NO_SIGNAL"),
         ("5", None, None, "NOT_EVALUABLE"),
@@ -197,11 +248,18 @@ def test_the_draft_rule_needs_one_author_one_wording_and_two_businesses(spark):
 def test_dictionary_coverage_citations_and_glossary_checks(spark):
     entries = [
         {"physical_name": "lake.gov.t.id", "quality_rules": "DQ-001, DQ-001; DQ-BR-002", "business_term": "Review"},
-        {"physical_name": "lake.gov.t.id", "quality_rules": "see DQ-001", "business_term": "Review", "data_owner": "me"},
+        {
+            "physical_name": "lake.gov.t.id",
+            "quality_rules": "see DQ-001",
+            "business_term": "Review",
+            "data_owner": "me",
+        },
         {"physical_name": "lake.gov.T.note", "data_domain": "content"},
     ]
     sheet, table = control(spark, "data_dictionary", entries), spark.range(1).selectExpr("id", "1 AS note", "2 AS more")
-    assert rows_of(dictionary.coverage(sheet, {"gov": {"t": table}})) == [("gov", 3, 1, 33.3, ["lake.gov.t.more", "lake.gov.t.note"])]
+    assert rows_of(dictionary.coverage(sheet, {"gov": {"t": table}})) == [
+        ("gov", 3, 1, 33.3, ["lake.gov.t.more", "lake.gov.t.note"])
+    ]
     cited = dictionary.cited_rules(sheet, control(spark, "dq_rules", [{"rule_id": "DQ-001"}]))
     assert rows_of(cited) == [("DQ-001", 2, False), ("DQ-BR-002", 1, True)]
     assert rows_of(dictionary.glossary_checks(sheet, ["review"])) == [
