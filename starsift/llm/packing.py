@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.llm.arrays import as_binary, flat_bytes, offsets_of, run_starts
+from starsift.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, run_starts
 from starsift.llm.columns import bytes_of, named, text_of
 from starsift.llm.tasks import Batches, map_batches, with_computed
-from starsift.llm.words import Words, encodes_word_by_word, load_tokenizer
+from starsift.llm.words import WordMemo, Words, encodes_word_by_word, load_tokenizer
 
 ID_BYTES = 4
 
@@ -57,14 +58,8 @@ def tokenize(
     by_word, shared = encodes_word_by_word(definition), docs.sparkSession.sparkContext.broadcast(definition)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(shared.value)
-
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            return np.array(encoding.ids, np.int32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-
-        ids, offsets = Words.of(texts, by_word).ids(encode)
-        ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+        ids, offsets = Words.of(texts, by_word).ids(_encodings(shared.value))
+        ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
         return as_binary(ended, offsets + np.arange(len(offsets)))
 
     return with_computed(docs, text_of(text), ids_of, "ids binary", keep)
@@ -151,6 +146,18 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array(order), np.array(bins)
 
 
+@lru_cache(maxsize=1)
+def _encodings(definition: str) -> WordMemo:
+    """A worker keeps the tokenizer, and the words that it has encoded, between tasks."""
+    tokenizer = load_tokenizer(definition)
+
+    def encode(words: list[str]) -> pa.ListArray:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return as_lists(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
+    return WordMemo(encode, pa.list_(pa.int32()))
+
+
 def _pack_batch(batch: pa.RecordBatch, limits: Limits, first_sequence: int) -> Batches:
     data, byte_offsets = flat_bytes(batch["ids"])
     if not len(data):

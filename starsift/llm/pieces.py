@@ -20,7 +20,7 @@ from starsift.llm.columns import named, text_of
 from starsift.llm.piece_model import SPACE_MARK, PieceModel
 from starsift.llm.tasks import with_computed
 from starsift.llm.viterbi import StreamingViterbi
-from starsift.llm.words import Words
+from starsift.llm.words import WordMemo, Words
 
 
 def encode(docs: DataFrame, model_path: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -54,6 +54,7 @@ class PieceCodec:
         self._content = content
         self._model = PieceModel.parse(content)
         self._surfaces = pa.array(self._model.surfaces)
+        self._encodings = WordMemo(self._encode_words, pa.list_(pa.int32()))
         # If no piece runs from a word into the white space behind it, all paths meet at the end of each word.
         neighbours = (pair for piece in self._model.pieces for pair in pairwise(piece))
         self._meets_at_words = not any(second in " \n" and not first.isspace() for first, second in neighbours)
@@ -61,7 +62,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalize = self._normalizer.normalize
         normalized = pa.array((normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts), pa.string())
-        ids, offsets = Words.of(normalized, self._meets_at_words).ids(self._encode_words)
+        ids, offsets = Words.of(normalized, self._meets_at_words).ids(self._encodings)
         if not self._model.byte_ids:
             ids, offsets = _merge_runs(ids, offsets, self._model.unknown_id)
         return as_lists(ids, offsets)
@@ -89,7 +90,7 @@ class PieceCodec:
     def _search(self) -> StreamingViterbi:
         return StreamingViterbi(self._model)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         segment, known, byte_ids = self._search.segment, self._model.pieces, self._model.byte_ids
         ids, ends = [], [0]
         for word in words:
@@ -100,7 +101,7 @@ class PieceCodec:
                     else:
                         ids.extend(map(byte_ids.get, piece.encode()) if byte_ids else [self._model.unknown_id])
             ends.append(len(ids))
-        return np.array(ids, np.int32), np.diff(ends)
+        return as_lists(np.array(ids, np.int32), np.array(ends))
 
 
 @lru_cache(maxsize=1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers.models import BPE
 
 from starsift.llm.columns import text_of
 from starsift.llm.tasks import with_computed
-from starsift.llm.words import Words, encodes_word_by_word, load_tokenizer
+from starsift.llm.words import WordMemo, Words, encodes_word_by_word, load_tokenizer
 
 
 def count_tokens(
@@ -36,8 +37,7 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(load_tokenizer(definition))))
 
     def count(texts: pa.Array) -> pa.Array:
-        counter = TokenCounter(load_tokenizer(shared.value[0]), shared.value[1])
-        return pa.array(Words.of(texts, by_word).totals(counter.count))
+        return pa.array(Words.of(texts, by_word).totals(_counts(*shared.value)))
 
     return with_computed(docs, text_of(text), count, "n_tokens bigint", keep)
 
@@ -72,3 +72,10 @@ class TokenCounter:
             for pre_token, _ in self._pre_tokens(self._normalize(stretch)):
                 tokens += 1 if pre_token in self._whole else len(self._merge(pre_token))
         return tokens
+
+
+@lru_cache(maxsize=1)
+def _counts(definition: str, whole: frozenset[str]) -> WordMemo:
+    """A worker keeps the tokenizer, and the words that it has counted, between tasks."""
+    counter = TokenCounter(load_tokenizer(definition), whole)
+    return WordMemo(lambda words: pa.array(map(counter.count, words), pa.int32()), pa.int32())

@@ -6,19 +6,21 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starsift.errors import MissingInput
-from starsift.llm.arrays import as_binary, as_lists, flat_bytes, flat_lists, offsets_of
+from starsift.llm.arrays import as_binary, flat_bytes, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_WORDS_PER_CALL = 4096
+_BYTES_PER_STEP = 1 << 16
+_WORDS_PER_CALL = 512
+_MEMO_BYTES = 56 << 20
 
 # Steps of a tokenizer that treat a word the same wherever it stands, by type and the settings they must have.
 _WORD_LOCAL_STEPS = (
@@ -49,9 +51,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition, without truncation or padding. A worker keeps it between tasks."""
+    """The tokenizer of a JSON definition, without truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -94,8 +95,9 @@ class Words:
         """Cut before each space or line feed that follows a visible character. Unsplit, a text is one word."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if split:
-            gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
+        for first in range(0, len(data) if split else 0, _BYTES_PER_STEP):
+            part = data[first : first + _BYTES_PER_STEP]
+            gaps = first + np.flatnonzero((part == 0x20) | (part == 0x0A))
             one, two, three = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
             # No character that starts with one of these bytes is any kind of white space.
             visible = (one > 0x20) & (one < 0x7F) | (two >= 0xC3) & (two <= 0xDF)
@@ -105,18 +107,37 @@ class Words:
         coded = as_binary(data, cuts).dictionary_encode()
         return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def totals(self, measure: Callable[[str], int]) -> np.ndarray:
-        """Per text, the sum of a measure over its words."""
-        values = np.fromiter((measure(word) for words in self._slices() for word in words), np.int64)
-        return np.diff(offsets_of(values[self.references])[self.text_offsets])
-
-    def ids(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets. ``encode`` gives the ids of some words and their number per word."""
-        parts = [as_lists(ids, offsets_of(lengths)) for ids, lengths in map(encode, self._slices())]
-        table = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-        ids, word_offsets = flat_lists(table.take(self.references))
-        return ids, word_offsets[self.text_offsets]
-
-    def _slices(self) -> Iterator[list[str]]:
-        for start in range(0, len(self.distinct), _WORDS_PER_CALL):
-            yield self.distinct.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+    def totals(self, counts: WordMemo) -> np.ndarray:
+        """Per text, the sum of a number over its words."""
+        return np.diff(offsets_of(counts.of(self.distinct).to_numpy().take(self.references))[self.text_offsets])
+
+    def ids(self, encodings: WordMemo) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the texts' offsets."""
+        lists = encodings.of(self.distinct).take(self.references)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[self.text_offsets].astype(np.int64)
+
+
+class WordMemo:
+    """A function of words that remembers its results for those that come first, within a fixed amount of memory."""
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType):
+        self._compute = compute
+        self._words = pa.array([], pa.string())
+        self._results = pa.array([], result_type)
+
+    def of(self, distinct: pa.StringArray) -> pa.Array:
+        """The result for each of some distinct words."""
+        # Hashing the batch and probing it with the remembered words keeps the hash table small.
+        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        positions, known = np.full(len(distinct), -1), np.flatnonzero(matches >= 0)
+        positions[matches[known]] = known
+        missing = np.flatnonzero(positions < 0)
+        positions[missing] = len(self._words) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        portions = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        computed = (self._compute(words.to_numpy(zero_copy_only=False).tolist()) for words in portions)
+        results = pa.concat_arrays([self._results, *computed])
+        if self._words.nbytes + new.nbytes + results.nbytes <= _MEMO_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(positions)
