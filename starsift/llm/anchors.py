@@ -21,7 +21,7 @@ _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
-    """``may_repeat_itself`` marks those in which the anchor occurs again, as it must if two of their windows are equal."""
+    """``may_repeat_itself`` says that the anchor occurs again, as it must if two of a segment's windows are equal."""
 
     text: np.ndarray
     start: np.ndarray

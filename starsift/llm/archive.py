@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import warc
 from starsift.llm.columns import bytes_of, named
-from starsift.llm.workspace import Workspace, freeing_shuffles
-from starsift.sources.frames import PARQUET_OPTIONS
+from starsift.llm.workspace import Workspace, write_parquet
 
 
 class Archive:
@@ -33,9 +32,9 @@ class Archive:
         """
         archive = cls(records.sparkSession, path)
         rows = records.select(named(key), bytes_of("header"), bytes_of("payload")).toDF("key", "header", "payload")
-        rows = rows.withColumn("sha256", F.sha2("payload", 256))
+        rows = rows.withColumns({"sha256": F.sha2("payload", 256), "second_hash": F.xxhash64("payload")})
 
-        agree = F.min(F.xxhash64("payload")) == F.max(F.xxhash64("payload"))
+        agree = F.min("second_hash") == F.max("second_hash")
         content = _verified(F.first("payload"), agree, "different payloads have the SHA-256")
         archive._write("payloads", rows.groupBy("sha256").agg(content.alias("payload")))
 
@@ -58,7 +57,7 @@ class Archive:
         return self._spark.read.parquet(f"{self._path}/payloads")
 
     def records(self) -> DataFrame:
-        """The original ``key``, ``header`` and ``payload``, byte for byte. A missing or altered payload fails the job."""
+        """The original ``key``, ``header`` and ``payload``, byte for byte. A lost or altered payload is an error."""
         return self._with_payload(self.headers())
 
     def deduplicated_records(self, min_bytes: int = 0) -> DataFrame:
@@ -70,13 +69,15 @@ class Archive:
         order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "header")
         is_response = warc.field(F.col("header"), "WARC-Type").eqNullSafe("response")
         headers = self.headers().withColumn("eligible", is_response & (F.col("payload_bytes") >= min_bytes))
-        copies = headers.where("eligible").groupBy("sha256").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+        figures = F.min(order).alias("first"), F.count("*").alias("copies")
+        copies = headers.where("eligible").groupBy("sha256").agg(*figures)
         firsts = Workspace(self._spark, "revisits").store(copies.where("copies > 1").drop("copies"))
 
         marked = headers.join(firsts, "sha256", "left")
         revisits = F.col("eligible") & F.coalesce(order != F.col("first"), F.lit(False))
         header = warc.revisit_header(F.col("header"), F.col("first.header"))
-        return self._with_payload(marked.where(~revisits)).union(marked.where(revisits).select("key", header, F.lit(b"")))
+        without_payload = marked.where(revisits).select("key", header, F.lit(b""))
+        return self._with_payload(marked.where(~revisits)).union(without_payload)
 
     def _with_payload(self, headers: DataFrame) -> DataFrame:
         intact = F.sha2("payload", 256) == F.col("sha256")
@@ -84,8 +85,7 @@ class Archive:
         return headers.join(self.payloads(), "sha256", "left").select("key", "header", payload.alias("payload"))
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        with freeing_shuffles(self._spark):
-            rows.write.options(**PARQUET_OPTIONS).option("parquet.enable.dictionary", False).parquet(f"{self._path}/{table}")
+        write_parquet(rows, f"{self._path}/{table}")
 
 
 def _verified(value: Column, condition: Column, complaint: str) -> Column:

@@ -38,7 +38,7 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator) -> ByteNetwork:
         """Random filters under an output that gives every text 0.88: without evidence, nothing is rejected."""
-        filters = random.normal(0, 0.05, (FILTER_WIDTH, 256, FILTERS)), random.normal(0, 0.05, (FILTER_WIDTH, 1, FILTERS))
+        filters = (random.normal(0, 0.05, (FILTER_WIDTH, inputs, FILTERS)) for inputs in (256, 1))
         return cls(*filters, np.zeros(FILTERS), np.zeros((2, FILTERS)), np.array([2.0]))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:

@@ -31,7 +31,7 @@ class GrayIndex:
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
         always = ever = codes
         while not self._levels or len(always) > 1:
-            always, ever = (np.pad(bits, (0, -len(bits) % _FANOUT), "edge").reshape(-1, _FANOUT) for bits in (always, ever))
+            always, ever = _as_siblings(always), _as_siblings(ever)
             agreed, bits = ~(always ^ ever), always
             always, ever = np.bitwise_and.reduce(always, axis=1), np.bitwise_or.reduce(ever, axis=1)
             self._levels.append((agreed & (always ^ ever)[:, None] if len(always) > 1 else agreed, bits))
@@ -62,3 +62,8 @@ class GrayIndex:
                 yield probe[wanted], node[wanted]
             elif wanted.any():
                 pending.append((level - 1, probe[wanted], node[wanted], distance[visit, child][wanted]))
+
+
+def _as_siblings(bits: np.ndarray) -> np.ndarray:
+    """One row per parent. The last node is repeated to fill its row, which changes no shared bit."""
+    return np.pad(bits, (0, -len(bits) % _FANOUT), "edge").reshape(-1, _FANOUT)

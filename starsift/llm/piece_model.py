@@ -35,7 +35,8 @@ class PieceModel:
     def parse(cls, content: bytes) -> PieceModel:
         """Read a unigram or BPE model. One with user-defined or disabled pieces is refused."""
         fields = list(_fields(content))
-        trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_MODEL_TRAINER, _MODEL_NORMALIZER))
+        trainer = dict(_fields(dict(fields).get(_MODEL_TRAINER, b"")))
+        normalizer = dict(_fields(dict(fields).get(_MODEL_NORMALIZER, b"")))
         model_type = trainer.get(_TRAINER_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_TRAINER_SPACE_AS_SUFFIX):
             raise ValueError("only unigram and BPE models whose spaces lead a word are supported")

@@ -35,9 +35,9 @@ def fit(
     text may take over a sixteenth. Rows with a null key or another label teach nothing, repeated rows count
     once, and a null text is the empty one. Without any example, the network accepts every text.
     """
-    content = bytes_of(text)
-    texts = docs.select(named(key).alias("key"), F.xxhash64(named(key), content, F.lit(seed)).alias("lot"), content.alias("bytes"))
-    known = labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label")).where("label IN (0, 1)")
+    lot = F.xxhash64(named(key), bytes_of(text), F.lit(seed))
+    texts = docs.select(named(key), lot, bytes_of(text)).toDF("key", "lot", "bytes")
+    known = labels.select(named(key), named(label).try_cast("double")).toDF("key", "label").where("label IN (0, 1)")
     sized = texts.select("key", "lot", F.length("bytes").alias("size")).where(F.col("size") <= max_bytes // 16)
     drawn = sized.join(known.distinct(), "key").distinct().orderBy("lot", "label").limit(max_rows)
     within_budget = F.sum("size").over(Window.orderBy("lot", "label")) <= max_bytes
@@ -45,7 +45,8 @@ def fit(
     space = Workspace(docs.sparkSession, "training-sample")
     chosen = space.store(drawn.withColumn("fits", within_budget).where("fits"))
     # At most max_rows keys are broadcast, and at most max_bytes come back.
-    sample = sorted(texts.join(F.broadcast(chosen), ["key", "lot"]).select("lot", "label", "bytes").distinct().collect())
+    fetched = texts.join(F.broadcast(chosen), ["key", "lot"]).select("lot", "label", "bytes")
+    sample = sorted(fetched.distinct().collect())
     space.release(chosen)
     return train([bytes(row.bytes) for row in sample], [int(row.label) for row in sample], steps, seed)
 

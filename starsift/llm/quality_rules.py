@@ -154,7 +154,8 @@ def plan_cascade(
             measure = _measure(F.col("text"), words)
             return F.array(*(rule.rejects(measure) for rule in chosen))
 
-        return {tuple(found): rows for found, rows in sample.groupBy(let(_words(F.col("text")), flags)).count().collect()}
+        counted = sample.groupBy(let(_words(F.col("text")), flags)).count()
+        return {tuple(found): rows for found, rows in counted.collect()}
 
     def seconds(rule: Rule) -> float:
         began = time.perf_counter()

@@ -71,13 +71,15 @@ def drop_near_duplicates(
     Null keys come last, a hash of the text decides between equal keys, and of repeated rows one stays.
     """
     space = Workspace(docs.sparkSession, "simhash")
-    identity = F.struct(named(key).isNull().alias("unnamed"), named(key).alias("key"), F.xxhash64(bytes_of(text)).alias("hash"))
-    prints = _stored_fingerprints(space, docs.select(identity.alias("key"), bytes_of(text).alias("bytes")), shingle_words)
+    name, content = named(key), bytes_of(text)
+    identity = F.struct(name.isNull().alias("unnamed"), name.alias("key"), F.xxhash64(content).alias("hash"))
+    prints = _stored_fingerprints(space, docs.select(identity.alias("key"), content.alias("bytes")), shingle_words)
     leaders = space.store(_with_leader(space, prints, max_distance).select("leader").distinct())
     columns = [f"c{index}" for index in range(len(docs.columns))]
     rows = docs.select("*", identity).toDF(*columns, "leader")
     first = F.row_number().over(Window.partitionBy("leader").orderBy(F.lit(0)))
-    return rows.withColumn("copy", first).where("copy = 1").join(leaders, "leader", "left_semi").select(*columns).toDF(*docs.columns)
+    unrepeated = rows.withColumn("copy", first).where("copy = 1")
+    return unrepeated.join(leaders, "leader", "left_semi").select(*columns).toDF(*docs.columns)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -95,7 +97,9 @@ def close_links(space: Workspace, fingerprints: DataFrame, max_distance: int, pa
     if not 0 <= max_distance <= 16:
         raise ValueError("the distance must be between 0 and 16 bits")
     layouts, key_bits = _table_layouts(fingerprints.count(), max_distance, page_size)
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*map(_rearranged, layouts))).alias("table", "rank"))
+    entries = fingerprints.select(
+        "fingerprint", F.posexplode(F.array(*map(_rearranged, layouts))).alias("table", "rank")
+    )
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
     tasks = shuffle_partitions(fingerprints.sparkSession)
@@ -108,14 +112,16 @@ def close_links(space: Workspace, fingerprints: DataFrame, max_distance: int, pa
     meetings = heads.join(others, ["table", "key"]).where("page < other_page").where(may_be_close)
     bodies = pages.select("table", "page", "codes", "fingerprints")
     other_bodies = bodies.toDF("table", "other_page", "other_codes", "other_fingerprints")
-    across = meetings.select("table", "page", "other_page").join(bodies, ["table", "page"]).join(other_bodies, ["table", "other_page"])
+    across = meetings.select("table", "page", "other_page").join(bodies, ["table", "page"])
+    across = across.join(other_bodies, ["table", "other_page"])
     work = bodies.unionByName(across, allowMissingColumns=True).repartition(tasks, "table", "page", "other_page")
     return map_batches(work, partial(_page_forests, key_bits, max_distance), "member bigint, root bigint")
 
 
 def _stored_fingerprints(space: Workspace, keyed: DataFrame, shingle_words: int) -> DataFrame:
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(text.as_py(), shingle_words) for text in texts], np.uint64).view(np.int64))
+        unsigned = np.array([fingerprint(text.as_py(), shingle_words) for text in texts], np.uint64)
+        return pa.array(unsigned.view(np.int64))
 
     return space.store(with_computed(keyed, F.col("bytes"), compute, "fingerprint bigint", ["key"]))
 
@@ -127,7 +133,8 @@ def _with_leader(space: Workspace, prints: DataFrame, max_distance: int) -> Data
     linked = space.store(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = space.store(linked.groupBy("root").agg(F.min("least").alias("leader")))
     led = distinct.join(linked.join(leaders, "root").select("fingerprint", "leader"), "fingerprint", "left")
-    return prints.join(space.store(led.select("fingerprint", F.coalesce("leader", "least").alias("leader"))), "fingerprint")
+    led = led.select("fingerprint", F.coalesce("leader", "least").alias("leader"))
+    return prints.join(space.store(led), "fingerprint")
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
@@ -155,7 +162,8 @@ def _table_layouts(count: int, max_distance: int, page_size: int) -> tuple[list[
         if count >> key_bits <= page_size // 2:
             break
     blocks = list(pairwise(64 * index // block_count for index in range(block_count + 1)))
-    return [[*key, *(block for block in blocks if block not in key)] for key in combinations(blocks, key_blocks)], key_bits
+    keys = combinations(blocks, key_blocks)
+    return [[*key, *(block for block in blocks if block not in key)] for key in keys], key_bits
 
 
 def _rearranged(layout: list[tuple[int, int]]) -> Column:
@@ -171,7 +179,8 @@ def _cut_pages(key_bits: int, page_size: int, batches: Batches) -> Batches:
     """Cut sorted entries into pages. A key that may go on elsewhere gets a page of its own, marked with that key."""
     for batch in batches:
         for first in range(0, len(batch), page_size):
-            tables, ranks, fingerprints = (batch[name].slice(first, page_size).to_numpy() for name in ("table", "rank", "fingerprint"))
+            entries = batch.slice(first, page_size)
+            tables, ranks, fingerprints = (entries[name].to_numpy() for name in ("table", "rank", "fingerprint"))
             codes = ranks.view(np.uint64) ^ ranks.view(np.uint64) >> np.uint64(1)
             keys = (codes >> np.uint64(64 - key_bits)).view(np.int64)
             runs = np.append(run_starts(tables, keys), len(keys))

@@ -47,7 +47,8 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     if not isinstance(model, BPE) or model.dropout:
         raise ValueError("token counts need a BPE model without dropout")
-    if any(token.single_word or token.lstrip or token.rstrip or token.normalized and tokenizer.normalizer for token in added):
+    normalizes = tokenizer.normalizer is not None
+    if any(token.single_word or token.lstrip or token.rstrip or (token.normalized and normalizes) for token in added):
         raise ValueError("token counts need added tokens that match literally")
     candidates = {token.removesuffix(model.end_of_word_suffix or "") for token in tokenizer.get_vocab(False)}
     return frozenset(candidate for candidate in candidates if len(model.tokenize(candidate)) == 1)
@@ -57,7 +58,8 @@ class TokenCounter:
     """Counts with the tokenizer's own normalizer and splitter, without building an encoding."""
 
     def __init__(self, tokenizer: Tokenizer, whole: frozenset[str]):
-        added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        contents = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        added = sorted(contents, key=len, reverse=True)
         splitter = tokenizer.pre_tokenizer
         self._between_added = re.compile("|".join(map(re.escape, added)) or "(?!)").split
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str

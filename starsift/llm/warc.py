@@ -45,11 +45,13 @@ def response_records(
     control characters dropped. Repeated rows give repeated records, and other columns are left out.
     """
     name = F.coalesce(F.url_encode(named(key).cast("string")), F.lit(""))
-    address = F.replace(F.regexp_replace(named(url).cast("string"), r"[\p{Cc}\p{Zl}\p{Zp}]", ""), F.lit(" "), F.lit("%20"))
-    address = F.coalesce(F.nullif(address, F.lit("")), F.lit("about:blank"))
+    address = F.regexp_replace(named(url).cast("string"), r"[\p{Cc}\p{Zl}\p{Zp}]", "")
+    address = F.coalesce(F.nullif(F.replace(address, F.lit(" "), F.lit("%20")), F.lit("")), F.lit("about:blank"))
     rows = pages.select(named(key), name, address, bytes_of(html)).toDF("key", "name", "address", "payload")
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    rows = rows.withColumns({"digest": sha1_base32(F.col("payload")), "http": F.format_string(http, F.length("payload"))})
+    rows = rows.withColumns(
+        {"digest": sha1_base32(F.col("payload")), "http": F.format_string(http, F.length("payload"))}
+    )
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     # A name-based id, so that a task that runs again writes the same record.
@@ -60,7 +62,8 @@ def response_records(
         f"WARC-Target-URI: %s\r\n{PAYLOAD_DIGEST_FIELD}: sha1:%s\r\n{PAGE_FIELD}: %s\r\n"
         "Content-Type: application/http; msgtype=response\r\nContent-Length: %d\r\n\r\n%s"
     )
-    header = F.format_string(template, uuid, "address", "digest", "name", F.length("http") + F.length("payload"), "http")
+    length = F.length("http") + F.length("payload")
+    header = F.format_string(template, uuid, "address", "digest", "name", length, "http")
     return rows.select("key", header.cast("binary"), "payload").toDF(key, "header", "payload")
 
 
@@ -95,7 +98,9 @@ def revisit_header(header: Column, original: Column) -> Column:
         "Content-Length": F.length(http).cast("string"),
     }
     lines = F.concat_ws("", *(F.concat(F.lit(f"\r\n{name}: "), value) for name, value in added.items()))
-    return F.concat(F.encode(kept, "ISO-8859-1"), lines.cast("binary"), F.lit(b"\r\n\r\n"), F.encode(http, "ISO-8859-1"))
+    return F.concat(
+        F.encode(kept, "ISO-8859-1"), lines.cast("binary"), F.lit(b"\r\n\r\n"), F.encode(http, "ISO-8859-1")
+    )
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
@@ -108,7 +113,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
     def compress(contents: pa.Array) -> pa.Array:
         return pa.array((_gzip_members(content.as_py())[:-1] for content in contents), pa.binary())
 
-    members = with_computed(records, F.concat("header", bytes_of("payload"), F.lit(_RECORD_END)), compress, "gzip binary", [])
+    whole = F.concat(bytes_of("header"), bytes_of("payload"), F.lit(_RECORD_END))
+    members = with_computed(records, whole, compress, "gzip binary", [])
     with freeing_shuffles(records.sparkSession):
         members.select(F.col("gzip").cast("string")).write.text(folder, compression="none", lineSep="\0")
     _WrittenFolder(records.sparkSession, folder).name_as_warc()

@@ -63,6 +63,7 @@ def encodes_word_by_word(definition: str) -> bool:
     """Whether a JSON tokenizer is known to give a text the tokens of its :class:`Words`, one after another."""
     parts = json.loads(definition)
     steps = [*_steps(parts.get("normalizer")), *_steps(parts.get("pre_tokenizer"))]
+    added = parts["added_tokens"]
 
     def among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == value for key, value in wanted.items()) for wanted in known)
@@ -70,7 +71,7 @@ def encodes_word_by_word(definition: str) -> bool:
     return (
         all(among(step, _WORD_LOCAL_STEPS + _WORD_SPLITTING_STEPS) for step in steps)
         and any(among(step, _WORD_SPLITTING_STEPS) for step in steps)
-        and all(token["content"].split() == [token["content"]] and not token["rstrip"] for token in parts["added_tokens"])
+        and all(token["content"].split() == [token["content"]] and not token["rstrip"] for token in added)
     )
 
 

@@ -45,6 +45,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write rows that are mostly texts and hashes, on which Parquet's dictionaries save nothing."""
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.mode(mode).options(**PARQUET_OPTIONS).option("parquet.enable.dictionary", False).parquet(path)
+
+
 class Workspace:
     """The steps of one job as Parquet tables, so that a lost executor costs at most the step at hand."""
 
@@ -56,9 +62,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now. Joins with the result know its size, and adaptive execution can split them."""
         folder = NewFolder(self._spark, self._purpose)
-        writer = rows.write.mode("append").options(**PARQUET_OPTIONS).option("parquet.enable.dictionary", False)
-        with freeing_shuffles(self._spark):
-            writer.parquet(folder.path)
+        write_parquet(rows, folder.path, "append")
         table = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._tables[table] = folder
         return table
