@@ -48,14 +48,16 @@ def merge_proposals(size: int, lists: pa.Table, proposals: pa.Table) -> pa.Table
     """Keep the ``size`` best of each owner's links and proposals, best first. Those that got in now are ``fresh``."""
     (links, offsets), (offered, offer_offsets) = flat_lists(lists["links"]), flat_bytes(proposals["links"])
     receivers = _positions(proposals["node"].to_numpy(), lists["node"].to_numpy())
-    owners = np.repeat(np.append(np.arange(len(lists)), receivers), np.append(np.diff(offsets), np.diff(offer_offsets) // 8))
+    sizes = np.append(np.diff(offsets), np.diff(offer_offsets) // 8)
+    owners = np.repeat(np.append(np.arange(len(lists)), receivers), sizes)
     others = np.append(links, offered.view(np.int64))
     scores = np.append(flat_lists(lists["scores"])[0], flat_bytes(proposals["scores"])[0].view(np.float64))
 
     best = _best(owners, pa.array(others).dictionary_encode().indices.to_numpy(), scores, size)
     bounds = np.searchsorted(owners[best], np.arange(len(lists) + 1))
     merged = {"links": others[best], "scores": scores[best], "fresh": best >= len(links)}
-    return pa.table({name: as_lists(merged[name], bounds) if name in merged else lists[name] for name in lists.column_names})
+    columns = dict(zip(lists.column_names, lists.columns))
+    return pa.table(columns | {name: as_lists(values, bounds) for name, values in merged.items()})
 
 
 def address_requests(blocks: int, beams: pa.Table, reached: pa.Table) -> pa.Table:
@@ -92,11 +94,20 @@ def answer_requests(size: int, requests: pa.Table, members: pa.Table) -> pa.Tabl
     return _proposals(askers, wanted[good], scores[good])
 
 
+def best_scores(size: int, queries: pa.Table, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """By brute force, each query's ``size`` best scores among some rows. Its own row scores minus infinity."""
+    scores = _matrix(queries["vector"]) @ _matrix(rows["vector"]).T
+    scores[queries["id"].to_numpy()[:, None] == rows["id"].to_numpy()] = -np.inf
+    best = np.sort(scores, axis=1)[:, -size:]
+    offsets = np.arange(len(best) + 1) * best.shape[1]
+    return pa.record_batch({"query_id": queries["id"].to_numpy(), "scores": as_lists(best.ravel(), offsets)})
+
+
 def _positions(wanted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return pc.index_in(wanted, pa.array(nodes)).to_numpy()
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = flat_lists(vectors)[0].astype(np.float64)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
@@ -113,4 +124,6 @@ def _best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, size: int)
 
 def _proposals(owners: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
     bounds = np.append(run_starts(owners), len(owners))
-    return pa.table({"node": owners[bounds[:-1]], "links": as_binary(others, bounds), "scores": as_binary(scores, bounds)})
+    return pa.table(
+        {"node": owners[bounds[:-1]], "links": as_binary(others, bounds), "scores": as_binary(scores, bounds)}
+    )

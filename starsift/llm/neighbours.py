@@ -10,6 +10,7 @@ size, and every round of building and every hop of searching is a few joins whos
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,14 +22,19 @@ from pyspark.sql.types import StructType
 
 from starsift.llm import graph_steps
 from starsift.llm.columns import named
-from starsift.llm.tasks import prepare_workers
+from starsift.llm.tasks import map_batches, prepare_workers
 from starsift.llm.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 DEGREE = 32
 MAX_ROUNDS = 12
 # Building stops once a round replaces less than this share of the links.
 SETTLED_SHARE = 0.25
 BEAM = 256
+# Recall is measured on this many queries, and must leave room for their sampling error above 0.9.
+AUDITED_QUERIES = 256
+MIN_RECALL = 0.92
 
 _BLOCK_NODES = 8192
 _BLOCK_QUERIES = 128
@@ -39,7 +45,7 @@ _PROPOSALS = "node bigint, links binary, scores binary"
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has each distinct ``vector`` with its least ``ids``, and ``links`` the nodes that a search may go on to."""
+    """``nodes`` has each distinct ``vector`` with its least ``ids``, and ``links`` where a search may go from it."""
 
     nodes: DataFrame
     links: DataFrame
@@ -81,7 +87,7 @@ class NeighbourGraph:
         count = asking.count()
         query_blocks = _blocks(asking, count, _BLOCK_QUERIES)
         node_blocks = _node_blocks(self.nodes, self.size, self.dimension)
-        vectors = self.nodes.select("node", "vector")
+        vectors = _dealt(self.nodes.select("node", "vector"), "node", node_blocks)
 
         beams, frontier = space.store(_without_links(asking)), self._entry_points(asking)
         while count and self.size:
@@ -92,13 +98,53 @@ class NeighbourGraph:
             address = partial(graph_steps.address_requests, node_blocks)
             requests = _meet(_dealt(held, "node", query_blocks), _dealt(reached, "node", query_blocks), address, schema)
             answer = partial(graph_steps.answer_requests, beam)
-            proposals = _meet(_dealt(requests, "target", node_blocks), _dealt(vectors, "node", node_blocks), answer, _PROPOSALS)
+            proposals = _meet(_dealt(requests, "target", node_blocks), vectors, answer, _PROPOSALS)
             earlier, beams = beams, space.store(_merged(beams, proposals, query_blocks, beam))
             space.release(earlier)
             frontier = beams.select("node", F.inline(F.arrays_zip(F.col("links").alias("via"), "fresh"))).where("fresh")
             count = _fresh_links(beams)
         return self._ranked(beams).withColumnRenamed("found_id", key)
 
+    def audited_search(
+        self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", min_recall: float = MIN_RECALL
+    ) -> DataFrame:
+        """The result of :meth:`search`, with the beam doubled until its measured :meth:`recall` is high enough.
+
+        How wide a beam must be depends on the number and the shape of the vectors. The job stops if even one that
+        could hold every node falls short.
+        """
+        space, beam = Workspace(queries.sparkSession, "found"), BEAM
+        while True:
+            found = space.store(self.search(queries, key, vector, beam))
+            recall = self.recall(queries, found, key, vector)
+            log.info("a beam of %d has a recall of %.3f", beam, recall)
+            if recall >= min_recall:
+                return found
+            if beam >= self.size:
+                raise GateClosed(f"the graph allows a recall of only {recall:.3f}; build it with a higher degree")
+            space.release(found)
+            beam *= 2
+
+    def recall(self, queries: DataFrame, found: DataFrame, key: str = "vec_id", vector: str = "embedding") -> float:
+        """The share of true neighbours in a search's result, for :data:`AUDITED_QUERIES` queries chosen by hash.
+
+        These are scored against every row, in one scan. A row that ties with the last true neighbour is as good.
+        """
+        asking = _points(_usable(queries, key, vector), self.dimension)
+        audited = asking.orderBy("node").limit(AUDITED_QUERIES).toArrow()
+        if not len(audited):
+            return 1.0
+        rows = self.nodes.select(F.explode("ids").alias("id"), "vector")
+        step = partial(map, partial(graph_steps.best_scores, self.neighbours, audited))
+        scores = map_batches(rows, step, "query_id bigint, scores array<double>")
+        scores = scores.select("query_id", F.explode("scores").alias("true")).where(F.col("true") > float("-inf"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("true")))
+        nearest = scores.withColumn("rank", rank).where(F.col("rank") <= self.neighbours)
+        last = F.min("true").over(Window.partitionBy("query_id"))
+        compared = nearest.withColumn("enough", _just_below(last)).join(found, ["query_id", "rank"], "left")
+        hits, wanted = compared.selectExpr("count_if(score >= enough)", "count(*)").first()
+        return hits / wanted if wanted else 1.0
+
     def _entry_points(self, asking: DataFrame) -> DataFrame:
         """A query starts at the node of its own vector if there is one, and else at the least node."""
         anywhere = F.lit(self.nodes.agg(F.min("node")).first()[0]).cast("long")
@@ -106,32 +152,35 @@ class NeighbourGraph:
         return own.select("node", F.coalesce("own", anywhere).alias("via"))
 
     def _ranked(self, beams: DataFrame) -> DataFrame:
-        # Scores are taken anew as plain sums, which may differ from those of the search in their last digits.
-        last = F.coalesce(F.get("scores", self.neighbours), F.lit(float("-inf")))
-        finalists = F.filter("links", lambda _, index: F.col("scores")[index] >= last - 1e-9 * F.abs(last))
-        found = beams.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.explode(finalists).alias("node"))
+        """The best of each beam, scored anew as plain sums over the original vectors."""
+        enough = _just_below(F.coalesce(F.get("scores", self.neighbours), F.lit(float("-inf"))))
+        finalists = F.filter("links", lambda _, index: F.col("scores")[index] >= enough)
+        found = beams.select("id", "vector", F.explode(finalists)).toDF("query_id", "query", "node")
         products = F.zip_with("query", "vector", lambda left, right: left.cast("double") * right.cast("double"))
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         scored = found.join(self.nodes, "node").select("query_id", score.alias("score"), "ids")
         others = scored.withColumn("found_id", F.explode("ids")).where("found_id != query_id")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id"))
-        return others.select("query_id", rank.alias("rank"), "found_id", "score").where(F.col("rank") <= self.neighbours)
+        ranked = others.select("query_id", rank.alias("rank"), "found_id", "score")
+        return ranked.where(F.col("rank") <= self.neighbours)
 
 
 def _descend(space: Workspace, vectors: DataFrame, size: int, blocks: int, degree: int) -> DataFrame:
     """The stored links for searching: a node itself, its neighbours in both directions and a few random nodes."""
     # Every node starts in two random circles.
-    draws = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(max(1, size // (degree + 1)))) for draw in range(2)))
+    circle_count = F.lit(max(1, size // (degree + 1)))
+    draws = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), circle_count) for draw in range(2)))
     seats = vectors.select("node", F.posexplode(draws).alias("draw", "circle"))
     drawn = space.store(seats.groupBy("draw", "circle").agg(F.sort_array(F.collect_list("node")).alias("members")))
-    circles = drawn.select(F.xxhash64("draw", "circle").alias("node"), "members", F.transform("members", lambda _: F.lit(True)).alias("fresh"))
+    all_fresh = F.array_repeat(F.lit(True), F.size("members")).alias("fresh")
+    circles = drawn.select(F.xxhash64("draw", "circle").alias("node"), "members", all_fresh)
 
     graph = space.store(_without_links(vectors))
     for round_no in range(MAX_ROUNDS if size else 0):
         circles = space.store(circles)
         # A vector goes to a block once, however many of the block's circles it is in.
-        needed = circles.select(F.pmod("node", F.lit(blocks)).alias("target"), F.explode("members").alias("node")).distinct()
-        members = needed.join(graph.select("node", "vector", _floor(degree)), "node")
+        needed = circles.select(F.pmod("node", F.lit(blocks)).alias("target"), F.explode("members").alias("node"))
+        members = needed.distinct().join(graph.select("node", "vector", _floor(degree)), "node")
         # While the links are poor nearly any node would improve them, so early circles name only their best.
         join = partial(graph_steps.local_join, min(degree, 2**round_no) if round_no else degree, degree)
         proposals = _meet(_dealt(circles, "node", blocks), _dealt(members, "target", blocks), join, _PROPOSALS)
@@ -143,7 +192,9 @@ def _descend(space: Workspace, vectors: DataFrame, size: int, blocks: int, degre
 
     # Rings through the first circles keep tight clusters from closing in on themselves.
     rings = drawn.select("members", F.posexplode("members").alias("seat", "node"))
-    far = rings.select("node", F.slice(F.concat("members", "members"), F.col("seat") + 1, 1 + _FAR_LINKS).alias("members"))
+    far = rings.select(
+        "node", F.slice(F.concat("members", "members"), F.col("seat") + 1, 1 + _FAR_LINKS).alias("members")
+    )
     every_link = F.array_distinct(F.flatten(F.collect_list("members"))).alias("links")
     links = space.store(circles.select("node", "members").union(far).groupBy("node").agg(every_link))
     space.release(graph, drawn)
@@ -152,7 +203,9 @@ def _descend(space: Workspace, vectors: DataFrame, size: int, blocks: int, degre
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
     """Each node's links, and as many of the best links to it. Those to a hub are thinned before the shuffle."""
-    edges = graph.select(F.col("node").alias("source"), F.inline(F.arrays_zip(F.col("links").alias("node"), "scores", "fresh")))
+    edges = graph.select(
+        F.col("node").alias("source"), F.inline(F.arrays_zip(F.col("links").alias("node"), "scores", "fresh"))
+    )
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("scores"), "source"))
     best = edges.withColumn("place", place).where(F.col("place") <= degree)
     inward = best.groupBy("node").agg(F.collect_list(F.struct("source", "fresh")).alias("inward"))
@@ -185,6 +238,11 @@ def _floor(size: int) -> Column:
     return F.coalesce(F.get("scores", size - 1), F.lit(float("-inf"))).alias("floor")
 
 
+def _just_below(score: Column) -> Column:
+    """The same products, added in another order, may differ in their last digits."""
+    return score - 1e-9 * F.abs(score)
+
+
 def _fresh_links(lists: DataFrame) -> int:
     return lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
 
