@@ -47,6 +47,20 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids", keep: Sequence[st
     return decoded.withColumn("decoded", text_of("decoded"))
 
 
+def round_trip(docs: DataFrame, model_path: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``coded``, with the ``ids`` of :func:`encode` and the UTF-8 bytes that they give when ``decoded``.
+
+    This takes one Python worker per task, where the two functions in a row take two.
+    """
+    model = _shared_model(docs, model_path)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _codec(model.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _codec(model.value).decode(ids)], ["ids", "decoded"])
+
+    return with_computed(docs, text_of(text), there_and_back, "coded struct<ids: array<int>, decoded: binary>", keep)
+
+
 class PieceCodec:
     """Encodes and decodes Arrow batches with one model."""
 

@@ -61,7 +61,8 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings found to have the largest inner product with each one whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return NeighbourGraph.build(embeddings, NEIGHBOURS).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    graph = NeighbourGraph.build(embeddings, NEIGHBOURS)
+    return graph.audited_search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. The labels of a quarter of the documents are held out."""
-    scored = quality_model.score(read_table(spark, data_dir, "documents"), quality_network(spark, data_dir), keep=["doc_id"])
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality_model.score(docs, quality_network(spark, data_dir), keep=["doc_id"])
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
     """The network behind :func:`quality_scores`, fitted on the labels that are not held out."""
-    return quality_model.fit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out()))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_model.fit(docs, labels.where(~_held_out()))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Of pages with equal payloads, that with the least id is a response, and the others are revisits of it.
     """
     store, files = NewFolder(spark, "archive"), NewFolder(spark, "warc")
-    archive = Archive.create(warc.response_records(read_table(spark, data_dir, "pages"), CAPTURED_AT), store.path, "page_id")
+    captured = warc.response_records(read_table(spark, data_dir, "pages"), CAPTURED_AT)
+    archive = Archive.create(captured, store.path, "page_id")
     warc.write_warc(archive.deduplicated_records(), f"{files.path}/crawl")
     store.remove()
 
@@ -125,8 +129,8 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to the very text."""
     model = vocabulary_path(PIECE_MODEL)
     docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_of("text"), 256))
-    decoded = pieces.decode(pieces.encode(docs, model, keep=["doc_id", "text_sha256"]), model)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
+    coded = pieces.round_trip(docs, model, keep=["doc_id", "text_sha256"]).select("doc_id", "text_sha256", "coded.*")
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
