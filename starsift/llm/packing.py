@@ -9,7 +9,7 @@ Token ids travel as binary values of little-endian unsigned 32-bit numbers, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -25,11 +25,14 @@ from starsift.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, run
 from starsift.llm.columns import bytes_of, named, text_of
 from starsift.llm.tasks import Batches, map_batches, with_computed
 from starsift.llm.words import WordMemo, Words, encodes_word_by_word, load_tokenizer
+from starsift.llm.workspace import Workspace
 
 ID_BYTES = 4
 
 # The heuristic chooses among this many pieces at a time, which bounds its work per piece.
 POOL_PIECES = 4096
+# No sequence could hold a conversation of more turns, and no task should have to.
+MAX_JOINED_TURNS = 4096
 
 _PIECE_COLUMNS = (
     "start bigint, length bigint, loss_tokens bigint, example_tokens bigint, sequence_id bigint, offset bigint, "
@@ -54,23 +57,26 @@ def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``ids``: the tokens of each whole text, then ``end_id``. A null or empty text is that id alone."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word, shared = encodes_word_by_word(definition), docs.sparkSession.sparkContext.broadcast(definition)
-
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids, offsets = Words.of(texts, by_word).ids(_encodings(shared.value))
-        ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
-        return as_binary(ended, offsets + np.arange(len(offsets)))
-
-    return with_computed(docs, text_of(text), ids_of, "ids binary", keep)
+    return with_computed(docs, text_of(text), _encoder(docs, tokenizer_path, end_id), "ids binary", keep)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Tokenize and :func:`pack` plain documents, in which every token bears loss. Nothing is shuffled."""
-    ordered = docs.select(named(key).alias("key"), named(text).alias("text")).sortWithinPartitions("key", "text")
-    return pack(tokenize(ordered, tokenizer_path, end_id, keep=["key"]), "key", limits).withColumnRenamed("key", key)
+    encode = _encoder(docs, tokenizer_path, end_id)
+
+    # Doing both in one step takes one Python worker per task instead of two.
+    def tokenized(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"key": batch["key"], "ids": encode(batch["text"])})
+
+    ordered = docs.select(named(key).alias("key"), text_of(text).alias("text")).sortWithinPartitions("key", "text")
+    return _packed(ordered, limits, tokenized).withColumnRenamed("key", key)
 
 
 def pack_conversations(
@@ -79,20 +85,28 @@ def pack_conversations(
     """Tokenize and :func:`pack` turns (``conv_id, turn, role, text``) as one example per conversation.
 
     Each turn ends with ``end_id``, and only those of ``learned_role`` bear loss. Turns of equal number are ordered
-    by their tokens, null numbers come first, and turns without a conversation are examples of their own.
+    by their tokens, and null numbers come first. Turns without a conversation, or of one with more than
+    :data:`MAX_JOINED_TURNS`, are examples of their own. ``conv_id`` and ``first_turn`` name each piece's example.
     """
-    tokenized = tokenize(turns, tokenizer_path, end_id, keep=["conv_id", "turn", "role"])
-    flag = F.when(F.col("role") == learned_role, "01").otherwise("00")
-    masked = tokenized.withColumn("mask", F.repeat(flag, (F.length("ids") / ID_BYTES).cast("int")))
-    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
-    turn = F.struct("turn", F.hex("ids").alias("ids"), "mask")
-    examples = (
-        masked.withColumn("alone", alone)
-        .groupBy("conv_id", "alone")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", *(F.unhex(F.array_join(f"turns.{name}", "")).alias(name) for name in ("ids", "mask")))
-    )
-    return pack(examples.sortWithinPartitions(*examples.columns), "conv_id", limits, loss_mask="mask")
+    sizes = turns.groupBy("conv_id").agg((F.count("*") > MAX_JOINED_TURNS).alias("oversized"))
+    oversized = Workspace(turns.sparkSession, "conversations").store(sizes.where("oversized"))
+    marked = turns.select("conv_id", "turn", "role", "text").join(oversized, "conv_id", "left")
+    stands_alone = F.col("conv_id").isNull() | F.col("oversized").isNotNull()
+
+    def tokenized(rows: DataFrame) -> DataFrame:
+        flag = F.when(F.col("role") == learned_role, "01").otherwise("00")
+        mask = F.repeat(flag, (F.length("ids") / ID_BYTES).cast("int"))
+        # In hex, because Spark can join a list of texts but not one of binary values.
+        turn = F.struct("turn", F.hex("ids").alias("ids"), mask.alias("mask"))
+        return tokenize(rows, tokenizer_path, end_id, keep=["conv_id", "turn", "role"]).withColumn("turn", turn)
+
+    joined = tokenized(marked.where(~stands_alone)).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")))
+    single = tokenized(marked.where(stands_alone)).select("conv_id", F.array("turn"))
+    name = F.struct("conv_id", F.col("turns")[0]["turn"].alias("first_turn")).alias("name")
+    contents = (F.unhex(F.array_join(f"turns.{part}", "")).alias(part) for part in ("ids", "mask"))
+    examples = joined.union(single).toDF("conv_id", "turns").select(name, *contents)
+    pieces = pack(examples.sortWithinPartitions(*examples.columns), "name", limits, loss_mask="mask")
+    return pieces.select("name.*", *pieces.columns[1:])
 
 
 def pack(
@@ -113,17 +127,7 @@ def pack(
     if loss_mask:
         tokens = (F.length(bytes_of(ids)) / ID_BYTES).cast("int")
         columns.append(F.rpad(bytes_of(loss_mask), tokens, F.lit(b"\0")).alias("mask"))
-    inputs = examples.select(*columns)
-    schema = StructType([inputs.schema["key"], *StructType.fromDDL(_PIECE_COLUMNS)])
-
-    def pack_partition(batches: Batches) -> Batches:
-        next_sequence = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for pieces in _pack_batch(batch, limits, next_sequence):
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
-
-    return map_batches(inputs, pack_partition, schema).withColumnRenamed("key", key)
+    return _packed(examples.select(*columns), limits, lambda batch: batch).withColumnRenamed("key", key)
 
 
 def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +150,29 @@ def place(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array(order), np.array(bins)
 
 
+def _packed(inputs: DataFrame, limits: Limits, prepare: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    def pack_partition(batches: Batches) -> Batches:
+        next_sequence = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for pieces in _pack_batch(prepare(batch), limits, next_sequence):
+                next_sequence = pieces["sequence_id"][-1].as_py() + 1
+                yield pieces
+
+    return map_batches(inputs, pack_partition, StructType([inputs.schema["key"], *StructType.fromDDL(_PIECE_COLUMNS)]))
+
+
+def _encoder(docs: DataFrame, tokenizer_path: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    by_word, shared = encodes_word_by_word(definition), docs.sparkSession.sparkContext.broadcast(definition)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, offsets = Words.of(texts, by_word).ids(_encodings(shared.value))
+        ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
+        return as_binary(ended, offsets + np.arange(len(offsets)))
+
+    return encode
+
+
 @lru_cache(maxsize=1)
 def _encodings(definition: str) -> WordMemo:
     """A worker keeps the tokenizer, and the words that it has encoded, between tasks."""

@@ -9,7 +9,6 @@ from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from starsift.llm.workspace import NewFolder
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
