@@ -16,7 +16,7 @@ from starsift.anomalies.matrix import FEATURES, TRAINING_PERCENT, feature_matrix
 from starsift.errors import MissingInput
 from starsift.functions.numbers import exact_mean
 from starsift.operators.duplicates import require_one_row_per_key
-from starsift.operators.quantiles import value_counts, values_at_ranks
+from starsift.operators.quantiles import values_at_ranks
 from starsift.run import Run
 from starsift.session import together
 from starsift.sources.frames import local_frame
@@ -124,7 +124,7 @@ def cluster_profile(scores: DataFrame, model_run: DataFrame) -> DataFrame:
 
 def _scored(assigned: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Flag the rows beyond their cluster's percentile. It is exact, so that scoring again flags the same reviews."""
-    distances = value_counts(assigned.selectExpr("cluster_id", "distance AS value"), ["cluster_id"])
+    distances = assigned.selectExpr("cluster_id", "distance AS value")
     thresholds = values_at_ranks(distances, ["cluster_id"], {"cluster_threshold": f"ceil({PERCENTILE} * known) - 1"})
     coordinates = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres)
     # One row per cluster is broadcast.

@@ -10,7 +10,7 @@ from starsift.anomalies.forest import SCORE_DIGITS
 from starsift.enrichment.labels import LABELS
 from starsift.functions.numbers import percent, ratio, whole_units
 from starsift.operators.combine import stacked
-from starsift.operators.quantiles import as_series, medians, value_counts
+from starsift.operators.quantiles import as_series, medians
 from starsift.operators.ranking import score_ranks, top
 from starsift.sources.frames import local_frame
 from starsift.sources.scratch import checkpoint, materialize
@@ -66,13 +66,9 @@ def agreement_summary(scores: DataFrame) -> DataFrame:
 
 def feature_profile(scores: DataFrame) -> DataFrame:
     """Per feature, its exact medians for all, anomalous and normal reviews, and how many anomalies it explains."""
-    counts = (
-        value_counts(as_series(scores, robust.FEATURES, "is_anomaly"), ["series", "is_anomaly"])
-        .selectExpr("*", "explode(array('median_all', if(is_anomaly, 'median_anomalous', 'median_normal'))) AS among")
-        .groupBy("series", "among", "value")
-        .agg(F.expr("sum(count) AS count"))
-    )
-    per_feature = medians(counts, ["series", "among"]).groupBy("series").pivot("among", list(_MEDIANS)).max("median")
+    among = "explode(array('median_all', if(is_anomaly, 'median_anomalous', 'median_normal'))) AS among"
+    values = as_series(scores, robust.FEATURES, "is_anomaly").selectExpr("*", among)
+    per_feature = medians(values, ["series", "among"]).groupBy("series").pivot("among", list(_MEDIANS)).max("median")
     explains = scores.where("is_anomaly").selectExpr("explode(top_features) AS series").groupBy("series").count()
     return (
         local_frame(scores.sparkSession, [(name,) for name in robust.FEATURES], "series string")

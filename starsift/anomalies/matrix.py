@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.quantiles import as_series, medians, value_counts
+from starsift.operators.quantiles import as_series, medians
 
 FEATURES = (
     "rating_deviation", "account_age_days", "user_reviews_30m", "user_reviews_1h", "user_reviews_24h",
@@ -17,12 +17,12 @@ def feature_matrix(features: DataFrame, training_percent: int = TRAINING_PERCENT
     """``review_id``, ``is_training`` and the :data:`FEATURES`, filled with medians and standardised.
 
     A hash of the id decides the split, so a review never changes sides. All statistics come from
-    training rows. They take two passes, so ``features`` should be stored.
+    training rows. They take several passes, so ``features`` should be stored.
     """
     is_training = f"pmod(xxhash64(review_id), 100) < {training_percent}"
     split = features.selectExpr("review_id", f"{is_training} AS is_training", *FEATURES)
-    counts = value_counts(as_series(split.where("is_training"), FEATURES), ["series"])
-    median = {row.series: row.lower_median for row in medians(counts, ["series"]).collect()}
+    series = as_series(split.where("is_training"), FEATURES)
+    median = {row.series: row.lower_median for row in medians(series, ["series"]).collect()}
     filled = split.selectExpr(
         "review_id", "is_training", *(f"nvl({name}, {median.get(name) or 0.0!r}D) AS {name}" for name in FEATURES)
     )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.quantiles import as_series, quartiles_after_filling, value_counts
+from starsift.operators.quantiles import as_series, quartiles_after_filling
 
 # The features in their order of precedence. Those marked True are heavy-tailed counts and enter as logarithms.
 FEATURES = {
@@ -39,11 +39,11 @@ def explained(features: DataFrame) -> DataFrame:
     """The rows with ``prepared`` (the :data:`FEATURES` without gaps), ``top_features`` and ``top_distance``.
 
     A feature's distance is that from its median in interquartile ranges; one without spread has none.
-    Medians and quartiles are exact and take a pass of their own, so ``features`` should be stored.
+    Medians and quartiles are exact and take passes of their own, so ``features`` should be stored.
     """
     values = {name: f"log1p(if({name} < 0, 0, {name}))" if is_count else name for name, is_count in FEATURES.items()}
     series = as_series(features.selectExpr(*(f"{value} AS {name}" for name, value in values.items())), FEATURES)
-    quartiles = quartiles_after_filling(value_counts(series, ["series"]), ["series"]).collect()
+    quartiles = quartiles_after_filling(series, ["series"]).collect()
     spreads = dict.fromkeys(FEATURES, Spread()) | {row.series: Spread(row.median, row.q3 - row.q1) for row in quartiles}
 
     prepared = [f"nvl({values[name]}, {spread.median!r}D)" for name, spread in spreads.items()]

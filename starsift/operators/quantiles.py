@@ -1,8 +1,8 @@
 """Exact medians and quantiles without gathering a column in one task.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one buffer. Here equal values
-are merged and dealt into narrow buckets that keep their order. The bucket sizes tell in which bucket
-a wanted rank lies, and only those buckets are sorted.
+Spark's exact ``percentile`` holds all distinct values of a group in one buffer. Here a first pass
+counts the values in narrow buckets that keep their order, which tells in which bucket a wanted rank
+lies. A second pass shuffles and sorts the values of those buckets only. The rows should be stored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import join_null_safe
+from starsift.sources.scratch import materialize
 
 # Buckets are 0.1% wide on a logarithmic scale, which starts at a millionth. Nulls form a last bucket.
 _BUCKET = "coalesce(floor(signum(value) * log1p(abs(value) * 1e6) * 1000), 1000000)"
@@ -27,23 +28,18 @@ def as_series(rows: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
 
 
-def value_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """How often (``count``) each ``value`` occurs in each group."""
-    return rows.groupBy(*group, "value").count()
-
-
-def values_at_ranks(counts: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """One row per group of :func:`value_counts`, with a column for the value at each named rank.
+def values_at_ranks(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """One row per group of rows with a ``value``, with a column for the value at each named rank.
 
     Ranks count the non-null values in ascending order from 0. Each is an SQL expression over ``known``
     and ``missing``, the group's numbers of values and of nulls, which are returned too. A rank that is
     null or out of range gives null.
     """
     names = ", ".join(group)
-    bucketed = counts.selectExpr("*", f"{_BUCKET} AS bucket")
+    bucketed = rows.selectExpr("*", f"{_BUCKET} AS bucket")
     wanted_buckets = (
         bucketed.groupBy(*group, "bucket")
-        .agg(F.expr("sum(nvl2(value, count, 0)) AS size"), F.expr("sum(nvl2(value, 0, count)) AS nulls"))
+        .agg(F.expr("count(value) AS size"), F.expr("count_if(value IS NULL) AS nulls"))
         .selectExpr(
             "*",
             f"sum(size) OVER (PARTITION BY {names} ORDER BY bucket) - size AS start",
@@ -52,8 +48,11 @@ def values_at_ranks(counts: DataFrame, group: Sequence[str], ranks: Mapping[str,
         )
         .where(" OR ".join(["nulls > 0", *(f"({rank}) BETWEEN start AND start + size - 1" for rank in ranks.values())]))
     )
+    # Stored, the few wanted buckets have a known size, so Spark can drop all other rows at the scan.
     return (
-        join_null_safe(bucketed, wanted_buckets, (*group, "bucket"), "inner")
+        join_null_safe(bucketed, materialize(wanted_buckets), (*group, "bucket"), "inner")
+        .groupBy(*group, "bucket", "start", "known", "missing", "value")
+        .count()
         .selectExpr("*", f"start + sum(count) OVER (PARTITION BY {names}, bucket ORDER BY value) AS next_rank")
         .groupBy(*group, "known", "missing")
         .agg(
@@ -65,12 +64,12 @@ def values_at_ranks(counts: DataFrame, group: Sequence[str], ranks: Mapping[str,
     )
 
 
-def medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group of :func:`value_counts`, the ``lower_median`` and the ``median`` (mean of the middle two)."""
-    return values_at_ranks(counts, group, _MIDDLE).selectExpr(*group, "lower_median", f"{_MEDIAN} AS median")
+def medians(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of rows with a ``value``, the ``lower_median`` and the ``median`` (mean of the middle two)."""
+    return values_at_ranks(rows, group, _MIDDLE).selectExpr(*group, "lower_median", f"{_MEDIAN} AS median")
 
 
-def quartiles_after_filling(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def quartiles_after_filling(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, the ``median`` (0 without values) and the quartiles ``q1`` and ``q3`` once nulls are set to it.
 
     Filling puts a block of medians into the middle of the order. A rank below the block is unchanged, one
@@ -88,5 +87,5 @@ def quartiles_after_filling(counts: DataFrame, group: Sequence[str]) -> DataFram
         ranks[f"above_{name}"] = among_known(f"ceil({position})")
         below, above = f"nvl(below_{name}, median)", f"nvl(above_{name}, median)"
         quartiles.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
-    found = values_at_ranks(counts, group, ranks).selectExpr("*", f"nvl({_MEDIAN}, 0) AS median")
+    found = values_at_ranks(rows, group, ranks).selectExpr("*", f"nvl({_MEDIAN}, 0) AS median")
     return found.selectExpr(*group, "median", *quartiles)

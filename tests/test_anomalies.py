@@ -304,7 +304,7 @@ def test_the_summary_describes_one_fit(spark, handmade_dir, risk):
         ) for kind in ("normal", "anomalous")
     )
     assert normal + anomalous == value["agreement", "all", "reviews"] == risk.count()
-    assert anomalous == value["agreement", "all", "anomalies"] == value["profile", robust.FEATURES[0], "anomalies"] > 0
+    assert anomalous == value["agreement", "all", "anomalies"] == value["profile", "text_length", "anomalies"] > 0
 
     first = publish.compared_scores(risk, ["review_date"]).orderBy(
         ["anomaly_score", "review_id"], ascending=[False, True]

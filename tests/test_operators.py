@@ -128,9 +128,9 @@ def test_quantiles_are_exact(spark):
     series = {f"s{size}-{kind}": draw.choices(pool, k=size) for size in range(1, 24) for kind, pool in enumerate(pools)}
     series |= {"nulls": [None, None], "wide": [draw.gauss(0, 1) ** 3 for _ in range(5000)] + [None] * 2600}
     rows = [(name, value) for name, numbers in series.items() for value in numbers]
-    counts = quantiles.value_counts(local_frame(spark, rows, "series string, value double"), ["series"])
-    medians = {row.series: row for row in quantiles.medians(counts, ["series"]).collect()}
-    quartiles = {row.series: row for row in quantiles.quartiles_after_filling(counts, ["series"]).collect()}
+    given = local_frame(spark, rows, "series string, value double")
+    medians = {row.series: row for row in quantiles.medians(given, ["series"]).collect()}
+    quartiles = {row.series: row for row in quantiles.quartiles_after_filling(given, ["series"]).collect()}
 
     for name, numbers in series.items():
         known = sorted(value for value in numbers if value is not None)
