@@ -32,7 +32,7 @@ def landing_report(landing: Landing) -> DataFrame:
     """
     _log_files(landing)
     shapes = (
-        stacked(landing.spread(name, landing.lines([name])) for name in ENTITIES)
+        stacked(map(landing.spread_lines, ENTITIES))
         .groupBy("entity", "delivery_no", F.map_keys(json_fields("line")).alias("keys"))
         .agg(F.count_if(has_content("line")).alias("lines"))
         .selectExpr("entity", "delivery_no", "lines", "posexplode_outer(keys) AS (position, key)")

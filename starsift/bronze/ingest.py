@@ -38,7 +38,7 @@ def ingest_batch(
         raise MissingInput(f"no records were delivered for: {', '.join(missing)}")
 
     def load(name: str) -> tuple[Draft, Loaded]:
-        entity, lines = ENTITIES[name], landing.spread(name, landing.lines([name]))
+        entity, lines = ENTITIES[name], landing.spread_lines(name)
         draft = lake.bronze(entity.table).draft(bronze_rows(parse_lines(lines), entity, JOB_NAME, run))
         loaded = Loaded(*draft.rows.selectExpr("count(*)", "count(corrupt_record)").first())
         reconcile(f"rows of {entity.table}", loaded.rows, delivered[name])
