@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A run generates several hundred classes, and Spark would keep only the last hundred of them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind each column expression takes several more calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

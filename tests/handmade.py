@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starsift.quality.starter import starter_rules
 from starsift.signals.starter import starter_catalog
@@ -39,7 +40,11 @@ PASTED = "An excellent place, I tell everyone to go there at once"
 def write_tables(spark: SparkSession, folder: Path) -> None:
     draw = random.Random(7)
     rules, versions = starter_catalog(spark, NOON)
-    quality_rules = starter_rules(spark)
+    # These raw tables weren't ingested, so they have only three of the lineage columns that the rules ask for.
+    entity = r"regexp_extract(predicate_sql, r'source_entity = \S+', 0)"
+    lineage = f"'source_file IS NOT NULL AND ingested_at IS NOT NULL AND ' || {entity}"
+    predicate = F.expr(f"if(dq_dimension = 'trazabilidad', {lineage}, predicate_sql)")
+    quality_rules = starter_rules(spark).withColumn("predicate_sql", predicate)
     tables = {
         "raw_reviews": raw(spark, REVIEW, _reviews(draw)),
         "raw_businesses": raw(spark, BUSINESS, _businesses(draw)),
