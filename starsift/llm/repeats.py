@@ -36,7 +36,9 @@ CROWDED_SEGMENTS = 512
 
 _TEXT = ["name_hash", "text_hash"]
 _SEGMENT = ["anchor", "digest"]
-_OCCURRENCE = "name_hash bigint, text_hash bigint, start int, size int, anchor bigint, digest bigint, copies int, again int"
+_OCCURRENCE = """name_hash bigint, text_hash bigint, start int, size int, anchor bigint, digest bigint,
+    copies int, again int"""
+_FINDING = "anchor bigint, digest bigint, first int, last int"
 _SPANS = "array<struct<start: int, end: int>>"
 _ADDED = ("removed_spans", "kept_bytes")
 
@@ -62,7 +64,9 @@ def remove_repeats(
     if window < 1:
         raise ValueError("the window must have at least one byte")
     content = bytes_of(text)
-    identified = F.xxhash64(named(key)).alias("name_hash"), F.xxhash64(content).alias("text_hash"), content.alias("bytes")
+    # Keys may be null or repeat, so a text goes by the hashes of both its key and its bytes.
+    hashes = (F.xxhash64(part).alias(name) for part, name in zip((named(key), content), _TEXT))
+    identified = (*hashes, content.alias("bytes"))
     space = Workspace(docs.sparkSession, "repeats")
     search = _Search(space, window, shard_bytes, crowded_segments)
     anchor_sizes = sorted({-(-window // 3), window - window // 8, window})
@@ -85,7 +89,7 @@ class _Search:
         self._crowded_segments = crowded_segments
 
     def spans(self, texts: DataFrame, anchor_sizes: Sequence[int]) -> DataFrame:
-        """A stored table with the repeated, possibly overlapping ``spans`` of each text that has some."""
+        """A stored table with the maximal repeated ``spans`` of each text that has some."""
         store, release = self._space.store, self._space.release
         occurrences = store(map_batches(texts, partial(_occurrences, self._window, anchor_sizes[0]), _OCCURRENCE))
         counts = occurrences.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("again")).alias("seen"))
@@ -102,7 +106,8 @@ class _Search:
         found = parts[0] if len(parts) == 1 else parts[0].union(parts[1].select(*_TEXT, F.inline("spans")))
 
         span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
-        spans = store(candidates.join(found, _SEGMENT).groupBy(*_TEXT).agg(F.collect_set(span).alias("spans")))
+        gathered = candidates.join(found, _SEGMENT).groupBy(*_TEXT).agg(F.collect_set(span).alias("spans"))
+        spans = store(gathered.withColumn("spans", _merged(F.col("spans"))))
         release(candidates, segments, *parts)
         return spans
 
@@ -120,7 +125,9 @@ class _Search:
         requests = distinct.join(crowds, "anchor", "left").groupBy(*_TEXT).agg(F.collect_list(request).alias("wanted"))
 
         def with_bytes(content: Column) -> Column:
-            return F.transform("wanted", lambda one: one.withField("bytes", content.substr(one["start"] + 1, one["size"])))
+            return F.transform(
+                "wanted", lambda one: one.withField("bytes", content.substr(one["start"] + 1, one["size"]))
+            )
 
         segments = store(texts.join(requests, _TEXT).select(F.inline(let(F.col("bytes"), with_bytes))))
         self._space.release(distinct, crowds)
@@ -138,10 +145,22 @@ class _Search:
             .repartitionById(tasks, "shard")
             .dropDuplicates(["shard", *_SEGMENT])
             .groupBy("shard")
-            .applyInArrow(lambda rows: _shard_repeats(window, rows), "anchor bigint, digest bigint, first int, last int")
+            .applyInArrow(lambda rows: _shard_repeats(window, rows), _FINDING)
         )
 
 
+def _merged(spans: Column) -> Column:
+    """What :func:`_merge` does, for a list of spans in Spark."""
+
+    def maximal(bounds: Column) -> Column:
+        starts, ends = bounds["start"], bounds["end"]
+        opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(ends, index - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, index: F.coalesce(F.get(starts, index + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(F.struct(*(F.sort_array(spans[name]).alias(name) for name in ("start", "end"))), maximal)
+
+
 def _occurrences(window: int, anchor_size: int, batches: Batches) -> Batches:
     for batch in batches:
         if parts := list(cut_segments(*flat_bytes(batch["bytes"]), window, anchor_size)):
@@ -199,7 +218,8 @@ def _cut_out(whole_characters: bool, marked: pa.StructArray) -> pa.StructArray:
     spaced = offsets + np.arange(len(offsets))
     starts, ends = _merge(np.sort(starts + owners), np.sort(ends + owners))
     owners, span_offsets = np.searchsorted(spaced, starts, "right") - 1, np.searchsorted(starts, spaced)
-    spans = pa.StructArray.from_arrays([pa.array(at - spaced[owners], pa.int32()) for at in (starts, ends)], ["start", "end"])
+    bounds = [pa.array(bound - spaced[owners], pa.int32()) for bound in (starts, ends)]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
 
     stretches = np.diff(np.c_[starts - owners, ends - owners].ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
