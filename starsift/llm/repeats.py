@@ -31,7 +31,7 @@ from starsift.llm.workspace import Workspace
 from starsift.operators.skew import shuffle_partitions
 
 WINDOW_BYTES = 200
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 CROWDED_SEGMENTS = 512
 
 _TEXT = ["name_hash", "text_hash"]
