@@ -23,7 +23,7 @@ from starsift.sources.scratch import materialize
 BY_REVIEW = ("review_id",)
 BY_BUSINESS = ("business_id",)
 BY_USER = ("user_id",)
-BY_CONTENT = ("logical_review_hash",)
+BY_CONTENT = ("content_key",)
 
 SCREENING_KEYS = (BY_REVIEW, BY_BUSINESS)
 
@@ -44,7 +44,7 @@ _FAULTS = {
 def find_hot_keys(raw: DataFrame) -> HotKeys:
     """Probe delivered reviews for all keys on which screening and conforming shuffle."""
     keys = [*SCREENING_KEYS, BY_USER, BY_CONTENT]
-    return HotKeys.find(raw, keys, "review_id", lambda probed: probed.select("*", _content_hash()))
+    return HotKeys.find(raw, keys, "review_id", lambda probed: probed.select("*", _content_key()))
 
 
 def checksum() -> Column:
@@ -71,7 +71,7 @@ def screen(raw: DataFrame, businesses: DataFrame, hot: HotKeys, *carry: Column |
 
 def screen_for_silver(raw: DataFrame, businesses: DataFrame, hot: HotKeys) -> DataFrame:
     """The result of :func:`screen` with all that :func:`conformed` needs."""
-    return screen(raw, businesses, hot, _content_hash(), *(parse_whole_number(vote).alias(vote) for vote in _VOTES))
+    return screen(raw, businesses, hot, _content_key(), *(parse_whole_number(vote).alias(vote) for vote in _VOTES))
 
 
 def valid(raw: DataFrame, businesses: DataFrame, hot: HotKeys, *carry: Column | str) -> DataFrame:
@@ -117,11 +117,11 @@ def conformed(raw: DataFrame, screened: DataFrame, users: DataFrame, hot: HotKey
     counted = with_group_size(screened, BY_CONTENT, "logical_duplicate_count", hot.for_copies())
     known_users = _known_ids(users, "user_id", "user_known")
     flagged = lookup(counted.where("quarantine_reason IS NULL"), known_users, BY_USER, hot)
-    content = ("logical_review_hash", "logical_duplicate_count")
-    return flagged.join(texts(raw).hint("merge"), "review_id").selectExpr(
+    # Hashing the text again costs less than carrying the hash through two more shuffles.
+    return flagged.join(texts(raw).hint("merge"), "review_id").select("*", _content_hash()).selectExpr(
         "review_id", "user_id", "business_id", "rating AS stars", "review_text", "review_ts", *_VOTES,
-        "user_known IS NOT NULL AS user_in_sample",
-        *content, "logical_duplicate_count > 1 AS possible_logical_duplicate", "source_file",
+        "user_known IS NOT NULL AS user_in_sample", "logical_review_hash", "logical_duplicate_count",
+        "logical_duplicate_count > 1 AS possible_logical_duplicate", "source_file",
     )
 
 
@@ -150,5 +150,9 @@ def _content_hash() -> Column:
     return composite_key("user_id", "business_id", folded("review_text")).alias("logical_review_hash")
 
 
+def _content_key() -> Column:
+    return F.unhex(_content_hash()).alias("content_key")
+
+
 def _known_ids(table: DataFrame, key: str, flag: str) -> DataFrame:
     return table.where(f"{key} IS NOT NULL").select(key).distinct().withColumn(flag, F.lit(True))
