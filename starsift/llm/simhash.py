@@ -76,10 +76,11 @@ def drop_near_duplicates(
     prints = _stored_fingerprints(space, docs.select(identity.alias("key"), content.alias("bytes")), shingle_words)
     leaders = space.store(_with_leader(space, prints, max_distance).select("leader").distinct())
     columns = [f"c{index}" for index in range(len(docs.columns))]
-    rows = docs.select("*", identity).toDF(*columns, "leader")
+    # With the very type of the stored side, the window and the join share one shuffle of the texts.
+    rows = docs.select("*", identity.cast(leaders.schema["leader"].dataType)).toDF(*columns, "leader")
     first = F.row_number().over(Window.partitionBy("leader").orderBy(F.lit(0)))
     unrepeated = rows.withColumn("copy", first).where("copy = 1")
-    return unrepeated.join(leaders, "leader", "left_semi").select(*columns).toDF(*docs.columns)
+    return unrepeated.join(leaders, "leader").select(*columns).toDF(*docs.columns)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -9,9 +9,9 @@ from starsift.llm import queries, simhash
 from starsift.llm.components import component_roots
 from starsift.llm.gray_index import GrayIndex
 from starsift.llm.workspace import Workspace
-from starsift.sources.frames import local_frame
+from starsift.sources.frames import local_frame, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, keyed_documents, prose, sample_texts, with_clutter
-from tests.rows import values
+from tests.rows import settings, values
 
 
 def plain_fingerprint(text):
@@ -101,5 +101,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     )
 
 
+def test_dropping_rows_shuffles_their_texts_once(spark, sample_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        simhash.drop_near_duplicates(read_table(spark, sample_dir, "documents")).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert sorted(exchanges) == ["1", "6"]
+
+
 def test_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
