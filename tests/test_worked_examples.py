@@ -161,7 +161,9 @@ def test_search_minds_accents_but_not_case_and_the_public_queue_hides_authors(sp
     names = "array('Café Uno', 'CAFE DOS', NULL, 'Gran CAFÉ 100%')[int(right(review_id, 1))] AS business_name"
     more = names, "'R001' AS signal_rules_csv", "'u' AS user_id", "'c' AS city", "1D AS stars"
     text = "repeat('🙂', 201) AS review_text"
-    queue = risk(spark, ("a", "2024-01-01", 3, "R1 R2"), ("a", "2024-01-01", 1, "R1 R2 R3")).selectExpr("*", *more, text)
+    queue = risk(
+        spark, ("a", "2024-01-01", 3, "R1 R2"), ("a", "2024-01-01", 1, "R1 R2 R3")
+    ).selectExpr("*", *more, text)
 
     def found(*search):
         return values(access.search_queue(queue, *search), "result_rank", "review_id", "total_matches")
