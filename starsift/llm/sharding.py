@@ -9,7 +9,8 @@ permuted and cut into runs of the drawn lengths, the runs are exchanged, and eac
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,9 @@ from starsift.operators.skew import shuffle_partitions
 MAX_MATRIX_ENTRIES = 1 << 22
 
 _NUMPY_POPULATION_LIMIT = 10**9
+# A row is compared with about this many run ends, however many shards there are.
+_RUNS_PER_STRETCH = 32
+_STRETCHES = "array<struct<file: string, block: int, stretch: bigint, first_shard: int, run_ends: array<bigint>>>"
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -42,20 +46,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     stored = Workspace(spark, "shuffle").store(blocks.sortWithinPartitions(F.rand(seed)))
     ranked = stored.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("rank"))
 
-    sizes = sorted(ranked.groupBy("file").count().collect())
-    matrix = communication_matrix([size for _, size in sizes], shards, np.random.default_rng(seed))
+    sizes = dict(sorted(ranked.groupBy("file").count().collect()))
+    matrix = communication_matrix(list(sizes.values()), shards, np.random.default_rng(seed))
+    stride = -(-_RUNS_PER_STRETCH * max(sizes.values(), default=1) // shards)
     plan = [
-        {"file": file, "block": block, "run_ends": np.cumsum(counts).tolist()}
-        for block, ((file, _), counts) in enumerate(zip(sizes, matrix))
+        {"file": file, "block": block, **stretch}
+        for block, (file, counts) in enumerate(zip(sizes, matrix))
+        for stretch in _stretches(counts, stride)
     ]
-    plan_type = "array<struct<file: string, block: int, run_ends: array<bigint>>>"
-    runs = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), plan_type)))
+    runs = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), _STRETCHES)))
 
     # A shard may be far too large for a task. So it is permuted in random cells, which are then laid end to end.
     cells = -(-4 * shuffle_partitions(spark) // shards)
     dealt = (
-        ranked.join(F.broadcast(runs), "file")
-        .withColumn("shard", F.size(F.filter("run_ends", lambda end: end <= F.col("rank"))))
+        ranked.withColumn("stretch", F.expr(f"rank div {stride}"))
+        .join(F.broadcast(runs), ["file", "stretch"])
+        .withColumn("shard", F.col("first_shard") + F.size(F.filter("run_ends", lambda end: end <= F.col("rank"))))
         .withColumn("lot", F.xxhash64("block", "rank", F.lit(seed)))
         .withColumn("cell", F.pmod("lot", F.lit(cells)))
     )
@@ -79,6 +85,14 @@ def communication_matrix(block_sizes: Sequence[int], shards: int, random: np.ran
     return matrix
 
 
+def _stretches(counts: np.ndarray, stride: int) -> Iterator[dict]:
+    """One block's ranks in stretches of ``stride``, each with its first row's shard and the runs that end in it."""
+    ends = np.cumsum(counts)
+    passed = np.searchsorted(ends, np.arange(0, ends[-1] + stride, stride), "right").tolist()
+    for stretch, (first, last) in enumerate(pairwise(passed)):
+        yield {"stretch": stretch, "first_shard": first, "run_ends": ends[first:last].tolist()}
+
+
 def _draw(free: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
     """Draw ``wanted`` of the free slots without replacement, and count them by shard."""
     if wanted > _NUMPY_POPULATION_LIMIT // 4:

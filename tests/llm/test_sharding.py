@@ -36,6 +36,14 @@ def test_nulls_copies_long_texts_and_clashing_columns_are_dealt_like_any(spark,
     assert values(dealt, "doc_id", "text") == rows and values(dealt, "shard", "slot") == all_slots(43, shards)
 
 
+@pytest.mark.parametrize("shards", [33, 4096, 30_000])
+def test_many_shards_get_exact_sizes_from_partitions_of_unequal_size(spark, shards):
+    rows = spark.range(0, 20_000, 1, 2).union(spark.range(20_000, 20_003, 1, 1))
+    found = values(shuffle_into_shards(rows, shards), "shard", "slot", "id")
+    assert [(shard, slot) for shard, slot, _ in found] == all_slots(20_003, shards)
+    assert sorted(key for *_, key in found) == list(range(20_003))
+
+
 def test_no_rows(spark):
     assert shuffle_into_shards(spark.range(0), 4).isEmpty()
 
