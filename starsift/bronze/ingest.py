@@ -6,6 +6,9 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from starsift.bronze.records import bronze_rows, parse_lines
 from starsift.errors import MissingInput, reconcile
 from starsift.functions.text import has_content
@@ -33,15 +36,17 @@ def ingest_batch(
 
     No table is replaced unless every entity has records and every record has arrived in its table.
     """
-    delivered = dict(landing.lines(entities).where(has_content("line")).groupBy("entity").count().collect())
-    if missing := [name for name in entities if name not in delivered]:
+    is_empty = for_each(lake.spark, entities, lambda name: landing.lines([name]).where(has_content("line")).isEmpty())
+    if missing := [name for name in entities if is_empty[name]]:
         raise MissingInput(f"no records were delivered for: {', '.join(missing)}")
 
     def load(name: str) -> tuple[Draft, Loaded]:
-        entity, lines = ENTITIES[name], landing.spread_lines(name)
+        entity, delivered = ENTITIES[name], Observation()
+        # Records are counted on their way in, after any shuffle, where a task that runs again isn't counted twice.
+        lines = landing.spread_lines(name).observe(delivered, F.count_if(has_content("line")).alias("records"))
         draft = lake.bronze(entity.table).draft(bronze_rows(parse_lines(lines), entity, JOB_NAME, run))
         loaded = Loaded(*draft.rows.selectExpr("count(*)", "count(corrupt_record)").first())
-        reconcile(f"rows of {entity.table}", loaded.rows, delivered[name])
+        reconcile(f"rows of {entity.table}", loaded.rows, delivered.get["records"])
         return draft, loaded
 
     report = {}

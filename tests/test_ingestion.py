@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from starsift.bronze import checks, extract
+from starsift.bronze import checks, extract, ingest
 from starsift.bronze.ingest import Loaded, ingest_batch
-from starsift.bronze.records import BRONZE_COLUMNS
-from starsift.errors import GateClosed, MissingInput
+from starsift.bronze.records import BRONZE_COLUMNS, parse_lines
+from starsift.errors import CountMismatch, GateClosed, MissingInput
 from starsift.silver.reviews import checksum
 from starsift.sources.frames import read_tables
 from starsift.sources.lakehouse import Table
@@ -58,6 +58,14 @@ def test_no_table_is_replaced_if_an_entity_has_no_records(landing, lake):
     assert not lake.tables("bronze")
 
 
+def test_a_record_that_is_lost_on_its_way_stops_the_batch(landing, lake, monkeypatch):
+    land(landing, "user", 1, '{"user_id":"kept"}', '{"user_id":"lost"}')
+    monkeypatch.setattr(ingest, "parse_lines", lambda lines: parse_lines(lines.where("line NOT LIKE '%lost%'")))
+    with pytest.raises(CountMismatch, match="raw_users"):
+        ingest_batch(landing, lake, FIRST_RUN, ["user"])
+    assert not lake.bronze("raw_users").exists()
+
+
 def test_missing_tables_and_missing_lineage_close_the_bronze_gate(spark):
     tables = {"raw_reviews": raw(spark, REVIEW, [{}]), "raw_tips": raw(spark, TIP, [{}]).drop("source_file")}
     report = checks.layer_report(spark, tables)
