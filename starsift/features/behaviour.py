@@ -38,7 +38,8 @@ COLUMNS = (*IDENTITY, *BASICS, *VELOCITY_SPANS, *CONCENTRATION, *WORDING, *SPIKE
 def wording() -> tuple[Column, Column]:
     """All that the features need of ``review_text``. The hash stands in for the text in every shuffle."""
     text = normalized("review_text")
-    return F.sha2(F.nullif(text, F.lit("")), 256).alias("normalized_text_hash"), F.length(text).alias("text_length")
+    # Spark gives nullif a projection of its own. Within one projection, the text is normalized once for all uses.
+    return F.when(text != "", F.sha2(text, 256)).alias("normalized_text_hash"), F.length(text).alias("text_length")
 
 
 def keyed(reviews: DataFrame) -> DataFrame:
