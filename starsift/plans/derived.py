@@ -60,11 +60,7 @@ class Derived:
     @cached_property
     def hot(self) -> HotKeys:
         """The hot values of all keys on the way to the features, from one probe of the delivered reviews."""
-
-        def derive(probed: DataFrame) -> DataFrame:
-            return behaviour.keyed(parsed(probed).select("*", *behaviour.wording()))
-
-        return HotKeys.find(self.table("raw_reviews"), (*SCREENING_KEYS, *behaviour.FEATURE_KEYS), "review_id", derive)
+        return self._probe(behaviour.FEATURE_KEYS)
 
     @cached_property
     def texts(self) -> DataFrame:
@@ -80,13 +76,13 @@ class Derived:
     @cached_property
     def keyed(self) -> DataFrame:
         """The valid reviews, reduced to what the features group by."""
-        raw, businesses = self.table("raw_reviews"), self.table("raw_businesses")
-        return behaviour.keyed(valid(raw, businesses, self.hot, *behaviour.wording()))
+        return self._keyed(self.hot)
 
     def per_key(self, columns: Sequence[str], key: Key, step: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
         """One family of features on its own. Hot keys take several passes, for which the input is stored."""
-        rows = self.keyed.select(*columns)
-        return self.hot.split(materialize(rows) if key in self.hot else rows, key, step)
+        hot = self._probe([own for own in behaviour.FEATURE_KEYS if set(own) <= set(columns)])
+        rows = self._keyed(hot).select(*columns)
+        return hot.split(materialize(rows) if key in hot else rows, key, step)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -145,3 +141,15 @@ class Derived:
     @cached_property
     def rule_versions(self) -> DataFrame:
         return star.dim_rule(self.table("signal_rules"), self.table("signal_rule_versions"))
+
+    def _probe(self, keys: Sequence[Key]) -> HotKeys:
+        """The hot values of the screening keys and the given ones. Texts are read only if the wording is among them."""
+
+        def derive(probed: DataFrame) -> DataFrame:
+            return behaviour.keyed(parsed(probed).select("*", *behaviour.wording()))
+
+        return HotKeys.find(self.table("raw_reviews"), (*SCREENING_KEYS, *keys), "review_id", derive)
+
+    def _keyed(self, hot: HotKeys) -> DataFrame:
+        raw, businesses = self.table("raw_reviews"), self.table("raw_businesses")
+        return behaviour.keyed(valid(raw, businesses, hot, *behaviour.wording()))

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from starsift.features import behaviour
+from starsift.features import queries as features
 from starsift.gold import queries as gold
-from starsift.operators.skew import NO_HOT_KEYS
+from starsift.operators.skew import NO_HOT_KEYS, HotKeys
 from starsift.plans.derived import Derived
 from starsift.quality import queries as quality
 from starsift.quality.lookups import without_negated_lookups
@@ -95,6 +96,20 @@ def test_features_shuffle_each_review_three_times_and_never_its_text(spark, samp
     assert "review_text" not in plan and "SinglePartition" not in plan
 
 
+def test_wordings_are_probed_only_for_features_that_group_by_them(spark, sample_dir, monkeypatch):
+    probes = []
+
+    def find(rows, keys, *_):
+        probes.append(keys)
+        return NO_HOT_KEYS
+
+    monkeypatch.setattr(HotKeys, "find", find)
+    features.feature_user_velocity(spark, sample_dir)
+    features.feature_text_repeats(spark, sample_dir)
+    assert [behaviour.BY_WORDING in keys for keys in probes] == [False, True]
+    assert {behaviour.BY_USER, behaviour.BY_USER_MOMENT} <= set(probes[0])
+
+
 def test_rules_and_scores_need_one_scan_and_no_shuffle(spark, sample_dir, plan_of):
     data = Derived(spark, sample_dir, store_features=True)
     for plan in (plan_of(data.evaluations), plan_of(data.risk)):
