@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.sieve import Sifted
 from starsift.operators.skew import HotKeys
 from starsift.run import CURRENT_RUN
 from starsift.silver import constraints, entities, reports, reviews
@@ -42,19 +43,19 @@ def review_record_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid reviews, typed, with warnings about unknown authors and likely duplicates."""
     raw, businesses, users = read_tables(spark, data_dir, ["raw_reviews", "raw_businesses", "raw_users"]).values()
-    hot = reviews.find_hot_keys(raw)
-    return reviews.conformed(raw, reviews.screen_for_silver(raw, businesses, hot), users, hot)
+    hot, sifted = reviews.find_hot_keys(raw), reviews.sift_for_silver(raw, businesses, users)
+    return reviews.conformed(sifted, reviews.screen_for_silver(sifted.doubtful, businesses, hot), users, hot)
 
 
 def silver_review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable and re-sent reviews as delivered, each with the first reason that applies."""
-    raw, businesses, hot = _screening_inputs(spark, data_dir)
-    return reviews.quarantined(raw, reviews.screen(raw, businesses, hot), businesses, hot)
+    sifted, businesses, hot = _screening_inputs(spark, data_dir)
+    return reviews.quarantined(sifted, reviews.screen(sifted.doubtful, businesses, hot), businesses, hot)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered reviews were set aside for each reason."""
-    return reports.reasons(reviews.screen(*_screening_inputs(spark, data_dir)))
+    return reports.reasons(reviews.screen_sifted(*_screening_inputs(spark, data_dir)))
 
 
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,6 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, built.values(), columns)
 
 
-def _screening_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, HotKeys]:
+def _screening_inputs(spark: SparkSession, data_dir: str) -> tuple[Sifted, DataFrame, HotKeys]:
     raw, businesses = read_tables(spark, data_dir, ["raw_reviews", "raw_businesses"]).values()
-    return raw, businesses, HotKeys.find(raw, reviews.SCREENING_KEYS, "review_id")
+    return reviews.sift(raw, businesses), businesses, HotKeys.find(raw, reviews.SCREENING_KEYS, "review_id")
