@@ -6,6 +6,9 @@ were rebuilt after they were evaluated. These checks follow the ids from layer t
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from starsift.features.build import FEATURE_TABLE
 from starsift.functions.text import literal
 from starsift.gold.acceptance import Check
@@ -13,6 +16,7 @@ from starsift.gold.publish import MANIFEST_TABLE
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.session import for_each
 from starsift.signals.ledger import Ledger
+from starsift.sources.frames import catalog_rows
 from starsift.sources.lakehouse import Lakehouse
 
 
@@ -28,7 +32,7 @@ def check_lineage(lake: Lakehouse, run_id: str) -> list[Check]:
         ("gold", "gold_review_risk"): {"gold_risk_of_run": of_run, "gold_risk_grain": reviews},
         ("gold", "fact_review_evaluation"): {
             "facts_of_run": f"count_if(evaluation_run_sk = sha2({literal(run_id)}, 256))",
-            "fact_grain": "count(DISTINCT review_id, rule_id)",
+            "fact_grain": _distinct_facts,
         },
         ("gold", "investigation_queue"): {"queue_grain": reviews},
         ("gold", "kpi_overview"): {"overview_of_run": of_run},
@@ -41,7 +45,18 @@ def check_lineage(lake: Lakehouse, run_id: str) -> list[Check]:
     def measure(table: tuple[str, str]) -> list[Check]:
         layer, name = table
         rows = lake.table(layer, name).read(part=run_id if name == RISK_TABLE else None)
-        total, *found = rows.selectExpr("count(*)", *measures[table].values()).first()
+        figures = [F.lit(figure(rows)) if callable(figure) else F.expr(figure) for figure in measures[table].values()]
+        total, *found = rows.select(F.count("*"), *figures).first()
         return [Check(layer, check, actual, total) for check, actual in zip(measures[table], found)]
 
     return [check for checks in for_each(lake.spark, measures, measure).values() for check in checks]
+
+
+def _distinct_facts(facts: DataFrame) -> int:
+    """The different pairs of review and rule, nulls aside. A review's rules cross the shuffle as bits of one row."""
+    filled = facts.where("review_id IS NOT NULL AND rule_id IS NOT NULL")
+    rules = ", ".join(literal(rule_id) for (rule_id,) in catalog_rows("rules", filled.select("rule_id").distinct()))
+    placed = filled.selectExpr("review_id", f"array_position(array({rules})::array<string>, rule_id) AS place")
+    bits = F.expr("bit_or(shiftleft(1L, int(place % 63))) AS bits")
+    folded = placed.groupBy("review_id", F.expr("place div 63")).agg(bits)
+    return folded.selectExpr("nvl(sum(bit_count(bits)), 0)").first()[0]
