@@ -89,10 +89,9 @@ def test_features_shuffle_each_review_three_times_and_never_its_text(spark, samp
     data = Derived(spark, sample_dir)
     stored = map(materialize, (data.keyed, data.users("member_since"), data.businesses("stars")))
     plan = plan_of(behaviour.review_features(*stored, NO_HOT_KEYS))
-    of_reviews = ["normalized_text_hash", "user_id", "business_id, review_date"]
-    of_days = ["business_id, review_date", "business_id", "business_id, review_date"]
+    of_reviews = ["normalized_text_hash", "user_id", "business_id"]
     of_profiles = ["user_id", "business_id"]
-    assert shuffle_keys(plan) == sorted(of_reviews + of_days + of_profiles)
+    assert shuffle_keys(plan) == sorted(of_reviews + of_profiles)
     assert "review_text" not in plan and "SinglePartition" not in plan
 
 
