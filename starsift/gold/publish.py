@@ -11,6 +11,7 @@ from starsift.errors import GateClosed, MissingInput, reconcile
 from starsift.gold import kpis, star
 from starsift.gold.products import PRODUCTS
 from starsift.operators.combine import row_counts, stacked
+from starsift.operators.sieve import among
 from starsift.operators.skew import HotKeys
 from starsift.risk.consolidate import RISK_TABLE
 from starsift.run import Run
@@ -91,12 +92,15 @@ def _recipes(lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFra
     rule_versions = star.dim_rule(*lake.read_all("gov", CATALOG_TABLES).values())
     traced = risk.withColumnRenamed("execution_id", "risk_consolidation_id")
     hot = HotKeys.find(risk, [BY_BUSINESS], "review_id")
-    review_risk = star.review_risk(traced, reviews.hint("merge"), businesses, hot)
-    is_current = F.col("evaluation_run_id") == run_id
+    due, is_current = traced.where("requires_investigation"), F.col("evaluation_run_id") == run_id
+
+    def described(rows: DataFrame, texts: DataFrame) -> DataFrame:
+        return star.review_risk(rows, texts.hint("merge"), businesses, hot)
+
     return {
         "fact_review_evaluation": lambda: star.fact_review_evaluation(evaluations, run_id),
-        "gold_review_risk": lambda: review_risk,
-        "investigation_queue": lambda: star.investigation_queue(review_risk),
+        "gold_review_risk": lambda: described(traced, reviews),
+        "investigation_queue": lambda: star.investigation_queue(described(due, among(reviews, due, "review_id"))),
         "dim_user": lambda: star.dim_user(reviews, users),
         "kpi_rule": lambda: kpis.by_rule(evaluations, rule_versions),
         "kpi_business": lambda: kpis.by_business(risk, businesses),

@@ -11,7 +11,7 @@ from starsift.operators.skew import MIN_ROWS_SETTING
 from starsift.session import start_session
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.landing import Landing
-from tests import handmade
+from tests import handmade, traffic
 from tests.rows import settings
 
 
@@ -48,6 +48,12 @@ def handmade_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def small_run(spark, tmp_path_factory) -> Lakehouse:
+    """A lakehouse with all gold products of five reviews."""
+    return traffic.run_to_gold(Lakehouse(spark, tmp_path_factory.mktemp("small_run")))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, tmp_path / "lake")
