@@ -8,12 +8,13 @@ from starsift.features import behaviour
 from starsift.features.build import FEATURE_TABLE, store_features
 from starsift.plans.derived import Derived
 from starsift.sources.lakehouse import Lakehouse
+from starsift.sources.scratch import materialize
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the feature table, and return it: one row of behaviour features per valid review."""
     data, lake = Derived(spark, data_dir), Lakehouse.temporary(spark)
-    store_features(lake, data.keyed, data.users("member_since"), data.businesses("stars"), data.run)
+    store_features(lake, materialize(data.keyed), data.users("member_since"), data.businesses("stars"), data.run)
     return lake.silver(FEATURE_TABLE).read().selectExpr(*behaviour.COLUMNS)
 
 
