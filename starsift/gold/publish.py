@@ -20,6 +20,7 @@ from starsift.signals.catalog import CATALOG_TABLES
 from starsift.signals.evaluation import EVALUATION_TABLE
 from starsift.signals.ledger import Ledger
 from starsift.silver.reviews import BY_BUSINESS
+from starsift.sources.computed import ALL_STORED
 from starsift.sources.frames import local_frame
 from starsift.sources.lakehouse import Draft, Lakehouse
 
@@ -69,7 +70,11 @@ def _write(lake: Lakehouse, recipes: Recipes, names: Collection[str]) -> dict[st
     queue, review_risk = "investigation_queue", "gold_review_risk"
     cuts_queue = queue in names and review_risk in names
     independent = [name for name in recipes if name in names and not (name == queue and cuts_queue)]
-    drafts = for_each(lake.spark, independent, lambda name: lake.gold(name).draft(recipes[name]()))
+
+    def draft(name: str) -> Draft:
+        return lake.gold(name).draft(recipes[name](), computed=star.COMPUTED_KEYS.get(name, ALL_STORED))
+
+    drafts = for_each(lake.spark, independent, draft)
     if cuts_queue:
         drafts[queue] = lake.gold(queue).draft(star.investigation_queue(drafts[review_risk].rows))
     return drafts
