@@ -103,7 +103,7 @@ def _recipes(lake: Lakehouse, run_id: str, risk: DataFrame, evaluations: DataFra
         return star.review_risk(rows, texts.hint("merge"), businesses, hot)
 
     return {
-        "fact_review_evaluation": lambda: star.fact_review_evaluation(evaluations, run_id),
+        "fact_review_evaluation": lambda: star.fact_review_evaluation(evaluations, run_id, *star.FACT_KEY_INPUTS),
         "gold_review_risk": lambda: described(traced, reviews),
         "investigation_queue": lambda: star.investigation_queue(described(due, among(reviews, due, "review_id"))),
         "dim_user": lambda: star.dim_user(reviews, users),
