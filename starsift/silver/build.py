@@ -13,6 +13,7 @@ from starsift.operators.combine import row_counts
 from starsift.run import STAMP_COLUMNS, Run
 from starsift.session import for_each, together
 from starsift.silver import entities, reviews
+from starsift.sources.computed import ALL_STORED
 from starsift.sources.lakehouse import Draft, Lakehouse
 from starsift.sources.schemas import ENTITIES, LINEAGE, require_columns
 from starsift.sources.scratch import materialize
@@ -53,9 +54,12 @@ def build_silver(
     """
     _require_inputs(raw, names)
 
+    def drafted(name: str, rows: DataFrame) -> Draft:
+        computed = reviews.COMPUTED_HASH if name == "silver_review" else ALL_STORED
+        return lake.silver(name).draft(run.stamp(rows, "silver", "silver"), computed=computed)
+
     def write(tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
-        stamped = {name: run.stamp(rows, "silver", "silver") for name, rows in tables.items()}
-        return for_each(lake.spark, stamped, lambda name: lake.silver(name).draft(stamped[name]))
+        return for_each(lake.spark, tables, lambda name: drafted(name, tables[name]))
 
     of_reviews, of_others = together(
         lake.spark,
