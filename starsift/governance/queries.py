@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.gold import star
 from starsift.governance import classes, comments, dictionary, tags
-from starsift.plans.derived import Derived
+from starsift.plans.derived import DerivedFromSilver
 from starsift.session import together
 from starsift.silver.queries import silver_review
+from starsift.silver.reviews import COMPUTED_HASH
 from starsift.sources.frames import read_table, read_tables, table_path
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.schemas import CONTROL_TABLES, RAW_TABLES
@@ -46,12 +47,13 @@ def classification_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_classification_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three tables that analysts open, classify their columns, and judge the gate after each pass."""
-    data, lake = Derived(spark, data_dir, store_features=True), Lakehouse.temporary(spark)
+    lake = Lakehouse.temporary(spark)
+    reviews = lake.silver("silver_review").replace(silver_review(spark, data_dir), COMPUTED_HASH)
+    data = DerivedFromSilver(spark, data_dir, store_features=True, silver_review=reviews)
     review_risk, bronze = data.review_risk.select(*star.REVIEW_RISK_COLUMNS), read_tables(spark, data_dir, _ORIGINS)
     together(
         spark,
-        lambda: lake.silver("silver_review").replace(silver_review(spark, data_dir)),
-        lambda: lake.gold("gold_review_risk").replace(review_risk),
+        lambda: lake.gold("gold_review_risk").replace(review_risk, star.COMPUTED_KEYS["gold_review_risk"]),
         lambda: lake.gold("investigation_queue").replace(data.queue),
         lambda: tags.apply_classification(lake, "bronze", bronze, data.table("data_dictionary")),
     )
