@@ -33,3 +33,8 @@ def test_repeats_are_found_and_equal_fingerprints_are_not_taken_for_them(spark,
     assert evaluation.count_pairs(rows.union(rows.limit(1)), RULES) == (5, 4)
     monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name))
     assert evaluation.count_pairs(rows, RULES) == (4, 4)
+
+
+def test_a_sound_run_is_verified_by_fingerprints(spark, lake, folded_by):
+    assert evaluation.evaluate_run(lake, features(spark, one={}, two={}), RULES, FIRST_RUN) == 4
+    assert folded_by == ["bigint"]
