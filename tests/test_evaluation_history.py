@@ -1,10 +1,14 @@
 """Runs that keep their evaluation ids in files and runs that compute them share one table."""
 
+from hashlib import sha256
+
+import pytest
+
 from starsift.features.build import FEATURE_TABLE
 from starsift.risk.consolidate import RISK_TABLE, consolidate
 from starsift.signals.evaluation import EVALUATION_TABLE, evaluate_run
 from starsift.signals.rules import Rule
-from tests.rows import FIRST_RUN, features, values
+from tests.rows import FIRST_RUN, SECOND_RUN, features, values
 from tests.traffic import columns_in_files
 
 RULES = [Rule("R002", "v1", 1.0, 3)]
@@ -18,3 +22,17 @@ def test_consolidation_needs_no_written_evaluation_ids(spark, lake):
         assert ("evaluation_id" in columns_in_files(table)) == has_written_ids and consolidate(lake, FIRST_RUN) == 2
         assert values(lake.silver(RISK_TABLE).read(), "review_id", "signal_count") == [("harsh", 1), ("quiet", 0)]
         table.append(table.read(), FIRST_RUN.run_id)
+
+
+def test_every_run_shows_its_own_ids_and_none_writes_them(spark, lake):
+    def fail(stored):
+        raise RuntimeError("broken")
+
+    evaluate_run(lake, features(spark, one={}), RULES, FIRST_RUN)
+    with pytest.raises(RuntimeError, match="broken"):
+        evaluate_run(lake, features(spark, one={}), RULES, SECOND_RUN, fail)
+    table = lake.silver(EVALUATION_TABLE)
+    assert values(table.read(), "evaluation_run_id", "evaluation_id") == [
+        (run_id, sha256(f"one||v1||{run_id}".encode()).hexdigest()) for run_id in ("first", "second")
+    ]
+    assert "evaluation_id" not in columns_in_files(table)
