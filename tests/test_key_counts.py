@@ -3,7 +3,7 @@
 import pytest
 
 from starsift.gold.acceptance import check_run
-from starsift.operators.duplicates import count_keys
+from starsift.operators.duplicates import count_keys, require_one_row_per_key
 from starsift.sources.frames import local_frame
 from tests.traffic import shuffles
 
@@ -21,3 +21,9 @@ def test_acceptance_proves_the_silver_grain_by_fingerprints(spark, small_run):
     with shuffles(spark) as moved:
         assert all(check.passed for check in check_run(small_run, "first"))
     assert {"fingerprint", "count"} in moved and {"review_id"} not in moved
+
+
+def test_one_row_per_key_is_proven_without_shuffling_the_keys(spark):
+    with shuffles(spark) as moved:
+        assert require_one_row_per_key("rows", local_frame(spark, zip("abc"), "id string"), "id") == 3
+    assert moved == [{"fingerprint", "count"}, {"count"}]
